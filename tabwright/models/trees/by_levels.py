@@ -1,0 +1,121 @@
+"""Trees for a training set of any size, grown by Spark ML with one aggregation per level."""
+
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
+
+import numpy as np
+from pyspark.ml import Model
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tabwright.functions.sql import array, edges_below
+from tabwright.functions.vectors import to_matrix
+from tabwright.models.predictors import Trees
+from tabwright.models.training_set import TrainingSet
+from tabwright.models.trees.settings import N_BINS, SEED, TreeSettings
+from tabwright.session import concurrently
+from tabwright.sources.storage import output_folder
+
+# Leaves get a minimum size on large tables, so that even a fully grown tree has at most this many.
+MAX_LEAVES = 1 << 16
+
+# Spark ML has no random splits. Instead, each group of trees may only cut at its own few random thresholds.
+RANDOM_GROUPS = 5
+RANDOM_CUTS_PER_FEATURE = 8
+
+
+def fit_by_levels(settings: TreeSettings, training: TrainingSet, fits: Sequence[int]) -> list[Trees]:
+    fit_one = _boosted if settings.step else _randomly_cut if settings.random_cuts else _averaged
+    return concurrently(training.spark, [partial(fit_one, settings, training, fit) for fit in fits])
+
+
+def _averaged(settings: TreeSettings, training: TrainingSet, fit: int) -> Trees:
+    return _forest(settings, training, training.ml_part(fit), settings.n_trees, SEED)
+
+
+def _randomly_cut(settings: TreeSettings, training: TrainingSet, fit: int) -> Trees:
+    sample, groups = training.sample[:, training.view(fit)], []
+    for seed, trees in enumerate(np.array_split(range(settings.n_trees), min(RANDOM_GROUPS, settings.n_trees)), SEED):
+        cuts = np.sort(np.random.default_rng(seed).permuted(sample, axis=0)[:RANDOM_CUTS_PER_FEATURE], axis=0).T
+        coarse = array(f"double({edges_below(f'features[{place}]', edges)})" for place, edges in enumerate(cuts))
+        rows = training.part(fit).select("label", array_to_vector(F.expr(coarse)).alias("features"))
+        group = _forest(settings, training, rows, len(trees), seed)
+        groups.append(replace(group, threshold=cuts[group.feature, group.threshold.astype(int)]))
+    return Trees.sum_of(groups)
+
+
+def _forest(settings: TreeSettings, training: TrainingSet, rows: DataFrame, n_trees: int, seed: int) -> Trees:
+    n_classes = len(training.classes)
+    estimator = (RandomForestClassifier if n_classes else RandomForestRegressor)(
+        numTrees=n_trees,
+        maxDepth=settings.depth,
+        maxBins=N_BINS,
+        bootstrap=settings.bootstrap,
+        featureSubsetStrategy=str(settings.n_candidates(len(training.names), n_classes)),
+        minInstancesPerNode=1 + training.n_rows // MAX_LEAVES,
+        seed=seed,
+    )
+    if not n_classes:
+        return _as_arrays(training.spark, estimator.fit(rows), f"array(prediction / {settings.n_trees})", False)
+    declared = rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 2)}})
+    total = f"aggregate(impurityStats, 0D, (sum, count) -> sum + count) * {settings.n_trees}"
+    shares = array(f"impurityStats[{place}] / ({total})" for place in range(n_classes))
+    return _as_arrays(training.spark, estimator.fit(declared), shares, False)
+
+
+def _boosted(settings: TreeSettings, training: TrainingSet, fit: int) -> Trees:
+    """Spark ML boosts two classes only, so with more, each class is boosted against the rest."""
+    spark, rows, n_classes = training.spark, training.ml_part(fit), len(training.classes)
+    estimator = partial(
+        GBTClassifier if n_classes else GBTRegressor,
+        maxIter=settings.n_trees,
+        maxDepth=settings.depth,
+        maxBins=N_BINS,
+        stepSize=settings.step,
+        seed=SEED,
+    )
+    move = f"prediction * if(treeID = 0, 1, {settings.step})"
+    if not n_classes:
+        return _as_arrays(spark, estimator().fit(rows), f"array({move})", False)
+
+    def against_the_rest(label: int) -> Trees:
+        model = estimator().fit(rows.withColumn("label", F.expr(f"double(label = {label})")))
+        log_odds = array(f"2 * {move}" if place == label else "0D" for place in range(n_classes))
+        return _as_arrays(spark, model, log_odds, True)
+
+    labels = [1] if n_classes == 2 else range(n_classes)
+    return Trees.sum_of(concurrently(spark, [partial(against_the_rest, label) for label in labels]))
+
+
+def _as_arrays(spark: SparkSession, model: Model, node_value: str, gives_log_odds: bool) -> Trees:
+    """Read a fitted ensemble's nodes from its saved form, the only view of them that Python is given."""
+    folder = output_folder(spark, None, "trees")
+    model.save(folder)
+    nodes = (
+        spark.read.parquet(f"{folder}/data")
+        .select("treeID", "nodeData.*")
+        .selectExpr(
+            "treeID",
+            "id",
+            "greatest(split.featureIndex, 0) as feature",
+            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) as threshold",
+            "if(leftChild < 0, array(id, id), array(leftChild, rightChild)) as children",
+            f"{node_value} as value",
+        )
+        .toArrow()
+        .sort_by([("treeID", "ascending"), ("id", "ascending")])
+    )
+    root_of_node = np.arange(nodes.num_rows) - np.asarray(nodes["id"])
+    return Trees(
+        np.unique(root_of_node),
+        np.asarray(nodes["feature"], dtype=np.intp),
+        np.asarray(nodes["threshold"]),
+        to_matrix(nodes["children"]).astype(np.intp) + root_of_node[:, None],
+        to_matrix(nodes["value"]),
+        model.getMaxDepth(),
+        gives_log_odds,
+    )

@@ -1,0 +1,150 @@
+"""Growing trees on one bounded block of binned rows, many nodes at a time."""
+
+from typing import NamedTuple
+
+import numpy as np
+
+from tabwright.functions.vectors import row_chunks
+from tabwright.models.predictors import Trees, softmax
+from tabwright.models.trees.settings import N_BINS, TreeSettings
+
+# Work is cut into pieces of about this many numbers, so that they stay in the processor's cache.
+CHUNK_CELLS = 1 << 16
+
+
+class _Sample(NamedTuple):
+    """Weighted rows, each listed once for every tree that learns from it."""
+
+    trees: np.ndarray
+    rows: np.ndarray
+    weights: np.ndarray
+
+
+def bin_edges(sample: np.ndarray) -> np.ndarray:
+    """Per feature, rising thresholds between its values: all gaps if it has few, else at quantiles."""
+    edges = np.full((sample.shape[1], N_BINS - 1), np.inf)
+    for feature, values in enumerate(sample.T):
+        distinct = np.unique(values)
+        below = np.arange(len(distinct) - 1)
+        if len(distinct) > N_BINS:
+            quantiles = np.quantile(values, np.arange(1, N_BINS) / N_BINS, method="lower")
+            below = np.intersect1d(below, np.searchsorted(distinct, quantiles))
+        edges[feature, : len(below)] = distinct[below] / 2 + distinct[below + 1] / 2
+    return edges
+
+
+def to_bins(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """One byte per value, with a row per feature."""
+    return np.array([np.searchsorted(cuts, values) for cuts, values in zip(edges, features.T)], dtype=np.uint8)
+
+
+class Grower(NamedTuple):
+    settings: TreeSettings
+    bins: np.ndarray
+    edges: np.ndarray
+    n_classes: int
+    rng: np.random.Generator
+
+    def grow(self, labels: np.ndarray, n_trees: int) -> Trees:
+        """Grow ``n_trees`` of the model's trees. The parts of a forest add up to the whole."""
+        if not len(labels):
+            raise ValueError("There are no rows to learn from.")
+        wanted = np.eye(self.n_classes)[:, labels.astype(int)] if self.n_classes else labels[None, :]
+        if self.settings.step:
+            return Trees.sum_of(self._boost(wanted, n_trees))
+        batches = row_chunks(n_trees, len(labels), CHUNK_CELLS // 8)
+        return Trees.sum_of([self._average(wanted, len(range(n_trees)[batch])) for batch in batches])
+
+    def _average(self, wanted: np.ndarray, n_trees: int) -> Trees:
+        n_rows = wanted.shape[1]
+        draws = np.ones((n_trees, n_rows))
+        if self.settings.bootstrap:
+            draws[:] = [np.bincount(self.rng.integers(n_rows, size=n_rows), minlength=n_rows) for _ in draws]
+        trees, rows = np.nonzero(draws)
+        sample = _Sample(trees, rows, draws[trees, rows])
+        nodes, depth, leaves = self._split(sample, wanted, n_trees)
+        means = _leaf_ratios(leaves, len(nodes[0]), sample.weights * wanted[:, rows], [sample.weights])
+        return Trees(np.arange(n_trees), *nodes, means / self.settings.n_trees, depth, False)
+
+    def _boost(self, wanted: np.ndarray, n_rounds: int) -> list[Trees]:
+        """Each round fits one tree to the residuals of all outputs and takes a Newton step in its leaves."""
+        n_outputs, n_rows = wanted.shape
+        sample = _Sample(np.zeros(n_rows, dtype=np.intp), np.arange(n_rows), np.ones(n_rows))
+        start = np.log(np.maximum(wanted.mean(axis=1), 1e-12)) if self.n_classes else wanted.mean(axis=1)
+        scores, trees = np.tile(start, (n_rows, 1)), []
+        for _ in range(n_rounds):
+            fitted = softmax(scores).T if self.n_classes else scores.T
+            curvature = [sample.weights]
+            if self.n_classes:
+                curvature = (fitted * (1 - fitted) + 1e-3) * n_outputs / max(n_outputs - 1, 1)
+            nodes, depth, leaves = self._split(sample, wanted - fitted, 1)
+            moves = self.settings.step * _leaf_ratios(leaves, len(nodes[0]), wanted - fitted, curvature)
+            scores += moves[leaves]
+            trees.append(Trees(np.arange(1), *nodes, moves if trees else moves + start, depth, self.n_classes > 0))
+        return trees
+
+    def _split(self, sample: _Sample, wanted: np.ndarray, n_trees: int) -> tuple[tuple, int, np.ndarray]:
+        """Split level by level. Gives the nodes' (feature, threshold, children), the depth and each entry's leaf."""
+        # With two classes the second output mirrors the first and adds nothing to the choice of a split.
+        outputs = wanted[:1] if self.n_classes == 2 else wanted
+        amounts = np.vstack([sample.weights, sample.weights * (outputs - outputs[:, :1]).take(sample.rows, axis=1)])
+        nodes, rows, entries, leaves = sample.trees, sample.rows, np.arange(len(sample.rows)), sample.trees.copy()
+        levels, first, n_nodes = [], 0, n_trees
+        while n_nodes:
+            feature = cut = splits = np.zeros(n_nodes, dtype=np.intp)
+            if len(levels) < self.settings.depth:
+                feature, cut, splits = self._best_cuts(nodes, rows, amounts, n_nodes)
+            left, own = 2 * (np.cumsum(splits) - 1), np.arange(n_nodes)
+            children = first + np.where(splits[:, None], n_nodes + left[:, None] + (0, 1), own[:, None])
+            levels.append((feature, self.edges[feature, cut], children))
+            if not splits.all():
+                going_on = np.flatnonzero(splits[nodes])
+                nodes, rows, entries, amounts = (it.take(going_on, axis=-1) for it in (nodes, rows, entries, amounts))
+            nodes = left[nodes] + (self.bins.take(feature[nodes] * self.bins.shape[1] + rows) > cut[nodes])
+            first, n_nodes = first + n_nodes, 2 * int(splits.sum())
+            leaves[entries] = first + nodes
+        return tuple(np.concatenate(part) for part in zip(*levels)), len(levels) - 1, leaves
+
+    def _best_cuts(self, nodes: np.ndarray, rows: np.ndarray, amounts: np.ndarray, n_nodes: int) -> tuple:
+        """Per node, the feature and bin whose cut removes most squared error, and whether it removes any."""
+        n_features, n_rows = self.bins.shape
+        n_candidates = self.settings.n_candidates(n_features, self.n_classes)
+        candidates = np.repeat(np.arange(n_features)[:, None], n_nodes, axis=1)
+        if n_candidates < n_features:
+            candidates = self.rng.permuted(candidates, axis=0)[:n_candidates]
+        gains, cuts = np.empty((n_candidates, n_nodes)), np.empty((n_candidates, n_nodes), dtype=np.intp)
+        node_starts, n_slots = nodes * N_BINS, n_nodes * N_BINS
+        for chunk in row_chunks(n_candidates, max(len(rows), n_slots), CHUNK_CELLS):
+            if n_candidates < n_features:
+                binned = self.bins.take((candidates[chunk] * n_rows).take(nodes, axis=1) + rows)
+            else:
+                binned = self.bins[chunk].take(rows, axis=1)
+            width = len(binned)
+            slots = (binned + node_starts + (np.arange(width) * n_slots)[:, None]).ravel()
+            count, *sums = (
+                np.bincount(slots, np.tile(amount, width), width * n_slots).reshape(-1, N_BINS).cumsum(axis=1)
+                for amount in amounts
+            )
+            gains[chunk], cuts[chunk] = (part.reshape(width, n_nodes) for part in self._choose_cut(count, sums))
+        best, each = gains.argmax(axis=0), np.arange(n_nodes)
+        rounding_noise = 1e-12 * np.bincount(nodes, (amounts[1:] ** 2).sum(axis=0), n_nodes)
+        return candidates[best, each], cuts[best, each], gains[best, each] > rounding_noise
+
+    def _choose_cut(self, count: np.ndarray, sums: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The gain and bin of the best cut, or of a random one, in each line of cumulative histograms."""
+        lines, tried = np.arange(len(count)), np.s_[:, :-1]
+        if self.settings.random_cuts:
+            lowest, highest = (count > 0).argmax(axis=1), (count == count[:, -1:]).argmax(axis=1)
+            drawn = np.minimum(self.rng.integers(lowest, np.maximum(highest, lowest + 1)), N_BINS - 2)
+            tried = lines[:, None], drawn[:, None]
+        share = count[tried] / count[:, -1:]
+        gain = sum((left[tried] - left[:, -1:] * share) ** 2 for left in sums)
+        gain /= np.maximum(count[tried] * (1 - share), 1e-9)
+        best = gain.argmax(axis=1)
+        return gain[lines, best], drawn if self.settings.random_cuts else best
+
+
+def _leaf_ratios(leaves: np.ndarray, n_nodes: int, amounts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Per node and output, the sum of ``amounts`` over the sum of ``weights``."""
+    above, below = (np.column_stack([np.bincount(leaves, it, n_nodes) for it in side]) for side in (amounts, weights))
+    return above / np.maximum(below, 1e-12)

@@ -1,0 +1,84 @@
+"""Trees for a training set of checked size: Spark bins the rows, and each task grows a share of the trees."""
+
+import math
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from tabwright.functions.columns import ROW_NO
+from tabwright.functions.vectors import to_lists, to_matrix
+from tabwright.models.folds import FOLD, LABEL
+from tabwright.models.predictors import ARRAY_COLUMNS, Trees, from_records, to_records
+from tabwright.models.training_set import TrainingSet
+from tabwright.models.trees.growing import Grower, bin_edges, to_bins
+from tabwright.models.trees.settings import SEED, TreeSettings
+
+# A forest is shared out so that each task grows trees on about this many rows in all.
+ROWS_TIMES_TREES_PER_TASK = 400_000
+MAX_TASKS_PER_FOREST = 10
+
+_PACKED = "ids array<bigint>, folds array<int>, labels array<double>, bins binary"
+
+
+class _Share(NamedTuple):
+    fit: int
+    view: Sequence[int]
+    first_tree: int
+    n_trees: int
+
+
+def fit_in_tasks(settings: TreeSettings, training: TrainingSet, fits: Sequence[int]) -> list[Trees]:
+    """Fit all folds in one job. The result depends on the rows and their ids, not on their layout."""
+    edges = bin_edges(training.sample)
+    n_shares = min(math.ceil(training.n_rows * settings.n_trees / ROWS_TIMES_TREES_PER_TASK), MAX_TASKS_PER_FOREST)
+    batches = np.array_split(np.arange(settings.n_trees), 1 if settings.step else min(n_shares, settings.n_trees))
+    shares = [_Share(fit, training.view(fit), int(batch[0]), len(batch)) for fit in fits for batch in batches]
+    grow_share = partial(_grow_share, settings, shares, edges, len(training.classes))
+    grown = (
+        training.rows.mapInArrow(partial(_pack, edges), _PACKED)
+        .selectExpr("*", f"explode(sequence(0, {len(shares) - 1})) as share_no")
+        .repartitionById(len(shares), "share_no")
+        .mapInArrow(grow_share, f"share_no bigint, {ARRAY_COLUMNS}")
+    )
+    records = defaultdict(list)
+    for record in grown.toArrow().to_pylist():
+        records[record["share_no"]].append(record)
+    return [
+        Trees.sum_of([from_records(records[share_no]) for share_no, share in enumerate(shares) if share.fit == fit])
+        for fit in fits
+    ]
+
+
+def _pack(edges: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch as a single row, with its features reduced to bin numbers."""
+    for batch in batches:
+        ids, folds, labels = (
+            to_lists(np.asarray(batch[name], dtype)[None, :])
+            for name, dtype in ((ROW_NO, np.int64), (FOLD, np.int32), (LABEL, np.float64))
+        )
+        bins = to_bins(to_matrix(batch["features"]), edges)
+        yield pa.record_batch({"ids": ids, "folds": folds, "labels": labels, "bins": [bins.tobytes()]})
+
+
+def _grow_share(
+    settings: TreeSettings,
+    shares: Sequence[_Share],
+    edges: np.ndarray,
+    n_classes: int,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    packed = pa.Table.from_batches(batches)
+    share_no = packed["share_no"][0].as_py()
+    share = shares[share_no]
+    ids, folds, labels = (np.asarray(packed[name].combine_chunks().flatten()) for name in ("ids", "folds", "labels"))
+    bins = np.hstack([np.frombuffer(block, np.uint8).reshape(len(edges), -1) for block in packed["bins"].to_pylist()])
+    rows = np.argsort(ids)
+    rows = rows[folds[rows] != share.fit]
+    rng = np.random.default_rng([SEED, share.fit + 1, share.first_tree])
+    grower = Grower(settings, bins[share.view].take(rows, axis=1), edges[share.view], n_classes, rng)
+    trees = grower.grow(labels[rows], share.n_trees)
+    yield pa.RecordBatch.from_pylist([{"share_no": share_no} | record for record in to_records(trees)])
