@@ -12,7 +12,7 @@ from tabwright.functions.sql import named, number
 from tabwright.operators.cells import cells, with_column_name
 from tabwright.operators.lookup import Lookup
 from tabwright.operators.ordering import numbered
-from tabwright.operators.quantiles import MEDIAN, MOMENTS, quantiles
+from tabwright.operators.quantiles import MEDIAN, SPREAD, quantiles
 from tabwright.session import concurrently
 
 MIN_ROWS = 50
@@ -31,7 +31,7 @@ def prepare_cells(raw: DataFrame) -> DataFrame:
     spark = raw.sparkSession
     texts = raw.where("text is not null").groupBy(*_COLUMN, "text").agg(F.count("*").alias("_count"))
     numbers = raw.selectExpr(*_COLUMN, "number as value")
-    spread = {"mean": MOMENTS["mean"], "std_pop": MOMENTS["std_pop"]}
+    spread = {"mean": SPREAD["mean"], "std_pop": SPREAD["std_pop"]}
     codes, of_numbers = concurrently(
         spark,
         [

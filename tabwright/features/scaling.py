@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from tabwright.functions.columns import replace_columns
 from tabwright.functions.sql import array, double, finite, quoted
+from tabwright.operators.quantiles import MOMENTS
 from tabwright.profiling.summary import column_moments, column_quartiles
 from tabwright.sources.storage import small_table
 
@@ -67,7 +68,7 @@ def fit_adaptive(table: DataFrame, columns: Sequence[str]) -> Scaler:
 
     A divisor of 0 becomes 1. The quartiles are only computed when they are needed.
     """
-    moments = column_moments(table, columns).collect()
+    moments = column_moments(table, columns, MOMENTS).collect()
     skews = [abs(row.skewness) for row in moments if row.skewness is not None]
     if skews and fmean(skews) > ROBUST_ABOVE_SKEWNESS:
         quartiles = column_quartiles(table, columns).collect()

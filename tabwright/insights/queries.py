@@ -11,6 +11,7 @@ from tabwright.insights.narratives import narrate
 from tabwright.insights.scores import with_scores
 from tabwright.insights.takeaways import takeaways
 from tabwright.operators.cells import with_column_name
+from tabwright.operators.quantiles import SPREAD
 from tabwright.profiling.profile import Profile
 from tabwright.profiling.summary import column_boxes
 from tabwright.sources.storage import output_folder, write_table
@@ -48,7 +49,7 @@ def distribution_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The range, lean and outliers of each measure of purchases, and which one varies most."""
     purchases = read_table(spark, sf_dir, "purchases")
     measures = columns_of(purchases, "double")
-    return facts.distribution_facts(column_boxes(purchases, measures), measures, purchases.count())
+    return facts.distribution_facts(column_boxes(purchases, measures, SPREAD), measures, purchases.count())
 
 
 def statistical_highlights(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -113,17 +113,19 @@ class Grower(NamedTuple):
         if n_candidates < n_features:
             candidates = self.rng.permuted(candidates, axis=0)[:n_candidates]
         gains, cuts = np.empty((n_candidates, n_nodes)), np.empty((n_candidates, n_nodes), dtype=np.intp)
-        node_starts, n_slots = nodes * N_BINS, n_nodes * N_BINS
+        node_starts, n_slots, repeated = nodes * N_BINS, n_nodes * N_BINS, None
         for chunk in row_chunks(n_candidates, max(len(rows), n_slots), CHUNK_CELLS):
             if n_candidates < n_features:
                 binned = self.bins.take((candidates[chunk] * n_rows).take(nodes, axis=1) + rows)
             else:
                 binned = self.bins[chunk].take(rows, axis=1)
             width = len(binned)
-            slots = (binned + node_starts + (np.arange(width) * n_slots)[:, None]).ravel()
+            slots = binned + node_starts
+            slots += (np.arange(width) * n_slots)[:, None]
+            repeated = np.tile(amounts, width) if repeated is None else repeated[:, : slots.size]
             count, *sums = (
-                np.bincount(slots, np.tile(amount, width), width * n_slots).reshape(-1, N_BINS).cumsum(axis=1)
-                for amount in amounts
+                np.bincount(slots.ravel(), amount, width * n_slots).reshape(-1, N_BINS).cumsum(axis=1)
+                for amount in repeated
             )
             gains[chunk], cuts[chunk] = (part.reshape(width, n_nodes) for part in self._choose_cut(count, sums))
         best, each = gains.argmax(axis=0), np.arange(n_nodes)

@@ -55,7 +55,8 @@ def nearest_neighbours(
     """
     spark = queries.sparkSession
     # Of donors with the same vector only the lowest ids can ever be chosen, however many copies there are.
-    eligible = top_per_group(donors, ["space", "vector"], ["id"], k + skip_self, "_copy")
+    hashed = donors.selectExpr("*", "xxhash64(1, space, vector) as _high", "xxhash64(2, space, vector) as _low")
+    eligible = top_per_group(hashed, ["_high", "_low"], ["id"], k + skip_self, "_copy")
     common = ("string(space)", "bigint(id)", "vector")
     points, sizes = materialize_measured(
         eligible.selectExpr(*common, "double(label)", "true as is_donor", "double(null) as radius").unionByName(

@@ -2,7 +2,8 @@
 
 Spark's own exact percentile keeps every distinct value of a group in one task. Here a first pass
 brackets each quantile with a mergeable sketch, and a second pass counts rows, telling values apart only
-inside the brackets. What remains to be ordered is about half a percent of a group per quantile.
+inside the brackets. What remains to be ordered is about one percent of a group per quantile, and if that
+is still much, it is ordered in range slices.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,8 +21,9 @@ MEDIAN = {"median": Fraction(1, 2)}
 QUARTILES = {"q25": Fraction(1, 4), "median": Fraction(1, 2), "q75": Fraction(3, 4)}
 DECILES = {f"p{10 * k}": Fraction(k, 10) for k in range(1, 10)}
 
-SKETCH_ACCURACY = 2000
-BRACKET_MARGIN = 4 / SKETCH_ACCURACY
+# A KLL sketch of this size errs by about 0.05% of the ranks, so the margin is over ten times that.
+SKETCH_SIZE = 2048
+BRACKET_MARGIN = 0.006
 
 FENCE_WIDTH = 1.5
 FENCE_TOLERANCE = 1e-9
@@ -29,25 +31,29 @@ IS_OUTLIER = f"(value < lower_bound - {FENCE_TOLERANCE} or value > upper_bound +
 
 _N = "double(count(value))"
 _IS_CONSTANT = "min(value) = max(value)"
+_STD_POP = f"if({_IS_CONSTANT}, 0, stddev_pop(value))"
 
-# Skewness and excess kurtosis are the bias-corrected sample estimates.
-MOMENTS = {
+EXTREMES = {"min_value": "min(value)", "max_value": "max(value)"}
+SPREAD = EXTREMES | {
     "total": "coalesce(sum(value), 0)",
-    "mean": f"if({_IS_CONSTANT}, min(value), avg(value))",
-    "std": f"if(count(value) > 1 and {_IS_CONSTANT}, 0, stddev_samp(value))",
-    "std_pop": f"if({_IS_CONSTANT}, 0, stddev_pop(value))",
-    "min_value": "min(value)",
-    "max_value": "max(value)",
+    "mean": f"if({_IS_CONSTANT}, min(value), try_divide(sum(value), {_N}))",
+    "std": f"{_STD_POP} * sqrt(try_divide({_N}, {_N} - 1))",
+    "std_pop": _STD_POP,
+}
+# Skewness and excess kurtosis are the bias-corrected sample estimates.
+MOMENTS = SPREAD | {
     "skewness": f"""case when {_N} < 3 then null when {_IS_CONSTANT} then 0
         else skewness(value) * sqrt({_N} * ({_N} - 1)) / ({_N} - 2) end""",
     "kurtosis": f"""case when {_N} < 4 then null when {_IS_CONSTANT} then 0
         else (({_N} + 1) * kurtosis(value) + 6) * ({_N} - 1) / (({_N} - 2) * ({_N} - 3)) end""",
 }
 
+Aggregates = Mapping[str, str]
+
 
-def moments(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``n_values`` and the ``MOMENTS`` of each group, in one pass."""
-    return values.groupBy(*keys).agg(*named(n_values="count(value)", **MOMENTS))
+def moments(values: DataFrame, keys: Sequence[str], wanted: Aggregates = MOMENTS) -> DataFrame:
+    """``n_values`` and the ``wanted`` aggregates of each group, in one pass."""
+    return values.groupBy(*keys).agg(*named(n_values="count(value)", **wanted))
 
 
 def quantiles(
@@ -56,7 +62,7 @@ def quantiles(
     wanted: Mapping[str, Fraction] = QUARTILES,
     *,
     interpolate: bool = True,
-    also: Mapping[str, str] | None = None,
+    also: Aggregates | None = None,
 ) -> DataFrame:
     """``n_values`` and the exact ``wanted`` quantiles of each group that has a value.
 
@@ -64,23 +70,18 @@ def quantiles(
     further aggregates, which are computed by the first pass.
     """
     present = values.where("value is not null")
-    edges = [min(max(p + side * BRACKET_MARGIN, 0), 1) for p in wanted.values() for side in (-1, 1)]
-    sketch = f"percentile_approx(value, {array(map(double, edges))}, {SKETCH_ACCURACY})"
-    first_pass = present.groupBy(*keys).agg(*named(n_values="count(*)", _edges=sketch, **(also or {})))
+    edges = array(double(min(max(p + side * BRACKET_MARGIN, 0), 1)) for p in wanted.values() for side in (-1, 1))
+    sketched = f"kll_sketch_get_quantile_double(kll_sketch_agg_double(value, {SKETCH_SIZE}), {edges})"
+    first_pass = moments(present, keys, {"_edges": f"if(count(value) > {SKETCH_SIZE}, {sketched}, null)", **(also or {})})
     groups = Lookup.of(first_pass, keys, weight="n_values")
 
     brackets = [(f"_edges[{2 * place}]", f"_edges[{2 * place + 1}]") for place in range(len(wanted))]
     in_bracket = " or ".join(f"(value >= {low} and value <= {high})" for low, high in brackets)
+    exact = f"if(_edges is null or {in_bracket}, value, null)"
+    gap = " + ".join(f"int(value > {high})" for _, high in brackets)
     tallies = (
         groups.attach(present.select(*keys, "value"))
-        .groupBy(
-            *keys,
-            "n_values",
-            *named(
-                _exact=f"if(n_values < {SKETCH_ACCURACY} or {in_bracket}, value, null)",
-                _gap=" + ".join(f"int(value > {high})" for _, high in brackets),
-            ),
-        )
+        .groupBy(*keys, "n_values", *named(_exact=exact, _gap=gap))
         .agg(*named(value="min(value)", _count="count(*)"))
     )
     if groups.max_weight * 3 * BRACKET_MARGIN * len(wanted) <= WINDOW_ROWS.of(values.sparkSession):
@@ -90,7 +91,7 @@ def quantiles(
 
     pick = _interpolated if interpolate else _rounded_up
     found = counted.groupBy(*keys, "n_values").agg(*named(**{name: pick(p) for name, p in wanted.items()}))
-    return groups.attach(found.drop("n_values")).drop("_edges")
+    return groups.attach(found.drop("n_values")).drop("_edges") if also else found
 
 
 def with_fence(quartiles: DataFrame) -> DataFrame:
@@ -99,9 +100,9 @@ def with_fence(quartiles: DataFrame) -> DataFrame:
     return quartiles.selectExpr("*", f"q25 - {reach} as lower_bound", f"q75 + {reach} as upper_bound")
 
 
-def boxes(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Moments, quartiles, the interquartile fence and ``n_outliers`` beyond it, for each group with a value."""
-    fences = Lookup.of(with_fence(quantiles(values, keys, also=MOMENTS)), keys, weight="n_values")
+def boxes(values: DataFrame, keys: Sequence[str], also: Aggregates | None = SPREAD) -> DataFrame:
+    """The quartiles, the interquartile fence and ``n_outliers`` beyond it, for each group with a value."""
+    fences = Lookup.of(with_fence(quantiles(values, keys, also=also)), keys, weight="n_values")
     outliers = fences.attach(values.select(*keys, "value")).groupBy(*keys)
     return fences.attach(outliers.agg(*named(n_outliers=f"count_if({IS_OUTLIER})")))
 

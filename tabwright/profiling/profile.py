@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.columns import number_columns
 from tabwright.operators.correlation import correlations
+from tabwright.operators.quantiles import MOMENTS
 from tabwright.profiling.summary import column_boxes, column_moments, value_summary
 from tabwright.session import concurrently
 from tabwright.sources.storage import fetched, materialize, small_table
@@ -37,8 +38,8 @@ class Profile:
 
     @cached_property
     def boxes(self) -> DataFrame:
-        """Quartiles, fences and outlier counts of the number columns."""
-        return fetched(column_boxes(self.table, number_columns(self.table)))
+        """Moments, quartiles, fences and outlier counts of the number columns."""
+        return fetched(column_boxes(self.table, number_columns(self.table), MOMENTS))
 
     @cached_property
     def correlations(self) -> DataFrame:
@@ -67,5 +68,5 @@ class Profile:
 
     @cached_property
     def _summary_plan(self) -> DataFrame:
-        numbers = column_moments(self.table, number_columns(self.table))
+        numbers = column_moments(self.table, number_columns(self.table), MOMENTS)
         return value_summary(self.table).join(F.broadcast(numbers), "column_name", "left")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.functions.columns import columns_of, number_columns
 from tabwright.operators.correlation import correlations
+from tabwright.operators.quantiles import MOMENTS, SPREAD
 from tabwright.profiling import quality, summary
 from tabwright.profiling.profile import Profile
 from tabwright.profiling.target import detect_target, detect_task, target_buckets
@@ -15,7 +16,7 @@ from tabwright.tasks import CLASSIFICATION, Target
 def profile_report(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile every column of purchases exactly, and write the report with its most incomplete columns."""
     purchases = read_table(spark, sf_dir, "purchases")
-    quartiles = summary.column_quartiles(purchases, number_columns(purchases, without=PURCHASE_IDS))
+    quartiles = summary.column_quartiles(purchases, number_columns(purchases, without=PURCHASE_IDS), MOMENTS)
     folder = output_folder(spark, output_dir, "profile")
     report = write_table(summary.exact_profile(summary.value_summary(purchases), quartiles), folder, "columns")
     write_table(summary.most_incomplete(report), folder, "most_incomplete")
@@ -71,7 +72,8 @@ def numeric_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The numeric columns of every upload with extreme values, a very wide spread or a dominating value."""
 
     def anomalies(table: DataFrame) -> DataFrame:
-        return quality.anomalies(summary.value_summary(table), summary.column_quartiles(table, number_columns(table)))
+        quartiles = summary.column_quartiles(table, number_columns(table), SPREAD)
+        return quality.anomalies(summary.value_summary(table), quartiles)
 
     return for_each_upload(spark, sf_dir, anomalies)
 

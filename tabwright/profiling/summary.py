@@ -10,7 +10,7 @@ from tabwright.functions.columns import ROW_NO, column_kinds, data_columns
 from tabwright.functions.sql import named
 from tabwright.operators.cells import IS_PRESENT, VALUE_TEXT, cells, finite_values, value_counts, with_column_name
 from tabwright.operators.ordering import top_per_group
-from tabwright.operators.quantiles import MOMENTS, boxes, moments, quantiles
+from tabwright.operators.quantiles import SPREAD, Aggregates, boxes, moments, quantiles
 from tabwright.sources.storage import materialize, small_table
 
 # Names that mark an integer column as an identifier, besides those ending in 'id' or starting with 'id_'.
@@ -78,19 +78,19 @@ def value_summary(table: DataFrame) -> DataFrame:
     )
 
 
-def column_moments(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The moments of each number column that has a finite value."""
-    return _by_name(moments(finite_values(table, columns), ["column_no"]), columns)
+def column_moments(table: DataFrame, columns: Sequence[str], wanted: Aggregates = SPREAD) -> DataFrame:
+    """The ``wanted`` aggregates of each number column that has a finite value."""
+    return _by_name(moments(finite_values(table, columns), ["column_no"], wanted), columns)
 
 
-def column_quartiles(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The moments and exact quartiles of each number column that has a finite value."""
-    return _by_name(quantiles(finite_values(table, columns), ["column_no"], also=MOMENTS), columns)
+def column_quartiles(table: DataFrame, columns: Sequence[str], also: Aggregates | None = None) -> DataFrame:
+    """The exact quartiles of each number column that has a finite value."""
+    return _by_name(quantiles(finite_values(table, columns), ["column_no"], also=also), columns)
 
 
-def column_boxes(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The moments, quartiles, fence and outlier count of each number column that has a finite value."""
-    return _by_name(boxes(finite_values(table, columns), ["column_no"]), columns)
+def column_boxes(table: DataFrame, columns: Sequence[str], also: Aggregates | None = None) -> DataFrame:
+    """The quartiles, fence and outlier count of each number column that has a finite value."""
+    return _by_name(boxes(finite_values(table, columns), ["column_no"], also), columns)
 
 
 def exact_profile(summary: DataFrame, quartiles: DataFrame) -> DataFrame:

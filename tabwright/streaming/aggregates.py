@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.columns import ROW_NO, data_columns, non_finite_as_null
 from tabwright.functions.sql import array, named, number, quoted, utc_day
-from tabwright.operators.quantiles import MOMENTS
+from tabwright.operators.quantiles import SPREAD
 
-_PROFILE_MOMENTS = ("mean", "std", "min_value", "max_value")
+_MEASURES = ("mean", "std", "min_value", "max_value")
 
 
 def running_profile(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -23,7 +23,7 @@ def running_profile(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
         f"double({quoted(name) if name in measures else 'null'}) as value)"
         for place, name in enumerate(data_columns(rows))
     )
-    moments = {name: MOMENTS[name] for name in _PROFILE_MOMENTS}
+    moments = {name: SPREAD[name] for name in _MEASURES}
     per_column = non_finite_as_null(rows).selectExpr(f"inline({cells})").groupBy("column_no")
     return per_column.agg(*named(n_rows="count(*)", missing_count="count_if(is_missing)", **moments))
 
@@ -38,7 +38,7 @@ def profile_report(columns: DataFrame, totals: DataFrame) -> DataFrame:
             "n_rows",
             "missing_count",
             "coalesce(try_divide(100 * missing_count, n_rows), 0) as missing_pct",
-            *_PROFILE_MOMENTS,
+            *_MEASURES,
         )
     )
 
