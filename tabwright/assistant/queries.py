@@ -45,7 +45,8 @@ def question_to_chart(spark: SparkSession, sf_dir: str, output_dir: str | None =
     folder = output_folder(spark, output_dir, "answers")
 
     def answered(upload: str) -> DataFrame:
-        questions = logged.where(F.col("upload_name") == upload).select("reply_id", "upload_name", "question").distinct()
+        asked = logged.where(F.col("upload_name") == upload)
+        questions = asked.select("reply_id", "upload_name", "question").distinct()
         return answer_questions(questions, read_table(spark, sf_dir, upload), f"{folder}/{upload}")
 
     return union_all(concurrently(spark, [partial(answered, upload) for upload in UPLOADS]))

@@ -32,22 +32,18 @@ def chart_rows(table: DataFrame, charts: Sequence[Chart]) -> DataFrame:
 
     ``x_value`` and ``color_value`` are the keys as text, empty if unused; ``x`` and ``value`` are numbers.
     """
-    texts, numbers = (
-        sorted({getattr(chart, role) for chart in charts for role in roles} - {None})
-        for roles in (_TEXT_ROLES, _NUMBER_ROLES)
-    )
+    texts, numbers = _columns_in(charts, _TEXT_ROLES), _columns_in(charts, _NUMBER_ROLES)
+    # In the list, a chart names its columns by their places in the row's two arrays.
     places = dict.fromkeys(_TEXT_ROLES, texts) | dict.fromkeys(_NUMBER_ROLES, numbers)
-    entries = [
-        asdict(chart) | {role: getattr(chart, role) and names.index(getattr(chart, role)) for role, names in places.items()}
-        for chart in charts
-    ]
-    entry_type = "spec_id bigint, wanted_text string, wanted_number double, " + ", ".join(f"{role} int" for role in places)
+    entries = [asdict(chart) | {role: places[role].get(getattr(chart, role)) for role in places} for chart in charts]
+    role_fields = ", ".join(f"{role} int" for role in places)
+    entry_type = f"spec_id bigint, wanted_text string, wanted_number double, {role_fields}"
     return (
         non_finite_as_null(table)
         .selectExpr(
             ROW_NO,
             f"cast({array(f'string({quoted(name)})' for name in texts)} as array<string>) as texts",
-            f"{number_vector(numbers)} as numbers",
+            f"{number_vector(list(numbers))} as numbers",
         )
         .select("*", F.inline(constant(entries, f"array<struct<{entry_type}>>")))
         .where("filter_text is null or texts[filter_text] = wanted_text")
@@ -67,7 +63,8 @@ def chart_rows(table: DataFrame, charts: Sequence[Chart]) -> DataFrame:
 def aggregate(table: DataFrame, charts: Sequence[Chart]) -> DataFrame:
     """Each chart's ``y_value`` per ``x_value`` and ``color_value``. An empty sum or count is 0, others null."""
     groups = chart_rows(table, charts).groupBy(*_POINT)
-    measures = "map('sum', coalesce(sum(value), 0), 'count', count(value), 'mean', avg(value), 'max', max(value), 'min', min(value))"
+    measures = """map('sum', coalesce(sum(value), 0), 'count', count(value), 'mean', avg(value),
+        'max', max(value), 'min', min(value))"""
     results = groups.agg(F.try_element_at(F.expr(measures), _setting(charts, "aggregation")).alias("y_value"))
     by_median = [chart for chart in charts if chart.aggregation == "median"]
     if not by_median:
@@ -133,6 +130,12 @@ def line_changes(results: DataFrame, keys: Sequence[str]) -> DataFrame:
     return top_per_group(candidates, keys, ["is_unreadable"], 1, "choice").drop("is_unreadable", "choice")
 
 
+def _columns_in(charts: Sequence[Chart], roles: Sequence[str]) -> dict[str, int]:
+    """The columns that any chart uses in these roles, numbered."""
+    names = {getattr(chart, role) for chart in charts for role in roles} - {None}
+    return {name: place for place, name in enumerate(sorted(names))}
+
+
 def _setting(charts: Sequence[Chart], name: str) -> Column:
     """One attribute of each row's chart, as text."""
     by_id = {chart.spec_id: getattr(chart, name) for chart in charts}

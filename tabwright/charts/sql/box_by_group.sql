@@ -9,5 +9,6 @@ with sales as (
         count(*) filter (x < q25 - 1.5 * (q75 - q25) - 1e-9 or x > q75 + 1.5 * (q75 - q25) + 1e-9) as n_outliers
     from quartiles join sales using (category) group by all
 )
-select *, max(std) over () / (min(std) over () + 1e-9) as spread_ratio, coalesce(spread_ratio > 2, false) as spread_differs
+select *, max(std) over () / (min(std) over () + 1e-9) as spread_ratio,
+    coalesce(spread_ratio > 2, false) as spread_differs
 from boxes

@@ -19,8 +19,9 @@ with cells as (
     from runnable
 ), results as (
     select spec_id, sort_order, top_n, xs.txt as x_value, coalesce(colors.txt, '') as color_value,
-        case measure when 'sum' then coalesce(sum(ys.x), 0) when 'count' then count(ys.x) when 'median' then median(ys.x)
-            when 'max' then max(ys.x) when 'min' then min(ys.x) else avg(ys.x) end as y_value
+        case measure when 'sum' then coalesce(sum(ys.x), 0) when 'count' then count(ys.x)
+            when 'median' then median(ys.x) when 'max' then max(ys.x) when 'min' then min(ys.x)
+            else avg(ys.x) end as y_value
     from charts
     join cells xs on xs.column_name = x_column
     join cells ys on ys.column_name = y_column and ys.row_no = xs.row_no

@@ -9,7 +9,7 @@ from tabwright.cleaning import outliers, spellings
 from tabwright.cleaning.cleaner import clean
 from tabwright.cleaning.coercion import coerce
 from tabwright.cleaning.duplicates import keep_first
-from tabwright.cleaning.imputation import fill_report, plan_fills, roles_by_meaning
+from tabwright.cleaning.imputation import distinct_rows, fill_report, plan_fills, roles_by_meaning
 from tabwright.cleaning.similar_rows import exact_fills
 from tabwright.functions.columns import ROW_NO, columns_of, non_finite_as_null, number_columns, union_all
 from tabwright.functions.sql import named
@@ -17,7 +17,7 @@ from tabwright.operators.ordering import fill_from_neighbours
 from tabwright.profiling.profile import Profile
 from tabwright.profiling.summary import column_moments
 from tabwright.session import concurrently
-from tabwright.sources.storage import materialize, output_folder, write_table, write_tables
+from tabwright.sources.storage import output_folder, write_table, write_tables
 from tabwright.sources.tables import MEMBER_NUMBERS, PURCHASE_IDS, for_each_upload, read_table
 
 
@@ -46,10 +46,7 @@ def imputation_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     def plan(table: DataFrame) -> DataFrame:
         raw = Profile(table)
-        roles, distinct = concurrently(
-            spark, [lambda: roles_by_meaning(raw), lambda: materialize(keep_first(non_finite_as_null(table)))]
-        )
-        return fill_report(spark, plan_fills(raw, distinct, roles))
+        return fill_report(spark, plan_fills(raw, distinct_rows(raw), roles_by_meaning(raw)))
 
     return for_each_upload(spark, sf_dir, plan, ["purchases", "dwellings"])
 

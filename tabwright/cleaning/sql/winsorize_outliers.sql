@@ -6,7 +6,8 @@ with fences as (
     from upload_columns
     where table_name = 'purchases' and (kind = 'double' or column_name = 'quantity')
 ), treated as (
-    select fences.* exclude (table_name), if(treatment = 'clipped', least(greatest(x, lower_bound), upper_bound), x) as x
+    select fences.* exclude (table_name),
+        if(treatment = 'clipped', least(greatest(x, lower_bound), upper_bound), x) as x
     from fences join upload_cells using (table_name, column_name)
     where x is not null
 )

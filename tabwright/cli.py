@@ -101,7 +101,8 @@ def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer questions about an upload with charts."""
     questions = small_table(spark, [(question,) for question in options.questions], "question string")
     answers = answer_questions(questions, _upload(spark, options.upload), options.output)
-    write_table(answers, options.output, "answers").select("question", "title", "answer").show(truncate=False, vertical=True)
+    written = write_table(answers, options.output, "answers")
+    written.select("question", "title", "answer").show(truncate=False, vertical=True)
 
 
 def _collect(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -46,7 +46,8 @@ def cross_validated(log: DataFrame, task: str) -> DataFrame:
 
 def with_rank(scores: DataFrame) -> DataFrame:
     """Number a table with one row per model by falling ``cv_score``, ties by name."""
-    return scores.withColumn("rank_no", F.row_number().over(Window.orderBy(F.round("cv_score", 9).desc(), "model_name")))
+    best_first = Window.orderBy(F.round("cv_score", 9).desc(), "model_name")
+    return scores.withColumn("rank_no", F.row_number().over(best_first))
 
 
 def rank_regressors(log: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 with log as (
     select distinct * from class_predictions
 ), soft as (
-    select row_no, ['cancelled', 'delivered', 'returned'][i] as voted, avg(probabilities[i]) as confidence, count(*) as n
+    select row_no, ['cancelled', 'delivered', 'returned'][i] as voted, avg(probabilities[i]) as confidence,
+        count(*) as n
     from log, range(1, 4) classes (i)
     where len(probabilities) = 3 and len([p for p in probabilities if isfinite(p)]) = 3
     group by row_no, i

@@ -2,7 +2,8 @@
 with spans as (
     select model_name, min(actual - predicted) as low, max(actual - predicted) - low as width from value_log group by 1
 ), binned as (
-    select model_name, row_no, if(width = 0, 0, least(39, floor(40 * (actual - predicted - low) / width + 1e-9))) as bin_no
+    select model_name, row_no,
+        if(width = 0, 0, least(39, floor(40 * (actual - predicted - low) / width + 1e-9))) as bin_no
     from value_log join spans using (model_name)
 )
 select model_name, bin_no::int as bin_no, low + width * bin_no / 40 as low_edge,

@@ -4,7 +4,8 @@ The fitted values become literals in plain SQL expressions. Spark ML's scalers a
 divide by the sample deviation, estimate the quartiles and do not accept nulls.
 """
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from statistics import fmean
 from typing import NamedTuple
@@ -12,7 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tabwright.functions.columns import replace_columns
-from tabwright.functions.sql import array, double, finite, quoted
+from tabwright.functions.sql import finite
+from tabwright.operators.cells import number_vector
 from tabwright.operators.quantiles import MOMENTS
 from tabwright.profiling.summary import column_moments, column_quartiles
 from tabwright.sources.storage import small_table
@@ -30,14 +32,16 @@ class Scale(NamedTuple):
     def standard(cls, moments: Row) -> "Scale":
         return cls(moments.mean, moments.std_pop or None)
 
-    def of(self, value: str) -> str:
-        """The scaled value of a double expression; a missing or non-finite one gives 0."""
-        if self.divisor is None:
-            return "0D"
-        return f"coalesce({finite(f'({value} - {double(self.centre)}) / {double(self.divisor)}')}, 0D)"
 
-    def of_column(self, name: str) -> str:
-        return self.of(f"double({quoted(name)})")
+def scaled_vector(values: str, scales: Iterable[Scale]) -> str:
+    """An SQL array of doubles with each element scaled; a missing or non-finite one gives 0.
+
+    The scales are data for one loop. An expression per column would make code too long for the JVM to compile.
+    """
+    listed = json.dumps([scale._asdict() for scale in scales])
+    scaled = finite("(value - scale.centre) / scale.divisor")
+    return f"""zip_with({values}, from_json('{listed}', 'array<struct<centre double, divisor double>>'),
+        (value, scale) -> coalesce({scaled}, 0D))"""
 
 
 @dataclass(frozen=True)
@@ -45,12 +49,14 @@ class Scaler:
     method: str
     scales: Mapping[str, Scale]
 
-    def apply(self, table: DataFrame) -> DataFrame:
-        return replace_columns(table, {name: scale.of_column(name) for name, scale in self.scales.items()})
-
     def vector(self) -> str:
         """All scaled columns as one SQL array."""
-        return array(scale.of_column(name) for name, scale in self.scales.items())
+        return scaled_vector(number_vector(list(self.scales)), self.scales.values())
+
+    def apply(self, table: DataFrame) -> DataFrame:
+        """Replace the columns by their scaled values."""
+        unpacked = {name: f"_scaled[{place}]" for place, name in enumerate(self.scales)}
+        return replace_columns(table.selectExpr("*", f"{self.vector()} as _scaled"), unpacked).drop("_scaled")
 
     def report(self, spark: SparkSession) -> DataFrame:
         rows = [(name, self.method, *scale) for name, scale in self.scales.items()]

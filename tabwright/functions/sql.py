@@ -6,7 +6,7 @@ are spliced in; text values from the data always enter a plan as literals.
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,9 +47,19 @@ def clamped(value: str, low: str | float, high: str | float) -> str:
     return f"least(greatest({value}, {low}), {high})"
 
 
+def leading_true(conditions: Sequence[str], offset: int = 0) -> str:
+    """How many conditions hold, given that those come first. It bisects, so a row evaluates only a few."""
+    if not conditions:
+        return str(offset)
+    middle = len(conditions) // 2
+    below = leading_true(conditions[:middle], offset)
+    above = leading_true(conditions[middle + 1 :], offset + middle + 1)
+    return f"if({conditions[middle]}, {above}, {below})"
+
+
 def edges_below(value: str, edges: Iterable[float]) -> str:
-    """How many of the edges lie strictly below the value, which numbers right-closed bins from 0."""
-    return "(" + (" + ".join(f"int({double(edge)} < {value})" for edge in edges) or "0") + ")"
+    """How many of the rising edges lie strictly below the value, which numbers right-closed bins from 0."""
+    return leading_true([f"{double(edge)} < {value}" for edge in edges])
 
 
 def utc_day(instant: str) -> str:

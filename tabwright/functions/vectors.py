@@ -23,8 +23,8 @@ def ragged_lists(lengths: np.ndarray, values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
 
 
-def rows_by_key(keys: pa.Array | pa.ChunkedArray) -> Iterator[tuple[object, np.ndarray]]:
-    """Each distinct key of a batch with the places of its rows."""
+def rows_by_key(keys: pa.Array | pa.ChunkedArray | np.ndarray) -> Iterator[tuple[object, np.ndarray]]:
+    """Each distinct key of a batch with the rising places of its rows."""
     distinct = pc.unique(keys)
     codes = np.asarray(pc.index_in(keys, distinct))
     places = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])

@@ -18,6 +18,8 @@ HIGHLIGHTS_PER_KIND = 5
 UNRELIABLE_MISSING_PCT = 20
 FEWEST_RELIABLE_ROWS = 50
 
+_TOP_PCT = "100 * top_count / n_present"
+
 
 def group_facts(results: DataFrame) -> DataFrame:
     """Who leads each aggregated chart, by how much, and how concentrated its total is.
@@ -82,14 +84,16 @@ def highlights(profile: Profile) -> DataFrame:
     scored = with_scores(profile.summary)
     linked = profile.correlations.where(f"abs(r) > {MEANINGFUL_R}")
     texts = profile.summary.where("kind = 'string' and n_unique > 1")
-    top_pct = "100 * top_count / n_present"
-    first_few = f"place <= {HIGHLIGHTS_PER_KIND}"
+    even, dominated = texts.where("spread_pct < 5"), texts.where(f"spread_pct >= 5 and {_TOP_PCT} > 40")
+    ranked = [
+        listed("important_column", scored, "score desc, column_no", "column_name", "null", "score"),
+        listed("correlation", linked, "abs(r) desc, a, b", "column_a", "column_b", "r"),
+    ]
     return union_all(
         [
-            listed("important_column", scored, "score desc, column_no", "column_name", "null", "score").where(first_few),
-            listed("correlation", linked, "abs(r) desc, a, b", "column_a", "column_b", "r").where(first_few),
-            listed("uniform", texts.where("spread_pct < 5"), "column_no", "column_name", "null", "spread_pct"),
-            listed("dominant", texts.where(f"spread_pct >= 5 and {top_pct} > 40"), "column_no", "column_name", "top_text", top_pct),
+            *(facts.where(f"place <= {HIGHLIGHTS_PER_KIND}") for facts in ranked),
+            listed("uniform", even, "column_no", "column_name", "null", "spread_pct"),
+            listed("dominant", dominated, "column_no", "column_name", "top_text", _TOP_PCT),
         ]
     )
 

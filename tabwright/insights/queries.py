@@ -38,7 +38,8 @@ def kpi_cards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def composition_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each way of grouping purchases: who leads sales, by how much, and how concentrated they are."""
     charts = [
-        Chart(place, x_text=name, y_number="total_sales", aggregation="sum") for place, name in enumerate(SALES_GROUPINGS)
+        Chart(place, x_text=name, y_number="total_sales", aggregation="sum")
+        for place, name in enumerate(SALES_GROUPINGS)
     ]
     found = facts.group_facts(aggregate(read_table(spark, sf_dir, "purchases"), charts))
     named = with_column_name(found.selectExpr("*", "int(spec_id) as column_no"), SALES_GROUPINGS, "group_column")
@@ -59,7 +60,11 @@ def statistical_highlights(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def insight_data_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Judge whether each upload can support business insights, and spot data that looks generated."""
-    return for_each_upload(spark, sf_dir, lambda table: facts.fitness(Profile(table).prefetch("summary", "strongest_pair")))
+
+    def judged(table: DataFrame) -> DataFrame:
+        return facts.fitness(Profile(table).prefetch("summary", "strongest_pair"))
+
+    return for_each_upload(spark, sf_dir, judged)
 
 
 def key_takeaways(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -55,5 +55,6 @@ def with_shuffled_folds(rows: DataFrame, strata: Sequence[str], n_folds: int = N
 def _with_folds(rows: DataFrame, strata: Sequence[str], order: str, fold: str) -> DataFrame:
     record = f"struct({', '.join(map(quoted, rows.columns))}) as record"
     keys = [f"stratum_{place}" for place in range(len(strata))]
-    packed = rows.selectExpr(*(f"{quoted(name)} as {key}" for name, key in zip(strata, keys)), f"{order} as turn", record)
+    keyed = [f"{quoted(name)} as {key}" for name, key in zip(strata, keys)]
+    packed = rows.selectExpr(*keyed, f"{order} as turn", record)
     return numbered(packed, keys, ["turn", f"record.{ROW_NO}"]).selectExpr("record.*", f"int({fold}) as {FOLD}")

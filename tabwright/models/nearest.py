@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from tabwright.functions.columns import ROW_NO, union_all
 from tabwright.functions.sql import array, named
 from tabwright.models.training_set import TrainingSet
-from tabwright.operators.neighbours import nearest_in_block, nearest_neighbours
+from tabwright.operators.neighbours import nearest_neighbours
+from tabwright.operators.voronoi import nearest_in_block
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 with cells as (
     select * from standardized_cells where table_name = 'assays'
 ), smoothing as (
-    select 1e-9 * max(v) as epsilon from (select var_pop(z) as v from cells where label is not null group by column_name)
+    select 1e-9 * max(v) from (select var_pop(z) as v from cells where label is not null group by column_name)
 ), fitted as (
     select label as predicted, column_name, count(*) as n, avg(z) as m, var_pop(z) + (from smoothing) as v
     from cells

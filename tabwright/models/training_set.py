@@ -9,9 +9,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.functions.columns import ROW_NO
-from tabwright.functions.sql import array, number
+from tabwright.functions.sql import array, finite
 from tabwright.functions.vectors import to_matrix
 from tabwright.models.folds import FOLD, LABEL, with_label, with_shuffled_folds
+from tabwright.operators.cells import number_vector
 from tabwright.operators.sampling import sample_rows
 from tabwright.sources.storage import materialize_measured
 from tabwright.tasks import CLASSIFICATION, REGRESSION, Target
@@ -90,4 +91,4 @@ class TrainingSet:
 
 def zero_filled(columns: Sequence[str]) -> str:
     """The columns as an SQL array, unscaled, with missing and non-finite values as 0."""
-    return array(f"coalesce({number(name)}, 0D)" for name in columns)
+    return f"transform({number_vector(columns)}, value -> coalesce({finite('value')}, 0D))"

@@ -6,10 +6,8 @@ nearer than that radius, so the result is exact (after Lu et al., VLDB 2012). Cr
 shards on both sides, so that every task holds a bounded block of queries and donors.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,19 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.sql import named
-from tabwright.functions.vectors import ragged_lists, row_chunks, rows_by_key, squared_distances, to_lists, to_matrix
+from tabwright.functions.vectors import ragged_lists, rows_by_key, to_lists, to_matrix
 from tabwright.limits import NEIGHBOUR_CELL_ROWS
+from tabwright.operators import voronoi
 from tabwright.operators.lookup import Lookup
 from tabwright.operators.ordering import top_per_group
+from tabwright.operators.partitions import by_costly_groups
 from tabwright.operators.sampling import sample_rows
 from tabwright.sources.storage import materialize, materialize_measured
 
-DISTANCE_DECIMALS = 9
 MAX_CELLS = 8192
-SAMPLE_ROWS_PER_CELL = 24
-PIVOT_ROUNDS = 4
+
+# A cell is sharded when it is this many times the average one, or holds more coordinates than this.
 CELLS_PER_SHARD = 4
-MIN_PROBES = 6
+MAX_SHARD_VALUES = 1 << 22
 
 _POINT = "space string, id bigint, vector array<double>, label double, is_donor boolean, radius double"
 _MATCHES = "array<struct<donor_id bigint, label double, distance double>>"
@@ -53,7 +52,6 @@ def nearest_neighbours(
     going to the lower id. ``approximate`` visits only the most promising cells, which suits vectors so long
     that borders rule out few.
     """
-    spark = queries.sparkSession
     # Of donors with the same vector only the lowest ids can ever be chosen, however many copies there are.
     hashed = donors.selectExpr("*", "xxhash64(1, space, vector) as _high", "xxhash64(2, space, vector) as _low")
     eligible = top_per_group(hashed, ["_high", "_low"], ["id"], k + skip_self, "_copy")
@@ -63,10 +61,12 @@ def nearest_neighbours(
             queries.selectExpr(*common, "double(null) as label", "false as is_donor", "double('inf') as radius")
         ),
         n_donors="count_if(is_donor)",
+        width="max(array_size(vector))",
     )
-    cell_rows = NEIGHBOUR_CELL_ROWS.of(spark)
+    cell_rows = max(NEIGHBOUR_CELL_ROWS.of(queries.sparkSession), sizes["n_donors"] // MAX_CELLS)
     pivots = _learn_pivots(points.where("is_donor"), sizes["n_donors"], cell_rows)
-    search = _Search(pivots, k, skip_self, approximate, cell_rows * CELLS_PER_SHARD)
+    shard_rows = min(cell_rows * CELLS_PER_SHARD, MAX_SHARD_VALUES // (sizes["width"] or 1))
+    search = _Search(pivots, k, skip_self, approximate, shard_rows)
 
     if pivots:
         placed = materialize(points.mapInArrow(search.with_home_cell, f"{_POINT}, cell int"))
@@ -76,53 +76,22 @@ def nearest_neighbours(
         found = at_home.unionByName(away)
     else:
         found = search.run(points.withColumn("cell", F.lit(0)), look_further=False)
-    order = [F.round("distance", DISTANCE_DECIMALS), "donor_id"]
+    order = [F.expr(f"rint(distance * 1e{voronoi.DISTANCE_DECIMALS})"), "donor_id"]
     query = ["space", "id"] if per_space else ["id"]
     return top_per_group(found.selectExpr(*query, "inline(matches)"), query, order, k, "place")
 
 
-def nearest_in_block(queries: np.ndarray, donors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places of each query's nearest donors within one task, ties to the lower place, and their distances."""
-    k = min(k, len(donors))
-    places, distances = np.empty((len(queries), k), dtype=np.int64), np.empty((len(queries), k))
-    centre = np.median(donors, axis=0)
-    centred_donors = donors - centre
-    for chunk in row_chunks(len(queries), len(donors), max_cells=1 << 18):
-        centred = queries[chunk] - centre
-        # The matrix product only shortlists, with room for its rounding error; the shortlist is then measured.
-        rough = squared_distances(centred, centred_donors)
-        reach = np.partition(rough, k - 1, axis=1)[:, k - 1]
-        reach += 1e-12 * (reach + (centred**2).sum(axis=1))
-        query, donor = np.nonzero(rough <= ((np.sqrt(reach) + 2e-9) ** 2)[:, None])
-        exact = np.linalg.norm(queries[chunk][query] - donors[donor], axis=1)
-        ranked = np.lexsort((donor, exact.round(DISTANCE_DECIMALS), query))
-        best = ranked[np.searchsorted(query, np.arange(len(centred)))[:, None] + np.arange(k)]
-        places[chunk], distances[chunk] = donor[best], exact[best]
-    return places, distances
-
-
-def _home_cells(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    return nearest_in_block(vectors, pivots, 1)[0][:, 0]
-
-
 def _learn_pivots(donors: DataFrame, n_donors: int, cell_rows: int) -> dict[str, np.ndarray]:
-    """Cell centres for each space that needs several cells; at most ``MAX_CELLS`` in all."""
-    n_cells = min(n_donors // cell_rows, MAX_CELLS)
-    if n_cells <= CELLS_PER_SHARD:
+    """Cell centres for each space that needs several cells; about ``MAX_CELLS`` in all at most."""
+    if n_donors <= cell_rows * CELLS_PER_SHARD:
         return {}
-    sample = sample_rows(donors, ["space", "id"], n_cells * SAMPLE_ROWS_PER_CELL, n_donors).toArrow()
-    pivots = {}
-    for space, places in rows_by_key(sample["space"]):
-        vectors = to_matrix(sample["vector"].take(places))
-        centres = vectors[: len(vectors) // SAMPLE_ROWS_PER_CELL]
-        if len(centres) < 2:
-            continue
-        for _ in range(PIVOT_ROUNDS):
-            cells, members, sizes = np.unique(_home_cells(vectors, centres), return_inverse=True, return_counts=True)
-            centres = np.zeros((len(cells), vectors.shape[1]))
-            np.add.at(centres, members, vectors / sizes[members, None])
-        pivots[space] = centres
-    return pivots
+    size = n_donors // cell_rows * voronoi.SAMPLE_ROWS_PER_CELL
+    sample = sample_rows(donors, ["space", "id"], size, n_donors).toArrow()
+    return {
+        space: voronoi.find_pivots(to_matrix(sample["vector"].take(places)))
+        for space, places in rows_by_key(sample["space"])
+        if len(places) >= 2 * voronoi.SAMPLE_ROWS_PER_CELL
+    }
 
 
 @dataclass(frozen=True)
@@ -138,52 +107,40 @@ class _Search:
             cells = np.zeros(batch.num_rows, dtype=np.int32)
             for space, places in rows_by_key(batch["space"]):
                 if space in self.pivots:
-                    cells[places] = _home_cells(to_matrix(batch["vector"].take(places)), self.pivots[space])
+                    cells[places] = voronoi.home_cells(to_matrix(batch["vector"].take(places)), self.pivots[space])
             yield batch.append_column("cell", pa.array(cells))
 
     def run(self, points: DataFrame, look_further: bool) -> DataFrame:
         """Match the queries of every cell with its donors, one bounded block per group."""
-        loads = (
-            points.groupBy("space", "cell")
-            .agg(
-                *named(
-                    n_points="count(*)",
-                    donor_shards=f"int(ceil(count_if(is_donor) / {self.shard_rows}))",
-                    query_shards=f"int(ceil(count_if(not is_donor) / {self.shard_rows}))",
-                )
+        loads = points.groupBy("space", "cell").agg(
+            *named(
+                n_points="count(*)",
+                donor_shards=f"greatest(1, int(ceil(count_if(is_donor) / {self.shard_rows})))",
+                query_shards=f"int(ceil(count_if(not is_donor) / {self.shard_rows}))",
             )
-            .where("query_shards > 0")
-            .withColumn("donor_shards", F.expr("greatest(donor_shards, 1)"))
         )
 
         def shards(is_own_side: str, count: str) -> str:
             return f"explode(if({is_own_side}, array(int(pmod(xxhash64(id), {count}))), sequence(0, {count} - 1)))"
 
-        block = ["space", "cell", "donor_shard", "query_shard"]
-        match_block = partial(self._match_block, look_further=look_further)
-        # Blocks are small in bytes but costly to search, so Spark must not merge their partitions by size.
-        partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return (
-            Lookup.of(loads, ["space", "cell"], weight="n_points")
+        sharded = (
+            Lookup.of(loads.where("query_shards > 0"), ["space", "cell"], weight="n_points")
             .attach(points)
             .withColumn("donor_shard", F.expr(shards("is_donor", "donor_shards")))
             .withColumn("query_shard", F.expr(shards("not is_donor", "query_shards")))
             .drop("n_points", "donor_shards", "query_shards")
-            .repartition(partitions, *block)
-            .groupBy(*block)
-            .applyInArrow(lambda key, table: match_block(key, table), _RESULT)
         )
+        blocks = by_costly_groups(sharded, ["space", "cell", "donor_shard", "query_shard"])
+        return blocks.applyInArrow(lambda key, block: self._match_block(key, block, look_further), _RESULT)
 
     def _match_block(self, key: tuple[pa.Scalar, ...], block: pa.Table, look_further: bool) -> pa.Table:
         space, cell, donor_shard, _ = (part.as_py() for part in key)
         is_donor = np.asarray(block["is_donor"])
         donors, queries = block.filter(is_donor).sort_by("id"), block.filter(~is_donor)
-        vectors, radius = to_matrix(queries["vector"]), np.asarray(queries["radius"])
-        places, distances = np.empty((len(vectors), 0), dtype=np.int64), np.empty((len(vectors), 0))
-        if donors.num_rows:
-            places, distances = nearest_in_block(vectors, to_matrix(donors["vector"]), self.k + self.skip_self)
+        vectors, n_wanted = to_matrix(queries["vector"]), self.k + self.skip_self
+        places, distances = voronoi.nearest_in_block(vectors, to_matrix(donors["vector"]), n_wanted, self.approximate)
         ids = np.asarray(donors["id"])[places]
-        keep = distances <= radius[:, None]
+        keep = distances <= np.asarray(queries["radius"])[:, None]
         if self.skip_self:
             keep &= ids != np.asarray(queries["id"])[:, None]
         keep &= keep.cumsum(axis=1) <= self.k
@@ -191,32 +148,16 @@ class _Search:
             [ids[keep], np.asarray(donors["label"])[places][keep], distances[keep]], ["donor_id", "label", "distance"]
         )
         farthest = np.where(keep, distances, 0).max(axis=1, initial=0)
-        radius = np.where(keep.sum(axis=1) == self.k, farthest * (1 + 1e-9) + 2e-9, np.inf)
-        visits = np.zeros((len(vectors), 0), dtype=bool)
+        radius = np.where(keep.sum(axis=1) == self.k, voronoi.search_radius(farthest), np.inf)
+        visitors = cells = np.empty(0, dtype=np.intp)
+        # Any one shard's matches bound the radius, so only the first sends its queries on.
         if look_further and donor_shard == 0 and space in self.pivots:
-            visits = self._cells_in_reach(vectors, radius, self.pivots[space], cell)
+            visitors, cells = voronoi.cells_in_reach(vectors, radius, self.pivots[space], cell, self.approximate)
+        visited = ragged_lists(np.bincount(visitors, minlength=len(vectors)), pa.array(cells, pa.int32()))
         return (
             queries.select(["space", "id"])
-            .append_column("vector", to_lists(vectors))
+            .append_column("vector", to_lists(vectors if look_further else vectors[:, :0]))
             .append_column("radius", pa.array(radius))
-            .append_column("cells", ragged_lists(visits.sum(axis=1), pa.array(np.nonzero(visits)[1], pa.int32())))
+            .append_column("cells", visited)
             .append_column("matches", ragged_lists(keep.sum(axis=1), matches))
         )
-
-    def _cells_in_reach(self, vectors: np.ndarray, radius: np.ndarray, pivots: np.ndarray, home: int) -> np.ndarray:
-        """Which other cells may hold a donor within each query's radius: those whose bisector is that near."""
-        spokes = pivots - pivots[home]
-        lengths = np.maximum(np.linalg.norm(spokes, axis=1), 1e-100)
-        probes = MIN_PROBES + math.isqrt(len(pivots))
-        visits = np.empty((len(vectors), len(pivots)), dtype=bool)
-        for chunk in row_chunks(len(vectors), len(pivots)):
-            offsets = vectors[chunk] - pivots[home]
-            to_border = lengths / 2 - offsets @ spokes.T / lengths
-            # Home cells are chosen at nine decimals, so a donor may lie slightly across its border.
-            slack = 4e-9 * (np.linalg.norm(offsets, axis=1)[:, None] + radius[chunk, None] + lengths) / lengths
-            visits[chunk] = to_border <= radius[chunk, None] + slack
-            if self.approximate and probes < len(pivots):
-                remoteness = to_border * lengths
-                visits[chunk] &= remoteness <= np.partition(remoteness, probes, axis=1)[:, probes, None]
-        visits[:, home] = False
-        return visits

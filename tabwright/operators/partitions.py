@@ -1,6 +1,8 @@
 """Partitioning for steps that cost much per row."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, GroupedData
 
 from tabwright.functions.columns import ROW_NO
 
@@ -14,3 +16,9 @@ def spread(rows: DataFrame, n_rows: int, min_rows_per_task: int = MIN_ROWS_PER_T
     """
     wanted = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // min_rows_per_task)
     return rows.repartition(wanted, ROW_NO) if wanted > 1 and wanted > rows.rdd.getNumPartitions() else rows
+
+
+def by_costly_groups(rows: DataFrame, keys: Sequence[str], tasks_per_partition: int = 1) -> GroupedData:
+    """Group rows without letting Spark merge the groups' partitions for being small in bytes."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions * tasks_per_partition, *keys).groupBy(*keys)

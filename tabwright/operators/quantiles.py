@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwright.functions.sql import array, double, named
+from tabwright.functions.sql import array, double, leading_true, named
 from tabwright.limits import WINDOW_ROWS
 from tabwright.operators.lookup import Lookup
 from tabwright.operators.ordering import with_running_total
@@ -72,22 +72,23 @@ def quantiles(
     present = values.where("value is not null")
     edges = array(double(min(max(p + side * BRACKET_MARGIN, 0), 1)) for p in wanted.values() for side in (-1, 1))
     sketched = f"kll_sketch_get_quantile_double(kll_sketch_agg_double(value, {SKETCH_SIZE}), {edges})"
-    first_pass = moments(present, keys, {"_edges": f"if(count(value) > {SKETCH_SIZE}, {sketched}, null)", **(also or {})})
+    aggregates = {"_edges": f"if(count(value) > {SKETCH_SIZE}, {sketched}, null)", **(also or {})}
+    first_pass = moments(present, keys, aggregates)
     groups = Lookup.of(first_pass, keys, weight="n_values")
 
-    brackets = [(f"_edges[{2 * place}]", f"_edges[{2 * place + 1}]") for place in range(len(wanted))]
-    in_bracket = " or ".join(f"(value >= {low} and value <= {high})" for low, high in brackets)
-    exact = f"if(_edges is null or {in_bracket}, value, null)"
-    gap = " + ".join(f"int(value > {high})" for _, high in brackets)
+    # The edges cut the values into zones. Odd zones are brackets, including both their edges.
+    zone = leading_true([f"value {'>' if place % 2 else '>='} _edges[{place}]" for place in range(2 * len(wanted))])
     tallies = (
         groups.attach(present.select(*keys, "value"))
-        .groupBy(*keys, "n_values", *named(_exact=exact, _gap=gap))
-        .agg(*named(value="min(value)", _count="count(*)"))
+        .withColumn("_zone", F.expr(f"if(_edges is null, 1, {zone})"))
+        .groupBy(*keys, "n_values", "_zone", *named(value="if(_zone & 1 = 1, value, 0)"))
+        .agg(F.count("*").alias("_count"))
     )
+    order = ["_zone", "value"]
     if groups.max_weight * 3 * BRACKET_MARGIN * len(wanted) <= WINDOW_ROWS.of(values.sparkSession):
-        counted = tallies.withColumn("running_total", F.sum("_count").over(Window.partitionBy(*keys).orderBy("value")))
+        counted = tallies.withColumn("running_total", F.sum("_count").over(Window.partitionBy(*keys).orderBy(order)))
     else:
-        counted = with_running_total(tallies, keys, ["value"], "_count")
+        counted = with_running_total(tallies, keys, order, "_count")
 
     pick = _interpolated if interpolate else _rounded_up
     found = counted.groupBy(*keys, "n_values").agg(*named(**{name: pick(p) for name, p in wanted.items()}))
@@ -109,7 +110,7 @@ def boxes(values: DataFrame, keys: Sequence[str], also: Aggregates | None = SPRE
 
 def _value_at(place: str) -> str:
     """The sorted value at a place counted from 1. A missed bracket fails the job instead of misreporting."""
-    found = f"max(if(running_total - _count < {place} and {place} <= running_total, _exact, null))"
+    found = f"max(if(_zone & 1 = 1 and {place} between running_total - _count + 1 and running_total, value, null))"
     return f"coalesce({found}, raise_error('A quantile lies outside its sketched bracket.'))"
 
 

@@ -27,6 +27,7 @@ _SEMANTIC_TYPE = f"""case
     when unique_ratio > 0.95 then 'id'
     when n_words > 5 * n_present then 'text'
     else 'categorical' end"""
+_COMMONEST = f"min(if({IS_PRESENT}, struct(-n_rows, number, whole, text), null))"
 
 DISTINCT_SKETCH_BITS = 14
 QUARTILE_SKETCH_ACCURACY = 1000
@@ -54,7 +55,7 @@ def value_summary(table: DataFrame) -> DataFrame:
                 n_unique=f"count_if({IS_PRESENT})",
                 top_count=f"max(if({IS_PRESENT}, n_rows, null))",
                 bottom_count=f"min(if({IS_PRESENT}, n_rows, null))",
-                top=f"min(if({IS_PRESENT}, struct(-n_rows, number, whole, text), null))",
+                top=_COMMONEST,
                 n_dates=f"sum(if({text.parsed_date(text.trimmed('text'))} is null, 0, n_rows))",
                 n_words=f"sum(n_rows * {text.word_count('text')})",
             )
@@ -78,6 +79,12 @@ def value_summary(table: DataFrame) -> DataFrame:
     )
 
 
+def column_modes(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each column's commonest value as ``number`` or ``text``; of equally common ones, the smallest."""
+    found = value_counts(table, columns).groupBy("column_no").agg(*named(top=_COMMONEST))
+    return _by_name(found.select("column_no", "top.number", "top.text"), columns)
+
+
 def column_moments(table: DataFrame, columns: Sequence[str], wanted: Aggregates = SPREAD) -> DataFrame:
     """The ``wanted`` aggregates of each number column that has a finite value."""
     return _by_name(moments(finite_values(table, columns), ["column_no"], wanted), columns)

@@ -10,7 +10,8 @@ with used as (
     where tried.is_tried and not asked.is_tried
     qualify row_number() over (partition by asked.dataset_id order by round(d, 9), tried.dataset_id) <= 10
 ), expected as (
-    select dataset_id, model_name, sum(score / (1 + d)) / sum(1 / (1 + d)) as expected_score, count(*)::int as n_neighbours
+    select dataset_id, model_name, sum(score / (1 + d)) / sum(1 / (1 + d)) as expected_score,
+        count(*)::int as n_neighbours
     from nearest join trial_scores using (record_no)
     group by all
 )

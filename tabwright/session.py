@@ -19,6 +19,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM never compiles a longer method, and the fused code for a wide table easily gets that long.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams remember every request they have seen, which is more than an executor's heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -6,9 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import union_all
+from tabwright.functions.columns import ROW_NO, union_all
 from tabwright.functions.sql import is_finite
 from tabwright.session import concurrently
+from tabwright.sources.storage import hadoop_path
 from tabwright.tasks import CLASSIFICATION, REGRESSION, Target
 
 UPLOADS = ("purchases", "subscribers", "dwellings", "assays")
@@ -34,9 +35,18 @@ DWELLING_NUMBERS = (
 DWELLING_CATEGORIES = ("district", "heating", "furnished")
 ASSAY_READINGS = tuple(f"m{number:02d}" for number in range(1, 65))
 
+LONE_ROW_GROUP_BYTES = range(6 << 20, 128 << 20)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    path = f"{folder}/{name}.parquet"
+    table = spark.read.parquet(path)
+    file_system, location = hadoop_path(spark, path)
+    # A lone file of this size usually has a single row group, so one task would do all the work on its rows.
+    if file_system.getFileStatus(location).getLen() in LONE_ROW_GROUP_BYTES:
+        key = [ROW_NO] if ROW_NO in table.columns else table.columns[:2]
+        return table.repartition(spark.sparkContext.defaultParallelism, *key)
+    return table
 
 
 def labelled_subscribers(spark: SparkSession, folder: str) -> DataFrame:

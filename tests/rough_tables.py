@@ -20,7 +20,7 @@ KEYS = {
     "chart_specs": (["spec_id"], True),
     "dataset_catalog": (["dataset_id", "dataset_name", "revision"], True),
     "dataset_lines": (["dataset_id", "line_no", "line_text"], False),
-    "meta_records": (["record_no", "collected_at", "dataset_id", "dataset_name", "n_cols", "n_rows", "task_type"], True),
+    "meta_records": ("record_no collected_at dataset_id dataset_name n_cols n_rows task_type".split(), True),
 }
 
 # Above this, neighbouring integers are the same double.

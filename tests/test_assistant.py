@@ -45,7 +45,8 @@ def test_specs_take_string_values_and_defaults(spark):
         "no spec",
         *(f'{{"top_n": {value}}}' for value in ("7", '"07"', "-3", '"-3"', "7.0", "true", "2147483648", "9" * 5000)),
     ]
-    specs = [tuple(row)[2:] for row in replies.chart_specs(replies_of(spark, "chart", texts)).orderBy("reply_id").collect()]
+    found = replies.chart_specs(replies_of(spark, "chart", texts))
+    specs = [tuple(row)[2:] for row in found.orderBy("reply_id").collect()]
     assert specs[0] == ("box", None, "NULL", None, "none", None, None, "ascending", None)
     assert specs[1] == ("bar", None, None, None, "none", "null", None, "none", None)
     assert specs[2] == (None,) * 9
@@ -71,11 +72,11 @@ def test_valid_hints_win_over_detection(spark):
 
 
 def test_questions_become_specs(spark):
-    schema = "at timestamp, category string, channel string, rooms int, total_sales double, area double, area_sqft double"
+    schema = "at timestamp, category string, channel string, rooms int, total_sales float, area float, area_sqft float"
     table = upload_of(spark, schema, [(datetime(2024, 1, 1), "a", "b", 1, 1.0, 1.0, 1.0)])
     expected = {
         "Top 10 categories by sales": ("bar", "category", "total_sales", None, "sum", "descending", 10),
-        "Plot total sales per category and channel": ("bar", "category", "total_sales", "channel", "mean", "none", None),
+        "Total sales per category and channel": ("bar", "category", "total_sales", "channel", "mean", "none", None),
         "Median area_sqft per rooms?": ("bar", "rooms", "area_sqft", None, "median", "none", None),
         "Show me sales trends by channel": ("line", "at", "total_sales", "channel", "mean", "none", None),
         "What's the distribution of area?": ("histogram", "area", None, None, "none", "none", None),
@@ -90,7 +91,12 @@ def test_questions_become_specs(spark):
 
 @pytest.fixture(scope="module")
 def results(spark, tiny_dir, tmp_path_factory):
-    jobs = [queries.question_to_chart, queries.reply_spec_parse, queries.suggested_insights_resolve, queries.context_hints]
+    jobs = [
+        queries.question_to_chart,
+        queries.reply_spec_parse,
+        queries.suggested_insights_resolve,
+        queries.context_hints,
+    ]
     return Results(spark, tiny_dir, jobs, tmp_path_factory.mktemp("output"))
 
 
@@ -106,7 +112,8 @@ def test_every_logged_reply_is_handled_once(results, tiny_dir):
 def test_logged_questions_are_answered_from_the_data(results, tiny_dir):
     answers = results[queries.question_to_chart]
     assert answers.reply_id.is_unique and answers.is_answered.all()
-    purchases, points = read_frame(tiny_dir, "purchases"), results.written(queries.question_to_chart, "purchases/series")
+    purchases = read_frame(tiny_dir, "purchases")
+    points = results.written(queries.question_to_chart, "purchases/series")
     for answer in answers.query("upload_name == 'purchases'").itertuples():
         expected = purchases.groupby(answer.x_column)[answer.y_column].agg(answer.aggregation).dropna()
         drawn = points[points.spec_id == answer.spec_id].dropna()

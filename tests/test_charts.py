@@ -29,7 +29,8 @@ def shop(spark):
         ("west", False, at(3), BIG + 2, NAN, 5.0),
         (None, False, None, None, None, None),
     ]
-    return upload_of(spark, "region string, gift boolean, at timestamp, account bigint, sales double, cost double", rows)
+    schema = "region string, gift boolean, at timestamp, account bigint, sales double, cost double"
+    return upload_of(spark, schema, rows)
 
 
 SPECS = [
@@ -52,13 +53,16 @@ def rows_of(table, spec_id, *columns):
 
 def test_every_kind_of_chart_is_drawn(shop, tmp_path):
     drawn = drawing.draw_charts(shop, SPECS, str(tmp_path))
-    assert rows_of(drawn["shares"], 1, "rank_no", "x_value", "share_pct") == [(1, "south", 80), (2, "north", 20), (3, "west", 0)]
-    assert rows_of(drawn["series"], 2, "x_value", "y_value") == [("2024-01-01", 20), ("2024-01-02", 20), ("2024-01-03", 140)]
+    shares = rows_of(drawn["shares"], 1, "rank_no", "x_value", "share_pct")
+    assert shares == [(1, "south", 80), (2, "north", 20), (3, "west", 0)]
+    line = rows_of(drawn["series"], 2, "x_value", "y_value")
+    assert line == [("2024-01-01", 20), ("2024-01-02", 20), ("2024-01-03", 140)]
     assert rows_of(drawn["changes"], 2, "change_pct") == [pytest.approx((600,))]
     assert rows_of(drawn["trendlines"], 3, "slope", "r") == [pytest.approx((10, 1))]
     assert drawn["points"].count() == 4
     assert sum(n for (n,) in rows_of(drawn["histograms"], 4, "n_rows")) == 4
-    assert rows_of(drawn["boxes"], 5, "x_value", "median", "spread_differs") == [("north", 20, True), ("south", 80, True)]
+    boxes = rows_of(drawn["boxes"], 5, "x_value", "median", "spread_differs")
+    assert boxes == [("north", 20, True), ("south", 80, True)]
     assert [n for *_, n in rows_of(drawn["grids"], 6, "x_value", "y_value", "n_rows")] == [1, 1, 0, 1, 1, 0]
     assert drawn["correlations"].count() == 3
     assert rows_of(drawn["series"], 8, "x_value", "y_value") == [("north", 20)]

@@ -21,7 +21,8 @@ def test_copies_need_equal_text_but_nan_equals_null(spark):
 
 def test_unreadable_numbers_and_dates_become_flagged_nulls(spark):
     # The junk values are made up for the test.
-    numbers = {" .75 ": 0.75, "2.": 2.0, "-1E+2": -100.0, "1,5": None, "4d": None, "NaN": None, "1e999": None, "٣": None}
+    numbers = {" .75\N{NO-BREAK SPACE}": 0.75, "2.": 2.0, "-1E+2": -100.0}
+    numbers |= dict.fromkeys(["1,5", "4d", "NaN", "1e999", "\N{ARABIC-INDIC DIGIT THREE}"])
     days = ["\t2024-02-29", "0001-01-01", "2023-02-29", "0000-01-01", "2024-1-5", "2024", "2024-01-01T00", ""]
     table = upload_of(spark, "x string, d string", [*zip(numbers, days), (None, None)])
     rows = coerce(table, ["x"], ["d"]).orderBy("row_no").collect()
@@ -92,7 +93,8 @@ def test_cleaning_report_compares_before_and_after(results):
     assert shape.rows_before - shape.rows_removed == shape.rows_after == len(results[queries.clean_table])
     strategies = results.written(queries.clean_table, "fills").set_index("column_name").strategy
     assert strategies[["score", "income", "plan_tier"]].tolist() == ["knn", "median_with_indicator", "missing_category"]
-    assert results.written(queries.clean_table, "missing_shares").set_index("column_name").missing_pct_after["score"] == 0
+    shares = results.written(queries.clean_table, "missing_shares").set_index("column_name")
+    assert shares.missing_pct_before["score"] > shares.missing_pct_after["score"] == 0
 
 
 def test_written_tables_have_no_repeats_or_variants_left(results):

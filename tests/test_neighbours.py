@@ -8,7 +8,8 @@ from hypothesis.extra.numpy import arrays
 
 from tabwright import limits
 from tabwright.cleaning.similar_rows import exact_fills
-from tabwright.operators.neighbours import nearest_in_block, nearest_neighbours
+from tabwright.operators import voronoi
+from tabwright.operators.neighbours import nearest_neighbours
 from tests.support import NAN, by_key, table_of, upload_of
 
 POINT = "space string, id bigint, vector array<double>, label double"
@@ -33,10 +34,16 @@ def matches(found, column, k):
 @settings(max_examples=60, deadline=None, database=None)
 @given(arrays(float, st.tuples(st.integers(1, 30), st.just(3)), elements=st.sampled_from([0, 0.1, 0.2, 0.3, -7, 1e9])))
 def test_block_search_breaks_ties_by_place(vectors):
-    places, _ = nearest_in_block(vectors, vectors, 4)
+    places, _ = voronoi.nearest_in_block(vectors, vectors, 4)
     assert places.tolist() == all_pairs(vectors, vectors, 4)[0].tolist()
 
 
+def test_a_large_block_is_searched_exactly_through_cells_of_its_own(monkeypatch):
+    monkeypatch.setattr(voronoi, "BLOCK_CELL_ROWS", 30)
+    queries, donors = np.random.default_rng(0).standard_cauchy(size=(2, 1500, 3)).round(1)
+    assert voronoi.nearest_in_block(queries, donors, 5)[0].tolist() == all_pairs(queries, donors, 5)[0].tolist()
+
+
 def test_join_is_exact_with_many_cells_ties_and_a_hot_point(spark, configure):
     configure(limits.NEIGHBOUR_CELL_ROWS, 24)
     rng = np.random.default_rng(0)

@@ -90,8 +90,8 @@ def test_lookup_matches_hot_null_and_unknown_keys_once(spark, configure, budget)
     keys = ["hot"] * 400 + [None] * 300 + [f"rare {n}" for n in range(300)] + ["unknown"]
     rows = upload_of(spark, "key string", [(key,) for key in keys])
     lookup = Lookup.of(rows.where("key is distinct from 'unknown'").groupBy("key").count(), ["key"], weight="count")
-    joined = lookup.attach(rows, "left")
-    assert [row["count"] for row in joined.orderBy("row_no").collect()] == [400] * 400 + [300] * 300 + [1] * 300 + [None]
+    counts = [row["count"] for row in lookup.attach(rows, "left").orderBy("row_no").collect()]
+    assert counts == [400] * 400 + [300] * 300 + [1] * 300 + [None]
 
 
 def test_large_lookup_spreads_a_hot_key_over_tasks(spark, configure, many_slices):
@@ -104,7 +104,7 @@ def test_large_lookup_spreads_a_hot_key_over_tasks(spark, configure, many_slices
 
 
 def test_histogram_lists_empty_bins_and_gives_a_constant_one_bin(spark):
-    rows = table_of(spark, "key string, value double", [("wide", 0), ("wide", 0.3), ("wide", 1), ("flat", 2), ("flat", 2)])
+    rows = table_of(spark, "key string, value double", [("wide", 0), ("wide", 0.3), ("wide", 1), *[("flat", 2)] * 2])
     bins = histograms.histogram(rows, ["key"], 10).toPandas().sort_values("bin_no")
     assert bins[bins.key == "wide"].n_rows.tolist() == [1, 0, 0, 1, 0, 0, 0, 0, 0, 1]
     assert bins[bins.key == "flat"][["low_edge", "high_edge", "n_rows"]].values.tolist() == [[2, 2, 2]]

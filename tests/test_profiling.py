@@ -20,13 +20,14 @@ COLUMNS = {
     "code string": ("id", lambda n: f"c{n}"),
     "nothing string": ("categorical", lambda n: None),
     "tags array<int>": ("other", lambda n: [n] if n % 2 else None),
-    "note string": ("text", lambda n: "one two three four five six"),
+    "note string": ("text", lambda n: "one two\N{NO-BREAK SPACE}three four five six"),
 }
 
 
 @pytest.fixture(scope="module")
 def profile(spark):
-    return Profile(upload_of(spark, ", ".join(COLUMNS), [[make(n) for _, make in COLUMNS.values()] for n in range(100)]))
+    rows = [[make(n) for _, make in COLUMNS.values()] for n in range(100)]
+    return Profile(upload_of(spark, ", ".join(COLUMNS), rows))
 
 
 def test_semantic_types_of_any_schema(profile):

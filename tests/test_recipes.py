@@ -83,7 +83,7 @@ def test_a_stump_takes_the_best_of_all_cuts():
     ("n_classes", "names"), [(0, ["ridge", "lasso", "elastic_net"]), (2, ["gaussian_bayes"]), (3, ["logistic"])]
 )
 def test_table_and_task_training_reach_the_same_model(spark, n_classes, names):
-    tight = {name: replace(recipe, tolerance=1e-9) if name == "logistic" else recipe for name, recipe in recipes(names).items()}
+    tight = {name: replace(it, tolerance=1e-9) if name == "logistic" else it for name, it in recipes(names).items()}
     for name, model in train(training_set(spark, n_classes), tight).items():
         in_task = tight[name].fit_block(X[KNOWN], LABELS[n_classes][KNOWN], n_classes)
         assert model.predict(X[NEW]) == pytest.approx(in_task.predict(X[NEW]), abs=2e-3)
@@ -98,7 +98,8 @@ def test_trees_beyond_the_task_limit_are_grown_by_spark_ml(spark, configure, n_c
 
 def test_a_fold_does_not_see_its_own_labels(spark):
     def first_fold(labels):
-        trial = cross_validate(training_set(spark, 0, labels), recipes(["ridge", "knn", "kernel_svm"]) | SMALL_TREE_MODELS)
+        models = recipes(["ridge", "knn", "kernel_svm"]) | SMALL_TREE_MODELS
+        trial = cross_validate(training_set(spark, 0, labels), models)
         return trial.held_out().where("fold = 0").toPandas().sort_values(["model_name", "row_no"]).predicted.to_numpy()
 
     honest, scrambled = first_fold(SIGNAL), first_fold(np.where(np.arange(900) % 3 == 0, -999, SIGNAL))
@@ -111,7 +112,8 @@ def test_saved_ensemble_predicts_as_before(spark, tmp_path):
     ensemble = Ensemble(train(training, members), training.classes)
     ensemble.save(spark, str(tmp_path))
     rows = upload_of(spark, "features array<double>", [(features,) for features in X[NEW].tolist()])
-    assert sorted(Ensemble.load(spark, str(tmp_path)).predict(rows).collect()) == sorted(ensemble.predict(rows).collect())
+    reloaded = Ensemble.load(spark, str(tmp_path))
+    assert sorted(reloaded.predict(rows).collect()) == sorted(ensemble.predict(rows).collect())
 
 
 def test_a_failing_model_scores_zero_and_stops_no_other(spark):

@@ -10,7 +10,7 @@ from tabwright.sources.csv_upload import UnreadableCsvError, open_upload, read_c
 from tabwright.sources.storage import output_folder, shared_folder
 from tests.support import NAN, read_frame, table_of, upload_of
 
-AWKWARD_TEXTS = ['a, "b"', "two\nlines", "cr\r\nlf", " padded\t", "back\\slash\\", "é😀", '"', "4d", "#x", " NA", "x" * 30_000]
+AWKWARD_TEXTS = ['a, "b"', "two\nlines", "cr\r\nlf", " padded\t", "a\\b\\", "é😀", '"', "4d", "#x", " NA", "x" * 30_000]
 
 
 def test_round_trip_keeps_text_numbers_and_instants(spark, tmp_path):
@@ -27,7 +27,7 @@ def test_upload_gets_types_and_row_numbers_in_file_order(spark, tmp_path):
     path = tmp_path / "upload.csv"
     path.write_text("mixed,day,almost,empty\n3,2024-02-29,4d,\n2.5,NULL,1,NA\n1e3,2025-01-01,2,\n")
     upload = open_upload(spark, str(path))
-    assert dict(upload.dtypes) == {"row_no": "bigint", "mixed": "double", "day": "date", "almost": "string", "empty": "string"}
+    assert [kind for _, kind in upload.dtypes] == ["bigint", "double", "date", "string", "string"]
     assert sorted(map(tuple, upload.collect())) == [
         (1, 3.0, date(2024, 2, 29), "4d", None),
         (2, 2.5, None, "1", None),

@@ -29,7 +29,8 @@ def deliver(source: str, inbox: Path, piece: int) -> None:
         halves = np.array_split(np.random.default_rng(0).permutation(len(table)), 2)
         repeats = halves[0][: 20 if piece and name != "purchases" else 0]
         (inbox / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-        pq.write_table(table.take(np.concatenate([halves[piece], repeats])), inbox / f"{name}.parquet" / f"{piece}.parquet")
+        rows = np.concatenate([halves[piece], repeats])
+        pq.write_table(table.take(rows), inbox / f"{name}.parquet" / f"{piece}.parquet")
     pq.write_table(pq.read_table(f"{source}/subscribers.parquet"), inbox / "subscribers.parquet")
 
 
