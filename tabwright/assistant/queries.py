@@ -1,16 +1,19 @@
 """Jobs on the logged exchanges with a language model."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.assistant import replies
-from tabwright.assistant.questions import answer_questions
+from tabwright.assistant.questions import with_chart_specs
+from tabwright.assistant.requests import answer, per_distinct_spec
 from tabwright.functions.columns import data_columns, union_all
+from tabwright.insights.gate import gate
 from tabwright.profiling.profile import Profile
 from tabwright.session import concurrently
-from tabwright.sources.storage import output_folder, write_table
+from tabwright.sources.storage import materialize, output_folder, write_table
 from tabwright.sources.tables import UPLOADS, read_table
 
 
@@ -19,14 +22,12 @@ def reply_spec_parse(spark: SparkSession, sf_dir: str, output_dir: str | None =
     folder = output_folder(spark, output_dir, "reply-specs")
     specs = write_table(replies.chart_specs(read_table(spark, sf_dir, "assistant_replies")), folder, "specs")
     write_table(specs.where("found_by = 'none'").select("reply_id"), folder, "replies_without_spec")
-    return specs
+    return specs.drop("upload_name")
 
 
 def suggested_insights_resolve(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Unpack the suggested insights, and check their column names against the upload they are about."""
-    uploads = concurrently(spark, [partial(read_table, spark, sf_dir, name) for name in UPLOADS])
-    columns = {name: data_columns(table) for name, table in zip(UPLOADS, uploads)}
-    return replies.suggested_insights(read_table(spark, sf_dir, "assistant_replies"), columns)
+    return _suggested_insights(spark, sf_dir).drop("upload_name")
 
 
 def context_hints(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -44,9 +45,47 @@ def question_to_chart(spark: SparkSession, sf_dir: str, output_dir: str | None =
     logged = read_table(spark, sf_dir, "assistant_replies").where("kind = 'chart' and question is not null")
     folder = output_folder(spark, output_dir, "answers")
 
-    def answered(upload: str) -> DataFrame:
-        asked = logged.where(F.col("upload_name") == upload)
+    def answered(name: str, upload: DataFrame, asked: DataFrame) -> DataFrame:
         questions = asked.select("reply_id", "upload_name", "question").distinct()
-        return answer_questions(questions, read_table(spark, sf_dir, upload), f"{folder}/{upload}")
+        return answer(with_chart_specs(questions, upload), upload, f"{folder}/{name}")
+
+    return _per_upload(spark, sf_dir, logged, answered)
+
+
+def reply_charts_run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Draw the chart that each reply specifies on its upload: one row each, with the finding or the obstacle."""
+    specs = replies.chart_specs(read_table(spark, sf_dir, "assistant_replies")).where("found_by != 'none'")
+    folder = output_folder(spark, output_dir, "reply-charts")
+
+    def answered(name: str, upload: DataFrame, requests: DataFrame) -> DataFrame:
+        return answer(requests, upload, f"{folder}/{name}")
+
+    drawn = _per_upload(spark, sf_dir, materialize(specs), answered)
+    return drawn.select("reply_id", "upload_name", "spec_id", "is_answered", "title", "answer")
+
+
+def suggested_insights_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Test every insight that a language model suggested against its upload, to tell findings from noise."""
+
+    def gated(name: str, upload: DataFrame, suggested: DataFrame) -> DataFrame:
+        return per_distinct_spec(suggested.drop("color_column"), partial(gate, upload))
+
+    judged = _per_upload(spark, sf_dir, materialize(_suggested_insights(spark, sf_dir)), gated)
+    return judged.select("reply_id", "insight_no", "upload_name", "is_significant", "reason")
+
+
+def _suggested_insights(spark: SparkSession, sf_dir: str) -> DataFrame:
+    uploads = concurrently(spark, [partial(read_table, spark, sf_dir, name) for name in UPLOADS])
+    columns = {name: data_columns(table) for name, table in zip(UPLOADS, uploads)}
+    return replies.suggested_insights(read_table(spark, sf_dir, "assistant_replies"), columns)
+
+
+def _per_upload(
+    spark: SparkSession, sf_dir: str, requests: DataFrame, serve: Callable[[str, DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Serve the requests about each upload from that upload, side by side."""
+
+    def served(name: str) -> DataFrame:
+        return serve(name, read_table(spark, sf_dir, name), requests.where(F.col("upload_name") == name))
 
-    return union_all(concurrently(spark, [partial(answered, upload) for upload in UPLOADS]))
+    return union_all(concurrently(spark, [partial(served, name) for name in UPLOADS]))

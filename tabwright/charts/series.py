@@ -4,13 +4,14 @@ All charts share one scan: each row is paired with the list of charts, and parti
 the pairs before anything is shuffled. The list is data, so the generated code does not grow with it.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.charts.specs import Chart
+from tabwright.charts.specs import AGGREGATIONS, Chart
 from tabwright.functions.columns import ROW_NO, non_finite_as_null
 from tabwright.functions.sql import array, constant, is_finite, named, quoted, utc_day
 from tabwright.functions.text import parsed_date, parsed_number
@@ -22,6 +23,13 @@ from tabwright.sources.storage import materialize
 
 SIGNIFICANT_CHANGE_PCT = 20
 
+_AGGREGATES = {
+    "sum": "coalesce(sum(value), 0)",
+    "mean": "avg(value)",
+    "count": "count(value)",
+    "max": "max(value)",
+    "min": "min(value)",
+}
 _TEXT_ROLES = ("x_text", "color_text", "filter_text")
 _NUMBER_ROLES = ("x_number", "y_number", "filter_number")
 _POINT = ["spec_id", "x_value", "color_value"]
@@ -62,24 +70,29 @@ def chart_rows(table: DataFrame, charts: Sequence[Chart]) -> DataFrame:
 
 def aggregate(table: DataFrame, charts: Sequence[Chart]) -> DataFrame:
     """Each chart's ``y_value`` per ``x_value`` and ``color_value``. An empty sum or count is 0, others null."""
-    groups = chart_rows(table, charts).groupBy(*_POINT)
-    measures = """map('sum', coalesce(sum(value), 0), 'count', count(value), 'mean', avg(value),
-        'max', max(value), 'min', min(value))"""
-    results = groups.agg(F.try_element_at(F.expr(measures), _setting(charts, "aggregation")).alias("y_value"))
-    by_median = [chart for chart in charts if chart.aggregation == "median"]
-    if not by_median:
-        return results
-    medians = quantiles(chart_rows(table, by_median), _POINT, MEDIAN).select(*_POINT, "median")
-    return results.join(medians, _POINT, "left").selectExpr(*_POINT, "coalesce(median, y_value) as y_value")
+    # Charts that differ only in their aggregation, order or cut read the same groups.
+    sharing = defaultdict(list)
+    for chart in charts:
+        source = replace(chart, spec_id=0, aggregation=None, sort_order=None, top_n=None)
+        sharing[source].append({"chart_id": chart.spec_id, "aggregation": chart.aggregation})
+    sources, readers = [replace(source, spec_id=place) for place, source in enumerate(sharing)], list(sharing.values())
+
+    groups = chart_rows(table, sources).groupBy(*_POINT).agg(*named(**_AGGREGATES))
+    by_median = [source for source, own in zip(sources, readers) if any(it["aggregation"] == "median" for it in own)]
+    if by_median:
+        groups = groups.join(quantiles(chart_rows(table, by_median), _POINT, MEDIAN), _POINT, "left")
+    chosen = " ".join(f"when '{name}' then {name}" for name in AGGREGATIONS if name in groups.columns)
+    own_readers = constant(readers, "array<array<struct<chart_id bigint, aggregation string>>>")[F.col("spec_id")]
+    return groups.select("*", F.inline(own_readers)).selectExpr(
+        "chart_id as spec_id", "x_value", "color_value", f"case aggregation {chosen} end as y_value"
+    )
 
 
 def series(table: DataFrame, charts: Sequence[Chart]) -> DataFrame:
     """``aggregate``, cut to each chart's ``top_n`` and ordered by chart and then by its ``sort_order``."""
-    results = aggregate(table, charts)
+    results = materialize(aggregate(table, charts))
     sort_order = _setting(charts, "sort_order")
     signed_y = F.when(sort_order == "ascending", F.col("y_value")).otherwise(-F.col("y_value"))
-    # Both the cut and the sort read the results again.
-    results = materialize(results)
     if any(chart.top_n for chart in charts):
         top_n = _setting(charts, "top_n").cast("int")
         contenders = results.where(top_n.isNotNull() & F.col("y_value").isNotNull())

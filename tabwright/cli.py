@@ -6,7 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabwright.assistant.questions import answer_questions
+from tabwright.assistant.questions import with_chart_specs
+from tabwright.assistant.requests import answer
 from tabwright.functions.columns import ROW_NO
 from tabwright.models.scoring import ScoringModel
 from tabwright.plans.modelling import Hints
@@ -100,7 +101,8 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
 def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer questions about an upload with charts."""
     questions = small_table(spark, [(question,) for question in options.questions], "question string")
-    answers = answer_questions(questions, _upload(spark, options.upload), options.output)
+    upload = _upload(spark, options.upload)
+    answers = answer(with_chart_specs(questions, upload), upload, options.output)
     written = write_table(answers, options.output, "answers")
     written.select("question", "title", "answer").show(truncate=False, vertical=True)
 

@@ -26,9 +26,5 @@ WINDOW_ROWS = Limit("spark.tabwright.windowRows", 1_000_000)
 # The neighbour search aims at cells of this many donors.
 NEIGHBOUR_CELL_ROWS = Limit("spark.tabwright.neighbourCellRows", 1024)
 
-# Trees are grown inside tasks while the binned training set, one byte per value, is at most this large.
-# Spark ML grows them level by level beyond it.
-TREE_TASK_BYTES = Limit("spark.tabwright.treeTaskBytes", 16 << 20)
-
 # In a collection, a dataset of up to this many rows is tried inside tasks; a larger one gets the cluster.
 SMALL_DATASET_ROWS = Limit("spark.tabwright.smallDatasetRows", 20_000)

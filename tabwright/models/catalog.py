@@ -1,6 +1,7 @@
 """The candidate models and their default settings."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from typing import Protocol
 
 import numpy as np
@@ -62,3 +63,8 @@ FALLBACKS = {
 
 def recipes(names: Iterable[str]) -> dict[str, Recipe]:
     return {name: RECIPES[name] for name in names}
+
+
+def all_candidates(task: str) -> dict[str, Recipe]:
+    """Every model of a task, as they are set against each other. In that contest boosting uses shallow trees."""
+    return recipes(MODELS_OF_TASK[task]) | {"gradient_boosting": replace(RECIPES["gradient_boosting"], depth=3)}

@@ -12,7 +12,7 @@ from tabwright.features.scaling import fit_standard
 from tabwright.functions.columns import ROW_NO
 from tabwright.functions.sql import named, number
 from tabwright.models import folds
-from tabwright.models.catalog import DEFAULT_PICKS, MODELS_OF_TASK, recipes
+from tabwright.models.catalog import DEFAULT_PICKS, all_candidates, recipes
 from tabwright.models.churn import fit_churn_model
 from tabwright.models.ensemble import Ensemble
 from tabwright.models.folds import FOLD, LABEL, N_FOLDS
@@ -170,7 +170,7 @@ def _out_of_fold(training: TrainingSet, names: Sequence[str]) -> DataFrame:
 def _leaderboard(table: DataFrame, target: Target, features: Sequence[str], folder: str) -> DataFrame:
     spark, scaler = table.sparkSession, fit_standard(table, features)
     training = TrainingSet.from_table(table, target, features, scaler.vector(), N_FOLDS)
-    trial = cross_validate(training, recipes(MODELS_OF_TASK[target.task]), refit=True)
+    trial = cross_validate(training, all_candidates(target.task), refit=True)
     board = trial.leaderboard()
     best = [row.model_name for row in board.collect() if row.in_ensemble and row.model_name in trial.models]
     reports = {"leaderboard": board, "failures": trial.failure_report()}

@@ -1,7 +1,8 @@
 """The labelled feature vectors that all models of a trial are fitted on."""
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -14,7 +15,7 @@ from tabwright.functions.vectors import to_matrix
 from tabwright.models.folds import FOLD, LABEL, with_label, with_shuffled_folds
 from tabwright.operators.cells import number_vector
 from tabwright.operators.sampling import sample_rows
-from tabwright.sources.storage import materialize_measured
+from tabwright.sources.storage import materialize, materialize_measured
 from tabwright.tasks import CLASSIFICATION, REGRESSION, Target
 
 # A fit is named by the fold that it holds out. This one holds out nothing.
@@ -22,6 +23,9 @@ ALL_ROWS = -1
 
 SAMPLE_ROWS = 10_000
 
+MIN_PARTITION_VALUES = 1 << 19
+MAX_PARTITION_VALUES = 1 << 24
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -64,9 +68,16 @@ class TrainingSet:
 
     @cached_property
     def sample(self) -> np.ndarray:
-        """A bounded uniform sample of the feature arrays, for placing bin edges, landmarks and backgrounds."""
+        """A bounded uniform sample of the feature arrays, for placing random cuts, landmarks and backgrounds."""
         return to_matrix(sample_rows(self.rows, [ROW_NO], SAMPLE_ROWS, self.n_rows).toArrow()["features"])
 
+    def in_fixed_order(self) -> "TrainingSet":
+        """The same rows, placed by their ids alone. Spark ML draws bootstrap samples by a row's place."""
+        n_values = self.n_rows * len(self.names)
+        busy_cores = min(self.spark.sparkContext.defaultParallelism, math.ceil(n_values / MIN_PARTITION_VALUES))
+        partitions = max(busy_cores, math.ceil(n_values / MAX_PARTITION_VALUES))
+        return replace(self, rows=materialize(self.rows.repartition(partitions, ROW_NO).sortWithinPartitions(ROW_NO)))
+
     def view(self, fit: int) -> list[int]:
         """The places in ``features`` of the versions that a fit may see."""
         places = list(range(len(self.names)))

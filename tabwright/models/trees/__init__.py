@@ -1,7 +1,5 @@
 """Decision trees, forests and boosting.
 
-Spark ML runs one job per tree level, so 100 boosting rounds cost 600 jobs however small the table is. A
-training set whose binned form is within ``limits.TREE_TASK_BYTES`` is therefore sent to tasks that each
-grow some trees of one fold (``in_tasks``). Anything larger is trained by Spark ML (``by_levels``). Both
-learn from all rows and give the same kind of predictor.
+A table is always trained by Spark ML (``by_levels``). That takes a job per tree level, which the thousands of
+small datasets in a collection cannot each afford, so their trees are grown inside tasks (``growing``).
 """

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
+from itertools import batched
 
 import numpy as np
 from pyspark.ml import Model
@@ -12,7 +13,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.functions.sql import array, edges_below
+from tabwright.functions.sql import array, constant, leading_true
 from tabwright.functions.vectors import to_matrix
 from tabwright.models.predictors import Trees
 from tabwright.models.training_set import TrainingSet
@@ -23,29 +24,43 @@ from tabwright.sources.storage import output_folder
 # Leaves get a minimum size on large tables, so that even a fully grown tree has at most this many.
 MAX_LEAVES = 1 << 16
 
-# Spark ML has no random splits. Instead, each group of trees may only cut at its own few random thresholds.
-RANDOM_GROUPS = 5
+# A forest that is fitted only once, or that cuts at random, is grown in this many groups of trees.
+FOREST_GROUPS = 4
+
+# Spark ML has no random splits. Instead, each group may only cut at its own few random thresholds.
 RANDOM_CUTS_PER_FEATURE = 8
 
 
 def fit_by_levels(settings: TreeSettings, training: TrainingSet, fits: Sequence[int]) -> list[Trees]:
-    fit_one = _boosted if settings.step else _randomly_cut if settings.random_cuts else _averaged
-    return concurrently(training.spark, [partial(fit_one, settings, training, fit) for fit in fits])
-
-
-def _averaged(settings: TreeSettings, training: TrainingSet, fit: int) -> Trees:
-    return _forest(settings, training, training.ml_part(fit), settings.n_trees, SEED)
-
-
-def _randomly_cut(settings: TreeSettings, training: TrainingSet, fit: int) -> Trees:
-    sample, groups = training.sample[:, training.view(fit)], []
-    for seed, trees in enumerate(np.array_split(range(settings.n_trees), min(RANDOM_GROUPS, settings.n_trees)), SEED):
-        cuts = np.sort(np.random.default_rng(seed).permuted(sample, axis=0)[:RANDOM_CUTS_PER_FEATURE], axis=0).T
-        coarse = array(f"double({edges_below(f'features[{place}]', edges)})" for place, edges in enumerate(cuts))
-        rows = training.part(fit).select("label", array_to_vector(F.expr(coarse)).alias("features"))
-        group = _forest(settings, training, rows, len(trees), seed)
-        groups.append(replace(group, threshold=cuts[group.feature, group.threshold.astype(int)]))
-    return Trees.sum_of(groups)
+    """Each model is a sum of parts, and the parts of all fits are trained side by side."""
+    n_classes = len(training.classes)
+    if settings.step:
+        # Spark ML boosts two classes only, so with more, each class is boosted against the rest.
+        parts = [partial(_boosted, label=label) for label in ([1] if n_classes == 2 else range(n_classes or 1))]
+    else:
+        n_groups = min(FOREST_GROUPS, settings.n_trees) if settings.random_cuts or len(fits) == 1 else 1
+        groups = enumerate(np.array_split(range(settings.n_trees), n_groups), SEED)
+        fit_group = partial(_randomly_cut, sample=training.sample) if settings.random_cuts else _averaged
+        parts = [partial(fit_group, n_trees=len(trees), seed=seed) for seed, trees in groups]
+    ordered = training.in_fixed_order()
+    fitted = concurrently(training.spark, [partial(part, settings, ordered, fit) for fit in fits for part in parts])
+    return [Trees.sum_of(own) for own in batched(fitted, len(parts))]
+
+
+def _averaged(settings: TreeSettings, training: TrainingSet, fit: int, n_trees: int, seed: int) -> Trees:
+    return _forest(settings, training, training.ml_part(fit), n_trees, seed)
+
+
+def _randomly_cut(
+    settings: TreeSettings, training: TrainingSet, fit: int, n_trees: int, seed: int, sample: np.ndarray
+) -> Trees:
+    shuffled = np.random.default_rng(seed).permuted(sample[:, training.view(fit)], axis=0)
+    cuts = np.sort(shuffled[:RANDOM_CUTS_PER_FEATURE], axis=0).T
+    cuts_below = leading_true([f"cuts[{place}] < value" for place in range(cuts.shape[1])])
+    coarse = array_to_vector(F.expr(f"zip_with(features, all_cuts, (value, cuts) -> double({cuts_below}))"))
+    rows = training.part(fit).withColumn("all_cuts", constant(cuts.tolist(), "array<array<double>>"))
+    group = _forest(settings, training, rows.select("label", coarse.alias("features")), n_trees, seed)
+    return replace(group, threshold=cuts[group.feature, group.threshold.astype(int)])
 
 
 def _forest(settings: TreeSettings, training: TrainingSet, rows: DataFrame, n_trees: int, seed: int) -> Trees:
@@ -67,28 +82,17 @@ def _forest(settings: TreeSettings, training: TrainingSet, rows: DataFrame, n_tr
     return _as_arrays(training.spark, estimator.fit(declared), shares, False)
 
 
-def _boosted(settings: TreeSettings, training: TrainingSet, fit: int) -> Trees:
-    """Spark ML boosts two classes only, so with more, each class is boosted against the rest."""
-    spark, rows, n_classes = training.spark, training.ml_part(fit), len(training.classes)
-    estimator = partial(
-        GBTClassifier if n_classes else GBTRegressor,
-        maxIter=settings.n_trees,
-        maxDepth=settings.depth,
-        maxBins=N_BINS,
-        stepSize=settings.step,
-        seed=SEED,
+def _boosted(settings: TreeSettings, training: TrainingSet, fit: int, label: int) -> Trees:
+    rows, n_classes = training.ml_part(fit), len(training.classes)
+    estimator = (GBTClassifier if n_classes else GBTRegressor)(
+        maxIter=settings.n_trees, maxDepth=settings.depth, maxBins=N_BINS, stepSize=settings.step, seed=SEED
     )
     move = f"prediction * if(treeID = 0, 1, {settings.step})"
     if not n_classes:
-        return _as_arrays(spark, estimator().fit(rows), f"array({move})", False)
-
-    def against_the_rest(label: int) -> Trees:
-        model = estimator().fit(rows.withColumn("label", F.expr(f"double(label = {label})")))
-        log_odds = array(f"2 * {move}" if place == label else "0D" for place in range(n_classes))
-        return _as_arrays(spark, model, log_odds, True)
-
-    labels = [1] if n_classes == 2 else range(n_classes)
-    return Trees.sum_of(concurrently(spark, [partial(against_the_rest, label) for label in labels]))
+        return _as_arrays(training.spark, estimator.fit(rows), f"array({move})", False)
+    model = estimator.fit(rows.withColumn("label", F.expr(f"double(label = {label})")))
+    log_odds = array(f"2 * {move}" if place == label else "0D" for place in range(n_classes))
+    return _as_arrays(training.spark, model, log_odds, True)
 
 
 def _as_arrays(spark: SparkSession, model: Model, node_value: str, gives_log_odds: bool) -> Trees:

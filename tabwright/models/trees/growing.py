@@ -1,4 +1,4 @@
-"""Growing trees on one bounded block of binned rows, many nodes at a time."""
+"""Growing trees on one small dataset of a collection, many nodes at a time."""
 
 from typing import NamedTuple
 
@@ -6,7 +6,7 @@ import numpy as np
 
 from tabwright.functions.vectors import row_chunks
 from tabwright.models.predictors import Trees, softmax
-from tabwright.models.trees.settings import N_BINS, TreeSettings
+from tabwright.models.trees.settings import N_BINS, SEED, TreeSettings
 
 # Work is cut into pieces of about this many numbers, so that they stay in the processor's cache.
 CHUNK_CELLS = 1 << 16
@@ -20,7 +20,20 @@ class _Sample(NamedTuple):
     weights: np.ndarray
 
 
-def bin_edges(sample: np.ndarray) -> np.ndarray:
+def grow(settings: TreeSettings, features: np.ndarray, labels: np.ndarray, n_classes: int) -> Trees:
+    if not len(labels):
+        raise ValueError("There are no rows to learn from.")
+    edges = _bin_edges(features)
+    bins = np.array([np.searchsorted(cuts, values) for cuts, values in zip(edges, features.T)], dtype=np.uint8)
+    grower = _Grower(settings, bins, edges, n_classes, np.random.default_rng(SEED))
+    wanted = np.eye(n_classes)[:, labels.astype(int)] if n_classes else labels[None, :]
+    if settings.step:
+        return Trees.sum_of(grower.boost(wanted))
+    batches = row_chunks(settings.n_trees, len(labels), CHUNK_CELLS // 8)
+    return Trees.sum_of([grower.average(wanted, len(range(settings.n_trees)[batch])) for batch in batches])
+
+
+def _bin_edges(sample: np.ndarray) -> np.ndarray:
     """Per feature, rising thresholds between its values: all gaps if it has few, else at quantiles."""
     edges = np.full((sample.shape[1], N_BINS - 1), np.inf)
     for feature, values in enumerate(sample.T):
@@ -33,29 +46,17 @@ def bin_edges(sample: np.ndarray) -> np.ndarray:
     return edges
 
 
-def to_bins(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """One byte per value, with a row per feature."""
-    return np.array([np.searchsorted(cuts, values) for cuts, values in zip(edges, features.T)], dtype=np.uint8)
-
+class _Grower(NamedTuple):
+    """``bins`` holds each value's place among its feature's ``edges``, with a row per feature."""
 
-class Grower(NamedTuple):
     settings: TreeSettings
     bins: np.ndarray
     edges: np.ndarray
     n_classes: int
     rng: np.random.Generator
 
-    def grow(self, labels: np.ndarray, n_trees: int) -> Trees:
-        """Grow ``n_trees`` of the model's trees. The parts of a forest add up to the whole."""
-        if not len(labels):
-            raise ValueError("There are no rows to learn from.")
-        wanted = np.eye(self.n_classes)[:, labels.astype(int)] if self.n_classes else labels[None, :]
-        if self.settings.step:
-            return Trees.sum_of(self._boost(wanted, n_trees))
-        batches = row_chunks(n_trees, len(labels), CHUNK_CELLS // 8)
-        return Trees.sum_of([self._average(wanted, len(range(n_trees)[batch])) for batch in batches])
-
-    def _average(self, wanted: np.ndarray, n_trees: int) -> Trees:
+    def average(self, wanted: np.ndarray, n_trees: int) -> Trees:
+        """Some trees of a forest, weighted so that all its parts add up to the mean."""
         n_rows = wanted.shape[1]
         draws = np.ones((n_trees, n_rows))
         if self.settings.bootstrap:
@@ -66,13 +67,13 @@ class Grower(NamedTuple):
         means = _leaf_ratios(leaves, len(nodes[0]), sample.weights * wanted[:, rows], [sample.weights])
         return Trees(np.arange(n_trees), *nodes, means / self.settings.n_trees, depth, False)
 
-    def _boost(self, wanted: np.ndarray, n_rounds: int) -> list[Trees]:
+    def boost(self, wanted: np.ndarray) -> list[Trees]:
         """Each round fits one tree to the residuals of all outputs and takes a Newton step in its leaves."""
         n_outputs, n_rows = wanted.shape
         sample = _Sample(np.zeros(n_rows, dtype=np.intp), np.arange(n_rows), np.ones(n_rows))
         start = np.log(np.maximum(wanted.mean(axis=1), 1e-12)) if self.n_classes else wanted.mean(axis=1)
         scores, trees = np.tile(start, (n_rows, 1)), []
-        for _ in range(n_rounds):
+        for _ in range(self.settings.n_trees):
             fitted = softmax(scores).T if self.n_classes else scores.T
             curvature = [sample.weights]
             if self.n_classes:

@@ -1,30 +1,21 @@
-"""The choice between the two ways of training trees."""
+"""Tree models as recipes."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from tabwright.limits import TREE_TASK_BYTES
 from tabwright.models.predictors import Trees
 from tabwright.models.training_set import TrainingSet
 from tabwright.models.trees.by_levels import fit_by_levels
-from tabwright.models.trees.growing import Grower, bin_edges, to_bins
-from tabwright.models.trees.in_tasks import fit_in_tasks
-from tabwright.models.trees.settings import SEED, TreeSettings
-
-# Besides a byte per feature, a packed row has its id, fold and label.
-ROW_OVERHEAD_BYTES = 20
+from tabwright.models.trees.growing import grow
+from tabwright.models.trees.settings import TreeSettings
 
 
 @dataclass(frozen=True)
 class TreeRecipe(TreeSettings):
     def fit(self, training: TrainingSet, fits: Sequence[int]) -> list[Trees]:
-        packed_bytes = training.n_rows * (training.sample.shape[1] + ROW_OVERHEAD_BYTES)
-        is_small = packed_bytes <= TREE_TASK_BYTES.of(training.spark)
-        return (fit_in_tasks if is_small else fit_by_levels)(self, training, fits)
+        return fit_by_levels(self, training, fits)
 
     def fit_block(self, features: np.ndarray, labels: np.ndarray, n_classes: int) -> Trees:
-        edges = bin_edges(features)
-        grower = Grower(self, to_bins(features, edges), edges, n_classes, np.random.default_rng(SEED))
-        return grower.grow(labels, self.n_trees)
+        return grow(self, features, labels, n_classes)

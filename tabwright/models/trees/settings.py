@@ -4,7 +4,7 @@ import math
 from dataclasses import dataclass
 
 SEED = 42
-N_BINS = 64
+N_BINS = 32
 
 
 @dataclass(frozen=True)

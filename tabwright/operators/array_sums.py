@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# No task, and no final fetch, adds up the partial sums of more tasks than this.
+# How many tasks' partial sums are added up by one further task, and how many are fetched at the end.
 FAN_IN = 32
+MAX_FETCHED = 8
 
 _PARTIAL = "key int, total binary"
 
@@ -21,7 +22,7 @@ def sum_by_key(rows: DataFrame, measure: Measure) -> dict[int, np.ndarray]:
     """Sum the arrays that ``measure`` gives for each batch, per key and flattened, in a tree of tasks."""
     partials = rows.mapInArrow(partial(_add_in_task, measure), _PARTIAL)
     n_tasks = rows.rdd.getNumPartitions()
-    while n_tasks > FAN_IN:
+    while n_tasks > MAX_FETCHED:
         n_tasks = math.ceil(n_tasks / FAN_IN)
         routed = partials.withColumn("parent", F.expr(f"int(spark_partition_id() div {FAN_IN})"))
         partials = routed.repartitionById(n_tasks, "parent").mapInArrow(partial(_add_in_task, _read_partials), _PARTIAL)

@@ -13,7 +13,7 @@ T = TypeVar("T")
 
 _LOG = logging.getLogger(__name__)
 
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 12
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",

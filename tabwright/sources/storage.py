@@ -15,6 +15,7 @@ from tabwright.functions.sql import named
 from tabwright.session import concurrently
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OWNERSHIP_NOTES = "_written_by_tabwright"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,9 +61,23 @@ def fetched(report: DataFrame) -> DataFrame:
     return small_table(report.sparkSession, report.collect(), report.schema)
 
 
+def own_path(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of an output that a rerun may replace. Anything there that another program wrote is refused.
+
+    Ownership is noted before the first write, so a run that was cut short can be repeated.
+    """
+    path = f"{folder}/{name}"
+    file_system, note = hadoop_path(spark, f"{folder}/{OWNERSHIP_NOTES}/{name}")
+    if not file_system.exists(note):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} exists and was not written by tabwright. Choose another output folder.")
+        file_system.mkdirs(note)
+    return path
+
+
 def write_table(table: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``folder/name`` as Parquet, replacing that table's earlier version, and return it as stored."""
-    path = f"{folder}/{name}"
+    path = own_path(table.sparkSession, folder, name)
     table.write.mode("overwrite").parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
@@ -85,7 +100,7 @@ def write_tables(
 def write_document(spark: SparkSession, folder: str, name: str, document: object) -> None:
     """Store fitted values or settings as one line of JSON under ``folder/name``."""
     line = small_table(spark, [(json.dumps(document),)], "value string")
-    line.write.mode("overwrite").text(f"{folder}/{name}")
+    line.write.mode("overwrite").text(own_path(spark, folder, name))
 
 
 def read_document(spark: SparkSession, folder: str, name: str) -> object:

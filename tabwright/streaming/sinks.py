@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from tabwright.sources.storage import exists, hadoop_path, is_complete, small_table, write_table
+from tabwright.sources.storage import exists, hadoop_path, is_complete, own_path, small_table, write_table
 
 MONTH = "month"
 
@@ -37,9 +37,10 @@ def upserting(totals: DataFrame, folder: str, keys: Sequence[str], day: str) ->
     The merged months are staged before they are published. If publishing is cut short, the replayed batch
     finds the staged copy and publishes that, so the months' unchanged rows cannot be lost.
     """
+    table, staging = (own_path(totals.sparkSession, folder, name) for name in ("table", "staged"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark, staged = batch.sparkSession, f"{folder}/checkpoint/staged/{batch_id}"
+        spark, staged = batch.sparkSession, f"{staging}/{batch_id}"
         changed = batch.withColumn(MONTH, F.date_format(day, "yyyy-MM")).persist()
         # Reading the whole batch also commits the stream's state, which a replay must not skip.
         months = [row[MONTH] for row in changed.select(MONTH).distinct().collect()]
@@ -49,7 +50,7 @@ def upserting(totals: DataFrame, folder: str, keys: Sequence[str], day: str) ->
             merged = stored.join(changed, list(keys), "left_anti").unionByName(changed)
             merged.hint("rebalance", MONTH).write.mode("overwrite").parquet(staged)
         publisher = spark.read.schema(changed.schema).parquet(staged).write.partitionBy(MONTH).mode("overwrite")
-        publisher.option("partitionOverwriteMode", "dynamic").parquet(f"{folder}/table")
+        publisher.option("partitionOverwriteMode", "dynamic").parquet(table)
         changed.unpersist()
         if not is_replay:
             file_system, own_copy = hadoop_path(spark, staged)

@@ -1,10 +1,12 @@
 import os
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tabwright.limits import Limit
+from tabwright.models.catalog import RECIPES
 from tabwright.session import build_session
 
 
@@ -34,6 +36,16 @@ def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="module")
+def fewer_trees() -> Iterator[None]:
+    """Shrink the tree ensembles for modules that fit dozens; at full size each boosted one takes 600 jobs."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setitem(RECIPES, "gradient_boosting", replace(RECIPES["gradient_boosting"], n_trees=8, depth=4, step=0.5))
+        for name in ("random_forest", "extra_trees"):
+            patch.setitem(RECIPES, name, replace(RECIPES[name], n_trees=20, depth=6))
+        yield
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[Limit | str, object], None]]:
     """Set limits or Spark settings for one test."""

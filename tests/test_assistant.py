@@ -7,6 +7,7 @@ import pytest
 
 from tabwright.assistant import queries, replies
 from tabwright.assistant.questions import SPEC_FIELDS, with_chart_specs
+from tabwright.insights.gate import GROUPED_INSIGHTS
 from tabwright.profiling.profile import Profile
 from tests.support import Results, by_key, read_frame, table_of, upload_of
 
@@ -45,7 +46,7 @@ def test_specs_take_string_values_and_defaults(spark):
         "no spec",
         *(f'{{"top_n": {value}}}' for value in ("7", '"07"', "-3", '"-3"', "7.0", "true", "2147483648", "9" * 5000)),
     ]
-    found = replies.chart_specs(replies_of(spark, "chart", texts))
+    found = replies.chart_specs(replies_of(spark, "chart", texts)).drop("upload_name")
     specs = [tuple(row)[2:] for row in found.orderBy("reply_id").collect()]
     assert specs[0] == ("box", None, "NULL", None, "none", None, None, "ascending", None)
     assert specs[1] == ("bar", None, None, None, "none", "null", None, "none", None)
@@ -56,8 +57,8 @@ def test_specs_take_string_values_and_defaults(spark):
 def test_insights_keep_their_place_and_resolve_names(spark):
     listed = ["junk", {"x_column": "REGION", "y_column": " sales", "color_column": 1, "chart_type": "bar"}, {}]
     logged = replies_of(spark, "insights", [json.dumps({"insights": listed}), '{"insights": {"a": 1}}'])
-    found = replies.suggested_insights(logged, {"shop": ["region", "sales"]}).orderBy("insight_no").collect()
-    assert [tuple(row) for row in found] == [(0, 2, "bar", None, None, "region", None, None), (0, 3, *[None] * 6)]
+    found = replies.suggested_insights(logged, {"shop": ["region", "sales"]}).drop("upload_name").collect()
+    assert sorted(map(tuple, found)) == [(0, 2, "bar", None, None, "region", None, None), (0, 3, *[None] * 6)]
 
 
 def test_valid_hints_win_over_detection(spark):
@@ -93,6 +94,8 @@ def test_questions_become_specs(spark):
 def results(spark, tiny_dir, tmp_path_factory):
     jobs = [
         queries.question_to_chart,
+        queries.reply_charts_run,
+        queries.suggested_insights_gate,
         queries.reply_spec_parse,
         queries.suggested_insights_resolve,
         queries.context_hints,
@@ -118,3 +121,25 @@ def test_logged_questions_are_answered_from_the_data(results, tiny_dir):
         expected = purchases.groupby(answer.x_column)[answer.y_column].agg(answer.aggregation).dropna()
         drawn = points[points.spec_id == answer.spec_id].dropna()
         assert dict(zip(drawn.x_value, drawn.y_value)) == pytest.approx(expected.to_dict())
+
+
+def test_each_specified_chart_is_drawn_or_says_why_not(results):
+    job, specs = queries.reply_charts_run, results[queries.reply_spec_parse]
+    outcomes = results[job]
+    assert sorted(outcomes.reply_id) == sorted(specs.query("found_by != 'none'").reply_id)
+    assert outcomes.is_answered.any() and outcomes[~outcomes.is_answered].answer.str.contains("because").all()
+    for upload, answered in outcomes[outcomes.is_answered].groupby("upload_name"):
+        tables = ("series", "trendlines", "histograms", "boxes", "grids", "correlations")
+        drawn = {spec_id for name in tables for spec_id in results.written(job, f"{upload}/{name}").spec_id}
+        assert set(answered.spec_id) <= drawn
+
+
+def test_suggested_groupings_are_gated_as_in_pandas(results, tiny_dir):
+    suggested = results[queries.suggested_insights_resolve]
+    judged = suggested.merge(results[queries.suggested_insights_gate], validate="one_to_one")
+    grouped = judged[judged.insight_type.isin(GROUPED_INSIGHTS)].dropna(subset=["x_column", "y_column"])
+    assert len(judged) == len(suggested) and grouped.reason.nunique() > 1
+    for insight in grouped.itertuples():
+        measure = insight.aggregation if insight.aggregation in ("mean", "count", "median") else "sum"
+        y = read_frame(tiny_dir, insight.upload_name).groupby(insight.x_column)[insight.y_column].agg(measure)
+        assert insight.is_significant == (y.max() - y.min() >= max(0.05 * y.mean(), 0.03 * y.sum()))

@@ -10,6 +10,7 @@ from tabwright.functions.columns import column_kinds
 from tabwright.insights.gate import gate
 from tabwright.insights.narratives import narrate
 from tabwright.profiling.profile import Profile
+from tabwright.sources.storage import write_table
 from tests.support import NAN, by_key, upload_of
 
 BIG = 2**60
@@ -77,7 +78,7 @@ def test_a_failing_chart_is_reported_and_leaves_no_stale_data(shop, tmp_path, mo
             raise RuntimeError("no ink")
         return working(table, charts)
 
-    shop.write.parquet(str(tmp_path / "trendlines"))
+    write_table(shop, str(tmp_path), "trendlines")
     monkeypatch.setattr(drawing.scatter, "trendlines", failing)
     drawn = drawing.draw_charts(shop, SPECS[2:4], str(tmp_path))
     assert [tuple(row) for row in drawn["problems"].collect()] == [(3, "no ink")]

@@ -4,10 +4,9 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import GBTClassifier, NaiveBayes
 from pyspark.ml.linalg import Vectors
 
-from tabwright import limits
 from tabwright.models.catalog import MODELS_OF_TASK, RECIPES, recipes
 from tabwright.models.ensemble import Ensemble
 from tabwright.models.folds import FOLD, LABEL
@@ -90,12 +89,19 @@ def test_table_and_task_training_reach_the_same_model(spark, n_classes, names):
 
 
 @pytest.mark.parametrize("n_classes", [0, 2, 3])
-def test_trees_beyond_the_task_limit_are_grown_by_spark_ml(spark, configure, n_classes):
-    configure(limits.TREE_TASK_BYTES, 0)
+def test_trees_grown_by_spark_ml_generalize(spark, n_classes):
     for name, model in train(training_set(spark, n_classes), SMALL_TREE_MODELS).items():
         assert score_on_new_rows(model, n_classes) > 0.8, name
 
 
+def test_boosted_trees_predict_as_their_spark_ml_original(spark):
+    training, recipe = training_set(spark, 2), SMALL_TREE_MODELS["boosted"]
+    estimator = GBTClassifier(maxIter=recipe.n_trees, maxDepth=recipe.depth, stepSize=recipe.step)
+    original = estimator.fit(training.ml_part(ALL_ROWS))
+    expected = np.array([original.predictProbability(Vectors.dense(row)) for row in X[NEW]])
+    assert recipe.fit(training, [ALL_ROWS])[0].predict(X[NEW]) == pytest.approx(expected)
+
+
 def test_a_fold_does_not_see_its_own_labels(spark):
     def first_fold(labels):
         models = recipes(["ridge", "knn", "kernel_svm"]) | SMALL_TREE_MODELS

@@ -7,7 +7,7 @@ import pytest
 from tabwright.sources import queries
 from tabwright.sources.csv_lines import parse_files
 from tabwright.sources.csv_upload import UnreadableCsvError, open_upload, read_csv, write_csv
-from tabwright.sources.storage import output_folder, shared_folder
+from tabwright.sources.storage import output_folder, shared_folder, write_table
 from tests.support import NAN, read_frame, table_of, upload_of
 
 AWKWARD_TEXTS = ['a, "b"', "two\nlines", "cr\r\nlf", " padded\t", "a\\b\\", "é😀", '"', "4d", "#x", " NA", "x" * 30_000]
@@ -88,3 +88,13 @@ def test_sample_keeps_small_datasets_whole_and_cuts_large_ones(spark, small_dir)
 def test_each_job_gets_a_new_folder_inside_the_shared_one(spark):
     first, second = (output_folder(spark, None, "job") for _ in range(2))
     assert first != second and first.startswith(shared_folder(spark))
+
+
+def test_a_rerun_replaces_its_own_table_but_never_foreign_files(spark, tmp_path):
+    for size in (5, 2):
+        assert write_table(spark.range(size), str(tmp_path), "own").count() == size
+    (tmp_path / "foreign").mkdir()
+    (tmp_path / "foreign" / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), str(tmp_path), "foreign")
+    assert (tmp_path / "foreign" / "notes.txt").read_text() == "keep me"
