@@ -69,7 +69,7 @@ def insight_data_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def key_takeaways(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Up to six takeaways about purchases. The written table also words each as a sentence with its advice."""
-    found = takeaways(_purchases_profile(spark, sf_dir).prefetch("summary", "strongest_pair", "boxes"))
+    found = takeaways(_purchases_profile(spark, sf_dir).prefetch("summary", "strongest_pair", "fences"))
     write_table(found, output_folder(spark, output_dir, "takeaways"), "takeaways")
     return found.drop("sentence")
 

@@ -27,4 +27,4 @@ WINDOW_ROWS = Limit("spark.tabwright.windowRows", 1_000_000)
 NEIGHBOUR_CELL_ROWS = Limit("spark.tabwright.neighbourCellRows", 1024)
 
 # In a collection, a dataset of up to this many rows is tried inside tasks; a larger one gets the cluster.
-SMALL_DATASET_ROWS = Limit("spark.tabwright.smallDatasetRows", 20_000)
+SMALL_DATASET_ROWS = Limit("spark.tabwright.smallDatasetRows", 100_000)

@@ -37,9 +37,14 @@ class Profile:
         return small_table(self.spark, self.columns.values(), self._summary_plan.schema)
 
     @cached_property
+    def fences(self) -> DataFrame:
+        """Quartiles, fences and outlier counts of the number columns."""
+        return fetched(column_boxes(self.table, number_columns(self.table)))
+
+    @property
     def boxes(self) -> DataFrame:
-        """Moments, quartiles, fences and outlier counts of the number columns."""
-        return fetched(column_boxes(self.table, number_columns(self.table), MOMENTS))
+        """``fences`` together with the columns' moments."""
+        return self.fences.join(self.summary.select("column_name", *MOMENTS), "column_name")
 
     @cached_property
     def correlations(self) -> DataFrame:

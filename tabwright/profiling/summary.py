@@ -1,4 +1,7 @@
-"""Per-column statistics of any table, each from one aggregation over its cells."""
+"""Per-column statistics of any table, each from one aggregation over its cells.
+
+Whatever is broadcast here has one row per column, so the schema bounds its size.
+"""
 
 from collections.abc import Sequence
 

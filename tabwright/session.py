@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM never compiles a longer method, and the fused code for a wide table easily gets that long.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Sketches are kept per column, and beyond this many per task Spark sorts all cells first.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Streams remember every request they have seen, which is more than an executor's heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -51,8 +53,9 @@ def attempt(job: Callable[[], T]) -> tuple[T | None, str | None]:
     try:
         return job(), None
     except Exception as error:
-        _LOG.info("A step failed and is reported instead of raised.", exc_info=True)
-        return None, describe_error(error)
+        account = describe_error(error)
+        _LOG.warning("Going on after a failed step: %s", account, exc_info=_LOG.isEnabledFor(logging.DEBUG))
+        return None, account
 
 
 def describe_error(error: Exception) -> str:

@@ -16,8 +16,7 @@ PROBE_RECORDS = 1000
 def csv_table_load(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export purchases as CSV, load it back without its schema, and describe the columns that arrived."""
     folder = output_folder(spark, output_dir, "csv-load")
-    write_csv(read_table(spark, sf_dir, "purchases"), f"{folder}/export")
-    loaded = read_csv(spark, f"{folder}/export")
+    loaded = read_csv(spark, write_csv(read_table(spark, sf_dir, "purchases"), folder, "export"))
     write_table(preview(loaded), folder, "preview")
 
     kinds = column_kinds(loaded)

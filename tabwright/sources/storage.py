@@ -17,6 +17,9 @@ from tabwright.session import concurrently
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 OWNERSHIP_NOTES = "_written_by_tabwright"
 
+# Spark's default format for text files drops the microseconds.
+EXACT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""

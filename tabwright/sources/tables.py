@@ -42,8 +42,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     path = f"{folder}/{name}.parquet"
     table = spark.read.parquet(path)
     file_system, location = hadoop_path(spark, path)
+    stored = file_system.getFileStatus(location)
     # A lone file of this size usually has a single row group, so one task would do all the work on its rows.
-    if file_system.getFileStatus(location).getLen() in LONE_ROW_GROUP_BYTES:
+    if stored.isFile() and stored.getLen() in LONE_ROW_GROUP_BYTES:
         key = [ROW_NO] if ROW_NO in table.columns else table.columns[:2]
         return table.repartition(spark.sparkContext.defaultParallelism, *key)
     return table

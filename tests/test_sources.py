@@ -17,8 +17,8 @@ def test_round_trip_keeps_text_numbers_and_instants(spark, tmp_path):
     instant = datetime(2024, 3, 1, 12, 30, 1, 123456, tzinfo=UTC)
     rows = [(2**62 + n, 0.1 * n + 1e-30, text, n % 2 == 0, instant) for n, text in enumerate(AWKWARD_TEXTS)]
     schema = "id bigint, `a.b c` double, text string, flag boolean, at timestamp"
-    write_csv(upload_of(spark, schema, [*rows, (-1, NAN, "n/a", None, None)]), str(tmp_path / "csv"))
-    loaded = read_csv(spark, str(tmp_path / "csv"))
+    table = upload_of(spark, schema, [*rows, (-1, NAN, "n/a", None, None)])
+    loaded = read_csv(spark, write_csv(table, str(tmp_path), "csv"))
     assert [kind for _, kind in loaded.dtypes] == ["bigint", "double", "string", "boolean", "timestamp"]
     assert [tuple(row.values()) for row in loaded.toArrow().sort_by("id").to_pylist()] == [(-1, *[None] * 4), *rows]
 
