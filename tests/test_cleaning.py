@@ -56,6 +56,13 @@ def test_cleaning_by_meaning_fills_integers_and_spares_ids(spark, tmp_path):
     assert tuple(treated)[1:] == (result.age.max(), result.income.median(), "Female", 1)
 
 
+def test_a_target_does_not_steer_the_filling_of_features(spark):
+    rows = [(float(n // 40), float(n % 2), None if n % 7 == 0 else 10.0 * (n % 2), n) for n in range(80)]
+    raw = Profile(upload_of(spark, "other double, target double, feature double, id int", rows))
+    filled = clean(raw, never_compare=["target"]).table.where("id % 7 = 0").toPandas()
+    assert (filled.groupby("other").feature.nunique() == 1).all()
+
+
 @pytest.fixture(scope="module")
 def results(spark, small_dir, tmp_path_factory):
     jobs = [queries.clean_table, queries.dedupe_keep_first, queries.standardize_categories]
