@@ -11,6 +11,7 @@ from tabwright.assistant.questions import with_chart_specs
 from tabwright.assistant.requests import answer, per_distinct_spec
 from tabwright.functions.columns import data_columns, union_all
 from tabwright.insights.gate import gate
+from tabwright.operators.partitions import spread
 from tabwright.profiling.profile import Profile
 from tabwright.session import concurrently
 from tabwright.sources.storage import materialize, output_folder, write_table
@@ -86,6 +87,8 @@ def _per_upload(
     """Serve the requests about each upload from that upload, side by side."""
 
     def served(name: str) -> DataFrame:
-        return serve(name, read_table(spark, sf_dir, name), requests.where(F.col("upload_name") == name))
+        # Every row feeds hundreds of charts, so even a small upload is worth all cores.
+        upload = read_table(spark, sf_dir, name)
+        return serve(name, spread(upload, upload.count()), requests.where(F.col("upload_name") == name))
 
     return union_all(concurrently(spark, [partial(served, name) for name in UPLOADS]))

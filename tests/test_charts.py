@@ -70,6 +70,12 @@ def test_every_kind_of_chart_is_drawn(shop, tmp_path):
     assert [tuple(row) for row in drawn["problems"].collect()] == [(9, "x_column 'Region' does not exist")]
 
 
+def test_a_huge_grid_keeps_every_count_but_lists_no_empty_cells(shop, tmp_path, monkeypatch):
+    monkeypatch.setattr(drawing, "MAX_FILLED_CELLS", 5)
+    grids = drawing.draw_charts(shop, SPECS[5:6], str(tmp_path))["grids"]
+    assert rows_of(grids, 6, "n_rows") == [(1,)] * 4
+
+
 def test_a_failing_chart_is_reported_and_leaves_no_stale_data(shop, tmp_path, monkeypatch):
     working = drawing.scatter.trendlines
 
