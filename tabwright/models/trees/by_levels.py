@@ -74,12 +74,13 @@ def _forest(settings: TreeSettings, training: TrainingSet, rows: DataFrame, n_tr
         minInstancesPerNode=1 + training.n_rows // MAX_LEAVES,
         seed=seed,
     )
-    if not n_classes:
-        return _as_arrays(training.spark, estimator.fit(rows), f"array(prediction / {settings.n_trees})", False)
-    declared = rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 2)}})
-    total = f"aggregate(impurityStats, 0D, (sum, count) -> sum + count) * {settings.n_trees}"
-    shares = array(f"impurityStats[{place}] / ({total})" for place in range(n_classes))
-    return _as_arrays(training.spark, estimator.fit(declared), shares, False)
+    node_value = "array(prediction)"
+    if n_classes:
+        rows = rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 2)}})
+        total = "aggregate(impurityStats, 0D, (sum, count) -> sum + count)"
+        node_value = array(f"impurityStats[{place}] / {total}" for place in range(n_classes))
+    grown = _as_arrays(training.spark, estimator.fit(rows), node_value, False)
+    return replace(grown, value=grown.value / len(grown.roots) * n_trees / settings.n_trees)
 
 
 def _boosted(settings: TreeSettings, training: TrainingSet, fit: int, label: int) -> Trees:
@@ -102,6 +103,8 @@ def _as_arrays(spark: SparkSession, model: Model, node_value: str, gives_log_odd
     nodes = (
         spark.read.parquet(f"{folder}/data")
         .select("treeID", "nodeData.*")
+        # On very few rows a bootstrap may draw none, which leaves a tree that knows nothing.
+        .where("rawCount > 0")
         .selectExpr(
             "treeID",
             "id",

@@ -7,6 +7,7 @@ import pytest
 
 from tabwright.assistant import queries, replies
 from tabwright.assistant.questions import SPEC_FIELDS, with_chart_specs
+from tabwright.cli import main
 from tabwright.insights.gate import GROUPED_INSIGHTS
 from tabwright.profiling.profile import Profile
 from tests.support import Results, by_key, read_frame, table_of, upload_of
@@ -143,3 +144,9 @@ def test_suggested_groupings_are_gated_as_in_pandas(results, tiny_dir):
         measure = insight.aggregation if insight.aggregation in ("mean", "count", "median") else "sum"
         y = read_frame(tiny_dir, insight.upload_name).groupby(insight.x_column)[insight.y_column].agg(measure)
         assert insight.is_significant == (y.max() - y.min() >= max(0.05 * y.mean(), 0.03 * y.sum()))
+
+
+def test_command_line_answers_a_question_about_a_csv(spark, tmp_path, capsys):
+    (tmp_path / "orders.csv").write_text("product,sales\ntea,1\nmilk,3\n")
+    assert main(["ask", str(tmp_path / "orders.csv"), "Top 10 products by sales", "--output", str(tmp_path)]) == 0
+    assert '"milk" leads product with 75% of the total sales' in capsys.readouterr().out

@@ -18,12 +18,14 @@ def results(spark, small_dir, tmp_path_factory):
 
 
 def eliminated_by_regressions(frame: pd.DataFrame) -> dict[str, tuple]:
-    frame, outcome = (frame - frame.mean()).fillna(0).sort_index(axis=1), {}
+    centred = (frame - frame.mean()).fillna(0).sort_index(axis=1)
+    # The triangular factor has the same sums of products as the rows, so regressions on it are the same.
+    frame, outcome = pd.DataFrame(np.linalg.qr(centred, mode="r"), columns=centred.columns), {}
 
     def factor(name: str) -> float:
         own, others = frame[name].to_numpy(), frame.drop(columns=name).to_numpy()
-        unexplained = np.var(own - others @ np.linalg.lstsq(others, own)[0])
-        return np.inf if unexplained <= 1e-9 * np.var(own) or np.var(own) < 1e-20 else np.var(own) / unexplained
+        total, unexplained = np.sum(own**2), np.sum((own - others @ np.linalg.lstsq(others, own)[0]) ** 2)
+        return np.inf if unexplained <= 1e-9 * total or total < 1e-20 * len(centred) else total / unexplained
 
     while True:
         factors = pd.Series({name: factor(name) for name in frame})

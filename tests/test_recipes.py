@@ -94,6 +94,13 @@ def test_trees_grown_by_spark_ml_generalize(spark, n_classes):
         assert score_on_new_rows(model, n_classes) > 0.8, name
 
 
+@pytest.mark.parametrize("classes", [[], ["x", "y"]])
+def test_a_forest_on_one_row_predicts_that_row(spark, classes):
+    row = upload_of(spark, f"{FOLD} int, {LABEL} double, features array<double>", [(0, 1.0, [2.0])])
+    forest = SMALL_TREE_MODELS["forest"].fit(TrainingSet.of(row, ["a"], classes, 0), [1, 2])[0]
+    assert forest.predict(np.zeros((1, 1)))[0, -1] == pytest.approx(1)
+
+
 def test_boosted_trees_predict_as_their_spark_ml_original(spark):
     training, recipe = training_set(spark, 2), SMALL_TREE_MODELS["boosted"]
     estimator = GBTClassifier(maxIter=recipe.n_trees, maxDepth=recipe.depth, stepSize=recipe.step)
