@@ -40,17 +40,17 @@ def fit_machine(
     generator = np.random.default_rng(seed)
     n_rows, n_features = present.shape
     # Column 0 holds the weights and the others the factors. The last row's weight is the bias.
-    values = np.zeros((n_features + 1, 1 + n_factors), np.float32)
+    values = np.zeros((n_features + 1, 1 + n_factors))
     values[:-1, 1:] = generator.normal(0, 0.05, (n_features, n_factors))
     share = (row_weights @ labels / row_weights.mean() + 0.1) / (n_rows + 1)
     values[-1, 0] = np.log(share / (1 - share))
-    row_weights = (row_weights / row_weights.mean()).astype(np.float32)
+    row_weights = row_weights / row_weights.mean()
     penalty = 0.3 / n_rows
 
     momentum, energy = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
         batch = generator.choice(n_rows, min(n_rows, BATCH_ROWS), replace=False)
-        gradient = _gradient(values, present[batch].astype(np.float32), labels[batch], row_weights[batch])
+        gradient = _gradient(values, present[batch], labels[batch], row_weights[batch])
         gradient[:-1, 0] += penalty * np.sign(values[:-1, 0])
         factors = values[:-1, 1:]
         gradient[:-1, 1:] += 10 * penalty * factors / np.sqrt((factors**2).sum(axis=1, keepdims=True) + 1e-2)
@@ -58,18 +58,18 @@ def fit_machine(
         energy += 0.01 * (gradient**2 - energy)
         rate = LEARNING_RATE * min(1, 2 * (1 - step / (steps + 1)))
         values -= rate * momentum / (np.sqrt(energy / (1 - 0.99**step)) + 1e-8)
-    values = values.astype(np.float64)
     return FactorizationMachine(float(values[-1, 0]), values[:-1, 0], values[:-1, 1:])
 
 
 def _gradient(values: np.ndarray, present: np.ndarray, labels: np.ndarray, row_weights: np.ndarray) -> np.ndarray:
-    factors = values[:-1, 1:]
-    sums = present @ np.column_stack([values[:-1, 0] - (factors**2).sum(axis=1) / 2, factors])
-    log_odds = values[-1, 0] + sums[:, 0] + (sums[:, 1:] ** 2).sum(axis=1) / 2
-    errors = (sigmoid(log_odds) - labels) * row_weights / len(labels)
-    sums[:, 0] = 1
-    gradient = np.zeros_like(values)
-    gradient[:-1] = present.T @ (errors[:, None] * sums)
+    (n_rows, n_features), factors = present.shape, values[:-1, 1:]
+    rows, features = np.divmod(np.flatnonzero(present), max(n_features, 1))
+    own_terms = values[:-1, 0] - (factors**2).sum(axis=1) / 2
+    sums = np.array([np.bincount(rows, amounts[features], n_rows) for amounts in (own_terms, *factors.T)], float)
+    log_odds = values[-1, 0] + sums[0] + (sums[1:] ** 2).sum(axis=0) / 2
+    errors = (sigmoid(log_odds) - labels) * row_weights / n_rows
+    slopes = [np.bincount(features, pull[rows], n_features + 1) for pull in (errors, *(errors * sums[1:]))]
+    gradient = np.array(slopes, float).T
     gradient[:-1, 1:] -= gradient[:-1, :1] * factors
     gradient[-1, 0] = errors.sum()
     return gradient

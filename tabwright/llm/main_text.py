@@ -9,7 +9,9 @@ What a page itself marks as furniture (menus, adverts, comments and so on) count
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,11 +30,13 @@ FURNITURE_WORDS = {
     "sponsored", "subscribe", "widget",
 }
 PROSE_TAGS = HEADINGS | {"blockquote", "ol", "p", "pre", "ul"}
+BOX_TAGS = {"article", "div", "li"}
 
 # A block of several links that hold more than this share of its text is a menu.
 MENU_LINK_SHARE = 0.8
 # A dense part away from the peak belongs to the article from this share of the peak's density sum.
-MIN_PART_SHARE = 0.5
+MIN_PART_SHARE = 0.4
+MIN_THREAD_BOXES = 3
 
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+\d*|[A-Z]+\d*(?![a-z])")
@@ -70,8 +74,8 @@ class Densities:
             for place, text in runs:
                 own_chars[place] += len(text.strip())
         self.chars = self._summed(own_chars)
-        self.is_furniture = self._inherited(self._marked_furniture())
         is_link = [element.tag == "a" and "href" in element.attributes.lower() for element in self.elements]
+        self.is_furniture = self._furniture(is_link)
         counts_as_link = [link or furniture for link, furniture in zip(is_link, self.is_furniture)]
         own_link_chars = [n * inside for n, inside in zip(own_chars, self._inherited(counts_as_link))]
         self.link_chars, self.links = self._summed(own_link_chars), self._summed(counts_as_link)
@@ -95,16 +99,14 @@ class Densities:
         threshold = min(self.density[place] for place in self._path_to_body(peaks[0]))
         is_sparse = self._inherited([density < threshold or not density for density in self.density])
 
-        is_chosen = [False] * len(self.elements)
-        is_chosen[story] = True
-        if self.elements[story].tag != "article":
-            for place, peak in enumerate(peaks):
-                if is_sparse[place]:
-                    continue
-                if self._continues(place, story):
-                    is_chosen[place] = True
-                elif peak is not None and self.density_sum[peak] >= MIN_PART_SHARE * self.density_sum[peaks[0]]:
-                    is_chosen[peak] = True
+        is_chosen = [place == story for place in range(len(self.elements))]
+        for place, peak in enumerate(peaks):
+            if is_sparse[place] or self.elements[story].tag == "article":
+                continue
+            if self._continues(place, story):
+                is_chosen[place] = True
+            elif peak is not None and self.density_sum[peak] >= MIN_PART_SHARE * self.density_sum[peaks[0]]:
+                is_chosen[peak] = True
         is_dropped = self._inherited([menu and place > story for place, menu in enumerate(self.is_menu)])
         flags = zip(self._inherited(is_chosen), is_dropped, self.is_furniture)
         return [chosen and not (dropped or furniture) and self.density[0] > 0 for chosen, dropped, furniture in flags]
@@ -135,25 +137,36 @@ class Densities:
         return max(filter(self.density.__getitem__, inside), key=self.density_sum.__getitem__, default=peak)
 
     def _continues(self, place: int, story: int) -> bool:
-        """Whether an element is prose beside the story, such as its headline, or another section of the same make."""
+        """Whether an element is prose that leads up to the story, such as its headline, or a section of its make."""
         element, main = self.elements[place], self.elements[story]
         is_twin = (element.tag, element.attributes) == (main.tag, main.attributes)
         is_section = is_twin and (main.tag == "section" or main.attributes != "")
-        return element.parent == main.parent and (element.tag in PROSE_TAGS or is_section)
+        is_prose = element.tag in PROSE_TAGS and (place < story or main.parent > 0)
+        return element.parent == main.parent and (is_prose or is_section)
 
-    def _marked_furniture(self) -> list[bool]:
-        """A mark is void on a wrapper of the main element, or of a headline with most of the page's text."""
+    def _furniture(self, is_link: list[bool]) -> list[bool]:
+        """Marked elements and threads of remarks. A mark is void on a wrapper of the main element or the headline."""
         tags = [element.tag for element in self.elements]
         in_article = self._inherited([tag == "article" for tag in tags])
-        headlines, mains = (self._summed([tag == wanted for tag in tags]) for wanted in ("h1", "main"))
-        paragraphs = self._summed([tag == "p" for tag in tags])
-        return [
+        headlines, mains, paragraphs = (self._summed([tag == it for tag in tags]) for it in ("h1", "main", "p"))
+        is_furniture = [
             _is_marked(element)
             and not mains[place]
             and not (headlines[place] and in_article[place])
             and not (headlines[place] and paragraphs[place] > 1 and 2 * self.chars[place] > self.chars[0])
             for place, element in enumerate(self.elements)
         ]
+        # A thread follows a headline with its paragraphs, and is made of boxes that each name an author by a link.
+        titled = [place for place in range(len(tags)) if headlines[place] and paragraphs[place] > 1]
+        if titled:
+            in_titled, links = self._inherited([place == titled[-1] for place in range(len(tags))]), self._summed(is_link)
+            boxes = defaultdict(list)
+            for place in range(titled[-1], len(tags)):
+                if not in_titled[place] and tags[place] in BOX_TAGS and links[place]:
+                    boxes[self.parents[place], tags[place], self.elements[place].attributes].append(place)
+            for place in chain.from_iterable(alike for alike in boxes.values() if len(alike) >= MIN_THREAD_BOXES):
+                is_furniture[place] = True
+        return self._inherited(is_furniture)
 
     def _menus(self, own_chars: list[int], own_link_chars: list[int], is_link: list[bool]) -> list[bool]:
         chars, link_chars, links = (

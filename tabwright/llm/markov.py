@@ -58,9 +58,11 @@ def fit_randomness(samples: DataFrame) -> RandomnessModel:
     for is_random, previous, following, count in steps.groupBy("is_random", "previous", "next").count().collect():
         counts[bool(is_random)][previous, following] += count
     random, ordinary = _probabilities(counts[True]), _probabilities(counts[False])
-    return RandomnessModel(
-        [[round(math.log(random[a][b] / ordinary[a][b]), 3) if b else 0.0 for b in _STATES] for a in _STATES]
-    )
+    ratios = [[round(math.log(random[a][b] / ordinary[a][b]), 3) if b else 0.0 for b in _STATES] for a in _STATES]
+    # Repeating a character is no sign of randomness, or rulers and padding would count as secrets.
+    for state in _STATES:
+        ratios[state][state] = min(ratios[state][state], 0.0)
+    return RandomnessModel(ratios)
 
 
 def default_samples(

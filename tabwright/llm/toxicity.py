@@ -18,7 +18,7 @@ from tabwright.llm.samples import labelled_sample
 from tabwright.operators.sampling import SEED
 from tabwright.sources.storage import materialize_measured
 
-STEM_CHARS = 5
+STEM_LENGTHS = range(4, 9)
 FILTER_BITS = 20
 UNTRAINED_LOG_ODDS = -2.2
 
@@ -69,7 +69,7 @@ def fit_toxicity(
     text_col: str = "text",
     max_training_docs: int = 24_000,
     max_terms: int = 2048,
-    min_evidence: float = 10.83,
+    min_evidence: float = 15.14,
     n_factors: int = 8,
     steps: int = 1000,
     seed: int = SEED,
@@ -77,8 +77,8 @@ def fit_toxicity(
     """Learn from at most ``max_training_docs`` documents that ``labels`` marks 0 or 1, half for each label.
 
     Terms are a text's lower-cased words and their stems. The model takes the ``max_terms`` of them that tell most
-    about the label, if their G statistic reaches ``min_evidence`` (by default, p < 0.001). Other labels, null too,
-    are ignored, and repeated texts count once. Without any label, every text gets the same low score.
+    about the label, if their G statistic reaches ``min_evidence`` (by default, p < 0.0001). Other labels, null
+    too, are ignored, and repeated texts count once. Without any label, every text gets the same low score.
     """
     texts = docs.select(column(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
     labels = labels.select(column(id_col).alias("doc_id"), column(label_col).try_cast("int").alias("label"))
@@ -103,7 +103,7 @@ def fit_toxicity(
     packed = np.frombuffer(b"".join(packed), np.uint8).reshape(len(is_toxic), -1)
     # Each row stands for its share of its class, so that scores are probabilities in the corpus, not in the sample.
     row_weights = np.array(class_sizes) / np.where(is_toxic, sizes["toxic"], sizes["clean"])
-    present = np.unpackbits(packed, axis=1, count=len(terms))
+    present = np.unpackbits(packed, axis=1, count=len(terms)).view(bool)
     return ToxicityModel(terms, fit_machine(present, np.array(is_toxic), row_weights, n_factors, steps, seed))
 
 
@@ -129,7 +129,7 @@ def _telling_terms(sample: DataFrame, n_clean: int, n_toxic: int, max_terms: int
 
 
 def _hashed_terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The text's number and a 63-bit hash for each word, and for the stem of each word that is longer than that."""
+    """The text's number and a 63-bit hash for each word, and for its stems: its first few letters."""
     symbols, text_starts = word_symbols(texts, "LMN")
     starts, ends = np.flatnonzero(np.diff(symbols != 0, prepend=False)).reshape(-1, 2).T
     lengths = ends - starts
@@ -137,11 +137,13 @@ def _hashed_terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     # A term's hash is the sum of a hash of each letter with its place, so any stretch is a difference of sums.
     places = (np.arange(lengths.sum()) - firsts.repeat(lengths)).view(np.uint64)
     sums = np.cumulative_sum(_mixed(places << 21 | symbols[symbols != 0]), include_initial=True)
-    stemmed = lengths > STEM_CHARS
-    words = sums[firsts + lengths] - sums[firsts]
-    stems = sums[firsts[stemmed] + STEM_CHARS] - sums[firsts[stemmed]] + GOLDEN
-    rows = np.searchsorted(text_starts, starts, side="right") - 1
-    return np.concatenate([rows, rows[stemmed]]), (np.concatenate([words, stems]) >> 1).view(np.int64)
+    text_of_word = np.searchsorted(text_starts, starts, side="right") - 1
+    rows, hashes = [text_of_word], [sums[firsts + lengths] - sums[firsts]]
+    for stem_length in STEM_LENGTHS:
+        is_longer = lengths > stem_length
+        rows.append(text_of_word[is_longer])
+        hashes.append(sums[firsts[is_longer] + stem_length] - sums[firsts[is_longer]])
+    return np.concatenate(rows), (np.concatenate(hashes) >> 1).view(np.int64)
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
