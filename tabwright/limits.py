@@ -26,5 +26,5 @@ WINDOW_ROWS = Limit("spark.tabwright.windowRows", 1_000_000)
 # The neighbour search aims at cells of this many donors.
 NEIGHBOUR_CELL_ROWS = Limit("spark.tabwright.neighbourCellRows", 1024)
 
-# In a collection, a dataset of up to this many rows is tried inside tasks; a larger one gets the cluster.
-SMALL_DATASET_ROWS = Limit("spark.tabwright.smallDatasetRows", 100_000)
+# A tree node whose rows fill more histogram cells than this is split across the cluster, a smaller one in a task.
+TREE_PAGE_CELLS = Limit("spark.tabwright.treePageCells", 1 << 20)

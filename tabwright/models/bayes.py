@@ -8,6 +8,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import union_all
+from tabwright.models.blocks import Blocks, Part, Problem
 from tabwright.models.predictors import GaussianBayes
 from tabwright.models.training_set import TrainingSet
 
@@ -25,18 +26,26 @@ class BayesRecipe:
         for place, label, (count, mean, variance) in parts.groupBy("place", "label").agg(summary).collect():
             at = place, int(label)
             counts[at], means[at], variances[at] = count, mean.toArray(), variance.toArray() * (count - 1) / count
-        return [_from_moments(*moments) for moments in zip(counts, means, variances)]
+        models = [_from_moments(*moments) for moments in zip(counts, means, variances)]
+        if any(model is None for model in models):
+            raise ValueError("No feature varies, so the classes cannot be told apart.")
+        return models
 
-    def fit_block(self, features: np.ndarray, labels: np.ndarray, n_classes: int) -> GaussianBayes:
-        members = np.eye(n_classes)[labels.astype(int)]
-        averaging = (members / np.maximum(members.sum(axis=0), 1)).T
-        means = averaging @ features
-        return _from_moments(members.sum(axis=0), means, averaging @ (features - members @ means) ** 2)
+    def fit_each(self, blocks: Blocks, problems: list[Problem]) -> list[GaussianBayes | None]:
+        sums, models = blocks.total({problem: problem.n_classes for problem in problems}, _class_sums), []
+        for problem in problems:
+            counts, totals, squares = sums[problem].reshape(3, problem.n_classes, -1)
+            means = totals / np.maximum(counts, 1)
+            models.append(_from_moments(counts[:, 0], means, np.maximum(squares / np.maximum(counts, 1) - means**2, 0)))
+        return models
 
 
-def _from_moments(counts: np.ndarray, means: np.ndarray, variances: np.ndarray) -> GaussianBayes:
+def _class_sums(n_classes: int, part: Part) -> np.ndarray:
+    members = np.eye(n_classes)[part.labels.astype(int)].T
+    return np.array([members @ part.features**power for power in range(3)])
+
+
+def _from_moments(counts: np.ndarray, means: np.ndarray, variances: np.ndarray) -> GaussianBayes | None:
     priors = counts / max(counts.sum(), 1)
     largest_variance = (priors @ (variances + (means - priors @ means) ** 2)).max()
-    if largest_variance == 0:
-        raise ValueError("No feature varies, so the classes cannot be told apart.")
-    return GaussianBayes(priors, means, variances + VARIANCE_SMOOTHING * largest_variance)
+    return GaussianBayes(priors, means, variances + VARIANCE_SMOOTHING * largest_variance) if largest_variance else None

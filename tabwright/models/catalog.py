@@ -4,18 +4,20 @@ from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from typing import Protocol
 
-import numpy as np
-
 from tabwright.models.bayes import BayesRecipe
+from tabwright.models.blocks import Blocks, Problem
 from tabwright.models.kernel import KernelRecipe
 from tabwright.models.linear import LogisticRecipe, PenalizedRecipe
 from tabwright.models.nearest import NeighbourModel, NeighbourRecipe
 from tabwright.models.predictors import Predictor
 from tabwright.models.training_set import TrainingSet
+from tabwright.models.trees.paged import PagedForest
 from tabwright.models.trees.recipe import TreeRecipe
 from tabwright.tasks import CLASSIFICATION, REGRESSION
 
-Model = Predictor | NeighbourModel
+# These keep what they know in a table, and are applied by a join.
+JoinedModel = NeighbourModel | PagedForest
+Model = Predictor | JoinedModel
 
 
 class Recipe(Protocol):
@@ -24,8 +26,8 @@ class Recipe(Protocol):
     def fit(self, training: TrainingSet, fits: Sequence[int]) -> Sequence[Model]:
         """Train on a table of any size, once per entry of ``fits``: a held-out fold, or ``ALL_ROWS``."""
 
-    def fit_block(self, features: np.ndarray, labels: np.ndarray, n_classes: int) -> Predictor:
-        """Train inside a task, on one of a collection's many small datasets."""
+    def fit_each(self, blocks: Blocks, problems: list[Problem]) -> Sequence[Model | None]:
+        """Train on many datasets in shared passes; None where that is impossible. Neighbours need no training."""
 
 
 RECIPES: dict[str, Recipe] = {
@@ -66,5 +68,12 @@ def recipes(names: Iterable[str]) -> dict[str, Recipe]:
 
 
 def all_candidates(task: str) -> dict[str, Recipe]:
-    """Every model of a task, as they are set against each other. In that contest boosting uses shallow trees."""
-    return recipes(MODELS_OF_TASK[task]) | {"gradient_boosting": replace(RECIPES["gradient_boosting"], depth=3)}
+    """Every model of a task as they compete: boosting with shallow trees, and forests as deep as the single tree."""
+    full = RECIPES["decision_tree"].depth
+    depths = {"gradient_boosting": 3, "random_forest": full, "extra_trees": full}
+    return recipes(MODELS_OF_TASK[task]) | {name: replace(RECIPES[name], depth=depth) for name, depth in depths.items()}
+
+
+def at_hand(model: Model) -> Model:
+    """The model in the form that is quickest to apply again and again."""
+    return model.fetched() if isinstance(model, PagedForest) else model

@@ -5,67 +5,72 @@ around a fixed number of landmark rows (the Nyström method) and the loss is squ
 only needs sums over the rows that violate their margin, which Spark adds up for all folds at once.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 
-from tabwright.functions.vectors import row_chunks, to_matrix
-from tabwright.models.folds import FOLD, LABEL
+from tabwright.models.blocks import Blocks, Part, Problem, descend
 from tabwright.models.predictors import KernelMachine
 from tabwright.models.training_set import TrainingSet
-from tabwright.operators.array_sums import sum_by_key
-
-MAX_PASSES = 12
-MIN_RELATIVE_GAIN = 0.02
-
-Machines = Mapping[int, KernelMachine]
-Sums = Mapping[int, np.ndarray]
 
 
 @dataclass(frozen=True)
 class KernelRecipe:
-    """One class against the rest by squared hinge loss, or regression that ignores errors under ``epsilon``."""
+    """One class against the rest by squared hinge loss, or regression that ignores errors under ``epsilon``.
+
+    The kernel's coefficient is 1 / (number of features x variance of all feature values). Training ends when the
+    objective changes by less than ``tolerance`` of itself, and warns if ``max_passes`` do not suffice.
+    """
 
     cost: float = 1.0
     epsilon: float = 0.1
     n_landmarks: int = 256
+    tolerance: float = 1e-4
+    max_passes: int = 50
 
     def fit(self, training: TrainingSet, fits: Sequence[int]) -> list[KernelMachine]:
-        views = {fit: training.view(fit) for fit in fits}
-        blank = {fit: self._untrained(training.sample[:, view], len(training.classes)) for fit, view in views.items()}
-        rows = training.rows.select(FOLD, LABEL, "features")
-        return self._solve(blank, lambda machines: sum_by_key(rows, partial(self._batch_sums, machines, views)))
-
-    def fit_block(self, features: np.ndarray, labels: np.ndarray, n_classes: int) -> KernelMachine:
-        blank = self._untrained(np.random.default_rng(0).permutation(features), n_classes)
-        return self._solve({0: blank}, lambda machines: {0: self._sums(machines[0], features, labels)})[0]
-
-    def _untrained(self, shuffled_rows: np.ndarray, n_classes: int) -> KernelMachine:
-        landmarks = np.unique(shuffled_rows[: self.n_landmarks], axis=0)
-        gamma = 1 / (shuffled_rows.shape[1] * (shuffled_rows.var() or 1))
-        return KernelMachine(landmarks, gamma, np.zeros((len(landmarks) + 1, n_classes or 1)), n_classes > 0)
-
-    def _solve(self, machines: Machines, measure: Callable[[Machines], Sums]) -> list[KernelMachine]:
-        """Take Newton steps until a machine's objective stops falling, and keep its best weights."""
-        best, lowest = dict(machines), dict.fromkeys(machines, np.inf)
-        for _ in range(MAX_PASSES):
-            improving = {}
-            for fit, sums in measure(machines).items():
-                objective, stepped = self._step(machines[fit], sums)
-                if objective < lowest[fit] * (1 - MIN_RELATIVE_GAIN):
-                    improving[fit] = stepped
-                if objective < lowest[fit]:
-                    best[fit], lowest[fit] = machines[fit], objective
-            machines = improving
-            if not machines:
-                break
-        return list(best.values())
+        return self.fit_each(training.blocks, training.problems(fits))
+
+    def fit_each(self, blocks: Blocks, problems: list[Problem]) -> list[KernelMachine]:
+        surveys = blocks.total(dict.fromkeys(problems), self._landmarks_and_moments)
+        starts = {problem: self._untrained(problem, surveys[problem]) for problem in problems}
+        return descend(blocks, starts, self._violations, self._newton_step, self.tolerance, self.max_passes)
+
+    def _landmarks_and_moments(self, _: None, part: Part) -> np.ndarray:
+        """The moments of every block. The first block, being in random order, also supplies the landmarks."""
+        values, landmarks = part.features.ravel(), np.zeros((self.n_landmarks, part.features.shape[1]))
+        drawn = part.features[: self.n_landmarks * part.is_first]
+        landmarks[: len(drawn)] = drawn
+        return np.concatenate([[len(drawn), len(values), values.sum(), values @ values], landmarks.ravel()])
+
+    def _untrained(self, problem: Problem, sums: np.ndarray) -> KernelMachine:
+        n_drawn, n_values, total, squares = sums[:4]
+        landmarks = np.unique(sums[4:].reshape(self.n_landmarks, -1)[: max(int(n_drawn), 1)], axis=0)
+        variance = squares / n_values - (total / n_values) ** 2 if n_values else 0
+        gamma = 1 / (len(problem.view) * (variance if variance > 0 else 1))
+        weights = np.zeros((len(landmarks) + 1, problem.n_classes or 1))
+        return KernelMachine(landmarks, gamma, weights, problem.n_classes > 0)
+
+    def _violations(self, machine: KernelMachine, part: Part) -> np.ndarray:
+        """Per output, the cross products of the basis and the wanted score over the violating rows."""
+        size, n_outputs = machine.weights.shape
+        basis, label = machine.basis(part.features), part.labels[:, None]
+        scores = basis @ machine.weights
+        if machine.gives_log_odds:
+            wanted = np.where(label == np.arange(n_outputs), 1.0, -1.0)
+            violates = wanted * scores < 1
+        else:
+            wanted = label + self.epsilon * np.sign(scores - label)
+            violates = np.abs(scores - label) > self.epsilon
+        sums = np.empty((n_outputs, size + 1, size + 1))
+        for output in range(n_outputs):
+            active = np.column_stack([basis[violates[:, output]], wanted[violates[:, output], output]])
+            sums[output] = active.T @ active
+        return sums
 
-    def _step(self, machine: KernelMachine, flat_sums: np.ndarray) -> tuple[float, KernelMachine]:
-        """The machine's objective, and the machine that is best for the rows now violating their margin."""
+    def _newton_step(self, machine: KernelMachine, flat_sums: np.ndarray) -> np.ndarray:
+        """The machine's objective, and the weights that are best for the rows now violating their margin."""
         size, n_outputs = machine.weights.shape
         sums = flat_sums.reshape(n_outputs, size + 1, size + 1)
         penalty = 1e-6 * np.eye(size)
@@ -73,29 +78,4 @@ class KernelRecipe:
         signed = np.vstack([machine.weights, -np.ones(n_outputs)]).T
         objective = sum(w @ total @ w + w[:-1] @ penalty @ w[:-1] for w, total in zip(signed, sums))
         weights = np.linalg.solve(sums[:, :-1, :-1] + penalty, sums[:, :-1, -1:])[:, :, 0].T
-        return objective, replace(machine, weights=weights)
-
-    def _sums(self, machine: KernelMachine, features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """Per output, the cross products of the basis and the wanted score over the violating rows."""
-        size, n_outputs = machine.weights.shape
-        sums = np.zeros((n_outputs, size + 1, size + 1))
-        for chunk in row_chunks(len(labels), size):
-            basis, label = machine.basis(features[chunk]), labels[chunk, None]
-            scores = basis @ machine.weights
-            if machine.gives_log_odds:
-                wanted = np.where(label == np.arange(n_outputs), 1.0, -1.0)
-                violates = wanted * scores < 1
-            else:
-                wanted = label + self.epsilon * np.sign(scores - label)
-                violates = np.abs(scores - label) > self.epsilon
-            for output in range(n_outputs):
-                active = np.column_stack([basis[violates[:, output]], wanted[violates[:, output], output]])
-                sums[output] += active.T @ active
-        return sums
-
-    def _batch_sums(
-        self, machines: Machines, views: Mapping[int, Sequence[int]], batch: pa.RecordBatch
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        features, labels, folds = to_matrix(batch["features"]), np.asarray(batch[LABEL]), np.asarray(batch[FOLD])
-        for fit, machine in machines.items():
-            yield fit, self._sums(machine, features[folds != fit][:, views[fit]], labels[folds != fit])
+        return np.append(objective, weights)

@@ -1,4 +1,4 @@
-"""Logistic and penalized linear regression: by Spark ML for a table, directly for one small dataset."""
+"""Logistic and penalized linear regression: by Spark ML for a table, from shared sums for many datasets."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,6 +9,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
+from tabwright.models.blocks import Blocks, Part, Problem, descend
 from tabwright.models.predictors import Linear, softmax
 from tabwright.models.training_set import TrainingSet
 from tabwright.session import concurrently
@@ -40,19 +41,11 @@ class LogisticRecipe:
         bias = np.pad(bias, (before, n_classes), constant_values=(0, -CERTAINTY))[:n_classes]
         return Linear(weights.T, bias.clip(-CERTAINTY, CERTAINTY), True)
 
-    def fit_block(self, features: np.ndarray, labels: np.ndarray, n_classes: int) -> Linear:
-        """Accelerated descent under Böhning's fixed bound on the curvature, which needs one matrix inverse."""
-        design, wanted = np.column_stack([features, np.ones(len(features))]), np.eye(n_classes)[labels.astype(int)]
-        penalty = np.append(np.ones(features.shape[1]), 0)[:, None]
-        inverse_bound = np.linalg.inv(design.T @ design / 2 + np.diagflat(penalty))
-        current = previous = np.zeros((design.shape[1], n_classes))
-        for step in range(MAX_ITERATIONS):
-            ahead = current + step / (step + 3) * (current - previous)
-            move = inverse_bound @ (design.T @ (softmax(design @ ahead) - wanted) + penalty * ahead)
-            previous, current = current, ahead - move
-            if np.abs(move).max() < self.tolerance:
-                break
-        return Linear(current[:-1], current[-1], True)
+    def fit_each(self, blocks: Blocks, problems: list[Problem]) -> list[Linear]:
+        """Newton steps for each class on its own, with momentum. While they run, the bias is the last weight."""
+        starts = {it: Linear(np.zeros((len(it.view) + 1, it.n_classes)), np.zeros(1), True) for it in problems}
+        fitted = descend(blocks, starts, _logistic_sums, _logistic_step, self.tolerance, MAX_ITERATIONS, momentum=0.6)
+        return [Linear(model.weights[:-1], model.weights[-1], True) for model in fitted]
 
 
 @dataclass(frozen=True)
@@ -84,11 +77,18 @@ class PenalizedRecipe:
         ).fit(rows)
         return Linear(model.coefficients.toArray()[:, None], np.array([model.intercept]), False)
 
-    def fit_block(self, features: np.ndarray, labels: np.ndarray, n_classes: int) -> Linear:
-        """Coordinate descent on the covariance matrix."""
-        centred, n_rows = features - features.mean(axis=0), len(labels)
-        curvature = centred.T @ centred / n_rows + (self.l2 + self.summed_l2 / n_rows) * np.eye(centred.shape[1])
-        pull = centred.T @ labels / n_rows
+    def fit_each(self, blocks: Blocks, problems: list[Problem]) -> list[Linear]:
+        solved = blocks.total({problem: len(problem.view) for problem in problems}, _cross_products, self._solve)
+        return [Linear(solved[problem][:-1, None], solved[problem][-1:], False) for problem in problems]
+
+    def _solve(self, n_features: int, sums: np.ndarray) -> np.ndarray:
+        """The weights and the bias, by coordinate descent on the covariance matrix."""
+        n_rows = max(sums[-1], 1)
+        moments = sums.reshape(n_features + 2, -1) / n_rows
+        means = moments[-1, :-1]
+        covariances = moments[:-1, :-1] - np.outer(means, means)
+        curvature = covariances[:-1, :-1] + (self.l2 + self.summed_l2 / n_rows) * np.eye(n_features)
+        pull = covariances[-1, :-1]
         weights = np.linalg.lstsq(curvature, pull)[0]
         for _ in range(MAX_ITERATIONS if self.l1 else 0):
             before = weights.copy()
@@ -97,4 +97,29 @@ class PenalizedRecipe:
                 weights[place] = np.sign(slope) * max(abs(slope) - self.l1, 0) / curvature[place, place]
             if np.allclose(before, weights, rtol=1e-7, atol=1e-10):
                 break
-        return Linear(weights[:, None], np.array([labels.mean() - features.mean(axis=0) @ weights]), False)
+        return np.append(weights, means[-1] - means[:-1] @ weights)
+
+
+def _cross_products(n_features: int, part: Part) -> np.ndarray:
+    values = np.column_stack([part.features, part.labels, np.ones(len(part.labels))])
+    return values.T @ values
+
+
+def _logistic_sums(model: Linear, part: Part) -> np.ndarray:
+    """The loss, its slope, and each class's own block of its curvature."""
+    design = np.column_stack([part.features, np.ones(len(part.labels))])
+    chances = softmax(design @ model.weights)
+    is_wanted = part.labels[:, None] == np.arange(chances.shape[1])
+    curvatures = [design.T @ (design * (chance * (1 - chance))[:, None]) for chance in chances.T]
+    loss = -np.log(np.maximum(chances[is_wanted], 1e-300)).sum()
+    return np.concatenate([[loss], (design.T @ (chances - is_wanted)).ravel(), np.ravel(curvatures)])
+
+
+def _logistic_step(model: Linear, sums: np.ndarray) -> np.ndarray:
+    weights, size = model.weights, len(model.weights)
+    penalized = weights * (np.arange(size) < size - 1)[:, None]
+    slopes = sums[1 : 1 + weights.size].reshape(weights.shape) + penalized
+    # The whole curvature is at most twice its blocks, so the classes cannot overshoot together.
+    curvatures = 2 * sums[1 + weights.size :].reshape(-1, size, size) + np.eye(size)
+    steps = np.linalg.solve(curvatures, slopes.T[:, :, None])[:, :, 0].T
+    return np.append(sums[0] + (penalized**2).sum() / 2, weights - steps)

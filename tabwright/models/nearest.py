@@ -3,14 +3,12 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from tabwright.functions.columns import ROW_NO, union_all
 from tabwright.functions.sql import array, named
 from tabwright.models.training_set import TrainingSet
 from tabwright.operators.neighbours import nearest_neighbours
-from tabwright.operators.voronoi import nearest_in_block
 
 
 @dataclass(frozen=True)
@@ -22,16 +20,6 @@ class NeighbourModel:
     n_classes: int
 
 
-@dataclass(frozen=True)
-class _BlockNeighbours:
-    features: np.ndarray
-    outputs: np.ndarray
-    k: int
-
-    def predict(self, features: np.ndarray) -> np.ndarray:
-        return self.outputs[nearest_in_block(features, self.features, self.k)[0]].mean(axis=1)
-
-
 @dataclass(frozen=True)
 class NeighbourRecipe:
     k: int
@@ -39,17 +27,19 @@ class NeighbourRecipe:
     def fit(self, training: TrainingSet, fits: Sequence[int]) -> list[NeighbourModel]:
         return [NeighbourModel(training.part(fit), self.k, len(training.classes)) for fit in fits]
 
-    def fit_block(self, features: np.ndarray, labels: np.ndarray, n_classes: int) -> _BlockNeighbours:
-        outputs = np.eye(n_classes)[labels.astype(int)] if n_classes else labels[:, None]
-        return _BlockNeighbours(features, outputs, self.k)
-
 
 def neighbour_outputs(rows: DataFrame, by_fit: Mapping[int, NeighbourModel]) -> DataFrame:
     """The vote shares or mean label, as ``output``, of each ``row_no`` under its ``fit``; all in one search."""
     model = next(iter(by_fit.values()))
-    donors = union_all(_as_points(fitted.donors, str(fit)) for fit, fitted in by_fit.items())
-    matches = nearest_neighbours(_as_points(rows, "fit"), donors, model.k, approximate=True, per_space=True)
-    return matches.groupBy(*named(**{ROW_NO: "id", "fit": "int(space)"})).agg(*named(output=_output(model.n_classes)))
+    donors = union_all(fitted.donors.selectExpr("*", f"{fit} as fit") for fit, fitted in by_fit.items())
+    return outputs_among(rows, donors, model.k, model.n_classes)
+
+
+def outputs_among(rows: DataFrame, donors: DataFrame, k: int, n_classes: int) -> DataFrame:
+    """The ``output`` of each ``row_no`` from the nearest donors of the same ``fit``."""
+    asked, known = _as_points(rows, "fit"), _as_points(donors, "fit")
+    matches = nearest_neighbours(asked, known, k, approximate=True, per_space=True)
+    return matches.groupBy(*named(**{ROW_NO: "id", "fit": "int(space)"})).agg(*named(output=_output(n_classes)))
 
 
 def leave_one_out(rows: DataFrame, k: int, n_classes: int, approximate: bool) -> DataFrame:

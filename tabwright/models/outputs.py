@@ -11,10 +11,11 @@ from pyspark.sql import types as T
 from tabwright.functions.columns import ROW_NO
 from tabwright.functions.sql import clamped, constant, quoted
 from tabwright.functions.vectors import rows_by_key, to_lists, to_matrix
-from tabwright.models.catalog import Model
+from tabwright.models.catalog import JoinedModel, Model
 from tabwright.models.nearest import NeighbourModel, neighbour_outputs
 from tabwright.models.predictors import Predictor
 from tabwright.models.training_set import ALL_ROWS
+from tabwright.models.trees.paged import paged_outputs
 
 ENSEMBLE = "ensemble"
 
@@ -30,15 +31,16 @@ def with_outputs(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
 
 def with_fit_outputs(rows: DataFrame, models: Mapping[str, Mapping[int, Model]]) -> DataFrame:
     """``with_outputs`` for models that were fitted several times; each row's ``fit`` picks the one to use."""
-    joined = [name for name, by_fit in models.items() if any(isinstance(it, NeighbourModel) for it in by_fit.values())]
+    joined = [name for name, by_fit in models.items() if any(isinstance(it, JoinedModel) for it in by_fit.values())]
     direct = {name: by_fit for name, by_fit in models.items() if name not in joined}
     scored = rows.drop("features")
     if direct:
         added = [T.StructField(name, T.ArrayType(T.DoubleType())) for name in direct]
         scored = rows.mapInArrow(partial(_predict, direct), T.StructType([*scored.schema, *added]))
     for name in joined:
-        found = neighbour_outputs(rows, models[name]).withColumnRenamed("output", name)
-        scored = scored.join(found, [ROW_NO, "fit"], "left")
+        is_searched = any(isinstance(it, NeighbourModel) for it in models[name].values())
+        found = (neighbour_outputs if is_searched else paged_outputs)(rows, models[name])
+        scored = scored.join(found.withColumnRenamed("output", name), [ROW_NO, "fit"], "left")
     return scored
 
 

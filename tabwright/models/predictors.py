@@ -6,7 +6,7 @@ Outputs have one column per class probability, or a single column for regression
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, field, fields
 
 import numpy as np
 
@@ -65,7 +65,10 @@ class KernelMachine:
 
 @dataclass(frozen=True)
 class Trees:
-    """A sum of trees in shared node arrays. Both ``children`` of a leaf are the leaf itself."""
+    """A sum of trees in shared node arrays. Both ``children`` of a leaf are the leaf itself.
+
+    With several ``n_scores``, the trees take turns at adding their one value to each of that many outputs.
+    """
 
     roots: np.ndarray
     feature: np.ndarray
@@ -74,20 +77,24 @@ class Trees:
     value: np.ndarray
     depth: int
     gives_log_odds: bool
+    n_scores: int = 1
 
     def predict(self, features: np.ndarray) -> np.ndarray:
-        scores = np.empty((len(features), self.value.shape[1]))
-        children = self.children.ravel()
+        scores = np.empty((len(features), self.n_scores * self.value.shape[1]))
         for chunk in row_chunks(len(features), len(self.roots), max_cells=1 << 14):
             block = features[chunk]
-            cells, row_starts = block.ravel(), np.arange(len(block)) * block.shape[1]
-            nodes = np.repeat(self.roots[:, None], len(block), axis=1)
-            for _ in range(self.depth):
-                goes_right = cells.take(self.feature.take(nodes) + row_starts) > self.threshold.take(nodes)
-                nodes = children.take(2 * nodes + goes_right)
-            scores[chunk] = self.value.take(nodes, axis=0).sum(axis=0)
+            values = self.value.take(self.leaves(block, np.arange(len(block)), self.roots[:, None]), axis=0)
+            scores[chunk] = np.hstack(values.reshape(-1, self.n_scores, *values.shape[1:]).sum(axis=0))
         return softmax(scores) if self.gives_log_odds else scores
 
+    def leaves(self, features: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Where the given rows end up from the given nodes; the two are broadcast against each other."""
+        cells, row_starts, children = features.ravel(), rows * features.shape[1], self.children.ravel()
+        for _ in range(max(self.depth, 1)):
+            goes_right = cells.take(self.feature.take(nodes) + row_starts) > self.threshold.take(nodes)
+            nodes = children.take(2 * nodes + goes_right).astype(np.intp, copy=False)
+        return nodes
+
     @classmethod
     def sum_of(cls, parts: Sequence["Trees"]) -> "Trees":
         starts = np.cumsum([0, *(len(part.feature) for part in parts)])
@@ -102,15 +109,22 @@ class Trees:
         )
 
 
+@dataclass(frozen=True)
+class Crown(Trees):
+    """The upper nodes of a forest. ``exits`` names the page and the root there in which a leaf goes on, or is -1."""
+
+    exits: np.ndarray = field(kw_only=True)
+
+
 Predictor = Linear | GaussianBayes | KernelMachine | Trees
 
-_KINDS = {kind.__name__: kind for kind in (Linear, GaussianBayes, KernelMachine, Trees)}
+_KINDS = {kind.__name__: kind for kind in (Linear, GaussianBayes, KernelMachine, Trees, Crown)}
 
 
 def to_records(predictor: Predictor) -> list[dict]:
     """A predictor as one record of ``ARRAY_COLUMNS`` per array."""
     kind = type(predictor).__name__
-    arrays = {field.name: np.asarray(getattr(predictor, field.name)) for field in fields(predictor)}
+    arrays = {it.name: np.asarray(getattr(predictor, it.name)) for it in fields(predictor)}
     return [
         {"kind": kind, "field": name, "dtype": values.dtype.str, "shape": values.shape, "data": values.tobytes()}
         for name, values in arrays.items()

@@ -144,8 +144,10 @@ def score_new_rows(spark: SparkSession, sf_dir: str, output_dir: str | None = No
     folder = output_folder(spark, output_dir, "scoring")
     cleaned = clean(Profile(read_table(spark, sf_dir, "subscribers")))
     members = cleaned.table.where(F.col("churned").isin(*CHURN.classes))
-    numbers = [*MEMBER_NUMBERS, *(name + INDICATOR_SUFFIX for name in cleaned.rules.indicators)]
-    fitted, training = prepare_training(members, CHURN, numbers, tables.MEMBER_CATEGORIES, n_folds=0)
+    as_text = [name for name, kind in members.dtypes if name in MEMBER_NUMBERS and kind == "string"]
+    numbers = [name for name in MEMBER_NUMBERS if name not in as_text]
+    numbers += [name + INDICATOR_SUFFIX for name in cleaned.rules.indicators]
+    fitted, training = prepare_training(members, CHURN, numbers, [*tables.MEMBER_CATEGORIES, *as_text], n_folds=0)
     ensemble = Ensemble(train(training, recipes(DEFAULT_PICKS[CLASSIFICATION])), CHURN.classes)
     ScoringModel(cleaned.rules, fitted.plan, ensemble).save(spark, f"{folder}/model")
 

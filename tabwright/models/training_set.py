@@ -1,8 +1,7 @@
 """The labelled feature vectors that all models of a trial are fitted on."""
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field
 from functools import cached_property
 
 import numpy as np
@@ -12,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tabwright.functions.columns import ROW_NO
 from tabwright.functions.sql import array, finite
 from tabwright.functions.vectors import to_matrix
+from tabwright.models.blocks import Blocks, Once, Problem
 from tabwright.models.folds import FOLD, LABEL, with_label, with_shuffled_folds
 from tabwright.operators.cells import number_vector
 from tabwright.operators.sampling import sample_rows
-from tabwright.sources.storage import materialize, materialize_measured
+from tabwright.sources.storage import materialize_measured
 from tabwright.tasks import CLASSIFICATION, REGRESSION, Target
 
 # A fit is named by the fold that it holds out. This one holds out nothing.
@@ -23,9 +23,6 @@ ALL_ROWS = -1
 
 SAMPLE_ROWS = 10_000
 
-MIN_PARTITION_VALUES = 1 << 19
-MAX_PARTITION_VALUES = 1 << 24
-
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -41,6 +38,7 @@ class TrainingSet:
     n_rows: int
     n_folds: int
     per_fold: Sequence[str] = ()
+    derived: Once = field(default_factory=Once, init=False, compare=False)
 
     @classmethod
     def of(
@@ -68,15 +66,17 @@ class TrainingSet:
 
     @cached_property
     def sample(self) -> np.ndarray:
-        """A bounded uniform sample of the feature arrays, for placing random cuts, landmarks and backgrounds."""
+        """A bounded uniform sample of the feature arrays, as the background of explanations."""
         return to_matrix(sample_rows(self.rows, [ROW_NO], SAMPLE_ROWS, self.n_rows).toArrow()["features"])
 
-    def in_fixed_order(self) -> "TrainingSet":
-        """The same rows, placed by their ids alone. Spark ML draws bootstrap samples by a row's place."""
-        n_values = self.n_rows * len(self.names)
-        busy_cores = min(self.spark.sparkContext.defaultParallelism, math.ceil(n_values / MIN_PARTITION_VALUES))
-        partitions = max(busy_cores, math.ceil(n_values / MAX_PARTITION_VALUES))
-        return replace(self, rows=materialize(self.rows.repartition(partitions, ROW_NO).sortWithinPartitions(ROW_NO)))
+    @property
+    def blocks(self) -> Blocks:
+        """The rows packed for the models that are fitted from sums. All of those share one copy."""
+        rows, width = self.rows.selectExpr("*", "0 as dataset"), len(self.names) + len(self.per_fold) * self.n_folds
+        return self.derived.get("blocks", lambda: Blocks.of(rows, [self.n_rows], [width]))
+
+    def problems(self, fits: Sequence[int]) -> list[Problem]:
+        return [Problem(0, fit, tuple(self.view(fit)), len(self.classes)) for fit in fits]
 
     def view(self, fit: int) -> list[int]:
         """The places in ``features`` of the versions that a fit may see."""

@@ -1,5 +1,6 @@
-"""Decision trees, forests and boosting.
+"""Decision trees, forests and boosting, grown the same way for tables of any size and for collections of them.
 
-A table is always trained by Spark ML (``by_levels``). That takes a job per tree level, which the thousands of
-small datasets in a collection cannot each afford, so their trees are grown inside tasks (``growing``).
+Rows are binned once (``binning``). Each level of all trees, folds, classes and datasets then takes one aggregation
+of histograms (``nodes``). All sums are whole numbers and all draws are hashes, so a model does not depend on how
+its rows are laid out.
 """

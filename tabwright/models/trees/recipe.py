@@ -3,19 +3,19 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-
+from tabwright.models.blocks import Blocks, Problem
 from tabwright.models.predictors import Trees
 from tabwright.models.training_set import TrainingSet
-from tabwright.models.trees.by_levels import fit_by_levels
-from tabwright.models.trees.growing import grow
+from tabwright.models.trees.boosting import boost
+from tabwright.models.trees.forest import grow_forests
+from tabwright.models.trees.paged import PagedForest
 from tabwright.models.trees.settings import TreeSettings
 
 
 @dataclass(frozen=True)
 class TreeRecipe(TreeSettings):
-    def fit(self, training: TrainingSet, fits: Sequence[int]) -> list[Trees]:
-        return fit_by_levels(self, training, fits)
+    def fit(self, training: TrainingSet, fits: Sequence[int]) -> list[Trees | PagedForest]:
+        return self.fit_each(training.blocks, training.problems(fits))
 
-    def fit_block(self, features: np.ndarray, labels: np.ndarray, n_classes: int) -> Trees:
-        return grow(self, features, labels, n_classes)
+    def fit_each(self, blocks: Blocks, problems: list[Problem]) -> list[Trees | PagedForest]:
+        return (boost if self.step else grow_forests)(self, blocks, problems)

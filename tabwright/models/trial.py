@@ -11,7 +11,7 @@ from tabwright.evaluation import scores
 from tabwright.evaluation.classification import class_errors
 from tabwright.functions.columns import ROW_NO
 from tabwright.functions.sql import array, named, quoted
-from tabwright.models.catalog import Model, Recipe
+from tabwright.models.catalog import Model, Recipe, at_hand
 from tabwright.models.folds import FOLD, LABEL
 from tabwright.models.outputs import ENSEMBLE, class_name, decision, mean_output, with_fit_outputs
 from tabwright.models.training_set import ALL_ROWS, TrainingSet
@@ -43,7 +43,7 @@ class Trial:
         return self._log(f"fit = {ALL_ROWS}", ensemble)
 
     def final_models(self, names: Sequence[str]) -> dict[str, Model]:
-        return {name: self.models[name][ALL_ROWS] for name in names}
+        return {name: at_hand(self.models[name][ALL_ROWS]) for name in names}
 
     def failure_report(self) -> DataFrame:
         return small_table(self.training.spark, self.failures.items(), "model_name string, error string")
@@ -94,7 +94,7 @@ def train(training: TrainingSet, recipes: Mapping[str, Recipe]) -> dict[str, Mod
     if not training.n_rows:
         raise ValueError("There are no labelled rows to train on.")
     fitted = concurrently(training.spark, [partial(recipe.fit, training, [ALL_ROWS]) for recipe in recipes.values()])
-    return {name: models[0] for name, models in zip(recipes, fitted)}
+    return {name: at_hand(models[0]) for name, models in zip(recipes, fitted)}
 
 
 def cross_validate(training: TrainingSet, recipes: Mapping[str, Recipe], *, refit: bool = False) -> Trial:
@@ -102,7 +102,7 @@ def cross_validate(training: TrainingSet, recipes: Mapping[str, Recipe], *, refi
     refits = [ALL_ROWS] if refit else []
     fits = [*range(training.n_folds), *refits]
     outcomes = [(None, "There are no labelled rows to train on.")] * len(recipes)
-    if len(training.sample):
+    if training.n_rows:
         attempts = [partial(attempt, partial(recipe.fit, training, fits)) for recipe in recipes.values()]
         outcomes = concurrently(training.spark, attempts)
     models = {name: dict(zip(fits, fitted)) for name, (fitted, error) in zip(recipes, outcomes) if not error}

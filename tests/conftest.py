@@ -38,7 +38,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="module")
 def fewer_trees() -> Iterator[None]:
-    """Shrink the tree ensembles for modules that fit dozens; at full size each boosted one takes 600 jobs."""
+    """Shrink the tree ensembles for modules that fit dozens; at full size boosting takes 600 passes."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setitem(RECIPES, "gradient_boosting", replace(RECIPES["gradient_boosting"], n_trees=8, depth=4, step=0.5))
         for name in ("random_forest", "extra_trees"):

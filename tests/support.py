@@ -12,6 +12,11 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tabwright.functions.vectors import to_lists
+from tabwright.models.catalog import Model, Recipe
+from tabwright.models.folds import FOLD, LABEL
+from tabwright.models.training_set import TrainingSet
+from tabwright.models.trial import train
 from tabwright.plain_sql import sql_of
 from tabwright.sources.storage import small_table
 
@@ -28,6 +33,17 @@ def upload_of(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> Dat
     return table_of(spark, f"row_no bigint, {schema}", [(number, *row) for number, row in enumerate(rows, start=1)])
 
 
+def training_of(spark: SparkSession, x: np.ndarray, y: np.ndarray, n_classes=0, partitions=3) -> TrainingSet:
+    places = np.arange(len(y))
+    rows = pa.table({"row_no": places, FOLD: (places % 3).astype(np.int32), LABEL: y * 1.0, "features": to_lists(x)})
+    names, classes = ([str(place) for place in range(count)] for count in (x.shape[1], n_classes))
+    return TrainingSet.of(spark.createDataFrame(rows).repartition(partitions), names, classes, 3)
+
+
+def fitted(spark: SparkSession, recipe: Recipe, x: np.ndarray, y: np.ndarray, n_classes=0, partitions=3) -> Model:
+    return train(training_of(spark, x, y, n_classes, partitions), {"model": recipe})["model"]
+
+
 def by_key(table: DataFrame, key: str) -> dict:
     return {row[key]: row for row in table.collect()}
 
@@ -63,6 +79,7 @@ class Results:
         return self.table(job).to_pandas()
 
     def written(self, job: Callable, name: str) -> pd.DataFrame:
+        self.table(job)
         return pd.read_parquet(self.output / job.__name__ / name)
 
 

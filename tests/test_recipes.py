@@ -4,17 +4,18 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier, NaiveBayes
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.linalg import Vectors
 
-from tabwright.models.catalog import MODELS_OF_TASK, RECIPES, recipes
+from tabwright.functions.columns import union_all
+from tabwright.models import blocks
+from tabwright.models.catalog import RECIPES, at_hand, recipes
 from tabwright.models.ensemble import Ensemble
 from tabwright.models.folds import FOLD, LABEL
 from tabwright.models.training_set import ALL_ROWS, TrainingSet
 from tabwright.models.trees.recipe import TreeRecipe
 from tabwright.models.trial import cross_validate, train
 from tabwright.plans.training import TrainedModels
-from tabwright.tasks import CLASSIFICATION, REGRESSION
 from tests.support import r_squared, upload_of
 
 X = np.random.default_rng(0).normal(size=(900, 4)) * [1, 1, 1, 0]
@@ -50,46 +51,53 @@ def score_on_new_rows(model, n_classes):
     return np.mean(outputs.argmax(axis=1) == LABELS[n_classes][NEW])
 
 
+def from_sums(recipe, training):
+    return at_hand(recipe.fit_each(training.blocks, training.problems([ALL_ROWS]))[0])
+
+
 @pytest.mark.parametrize(
-    ("name", "n_classes"),
-    [
-        (name, n_classes)
-        for n_classes in (0, 2, 3)
-        for name in MODELS_OF_TASK[CLASSIFICATION if n_classes else REGRESSION]
-        if (name, n_classes) != ("gaussian_bayes", 3)
-    ],
+    ("n_classes", "names"),
+    [(0, ["ridge", "lasso", "elastic_net"]), (2, ["logistic", "gaussian_bayes"]), (3, ["logistic"])],
 )
-def test_training_within_a_task_generalizes(name, n_classes):
-    assert score_on_new_rows(RECIPES[name].fit_block(X[KNOWN], LABELS[n_classes][KNOWN], n_classes), n_classes) > 0.82
+def test_training_from_shared_sums_generalizes(spark, monkeypatch, n_classes, names):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 400)
+    training = training_set(spark, n_classes)
+    for name in [*names, "kernel_svm", "decision_tree", "random_forest", "extra_trees"]:
+        assert score_on_new_rows(from_sums(RECIPES[name], training), n_classes) > 0.82, name
+
+
+def test_full_size_boosting_generalizes_on_several_datasets_at_once(spark):
+    parts = [training_set(spark, n).rows.selectExpr("*", f"{place} as dataset") for place, n in enumerate(LABELS)]
+    problems = [blocks.Problem(place, ALL_ROWS, (0, 1, 2, 3), n_classes) for place, n_classes in enumerate(LABELS)]
+    models = RECIPES["gradient_boosting"].fit_each(blocks.Blocks.of(union_all(parts), [600] * 3, [4] * 3), problems)
+    assert all(score_on_new_rows(model, n_classes) > 0.82 for model, n_classes in zip(models, LABELS))
+
+
+def test_the_kernel_takes_its_variance_from_all_rows_and_reports_a_missed_tolerance(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 100)
+    with pytest.warns(blocks.NotConvergedWarning):
+        machine = from_sums(replace(RECIPES["kernel_svm"], max_passes=2), training_set(spark, 2))
+    assert machine.gamma == pytest.approx(1 / (4 * X[KNOWN].var()))
 
 
 def test_bayes_agrees_with_spark_ml_where_its_independence_assumption_fails(spark):
     expected = NaiveBayes(modelType="gaussian").fit(training_set(spark, 3).ml_part(ALL_ROWS))
-    found = RECIPES["gaussian_bayes"].fit_block(X[KNOWN], LABELS[3][KNOWN], 3).predict(X[NEW])
+    found = from_sums(RECIPES["gaussian_bayes"], training_set(spark, 3)).predict(X[NEW])
     assert found == pytest.approx(np.array([expected.predictProbability(Vectors.dense(row)) for row in X[NEW]]))
 
 
-def test_a_stump_takes_the_best_of_all_cuts():
-    rng = np.random.default_rng(1)
-    x, y = rng.integers(20, size=(200, 3)).astype(float), rng.normal(size=200)
-    sides = (x[:, feature] <= cut for feature in range(3) for cut in range(19))
-    least_error = min(y[left].var() * left.sum() + y[~left].var() * (~left).sum() for left in sides)
-    stump = TreeRecipe(n_trees=1, depth=1).fit_block(x, y, 0)
-    assert ((stump.predict(x)[:, 0] - y) ** 2).sum() == pytest.approx(least_error)
-
-
 @pytest.mark.parametrize(
     ("n_classes", "names"), [(0, ["ridge", "lasso", "elastic_net"]), (2, ["gaussian_bayes"]), (3, ["logistic"])]
 )
-def test_table_and_task_training_reach_the_same_model(spark, n_classes, names):
+def test_spark_ml_and_shared_sums_reach_the_same_model(spark, n_classes, names):
     tight = {name: replace(it, tolerance=1e-9) if name == "logistic" else it for name, it in recipes(names).items()}
     for name, model in train(training_set(spark, n_classes), tight).items():
-        in_task = tight[name].fit_block(X[KNOWN], LABELS[n_classes][KNOWN], n_classes)
-        assert model.predict(X[NEW]) == pytest.approx(in_task.predict(X[NEW]), abs=2e-3)
+        summed = from_sums(tight[name], training_set(spark, n_classes))
+        assert model.predict(X[NEW]) == pytest.approx(summed.predict(X[NEW]), abs=2e-3)
 
 
 @pytest.mark.parametrize("n_classes", [0, 2, 3])
-def test_trees_grown_by_spark_ml_generalize(spark, n_classes):
+def test_small_tree_models_generalize(spark, n_classes):
     for name, model in train(training_set(spark, n_classes), SMALL_TREE_MODELS).items():
         assert score_on_new_rows(model, n_classes) > 0.8, name
 
@@ -97,18 +105,10 @@ def test_trees_grown_by_spark_ml_generalize(spark, n_classes):
 @pytest.mark.parametrize("classes", [[], ["x", "y"]])
 def test_a_forest_on_one_row_predicts_that_row(spark, classes):
     row = upload_of(spark, f"{FOLD} int, {LABEL} double, features array<double>", [(0, 1.0, [2.0])])
-    forest = SMALL_TREE_MODELS["forest"].fit(TrainingSet.of(row, ["a"], classes, 0), [1, 2])[0]
+    forest = SMALL_TREE_MODELS["forest"].fit(TrainingSet.of(row, ["a"], classes, 0), [1, 2])[0].fetched()
     assert forest.predict(np.zeros((1, 1)))[0, -1] == pytest.approx(1)
 
 
-def test_boosted_trees_predict_as_their_spark_ml_original(spark):
-    training, recipe = training_set(spark, 2), SMALL_TREE_MODELS["boosted"]
-    estimator = GBTClassifier(maxIter=recipe.n_trees, maxDepth=recipe.depth, stepSize=recipe.step)
-    original = estimator.fit(training.ml_part(ALL_ROWS))
-    expected = np.array([original.predictProbability(Vectors.dense(row)) for row in X[NEW]])
-    assert recipe.fit(training, [ALL_ROWS])[0].predict(X[NEW]) == pytest.approx(expected)
-
-
 def test_a_fold_does_not_see_its_own_labels(spark):
     def first_fold(labels):
         models = recipes(["ridge", "knn", "kernel_svm"]) | SMALL_TREE_MODELS
