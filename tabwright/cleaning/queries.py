@@ -26,10 +26,10 @@ def clean_table(spark: SparkSession, sf_dir: str, output_dir: str | None = None)
     subscribers = read_table(spark, sf_dir, "subscribers")
     cleaned = clean(Profile(subscribers), always_flag=["income"])
     written = write_tables(spark, output_folder(spark, output_dir, "clean"), {"table": cleaned.table} | cleaned.reports)
-    after_income = subscribers.columns.index("income") + 1
-    return written["table"].select(
-        *subscribers.columns[:after_income], "income_missing", *subscribers.columns[after_income:]
-    )
+    # A number column whose gaps became the category 'Missing' is written as text, and returned with those gaps.
+    columns = [F.col(name).try_cast(kind).alias(name) for name, kind in subscribers.dtypes]
+    columns.insert(subscribers.columns.index("income") + 1, "income_missing")
+    return written["table"].select(columns)
 
 
 def dedupe_keep_first(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,10 +7,10 @@ import pytest
 from tabwright.cleaning import queries
 from tabwright.cleaning.cleaner import CleaningRules, clean
 from tabwright.cleaning.coercion import coerce
+from tabwright.cleaning.dates import detect_layouts, with_instants
 from tabwright.cleaning.duplicates import keep_first
-from tabwright.cleaning.imputation import roles_by_meaning
 from tabwright.profiling.profile import Profile
-from tests.support import INF, NAN, Results, read_frame, upload_of
+from tests.support import INF, NAN, Results, by_key, read_frame, upload_of
 
 
 def test_copies_need_equal_text_but_nan_equals_null(spark):
@@ -43,11 +43,11 @@ def test_cleaning_by_meaning_fills_integers_and_spares_ids(spark, tmp_path):
         for n in range(150)
     ]
     table = upload_of(spark, "code string, age int, income double, gender string", rows + rows[10:15])
-    cleaned = clean(Profile(table), roles=roles_by_meaning)
+    cleaned = clean(Profile(table))
     result = cleaned.table.toPandas()
     assert cleaned.n_rows == len(result) == 150
     assert result.isna().sum().to_dict() == dict.fromkeys(result, 0) | {"code": 1}
-    assert result.age.max() < 100 and result.income_missing.sum() == 60
+    assert result.age.dtype == np.int64 and result.age.max() < 100 and result.income_missing.sum() == 60
     assert set(result.gender) == {"Male", "Female", "Missing"}
 
     cleaned.rules.save(spark, str(tmp_path))
@@ -56,6 +56,35 @@ def test_cleaning_by_meaning_fills_integers_and_spares_ids(spark, tmp_path):
     assert tuple(treated)[1:] == (result.age.max(), result.income.median(), "Female", 1)
 
 
+def test_cleaning_converts_text_dates_and_keeps_number_categories_whole(spark):
+    rows = [
+        (f" 2024-01-{1 + n % 28:02d}" if n != 5 else "junk", n % 2 if n != 9 else None, n % 3 if n % 5 else None, n)
+        for n in range(100)
+    ]
+    cleaned = clean(Profile(upload_of(spark, "day string, flag int, grade int, id int", rows)))
+    found = by_key(cleaned.table, "id")
+    assert found[5].day == found[4].day == date(2024, 1, 5) and found[9].flag == 0
+    assert {row.grade for row in found.values()} == {"0", "1", "2", "Missing"}
+
+
+def test_date_layouts_are_detected_and_parsed_strictly(spark):
+    usual = ("03/07/2024", "mAR 7, 2024", "2024-09-29 02:30:09", "7.3.2024", "Mar 2024")
+    # The junk values are made up for the test.
+    rows = [usual] * 50 + [("13/07/2024\t", "Mar 07, 2024", "2024-03-07 14:05:60", "30.2.2024", "Mar 0000")]
+    rows.append((None,) * 5)
+    table = upload_of(spark, "a string, b string, c string, d string, e string", rows + [(*usual[:4], "soon")] * 2)
+    layout_of = detect_layouts(table)
+    assert layout_of == {"a": "day_first", "b": "month_name", "c": "iso_time"}
+    assert detect_layouts(table.where("row_no < 9"))["a"] == "month_first"
+    assert detect_layouts(table, {"dotted": "d.M.yyyy"}) == {"d": "dotted"}
+    parsed = with_instants(table, layout_of).select("row_no", "a", "b", "c").toArrow().sort_by("row_no").to_pylist()
+    assert [[it and f"{it:%Y-%m-%d %H:%M:%S}" for it in list(row.values())[1:]] for row in parsed[49:52]] == [
+        ["2024-07-03 00:00:00", "2024-03-07 00:00:00", "2024-09-29 02:30:09"],
+        ["2024-07-13 00:00:00", None, None],
+        [None, None, None],
+    ]
+
+
 def test_a_target_does_not_steer_the_filling_of_features(spark):
     rows = [(float(n // 40), float(n % 2), None if n % 7 == 0 else 10.0 * (n % 2), n) for n in range(80)]
     raw = Profile(upload_of(spark, "other double, target double, feature double, id int", rows))
