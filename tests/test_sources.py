@@ -6,6 +6,7 @@ import pytest
 
 from tabwright.sources import queries
 from tabwright.sources.csv_lines import parse_files
+from tabwright.sources.csv_records import read_records
 from tabwright.sources.csv_upload import UnreadableCsvError, open_upload, read_csv, write_csv
 from tabwright.sources.storage import output_folder, shared_folder, write_table
 from tests.support import NAN, read_frame, table_of, upload_of
@@ -23,6 +24,17 @@ def test_round_trip_keeps_text_numbers_and_instants(spark, tmp_path):
     assert [tuple(row.values()) for row in loaded.toArrow().sort_by("id").to_pylist()] == [(-1, *[None] * 4), *rows]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_one_file_with_line_breaks_in_fields_is_read_by_many_tasks(spark, configure, tmp_path, line_end):
+    texts = [*AWKWARD_TEXTS[:-1], '\n\n",\n"', "line\r\n" * 300, "last\r"] * 5
+    records = [f'{n},"{text.replace('"', '""')}"' for n, text in enumerate(texts)]
+    (tmp_path / "notes.csv").write_bytes(line_end.join(["n,note", *records, "", '99,5" disk']).encode())
+    configure("spark.sql.files.maxPartitionBytes", 700)
+    loaded = read_csv(spark, str(tmp_path / "notes.csv"), number_rows=True)
+    assert [row.note for row in loaded.orderBy("row_no").collect()] == [*texts, '5" disk']
+    assert read_records(spark, str(tmp_path / "notes.csv")).select("split").distinct().count() > 4
+
+
 def test_upload_gets_types_and_row_numbers_in_file_order(spark, tmp_path):
     path = tmp_path / "upload.csv"
     path.write_text("mixed,day,almost,empty\n3,2024-02-29,4d,\n2.5,NULL,1,NA\n1e3,2025-01-01,2,\n")
@@ -35,7 +47,7 @@ def test_upload_gets_types_and_row_numbers_in_file_order(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("content", [None, "", "a,b\n1,2,3\n"])
+@pytest.mark.parametrize("content", [None, "", "a,b\n1,2,3\n", 'a,b\n"1\n",2,3\n'])
 def test_unreadable_csv_stops_with_its_path(spark, tmp_path, content):
     path = tmp_path / "broken.csv"
     if content is not None:
