@@ -6,12 +6,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.assistant import replies
+from tabwright.assistant import replies, reports
 from tabwright.assistant.questions import with_chart_specs
-from tabwright.assistant.requests import answer, per_distinct_spec
+from tabwright.assistant.requests import answer, refusals, with_spec_ids
+from tabwright.charts import series
+from tabwright.charts.batch import Charts
+from tabwright.charts.drawing import as_any_chart, chartable
+from tabwright.charts.specs import validated, with_resolved_columns
 from tabwright.functions.columns import data_columns, union_all
-from tabwright.insights.gate import gate
 from tabwright.operators.partitions import spread
+from tabwright.plans.analysis import write_report
 from tabwright.profiling.profile import Profile
 from tabwright.session import concurrently
 from tabwright.sources.storage import materialize, output_folder, write_table
@@ -42,37 +46,84 @@ def context_hints(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def question_to_chart(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Answer every logged question from its own words: one row each, with the chart's spec and its finding."""
+    """Answer the question of every chart reply from its own words: one row each, with the spec and its finding."""
     logged = read_table(spark, sf_dir, "assistant_replies").where("kind = 'chart' and question is not null")
-    folder = output_folder(spark, output_dir, "answers")
+    questions = logged.select("reply_id", "upload_name", "question")
+    return _answered_questions(spark, sf_dir, questions, output_folder(spark, output_dir, "answers"))
 
-    def answered(name: str, upload: DataFrame, asked: DataFrame) -> DataFrame:
-        questions = asked.select("reply_id", "upload_name", "question").distinct()
-        return answer(with_chart_specs(questions, upload), upload, f"{folder}/{name}")
 
-    return _per_upload(spark, sf_dir, logged, answered)
+def typed_question_answers(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Answer every question that users typed, with its condition and time grain, or say why that is impossible."""
+    questions = read_table(spark, sf_dir, "chart_questions").select("question_id", "upload_name", "question")
+    return _answered_questions(spark, sf_dir, questions, output_folder(spark, output_dir, "typed-answers"))
 
 
 def reply_charts_run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Draw the chart that each reply specifies on its upload: one row each, with the finding or the obstacle."""
-    specs = replies.chart_specs(read_table(spark, sf_dir, "assistant_replies")).where("found_by != 'none'")
-    folder = output_folder(spark, output_dir, "reply-charts")
+    """Draw the chart of every chart reply on its upload: one row each, with the finding or the obstacle."""
+    specs = replies.chart_specs(read_table(spark, sf_dir, "assistant_replies"))
+    requests = specs.selectExpr("*", "if(found_by = 'none', 'the reply holds no chart spec', null) as obstacle")
+    drawn = _answered(spark, sf_dir, requests, output_folder(spark, output_dir, "reply-charts"), lambda it, _: it)
+    return drawn.select(
+        "reply_id", "upload_name", "spec_id", "status", "n_points", "max_value", "is_answered", "title", "answer"
+    )
 
-    def answered(name: str, upload: DataFrame, requests: DataFrame) -> DataFrame:
-        return answer(requests, upload, f"{folder}/{name}")
 
-    drawn = _per_upload(spark, sf_dir, materialize(specs), answered)
-    return drawn.select("reply_id", "upload_name", "spec_id", "is_answered", "title", "answer")
+def funnel_conversion(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every step of each funnel chart that a reply asks for, as a percentage of the previous and the first step."""
+
+    def converted(name: str, upload: DataFrame, requests: DataFrame) -> DataFrame:
+        table, (keyed, demand) = chartable(upload), with_spec_ids(with_resolved_columns(requests, upload))
+        listed = materialize(validated(table, demand, as_any_chart).where("problem is null").select("chart.*"))
+        points = series.series(Charts(table, listed)).join(listed.select("spec_id", "sort_order"), "spec_id")
+        return keyed.select("reply_id", "spec_id").join(series.funnel_steps(points), "spec_id").drop("spec_id")
+
+    funnels = replies.chart_specs(read_table(spark, sf_dir, "assistant_replies")).where("chart_type = 'funnel'")
+    return _per_upload(spark, sf_dir, materialize(funnels), converted)
 
 
 def suggested_insights_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Test every insight that a language model suggested against its upload, to tell findings from noise."""
+    insights = materialize(replies.insight_specs(_insight_replies(spark, sf_dir)))
+    judged = _per_upload(spark, sf_dir, insights, lambda name, upload, own: reports.judged_insights(own, upload))
+    return judged.select("reply_id", "insight_no", "upload_name", "is_significant", "reason", "is_kept")
+
+
+def reply_report_run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn every suggested list of insights into a report on its upload: one row per chart that passes the gate.
+
+    Each upload's overview, KPIs, takeaways, warnings and rule-based insights are written once, under its name and
+    'rules'. Replies without a list fall back on those insights. Equal charts are shared between reports.
+    """
+    folder, found = output_folder(spark, output_dir, "reply-reports"), materialize(_insight_replies(spark, sf_dir))
+
+    def charted(name: str, upload: DataFrame, insights: DataFrame) -> DataFrame:
+        by_rules = partial(write_report, Profile(upload), name, f"{folder}/{name}/rules")
+        return concurrently(spark, [partial(reports.report_charts, insights, upload, f"{folder}/{name}"), by_rules])[0]
 
-    def gated(name: str, upload: DataFrame, suggested: DataFrame) -> DataFrame:
-        return per_distinct_spec(suggested.drop("color_column"), partial(gate, upload))
+    charts = _per_upload(spark, sf_dir, replies.insight_specs(found), charted)
+    headings = write_table(replies.report_headings(found), folder, "headings")
+    return write_table(reports.reports(headings, charts), folder, "reports")
 
-    judged = _per_upload(spark, sf_dir, materialize(_suggested_insights(spark, sf_dir)), gated)
-    return judged.select("reply_id", "insight_no", "upload_name", "is_significant", "reason")
+
+def _insight_replies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    logged = read_table(spark, sf_dir, "assistant_replies").where(F.col("upload_name").isin(*UPLOADS))
+    return replies.with_json_object(logged, "insights")
+
+
+def _answered_questions(spark: SparkSession, sf_dir: str, questions: DataFrame, folder: str) -> DataFrame:
+    return _answered(spark, sf_dir, questions.distinct(), folder, with_chart_specs).drop("filter_ignores_case")
+
+
+def _answered(
+    spark: SparkSession, sf_dir: str, requests: DataFrame, folder: str, read: Callable[..., DataFrame]
+) -> DataFrame:
+    """Answer the specs that ``read`` finds in the requests about each upload, and refuse those about any other."""
+    requests = materialize(requests)
+    known = _per_upload(
+        spark, sf_dir, requests, lambda name, upload, own: answer(read(own, upload), upload, f"{folder}/{name}")
+    )
+    strays = requests.where(~F.col("upload_name").isin(*UPLOADS)).withColumn("obstacle", F.lit("the upload is unknown"))
+    return union_all([known, refusals(strays, "unknown_upload")])
 
 
 def _suggested_insights(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -87,8 +138,10 @@ def _per_upload(
     """Serve the requests about each upload from that upload, side by side."""
 
     def served(name: str) -> DataFrame:
-        # Every row feeds hundreds of charts, so even a small upload is worth all cores.
+        # Every row feeds hundreds of aggregates, so even a small upload is worth all cores.
         upload = read_table(spark, sf_dir, name)
-        return serve(name, spread(upload, upload.count()), requests.where(F.col("upload_name") == name))
+        dealt = spread(upload, upload.count())
+        own = requests.where(F.col("upload_name") == name)
+        return serve(name, upload if dealt is upload else materialize(dealt), own)
 
     return union_all(concurrently(spark, [partial(served, name) for name in UPLOADS]))

@@ -4,23 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.charts import scatter, series, specs
+from tabwright.charts.batch import Charts
 from tabwright.charts.distributions import column_histograms, grouped_boxes
-from tabwright.functions.columns import column_kinds
 from tabwright.functions.sql import named, number
 from tabwright.operators.cells import finite_values
 from tabwright.operators.histograms import BINS_FROM_DATA, full_grid, histogram
-from tabwright.sources.storage import materialize, output_folder, small_table, write_tables
+from tabwright.sources.storage import materialize, output_folder, write_tables
 from tabwright.sources.tables import ASSAY_READINGS, read_table
 
 
 def chart_request_run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run every saved aggregating chart on purchases, and write their sorted data and the specs that can't run."""
     purchases = read_table(spark, sf_dir, "purchases")
-    saved = specs.read_specs(read_table(spark, sf_dir, "chart_specs"))
-    charts, problems = specs.validate(saved, column_kinds(purchases), specs.as_series)
+    checked = materialize(specs.validated(purchases, read_table(spark, sf_dir, "chart_specs"), specs.as_series))
     tables = {
-        "series": series.series(purchases, charts),
-        "problems": small_table(spark, problems.items(), "spec_id bigint, problem string"),
+        "series": series.series(Charts(purchases, checked.where("problem is null").select("chart.*"))),
+        "problems": checked.select("spec_id", "problem").dropna(),
     }
     return write_tables(spark, output_folder(spark, output_dir, "charts"), tables)["series"]
 
@@ -44,9 +43,9 @@ def scatter_trendline(spark: SparkSession, sf_dir: str, output_dir: str | None =
     """Fit the trend line of every saved scatter chart on all purchases, and write the points to draw."""
     purchases = read_table(spark, sf_dir, "purchases")
     saved = read_table(spark, sf_dir, "chart_specs").where("chart_type = 'scatter'")
-    axes = specs.read_specs(saved.select("spec_id", "x_column", "y_column"))
-    charts, _ = specs.validate(axes, column_kinds(purchases), specs.as_scatter)
-    tables = {"trendlines": scatter.trendlines(purchases, charts), "points": scatter.sampled_points(purchases, charts)}
+    checked = materialize(specs.validated(purchases, saved.select("spec_id", "x_column", "y_column"), specs.as_scatter))
+    charts = Charts(purchases, checked.where("problem is null").select("chart.*"))
+    tables = {"trendlines": scatter.trendlines(charts).drop("y_max"), "points": scatter.sampled_points(charts)}
     return write_tables(spark, output_folder(spark, output_dir, "scatter"), tables)["trendlines"]
 
 

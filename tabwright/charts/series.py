@@ -1,21 +1,14 @@
-"""The aggregated data of bar, pie, treemap, funnel, line and area charts.
+"""The aggregated data of bar, pie, treemap, funnel, line and area charts. All charts share one scan."""
 
-All charts share one scan: each row is paired with the list of charts, and partial aggregation collapses
-the pairs before anything is shuffled. The list is data, so the generated code does not grow with it.
-"""
-
-from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import asdict, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.charts.specs import AGGREGATIONS, Chart
-from tabwright.functions.columns import ROW_NO, non_finite_as_null
-from tabwright.functions.sql import array, constant, is_finite, named, quoted, utc_day
+from tabwright.charts.batch import Charts
+from tabwright.charts.specs import AGGREGATIONS
+from tabwright.functions.sql import is_finite, named, quoted, utc_day
 from tabwright.functions.text import parsed_date, parsed_number
-from tabwright.operators.cells import number_vector
 from tabwright.operators.lookup import Lookup
 from tabwright.operators.ordering import numbered, top_per_group
 from tabwright.operators.quantiles import MEDIAN, quantiles
@@ -30,77 +23,51 @@ _AGGREGATES = {
     "max": "max(value)",
     "min": "min(value)",
 }
-_TEXT_ROLES = ("x_text", "color_text", "filter_text")
-_NUMBER_ROLES = ("x_number", "y_number", "filter_number")
-_POINT = ["spec_id", "x_value", "color_value"]
-
-
-def chart_rows(table: DataFrame, charts: Sequence[Chart]) -> DataFrame:
-    """One row per chart and table row that passes its filter and has its keys.
-
-    ``x_value`` and ``color_value`` are the keys as text, empty if unused; ``x`` and ``value`` are numbers.
-    """
-    texts, numbers = _columns_in(charts, _TEXT_ROLES), _columns_in(charts, _NUMBER_ROLES)
-    # In the list, a chart names its columns by their places in the row's two arrays.
-    places = dict.fromkeys(_TEXT_ROLES, texts) | dict.fromkeys(_NUMBER_ROLES, numbers)
-    entries = [asdict(chart) | {role: places[role].get(getattr(chart, role)) for role in places} for chart in charts]
-    role_fields = ", ".join(f"{role} int" for role in places)
-    entry_type = f"spec_id bigint, wanted_text string, wanted_number double, {role_fields}"
-    return (
-        non_finite_as_null(table)
-        .selectExpr(
-            ROW_NO,
-            f"cast({array(f'string({quoted(name)})' for name in texts)} as array<string>) as texts",
-            f"{number_vector(list(numbers))} as numbers",
-        )
-        .select("*", F.inline(constant(entries, f"array<struct<{entry_type}>>")))
-        .where("filter_text is null or texts[filter_text] = wanted_text")
-        .where("filter_number is null or numbers[filter_number] = wanted_number")
-        .selectExpr(
-            "spec_id",
-            ROW_NO,
-            "if(x_text is null, '', texts[x_text]) as x_value",
-            "if(color_text is null, '', texts[color_text]) as color_value",
-            "numbers[x_number] as x",
-            "numbers[y_number] as value",
-        )
-        .where("x_value is not null and color_value is not null")
-    )
+_POINT = ["source_id", "x_value", "color_value"]
 
 
-def aggregate(table: DataFrame, charts: Sequence[Chart]) -> DataFrame:
+def aggregate(charts: Charts, *fields: str) -> DataFrame:
     """Each chart's ``y_value`` per ``x_value`` and ``color_value``. An empty sum or count is 0, others null."""
-    # Charts that differ only in their aggregation, order or cut read the same groups.
-    sharing = defaultdict(list)
-    for chart in charts:
-        source = replace(chart, spec_id=0, aggregation=None, sort_order=None, top_n=None)
-        sharing[source].append({"chart_id": chart.spec_id, "aggregation": chart.aggregation})
-    sources, readers = [replace(source, spec_id=place) for place, source in enumerate(sharing)], list(sharing.values())
-
-    groups = chart_rows(table, sources).groupBy(*_POINT).agg(*named(**_AGGREGATES))
-    by_median = [source for source, own in zip(sources, readers) if any(it["aggregation"] == "median" for it in own)]
-    if by_median:
-        groups = groups.join(quantiles(chart_rows(table, by_median), _POINT, MEDIAN), _POINT, "left")
+    groups = charts.rows.groupBy(*_POINT).agg(*named(**_AGGREGATES))
+    if charts.needs.has_median:
+        groups = groups.join(quantiles(charts.where("aggregation = 'median'").rows, _POINT, MEDIAN), _POINT, "left")
     chosen = " ".join(f"when '{name}' then {name}" for name in AGGREGATIONS if name in groups.columns)
-    own_readers = constant(readers, "array<array<struct<chart_id bigint, aggregation string>>>")[F.col("spec_id")]
-    return groups.select("*", F.inline(own_readers)).selectExpr(
-        "chart_id as spec_id", "x_value", "color_value", f"case aggregation {chosen} end as y_value"
+    return charts.per_chart(groups, "aggregation", *fields).selectExpr(
+        "spec_id", "x_value", "color_value", f"case aggregation {chosen} end as y_value", *fields
     )
 
 
-def series(table: DataFrame, charts: Sequence[Chart]) -> DataFrame:
+def series(charts: Charts) -> DataFrame:
     """``aggregate``, cut to each chart's ``top_n`` and ordered by chart and then by its ``sort_order``."""
-    results = materialize(aggregate(table, charts))
-    sort_order = _setting(charts, "sort_order")
-    signed_y = F.when(sort_order == "ascending", F.col("y_value")).otherwise(-F.col("y_value"))
-    if any(chart.top_n for chart in charts):
-        top_n = _setting(charts, "top_n").cast("int")
-        contenders = results.where(top_n.isNotNull() & F.col("y_value").isNotNull())
-        longest = max(chart.top_n or 0 for chart in charts)
+    results = materialize(aggregate(charts, "sort_order", "top_n"))
+    signed_y = F.expr("if(sort_order = 'ascending', y_value, -y_value)")
+    if longest := charts.needs.longest_cut:
+        contenders = results.where("top_n is not null and y_value is not null")
         ranked = top_per_group(contenders, ["spec_id"], [signed_y, "x_value", "color_value"], longest, "place")
-        results = results.where(top_n.isNull()).unionByName(ranked.where(F.col("place") <= top_n).drop("place"))
-    by_y = F.when(sort_order.isin("ascending", "descending"), signed_y).asc_nulls_last()
-    return results.orderBy("spec_id", by_y, F.expr("try_cast(x_value as double)"), "x_value", "color_value")
+        results = results.where("top_n is null").unionByName(ranked.where("place <= top_n").drop("place"))
+    by_y = F.when(F.col("sort_order").isin("ascending", "descending"), signed_y).asc_nulls_last()
+    ordered = results.orderBy("spec_id", by_y, F.expr("try_cast(x_value as double)"), "x_value", "color_value")
+    return ordered.drop("sort_order", "top_n")
+
+
+def funnel_steps(points: DataFrame) -> DataFrame:
+    """Each funnel's steps, its points added up over colors, as percentages of the previous and of the first step.
+
+    Steps follow the points' ``sort_order``, else their labels. A percentage of a step that is not positive is null.
+    """
+    steps = points.where("y_value is not null").groupBy("spec_id", "sort_order", "x_value")
+    by_amount = "round(case sort_order when 'ascending' then y_value when 'descending' then -y_value end, 6)"
+    ranked = numbered(steps.agg(*named(y_value="sum(y_value)")), ["spec_id"], [F.expr(by_amount), "x_value"])
+    previous = ranked.selectExpr("spec_id", "position + 1 as position", "y_value as previous")
+    firsts = ranked.where("position = 0").selectExpr("spec_id", "y_value as first", "group_size as n_steps")
+    compared = Lookup.of(firsts, ["spec_id"], "n_steps").attach(ranked.join(previous, ["spec_id", "position"], "left"))
+    return compared.selectExpr(
+        "spec_id",
+        "int(position + 1) as step_no",
+        "x_value",
+        "y_value",
+        *(f"if({it} > 0, try_divide(100 * y_value, {it}), null) as pct_of_{it}" for it in ("previous", "first")),
+    )
 
 
 def shares(totals: DataFrame, keys: Sequence[str], label: str, total: str) -> DataFrame:
@@ -141,15 +108,3 @@ def line_changes(results: DataFrame, keys: Sequence[str]) -> DataFrame:
     placed = results.selectExpr("*", f"{place} as place", "place is null as is_unreadable")
     candidates = changes(placed, [*keys, "is_unreadable"], "struct(place, x_value)", "y_value")
     return top_per_group(candidates, keys, ["is_unreadable"], 1, "choice").drop("is_unreadable", "choice")
-
-
-def _columns_in(charts: Sequence[Chart], roles: Sequence[str]) -> dict[str, int]:
-    """The columns that any chart uses in these roles, numbered."""
-    names = {getattr(chart, role) for chart in charts for role in roles} - {None}
-    return {name: place for place, name in enumerate(sorted(names))}
-
-
-def _setting(charts: Sequence[Chart], name: str) -> Column:
-    """One attribute of each row's chart, as text."""
-    by_id = {chart.spec_id: getattr(chart, name) for chart in charts}
-    return F.try_element_at(constant(by_id, "map<string,string>"), F.col("spec_id").cast("string"))

@@ -1,20 +1,26 @@
 """Chart specs as people and language models write them, and their validation against a schema."""
 
 import re
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, fields, replace
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import astuple, dataclass, fields, replace
 from decimal import Decimal
+from typing import get_args
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tabwright.functions.columns import NUMBER_KINDS
+from tabwright.functions.columns import NUMBER_KINDS, column_kinds, data_columns
+from tabwright.functions.sql import constant
 from tabwright.functions.text import DECIMAL_PATTERN
+from tabwright.sources.storage import small_table
 
 # What a spec may say in place of a column name to mean no column.
 NO_COLUMN_WORDS = ("null", "None", "none", "")
 AGGREGATIONS = ("sum", "mean", "count", "median", "max", "min")
-
-MAX_SPECS = 100_000
+TIME_GRAINS = ("day", "month", "quarter", "year")
 
 Kinds = Mapping[str, str]
 
@@ -35,6 +41,8 @@ class ChartSpec:
     sort_order: str | None = None
     top_n: int | None = None
     title: str | None = None
+    time_grain: str | None = None
+    filter_ignores_case: bool | None = None
 
 
 @dataclass(frozen=True)
@@ -53,36 +61,74 @@ class Chart:
     aggregation: str | None = None
     sort_order: str | None = None
     top_n: int | None = None
+    time_grain: str | None = None
+    ignores_case: bool | None = None
 
 
 class SpecError(ValueError):
     """A spec cannot be run on the table."""
 
 
-def read_specs(specs: DataFrame) -> list[ChartSpec]:
-    """Fetch a table of specs, which shape the plan of the job that runs them."""
-    known = [field.name for field in fields(ChartSpec) if field.name in specs.columns]
-    rows = specs.select(known).take(MAX_SPECS + 1)
-    if len(rows) > MAX_SPECS:
-        raise ValueError(f"One job runs at most {MAX_SPECS:,} chart specs; split them over several.")
-    return sorted((ChartSpec(**row.asDict()) for row in rows), key=lambda spec: spec.spec_id)
+def _schema_of(record: type) -> T.StructType:
+    types = {str: T.StringType(), int: T.LongType(), float: T.DoubleType(), bool: T.BooleanType()}
+    return T.StructType([T.StructField(it.name, types[(*get_args(it.type), it.type)[0]]) for it in fields(record)])
+
+
+SPEC_SCHEMA, CHART_SCHEMA = _schema_of(ChartSpec), _schema_of(Chart)
+
+# A list, or a table with a unique ``spec_id`` and any of the other fields of a ``ChartSpec``.
+Specs = DataFrame | Sequence[ChartSpec]
+
+
+def spec_table(spark: SparkSession, specs: Specs) -> DataFrame:
+    """Specs as a table with exactly the fields of a ``ChartSpec``."""
+    if not isinstance(specs, DataFrame):
+        return small_table(spark, map(astuple, specs), SPEC_SCHEMA)
+    values = {it.name: F.col(it.name) if it.name in specs.columns else F.lit(it.default) for it in fields(ChartSpec)}
+    return specs.select(*(values[it.name].cast(it.dataType).alias(it.name) for it in SPEC_SCHEMA))
+
+
+def with_resolved_columns(specs: DataFrame, table: DataFrame) -> DataFrame:
+    """Correct column names that differ from the table's only in case. Invented names stay, to be reported."""
+    names = data_columns(table)
+    known = constant({name.lower(): name for name in reversed(names)}, "map<string,string>")
+    roles = [role for role in ("x_column", "y_column", "color_column", "filter_column") if role in specs.columns]
+    corrected = {role: F.when(~F.col(role).isin(names), F.try_element_at(known, F.lower(role))) for role in roles}
+    return specs.withColumns({role: F.coalesce(name, role) for role, name in corrected.items()})
 
 
-def validate(
-    specs: Iterable[ChartSpec], kinds: Kinds, as_chart: Callable[[ChartSpec, Kinds], Chart]
-) -> tuple[list[Chart], dict[int, str]]:
-    """The specs that can run, as charts, and what is wrong with each of the others."""
-    charts, problems = [], {}
-    for spec in specs:
+def validated(table: DataFrame, specs: Specs, as_chart: Callable[[ChartSpec, Kinds], Chart]) -> DataFrame:
+    """Each ``spec`` with its ``family``, and either the ``chart`` that it means on the table or its ``problem``."""
+    kinds = column_kinds(table)
+    schema = T.StructType().add("spec_id", "long").add("spec", SPEC_SCHEMA).add("family", "string")
+    schema = schema.add("chart", CHART_SCHEMA).add("problem", "string")
+    arrow_schema = to_arrow_schema(schema)
+
+    def checked(spec: ChartSpec) -> dict:
+        row = {"spec_id": spec.spec_id, "spec": vars(spec), "family": family(spec)}
         try:
-            charts.append(as_chart(spec, kinds))
+            return row | {"chart": vars(as_chart(spec, kinds))}
         except SpecError as error:
-            problems[spec.spec_id] = str(error)
-    return charts, problems
+            return row | {"problem": str(error)}
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([checked(ChartSpec(**row)) for row in batch.to_pylist()], arrow_schema)
+
+    return spec_table(table.sparkSession, specs).mapInArrow(check, schema)
+
 
+def family(spec: ChartSpec) -> str:
+    """The job that draws a spec. Unknown chart types are drawn as bars."""
+    if spec.chart_type == "heatmap":
+        return "grid" if given(spec.x_column) and given(spec.y_column) else "correlation"
+    return spec.chart_type if spec.chart_type in ("scatter", "histogram", "box") else "series"
 
-def as_series(spec: ChartSpec, kinds: Kinds, x_kinds: Iterable[str] = ("string", "integer")) -> Chart:
-    """One aggregated y per x and color. Without an aggregation, only bars and pies get a default one."""
+
+def as_series(
+    spec: ChartSpec, kinds: Kinds, x_kinds: Iterable[str] = ("string", "integer"), default: str | None = None
+) -> Chart:
+    """One aggregated y per x and color. Without an aggregation or a ``default``, only bars and pies get one."""
     x = _column(spec.x_column, "x_column", kinds, x_kinds)
     y = _column(spec.y_column, "y_column", kinds, NUMBER_KINDS)
     if x == y:
@@ -90,12 +136,12 @@ def as_series(spec: ChartSpec, kinds: Kinds, x_kinds: Iterable[str] = ("string",
     color = _color(spec, kinds)
     if spec.aggregation not in (None, "none"):
         aggregation = spec.aggregation if spec.aggregation in AGGREGATIONS else "mean"
-    elif spec.chart_type in ("bar", "pie"):
-        aggregation = "mean" if spec.chart_type == "bar" and color else "sum"
+    elif default or spec.chart_type in ("bar", "pie"):
+        aggregation = default or ("mean" if spec.chart_type == "bar" and color else "sum")
     else:
         raise SpecError(f"a chart of type '{spec.chart_type}' without an aggregation is not a series")
     top_n = spec.top_n if (spec.top_n or 0) > 0 else None
-    grouped = replace(_filtered(spec, kinds), x_text=x, color_text=color, y_number=y)
+    grouped = replace(_filtered(spec, kinds), x_text=x, color_text=color, y_number=y, time_grain=_grain(spec))
     return replace(grouped, aggregation=aggregation, sort_order=spec.sort_order, top_n=top_n)
 
 
@@ -117,7 +163,8 @@ def as_box(spec: ChartSpec, kinds: Kinds) -> Chart:
         return as_histogram(spec, kinds)
     x = _column(spec.x_column, "x_column", kinds, ("string", *NUMBER_KINDS))
     y = _column(spec.y_column, "y_column", kinds, NUMBER_KINDS)
-    return replace(_filtered(spec, kinds), x_text=x, y_number=y, color_text=_color(spec, kinds))
+    color = _color(spec, kinds)
+    return replace(_filtered(spec, kinds), x_text=x, y_number=y, color_text=color, time_grain=_grain(spec))
 
 
 def as_grid(spec: ChartSpec, kinds: Kinds) -> Chart:
@@ -140,6 +187,10 @@ def _column(name: str | None, role: str, kinds: Kinds, allowed: Iterable[str]) -
     return name
 
 
+def _grain(spec: ChartSpec) -> str | None:
+    return spec.time_grain if spec.time_grain in TIME_GRAINS else None
+
+
 def _color(spec: ChartSpec, kinds: Kinds) -> str | None:
     is_usable = kinds.get(spec.color_column) == "string" and spec.color_column != spec.x_column
     return spec.color_column if is_usable else None
@@ -151,7 +202,7 @@ def _filtered(spec: ChartSpec, kinds: Kinds) -> Chart:
     if not value or kind not in ("string", *NUMBER_KINDS):
         return Chart(spec.spec_id)
     if kind == "string":
-        return Chart(spec.spec_id, filter_text=name, wanted_text=value)
+        return Chart(spec.spec_id, filter_text=name, wanted_text=value, ignores_case=spec.filter_ignores_case or None)
     wanted = Decimal(value) if re.fullmatch(DECIMAL_PATTERN, value.strip()) else None
     if kind == "double":
         return Chart(spec.spec_id, filter_number=name, wanted_number=None if wanted is None else float(wanted))

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabwright.charts.batch import Charts
+from tabwright.charts.drawing import draw_charts
 from tabwright.charts.series import aggregate
-from tabwright.charts.specs import Chart, read_specs
+from tabwright.charts.specs import Chart
 from tabwright.functions.columns import columns_of
 from tabwright.insights import facts, kpis
 from tabwright.insights.gate import gate
@@ -27,7 +29,7 @@ def column_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def significance_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Decide for every saved chart whether the purchases show something or only noise."""
-    return gate(read_table(spark, sf_dir, "purchases"), read_specs(read_table(spark, sf_dir, "chart_specs")))
+    return gate(read_table(spark, sf_dir, "purchases"), read_table(spark, sf_dir, "chart_specs"))
 
 
 def kpi_cards(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -41,7 +43,7 @@ def composition_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
         Chart(place, x_text=name, y_number="total_sales", aggregation="sum")
         for place, name in enumerate(SALES_GROUPINGS)
     ]
-    found = facts.group_facts(aggregate(read_table(spark, sf_dir, "purchases"), charts))
+    found = facts.group_facts(aggregate(Charts.of(read_table(spark, sf_dir, "purchases"), charts)))
     named = with_column_name(found.selectExpr("*", "int(spec_id) as column_no"), SALES_GROUPINGS, "group_column")
     return named.drop("spec_id", "column_no", "top_value", "bottom_value")
 
@@ -76,7 +78,8 @@ def key_takeaways(spark: SparkSession, sf_dir: str, output_dir: str | None = Non
 
 def insight_narratives(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A title and a story with context, evidence and advice for every saved chart."""
-    return narrate(_purchases_profile(spark, sf_dir), read_specs(read_table(spark, sf_dir, "chart_specs")))
+    purchases, saved = read_table(spark, sf_dir, "purchases"), read_table(spark, sf_dir, "chart_specs")
+    return narrate(draw_charts(purchases, saved, empty_cells=False))
 
 
 def _purchases_profile(spark: SparkSession, sf_dir: str) -> Profile:

@@ -78,7 +78,7 @@ def test_questions_become_specs(spark):
     table = upload_of(spark, schema, [(datetime(2024, 1, 1), "a", "b", 1, 1.0, 1.0, 1.0)])
     expected = {
         "Top 10 categories by sales": ("bar", "category", "total_sales", None, "sum", "descending", 10),
-        "Total sales per category and channel": ("bar", "category", "total_sales", "channel", "mean", "none", None),
+        "Total sales per category and channel": ("bar", "category", "total_sales", "channel", "sum", "none", None),
         "Median area_sqft per rooms?": ("bar", "rooms", "area_sqft", None, "median", "none", None),
         "Show me sales trends by channel": ("line", "at", "total_sales", "channel", "mean", "none", None),
         "What's the distribution of area?": ("histogram", "area", None, None, "none", "none", None),
@@ -86,15 +86,32 @@ def test_questions_become_specs(spark):
         "Split sales per channel": ("pie", "channel", "total_sales", None, "sum", "none", None),
         "Which channel has the lowest average area": ("bar", "channel", "area", None, "mean", "ascending", None),
     }
-    questions = table_of(spark, "question string", [(question,) for question in expected])
+    narrowed = {
+        "Monthly sales trend": ("month", None, None),
+        "TOTAL SALES  BY QUARTER WHERE CHANNEL IS Bath and Spa?": ("quarter", "channel", "Bath and Spa"),
+        "max sqft by category where rooms = 2.5.": (None, "rooms", "2.5"),
+    }
+    refused = {
+        "sales by warehouse": 'there is no column "warehouse"',
+        "sales by channel where weather is fine": 'the condition "weather is fine" is not understood',
+        "sales by channel where rooms is over 2": 'the condition "rooms is over 2" is not understood',
+        "Thanks!": "the question names no column",
+        None: "the question names no column",
+    }
+    questions = table_of(spark, "question string", zip([*expected, *narrowed, *refused]))
     found = by_key(with_chart_specs(questions, table), "question")
-    assert {question: tuple(row[field] for field in SPEC_FIELDS) for question, row in found.items()} == expected
+    assert {question: tuple(found[question][field] for field in SPEC_FIELDS[:7]) for question in expected} == expected
+    assert {question: tuple(found[question][field] for field in SPEC_FIELDS[7:]) for question in narrowed} == narrowed
+    assert {question: row.obstacle for question, row in found.items() if row.obstacle} == refused
 
 
 @pytest.fixture(scope="module")
 def results(spark, tiny_dir, tmp_path_factory):
     jobs = [
         queries.question_to_chart,
+        queries.typed_question_answers,
+        queries.reply_report_run,
+        queries.funnel_conversion,
         queries.reply_charts_run,
         queries.suggested_insights_gate,
         queries.reply_spec_parse,
@@ -124,12 +141,55 @@ def test_logged_questions_are_answered_from_the_data(results, tiny_dir):
         assert dict(zip(drawn.x_value, drawn.y_value)) == pytest.approx(expected.to_dict())
 
 
+def test_typed_questions_are_filtered_and_grouped_by_month_as_in_pandas(results, tiny_dir):
+    job, purchases = queries.typed_question_answers, read_frame(tiny_dir, "purchases")
+    assert sorted(results[job].question_id) == sorted(set(read_frame(tiny_dir, "chart_questions").question_id))
+    points = results.written(job, "purchases/series").dropna()
+    answers = results[job].query("upload_name == 'purchases' and status == 'ok' and chart_type != 'histogram'")
+    answers = answers[answers.top_n.isna() & (answers.time_grain.fillna("month") == "month")]
+    assert answers.filter_column.notna().any() and answers.time_grain.notna().any()
+    for answer in answers.itertuples():
+        rows = purchases.assign(ordered_at=purchases.ordered_at.dt.strftime("%Y-%m"))
+        if answer.filter_column:
+            rows = rows[rows[answer.filter_column].str.strip().str.lower() == answer.filter_value.lower()]
+        expected = rows.groupby(answer.x_column)[answer.y_column].agg(answer.aggregation).dropna()
+        drawn = points[points.spec_id == answer.spec_id]
+        assert dict(zip(drawn.x_value, drawn.y_value)) == pytest.approx(expected.to_dict()), answer.question
+
+
+def test_funnels_are_those_that_the_replies_drew(results):
+    specs, steps = results[queries.reply_spec_parse], results[queries.funnel_conversion]
+    drawn = results[queries.reply_charts_run].merge(specs.query("chart_type == 'funnel'")).query("status == 'ok'")
+    assert set(steps.reply_id) == set(drawn.reply_id)
+    for _, own in steps.sort_values("step_no").groupby("reply_id"):
+        previous = own.y_value.shift().where(lambda amount: amount > 0)
+        assert own.pct_of_previous.tolist() == pytest.approx((100 * own.y_value / previous).tolist(), nan_ok=True)
+
+
+def test_reports_hold_the_kept_insights_in_order(results, tiny_dir):
+    job, judged = queries.reply_report_run, results[queries.suggested_insights_gate]
+    reports, logged = results[job].sort_values("chart_no"), read_frame(tiny_dir, "assistant_replies")
+    assert set(reports.reply_id) == set(logged.query("kind == 'insights'").reply_id)
+    for reply_id, report in reports.groupby("reply_id"):
+        kept = sorted(judged[(judged.reply_id == reply_id) & judged.is_kept].insight_no)
+        assert report.insight_no.dropna().tolist() == kept
+        assert report.chart_no.tolist() == (list(range(1, len(kept) + 1)) or [0])
+    assert (reports.story.notna() == (reports.status == "ok")).all() and reports.story.notna().any()
+    assert (reports.domain.isna() == (reports.source == "rules")).all()
+    dropped = judged.query("upload_name == 'purchases' and not is_kept")
+    assert len(results.written(job, "purchases/dropped_insights")) == len(dropped)
+    assert len(results.written(job, "purchases/rules/kpis"))
+
+
 def test_each_specified_chart_is_drawn_or_says_why_not(results):
     job, specs = queries.reply_charts_run, results[queries.reply_spec_parse]
     outcomes = results[job]
-    assert sorted(outcomes.reply_id) == sorted(specs.query("found_by != 'none'").reply_id)
+    assert sorted(outcomes.reply_id) == sorted(specs.reply_id)
+    assert (outcomes.status == "no_spec").sum() == (specs.found_by == "none").sum()
+    assert "failed" not in set(outcomes.status) and set(outcomes[outcomes.is_answered].status) == {"ok"}
     assert outcomes.is_answered.any() and outcomes[~outcomes.is_answered].answer.str.contains("because").all()
-    for upload, answered in outcomes[outcomes.is_answered].groupby("upload_name"):
+    with_exact_ids = results.table(job).filter(results.table(job)["is_answered"]).to_pandas()
+    for upload, answered in with_exact_ids.groupby("upload_name"):
         tables = ("series", "trendlines", "histograms", "boxes", "grids", "correlations")
         drawn = {spec_id for name in tables for spec_id in results.written(job, f"{upload}/{name}").spec_id}
         assert set(answered.spec_id) <= drawn

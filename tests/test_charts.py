@@ -5,13 +5,13 @@ from datetime import UTC, datetime
 import pytest
 
 from tabwright.charts import drawing, series
-from tabwright.charts.specs import ChartSpec, as_series, validate
-from tabwright.functions.columns import column_kinds
+from tabwright.charts.batch import Charts
+from tabwright.charts.specs import AGGREGATIONS, Chart, ChartSpec, as_series, validated
+from tabwright.insights import queries
 from tabwright.insights.gate import gate
 from tabwright.insights.narratives import narrate
-from tabwright.profiling.profile import Profile
 from tabwright.sources.storage import write_table
-from tests.support import NAN, by_key, upload_of
+from tests.support import NAN, by_key, read_frame, upload_of
 
 BIG = 2**60
 
@@ -45,6 +45,10 @@ SPECS = [
     ChartSpec(8, "radar", "region", "sales", aggregation="median", sort_order="ascending", top_n=1),
     ChartSpec(9, "bar", "Region", "sales"),
     ChartSpec(10, "bar", "region", "sales", filter_column="region", filter_value="NORTH"),
+    ChartSpec(11, "funnel", "region", "sales", "gift", "sum", sort_order="descending"),
+    ChartSpec(
+        12, "line", "at", "cost", None, "sum", None, "region", " NORTH", time_grain="quarter", filter_ignores_case=True
+    ),
 ]
 
 
@@ -52,8 +56,12 @@ def rows_of(table, spec_id, *columns):
     return sorted(map(tuple, table.where(f"spec_id = {spec_id}").select(*columns).collect()))
 
 
-def test_every_kind_of_chart_is_drawn(shop, tmp_path):
-    drawn = drawing.draw_charts(shop, SPECS, str(tmp_path))
+@pytest.fixture(scope="module")
+def drawn(shop, tmp_path_factory):
+    return drawing.draw_charts(shop, SPECS, str(tmp_path_factory.mktemp("charts")))
+
+
+def test_every_kind_of_chart_is_drawn(drawn):
     shares = rows_of(drawn["shares"], 1, "rank_no", "x_value", "share_pct")
     assert shares == [(1, "south", 80), (2, "north", 20), (3, "west", 0)]
     line = rows_of(drawn["series"], 2, "x_value", "y_value")
@@ -70,19 +78,36 @@ def test_every_kind_of_chart_is_drawn(shop, tmp_path):
     assert [tuple(row) for row in drawn["problems"].collect()] == [(9, "x_column 'Region' does not exist")]
 
 
-def test_a_huge_grid_keeps_every_count_but_lists_no_empty_cells(shop, tmp_path, monkeypatch):
-    monkeypatch.setattr(drawing, "MAX_FILLED_CELLS", 5)
-    grids = drawing.draw_charts(shop, SPECS[5:6], str(tmp_path))["grids"]
+def test_funnel_steps_convert_from_the_previous_and_the_first(drawn):
+    steps = rows_of(drawn["funnels"], 11, "step_no", "x_value", "y_value", "pct_of_previous", "pct_of_first")
+    assert steps == [(1, "north", 40, None, 100), (2, "south", 20, 50, 50), (3, "west", 0, 0, 0)]
+
+
+def test_a_time_grain_and_a_loose_filter(drawn):
+    assert rows_of(drawn["series"], 12, "x_value", "y_value") == [("2024-Q1", 4)]
+
+
+def test_more_charts_and_filter_values_add_no_work_per_row(shop):
+    def rows_met(n_charts):
+        cuts = [Chart(n, "region", y_number="sales", aggregation="sum", top_n=n) for n in range(n_charts)]
+        filters = [Chart(~n, "region", filter_number="cost", wanted_number=n) for n in range(n_charts)]
+        return Charts.of(shop, cuts + filters).rows.count()
+
+    assert rows_met(20) == rows_met(2000) == 2 * 5
+
+
+def test_a_grid_without_empty_cells_keeps_every_count(shop):
+    grids = drawing.draw_charts(shop, SPECS[5:6], empty_cells=False)["grids"]
     assert rows_of(grids, 6, "n_rows") == [(1,)] * 4
 
 
 def test_a_failing_chart_is_reported_and_leaves_no_stale_data(shop, tmp_path, monkeypatch):
     working = drawing.scatter.trendlines
 
-    def failing(table, charts):
-        if charts:
+    def failing(charts):
+        if charts.needs.n_charts:
             raise RuntimeError("no ink")
-        return working(table, charts)
+        return working(charts)
 
     write_table(shop, str(tmp_path), "trendlines")
     monkeypatch.setattr(drawing.scatter, "trendlines", failing)
@@ -97,20 +122,50 @@ def test_number_filters_compare_exactly_and_series_are_sorted(shop):
         ChartSpec(n, "bar", "region", "sales", filter_column=column, filter_value=value, sort_order="descending")
         for n, (column, value) in enumerate(wanted)
     ]
-    charts, _ = validate(specs, column_kinds(shop), as_series)
-    points = [(row.spec_id, row.y_value) for row in series.series(shop, charts).collect()]
+    charts = Charts(shop, validated(shop, specs, as_series).select("chart.*"))
+    points = [(row.spec_id, row.y_value) for row in series.series(charts).collect()]
     assert points == [(0, 30), (0, 20), (1, 30), (3, 160), (3, 40), (3, 0)]
 
 
-def test_stories_state_the_measured_finding(shop):
-    stories = by_key(narrate(Profile(shop), SPECS), "spec_id")
+def test_stories_state_the_measured_finding(drawn):
+    stories = by_key(narrate(drawn), "spec_id")
     expected = {1: '"south" leads region with 80%', 2: "increased by 600%", 3: "Strong positive", 5: "differs widely"}
     assert all(phrase in stories[spec_id].title for spec_id, phrase in expected.items())
-    assert [spec_id for spec_id, story in stories.items() if not story.has_finding] == [9, 10]
+    without_finding = {spec_id: story.status for spec_id, story in stories.items() if not story.has_finding}
+    assert without_finding == {9: "invalid", 10: "no_data", 12: "ok"}
+    assert (stories[1].n_points, stories[1].max_value) == (3, 160)
     assert "'Region' does not exist" in stories[9].evidence
     assert all(story.context and story.evidence and story.advice for story in stories.values())
 
 
+def test_stories_of_saved_charts_describe_what_is_drawn(spark, tiny_dir):
+    stories = by_key(queries.insight_narratives(spark, tiny_dir), "spec_id")
+    purchases = read_frame(tiny_dir, "purchases")
+    for spec in read_frame(tiny_dir, "chart_specs").query("spec_id in (1, 9, 10)").itertuples():
+        keys = [name for name in (spec.x_column, spec.color_column) if name in purchases]
+        measure = spec.aggregation if spec.aggregation in AGGREGATIONS else "mean"
+        points = purchases.groupby(keys)[spec.y_column].agg(measure).dropna()
+        cut = int(spec.top_n) if spec.top_n > 0 else None
+        shown = points.sort_values(ascending=spec.sort_order == "ascending")[:cut]
+        story, label, amount = stories[spec.spec_id], shown.index[0], shown.iloc[0]
+        assert f" {len(shown)} " in story.context and story.max_value == pytest.approx(shown.max())
+        assert (" / ".join(label) if len(keys) > 1 else label) in story.evidence
+        assert (f"{amount:,.0f}" if amount >= 100 else f"{amount:.3g}") in story.evidence
+
+
+def test_a_strict_gate_passes_only_what_it_has_tested(spark):
+    table = upload_of(spark, "g string, a double, b double, c double", [("g", n % 2, n, 2 * n) for n in range(99)])
+    specs = {
+        "unknown_column": ChartSpec(1, "bar", "weather", "b", insight_type="ranking"),
+        "missing_axis": ChartSpec(2, "bar", "g", None, insight_type="ranking"),
+        "weak_correlation": ChartSpec(3, "line", "a", "b", insight_type="correlation"),
+        "not_tested": ChartSpec(4, "line", "g", "b", insight_type="trend"),
+        "ok": ChartSpec(5, "line", "b", "c", insight_type="correlation"),
+    }
+    verdicts = gate(table, list(specs.values()), strict=True).orderBy("spec_id").collect()
+    assert [(row.reason, row.is_significant) for row in verdicts] == [(reason, reason == "ok") for reason in specs]
+
+
 def test_gate_names_the_first_reason_that_applies(spark):
     rows = [(f"g{n % 4}", f"h{n % 100}", 1000.0 + n % 3, float(n % 2), float(n), None) for n in range(400)]
     table = upload_of(spark, "few string, many string, flat double, flag double, rising double, gone double", rows)
