@@ -3,11 +3,13 @@
 import argparse
 from collections.abc import Sequence
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.assistant.questions import with_chart_specs
 from tabwright.assistant.requests import answer
+from tabwright.cleaning.dates import COMMON_LAYOUTS
 from tabwright.functions.columns import ROW_NO
 from tabwright.models.scoring import ScoringModel
 from tabwright.plans.modelling import Hints
@@ -51,6 +53,8 @@ def _parser() -> argparse.ArgumentParser:
     runner.add_argument("--task", choices=TASKS, help="detected if not given")
     runner.add_argument("--selector", help="a folder written by train-selector; default models if not given")
     runner.add_argument("--never-features", nargs="+", default=(), metavar="COLUMN")
+    runner.add_argument("--detect-dates", action="store_true", help="read text in common date layouts as timestamps")
+    runner.add_argument("--reply", type=Path, help="a file with a language model's insight list, to report on")
 
     scorer = command("score", _score)
     scorer.add_argument("upload", help=_UPLOAD_HELP)
@@ -85,6 +89,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
         hints=Hints(task_type=options.task),
         selector_for=options.selector and partial(Selector.load, spark, options.selector),
         never_features=options.never_features,
+        reply=options.reply and options.reply.read_text(encoding="utf-8"),
+        date_layouts=COMMON_LAYOUTS if options.detect_dates else None,
     )
     stage_log(spark, finished.stages).show(truncate=False)
     if finished.modelling and finished.modelling.trained:
