@@ -159,7 +159,8 @@ class Densities:
         # A thread follows a headline with its paragraphs, and is made of boxes that each name an author by a link.
         titled = [place for place in range(len(tags)) if headlines[place] and paragraphs[place] > 1]
         if titled:
-            in_titled, links = self._inherited([place == titled[-1] for place in range(len(tags))]), self._summed(is_link)
+            in_titled = self._inherited([place == titled[-1] for place in range(len(tags))])
+            links = self._summed(is_link)
             boxes = defaultdict(list)
             for place in range(titled[-1], len(tags)):
                 if not in_titled[place] and tags[place] in BOX_TAGS and links[place]:

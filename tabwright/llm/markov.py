@@ -93,7 +93,8 @@ def _transitions(string: Column) -> Column:
     return let(
         F.array_prepend(F.array_compact(states), 0),
         lambda path: F.transform(
-            F.slice(path, 2, F.size(path)), lambda state, place: F.struct(path[place].alias("previous"), state.alias("next"))
+            F.slice(path, 2, F.size(path)),
+            lambda state, place: F.struct(path[place].alias("previous"), state.alias("next")),
         ),
     )
 

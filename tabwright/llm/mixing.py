@@ -91,7 +91,9 @@ def _fill_level(sources: DataFrame, volume: float, max_rate: float) -> float:
     while True:
         is_full = F.col("weight") * level >= capacity
         total, taken, open_weight = sources.agg(
-            F.sum("source_size"), F.sum(F.when(is_full, capacity).otherwise(0)), F.sum(F.when(~is_full, F.col("weight")))
+            F.sum("source_size"),
+            F.sum(F.when(is_full, capacity).otherwise(0)),
+            F.sum(F.when(~is_full, F.col("weight"))),
         ).first()
         raised = (volume * total - taken) / open_weight if open_weight else level
         if raised <= level:

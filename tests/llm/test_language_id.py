@@ -21,7 +21,8 @@ def test_decoding_corrects_wrong_bits(n_languages, n_errors):
     generator = np.random.default_rng(0)
     codewords = design_codewords(n_languages, generator)
     decoder = LanguageModel([], codewords, np.full(codewords.shape, 1 / codewords.shape[1]), np.zeros(0))
-    signs = generator.permuted(np.tile(np.where(np.arange(codewords.shape[1]) < n_errors, -1, 1), (n_languages, 1)), axis=1)
+    flips = np.where(np.arange(codewords.shape[1]) < n_errors, -1, 1)
+    signs = generator.permuted(np.tile(flips, (n_languages, 1)), axis=1)
     assert decoder.decode(3.0 * codewords * signs).argmax(axis=1).tolist() == list(range(n_languages))
 
 

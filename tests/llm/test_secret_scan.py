@@ -45,7 +45,7 @@ def test_rules_match_plain_regular_expressions(spark, model):
     texts = ["".join(generator.choices(PIECES, k=60)) for _ in range(400)]
     texts += [None, "", 'token=secret="abcdefghijklmnop"', "😀 0123456789abcdef" * 5000, "f" * 300_000]
     found = in_id_order(scan_secrets(with_clashing_columns(texts_of(spark, texts)), model), "secrets")
-    assert [[tuple(span) for span in spans if span.kind != "random"] for spans in found] == list(map(plain_spans, texts))
+    assert [[tuple(it) for it in spans if it.kind != "random"] for spans in found] == list(map(plain_spans, texts))
 
 
 def test_the_model_adds_random_strings_and_leaves_identifiers(spark, model):
@@ -53,7 +53,8 @@ def test_the_model_adds_random_strings_and_leaves_identifiers(spark, model):
     alphabets = (ascii_letters + digits + "+/", ascii_letters, ascii_lowercase + digits, ascii_uppercase + "234567")
     keys = ["".join(generator.choices(alphabet, k=32)) for alphabet in alphabets for _ in range(50)]
     names = [
-        "getCustomerBalanceByRegion", "MAXIMUM_PARALLEL_DOWNLOADS", "internationalization", "org/apache/spark/functions",
+        "getCustomerBalanceByRegion", "MAXIMUM_PARALLEL_DOWNLOADS", "internationalization",
+        "org/apache/spark/functions",
         "very-long-hyphenated-heading-2024", "AbstractSingletonProxyFactoryBean", "parse_iso8601_timestamp_v2",
         "-" * 40, "_" * 40, "x" * 40, prose(99, 9).replace(" ", ""),
     ]
@@ -70,7 +71,8 @@ def test_a_span_that_a_rule_found_is_not_added_again(spark, model):
 def test_the_model_follows_its_labelled_samples(spark):
     samples = [("abab" * 20, True), ("aabb" * 20, False), (None, True), ("zz", None), ("", False)]
     model = fit_randomness(table_of(spark, "sample string, is_random boolean", samples))
-    scored = texts_of(spark, ["ababab", "aabbaa", "", None]).withColumn("ratio", model.log_likelihood_ratio(F.col("text")))
+    ratio = model.log_likelihood_ratio(F.col("text"))
+    scored = texts_of(spark, ["ababab", "aabbaa", "", None]).withColumn("ratio", ratio)
     alternating, doubled, empty, missing = in_id_order(scored, "ratio")
     assert alternating > 0 > doubled and (empty, missing) == (0, None)
 

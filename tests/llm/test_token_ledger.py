@@ -40,7 +40,7 @@ def test_totals_equal_a_recount_after_every_batch(spark, ledger, tokenizers):
     first += [first[0], (50, None, None, None), (51, "", "bb", "rare"), (None, "no id", "aa", "hot")]
     batches = [
         (first, []),
-        ([(0, prose(0, 20_000), "bb", "hot"), (1, "moved", "aa", None), (60, "new", "aa", "hot")], [2, 2, 51, 999, None]),
+        ([(0, prose(0, 20_000), "bb", "hot"), (1, "moved", "aa", None), (60, "new", "aa", "x")], [2, 2, 51, 99, None]),
         ([(2, "back again", "aa", "hot"), (0, "revised twice", "aa", "hot")], [0, 1]),
         ([], []),
     ]
@@ -49,7 +49,8 @@ def test_totals_equal_a_recount_after_every_batch(spark, ledger, tokenizers):
     for number, (upserts, deletes) in enumerate(batches):
         changed = {row[0] for row in upserts} | set(deletes)
         present = [row for row in present if row[0] is None or row[0] not in changed] + upserts
-        tables = with_clashing_columns(table_of(spark, DOCUMENTS, upserts)), table_of(spark, "doc_id long", zip(deletes))
+        ids = table_of(spark, "doc_id long", zip(deletes))
+        tables = with_clashing_columns(table_of(spark, DOCUMENTS, upserts)), ids
         assert ledger.commit(f"day/{number}: a_b", tokenizers, *tables)
         assert totals(ledger) == recount(present, tokenizers)
 

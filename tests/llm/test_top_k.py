@@ -69,7 +69,8 @@ def test_odd_vectors(spark):
 
 @pytest.mark.parametrize("n_queries, n_candidates", [(0, 1), (1, 0)])
 def test_an_empty_side_gives_no_rows(spark, n_queries, n_candidates):
-    asked, others = table_of(spark, VECTORS, [(1, [1])] * n_queries), table_of(spark, VECTORS, [(2, [1])] * n_candidates)
+    asked = table_of(spark, VECTORS, [(1, [1])] * n_queries)
+    others = table_of(spark, VECTORS, [(2, [1])] * n_candidates)
     assert search_top_k(asked, others, 3).collect() == []
 
 
