@@ -111,9 +111,13 @@ class Trees:
 
 @dataclass(frozen=True)
 class Crown(Trees):
-    """The upper nodes of a forest. ``exits`` names the page and the root there in which a leaf goes on, or is -1."""
+    """The upper nodes of a forest. ``exits`` names the page and the root there in which a leaf goes on, or is -1.
+
+    Pages compare bin numbers, which are far smaller to shuffle than features. ``edges`` bounds the bins.
+    """
 
     exits: np.ndarray = field(kw_only=True)
+    edges: np.ndarray = field(kw_only=True)
 
 
 Predictor = Linear | GaussianBayes | KernelMachine | Trees

@@ -35,6 +35,10 @@ def binned(blocks: Blocks) -> Binned:
     return blocks.derived.get("binned", lambda: _bin(blocks))
 
 
+def to_bins(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.searchsorted(own, values) for own, values in zip(edges, features.T)]).astype(np.uint8)
+
+
 def label_scales(blocks: Blocks, problems: list[Problem]) -> dict[Problem, LabelScale]:
     """Class numbers stay as they are. Other labels are centred and measured in a power of two."""
 
@@ -55,12 +59,7 @@ def _bin(blocks: Blocks) -> Binned:
     whole = [Problem(dataset, _NO_FOLD, tuple(range(width)), 0) for dataset, width in enumerate(blocks.widths)]
     sums = blocks.total(dict.fromkeys(whole), lambda _, part: _quantile_edges(part.features))
     edges = {it.dataset: total.reshape(-1, N_BINS - 1) / blocks.counts[it.dataset] for it, total in sums.items()}
-
-    def to_bins(dataset: int, block: dict) -> dict:
-        bins = [np.searchsorted(own, values) for own, values in zip(edges[dataset], block["features"].T)]
-        return {"features": np.column_stack(bins).astype(np.uint8)}
-
-    return Binned(blocks.changed(to_bins), edges)
+    return Binned(blocks.changed(lambda dataset, it: {"features": to_bins(it["features"], edges[dataset])}), edges)
 
 
 def _quantile_edges(features: np.ndarray) -> np.ndarray:

@@ -63,7 +63,7 @@ class _Stage:
         values = (self.scale.centre * is_first + self.scale.unit * self.moves(self.nodes))[:, None]
         if self.n_classes == 2:
             values = np.pad(values, ((0, 0), (1, 0)))
-        return self.nodes.as_trees(self.n_scores, edges, values)
+        return self.nodes.as_trees(self.n_scores, values, edges)
 
     def _gradients(self, part: Part) -> tuple[np.ndarray, np.ndarray]:
         """The loss's curvature and its negative slope for each row and score, as whole numbers."""

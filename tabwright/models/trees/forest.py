@@ -15,10 +15,10 @@ import pyarrow as pa
 
 from tabwright.limits import TREE_PAGE_CELLS
 from tabwright.models.blocks import Blocks, Part, Problem, parts_of
-from tabwright.models.predictors import Crown
+from tabwright.models.predictors import Crown, Trees
 from tabwright.models.trees.binning import LabelScale, binned, label_scales
 from tabwright.models.trees.nodes import Nodes, SplitRule, uniform
-from tabwright.models.trees.paged import PAGES, PagedForest, page_rows
+from tabwright.models.trees.paged import PAGES, PagedForest, page_rows, stored_page
 from tabwright.models.trees.settings import N_BINS, SEED, TreeSettings
 from tabwright.operators.partitions import by_costly_groups
 from tabwright.sources.storage import materialize
@@ -42,21 +42,20 @@ class _Growth:
     chosen: np.ndarray
 
     def entries(self, part: Part, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Row, place among the wanted leaves, weight and amount, for each tree in which a row reaches one."""
+        """Row, place among the wanted leaves and weight, for each tree in which a row reaches one."""
         n_trees = self.settings.n_trees
-        weights = np.ones((n_trees, len(part.labels)))
+        weights = np.ones((n_trees, len(part.labels)), np.uint8)
         if self.settings.bootstrap:
-            weights = np.searchsorted(_POISSON, uniform(part.draws, np.arange(n_trees)[:, None])).astype(float)
+            weights = np.searchsorted(_POISSON, uniform(part.draws, np.arange(n_trees)[:, None])).astype(np.uint8)
         trees, rows = np.nonzero(weights)
         places = self.nodes.places_among(wanted, self.nodes.route(part.features, rows, trees))
-        rows, weights, places = rows[places >= 0], weights[trees, rows][places >= 0], places[places >= 0]
-        labels = self.scale.in_units(part.labels)[rows]
-        return rows, places, weights, labels if self.rule.n_classes else labels * weights
+        return rows[places >= 0], places[places >= 0], weights[trees, rows][places >= 0]
 
     def histogram(self, part: Part) -> np.ndarray:
-        rows, places, weights, amounts = self.entries(part, self.chosen)
+        rows, places, weights = self.entries(part, self.chosen)
         cells = self.rule.cells(self.nodes.seed[self.chosen], part.features, rows, places)
-        return self.rule.tally(cells, len(self.chosen) * self.rule.n_slots * N_BINS, weights, amounts)
+        n_cells = len(self.chosen) * self.rule.n_slots * N_BINS
+        return self.rule.tally(cells, n_cells, weights, self._amounts(part.labels, rows, weights))
 
     def best_splits(self, histogram: np.ndarray) -> np.ndarray:
         return self.rule.splits_of_histogram(self.nodes.seed[self.chosen], histogram)
@@ -70,11 +69,12 @@ class _Growth:
     def page_numbers(self, page_cells: int) -> np.ndarray:
         return (np.cumsum(self._cells(self.pending)) // max(page_cells, 1)).astype(int)
 
-    def finish_page(self, roots: np.ndarray, packets: list[tuple]) -> dict:
+    def finish_page(self, roots: np.ndarray, packets: list[tuple]) -> Trees:
         """Grow the subtrees below some pending leaves from all their entries."""
         firsts = np.cumsum([0, *(len(packet[0]) for packet in packets)])
-        shifted = ((bins, rows + first, *others) for (bins, rows, *others), first in zip(packets, firsts))
-        bins, rows, at, weights, amounts = map(np.concatenate, zip(*shifted))
+        shifted = ((bins, labels, rows + first, *rest) for (bins, labels, rows, *rest), first in zip(packets, firsts))
+        bins, labels, rows, at, weights = map(np.concatenate, zip(*shifted))
+        weights, amounts = weights.astype(float), self._amounts(labels, rows, weights)
         nodes = Nodes.leaves(self.nodes.seed[roots], self.nodes.depth[roots], self.nodes.sums[roots])
         chosen = np.arange(len(roots))
         while len(chosen):
@@ -84,14 +84,18 @@ class _Growth:
             sums = self.rule.tally(cells, len(occupied), weights, amounts)
             chosen = self._open(nodes, nodes.split(chosen, self.rule.splits(nodes.seed[chosen], occupied, sums)))
             at = nodes.route(bins, rows, at, levels=1)
-        return vars(nodes.as_trees(len(roots), self.edges, self._values(nodes)))
+        return nodes.as_trees(len(roots), self._values(nodes))
 
     def crown(self, page_cells: int) -> Crown:
         pages, values = self.page_numbers(page_cells), self._values(self.nodes)
         exits = np.full((len(values), 2), -1)
         exits[self.pending] = np.column_stack([pages, np.arange(len(pages)) - np.searchsorted(pages, pages)])
         values[self.pending] = 0
-        return Crown(**vars(self.nodes.as_trees(self.settings.n_trees, self.edges, values)), exits=exits)
+        upper = self.nodes.as_trees(self.settings.n_trees, values, self.edges)
+        return Crown(**vars(upper), exits=exits, edges=self.edges)
+
+    def _amounts(self, labels: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return self.scale.in_units(labels)[rows] * (1 if self.rule.n_classes else weights)
 
     def _cells(self, leaves: np.ndarray) -> np.ndarray:
         return self.nodes.sums[leaves, 0] * self.rule.n_slots * self.rule.n_sums
@@ -128,16 +132,16 @@ def grow_forests(settings: TreeSettings, blocks: Blocks, problems: list[Problem]
         for batch in batches:
             for number, part in parts_of(batch, problems):
                 growth = in_order[number]
-                entries, places, weights, amounts = growth.entries(part, growth.pending)
+                entries, places, weights = growth.entries(part, growth.pending)
                 pages = growth.page_numbers(page_cells)
                 at = places - np.searchsorted(pages, pages)[places]
-                yield page_rows(number, pages[places], entries, [part.features], [at, weights, amounts])
+                yield page_rows(number, pages[places], entries, [part.features, part.labels], [at, weights])
 
     def finish(key: tuple, arrived: pa.Table) -> pa.Table:
         growth = in_order[key[0].as_py()]
         own_roots = growth.pending[growth.page_numbers(page_cells) == key[1].as_py()]
         page = growth.finish_page(own_roots, list(map(pickle.loads, arrived["arrays"].to_pylist())))
-        return arrived.slice(0, 1).drop_columns("arrays").append_column("arrays", pa.array([pickle.dumps(page)]))
+        return arrived.slice(0, 1).drop_columns("arrays").append_column("arrays", pa.array([stored_page(page)]))
 
     by_page = by_costly_groups(rows.blocks.table.mapInArrow(packets, PAGES), ["forest", "page"], tasks_per_partition=2)
     pages = materialize(by_page.applyInArrow(finish, PAGES))

@@ -130,13 +130,14 @@ class Nodes:
             setattr(self, name, np.concatenate([getattr(self, name), values]))
         return children.left
 
-    def as_trees(self, n_roots: int, edges: np.ndarray, values: np.ndarray) -> Trees:
-        """The same trees on raw features."""
+    def as_trees(self, n_roots: int, values: np.ndarray, edges: np.ndarray | None = None) -> Trees:
+        """The same trees on raw features, or without ``edges`` on bin numbers."""
         is_split = self.cut < N_BINS
         children = np.column_stack([self.left, self.left + is_split]).astype(np.int32)
-        thresholds = edges[self.feature, self.cut * is_split]
-        features = self.feature.astype(np.int32)
-        return Trees(np.arange(n_roots), features, thresholds, children, values, self.depth.max(), False)
+        features, cuts = self.feature.astype(np.int32), self.cut * is_split
+        thresholds = cuts if edges is None else edges[features, cuts]
+        leaf_values = np.where(is_split[:, None], 0, values)
+        return Trees(np.arange(n_roots), features, thresholds, children, leaf_values, self.depth.max(), False)
 
 
 def hashed(seeds: np.ndarray, salt: int | np.ndarray) -> np.ndarray:

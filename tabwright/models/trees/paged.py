@@ -1,6 +1,7 @@
 """Forests whose lower nodes stay in a table, and scoring rows by sending them to those pages."""
 
 import pickle
+import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -14,6 +15,7 @@ from tabwright.functions.sql import named
 from tabwright.functions.vectors import row_chunks, rows_by_key, to_matrix
 from tabwright.limits import BROADCAST_BYTES
 from tabwright.models.predictors import Crown, Trees
+from tabwright.models.trees.binning import to_bins
 
 PAGES = "forest bigint, page bigint, arrays binary"
 
@@ -36,11 +38,12 @@ class PagedForest:
 
     def fetched(self) -> "Trees | PagedForest":
         """The same forest as plain arrays, if it measures small enough to be sent to every task."""
-        n_bytes = self.own_pages.agg(F.sum(F.octet_length("arrays"))).first()[0] or 0
+        n_bytes = self.own_pages.selectExpr("sum(bigint(conv(hex(substring(arrays, 1, 8)), 16, 10)))").first()[0] or 0
         if n_bytes > BROADCAST_BYTES.of(self.pages.sparkSession):
             return self
-        stored = self.own_pages.toArrow().sort_by("page")["arrays"].to_pylist()
-        whole = Trees.sum_of([self.crown, *(Trees(**pickle.loads(arrays)) for arrays in stored)])
+        pages = map(_read_page, self.own_pages.toArrow().sort_by("page")["arrays"].to_pylist())
+        on_features = (replace(page, threshold=self.crown.edges[page.feature, page.threshold]) for page in pages)
+        whole = Trees.sum_of([self.crown, *on_features])
         n_trees = len(self.crown.roots)
         exits = np.flatnonzero(self.crown.exits[:, 0] >= 0)
         for values in (whole.feature, whole.threshold, whole.children, whole.value):
@@ -48,6 +51,12 @@ class PagedForest:
         return replace(whole, roots=whole.roots[:n_trees])
 
 
+def stored_page(page: Trees) -> bytes:
+    """The page compressed, after eight bytes that give its full size."""
+    plain = pickle.dumps(vars(page))
+    return len(plain).to_bytes(8) + zlib.compress(plain, level=1)
+
+
 def page_rows(
     forest: int, pages: np.ndarray, rows: np.ndarray, of_rows: Sequence[np.ndarray], of_entries: Sequence[np.ndarray]
 ) -> pa.RecordBatch:
@@ -55,8 +64,8 @@ def page_rows(
     packets = {}
     for page, own in rows_by_key(pages):
         distinct, places = np.unique(rows[own], return_inverse=True)
-        arrays = [*(it[distinct] for it in of_rows), places.astype(np.int32), *(it[own] for it in of_entries)]
-        packets[page] = pickle.dumps(arrays)
+        counts = [it.astype(np.min_scalar_type(it.max())) for it in (places, *(it[own] for it in of_entries))]
+        packets[page] = pickle.dumps([*(it[distinct] for it in of_rows), *counts])
     return _packets(forest, packets)
 
 
@@ -75,13 +84,14 @@ def paged_outputs(rows: DataFrame, by_fit: Mapping[int, PagedForest]) -> DataFra
                     yield _packets(number, {_CROWN: pickle.dumps([ids, crown.value[leaves].sum(axis=0)])})
                     goes_on = crown.exits[leaves, 0] >= 0
                     pages, roots = crown.exits[leaves[goes_on]].T
-                    yield page_rows(number, pages, np.nonzero(goes_on)[1], [ids, features], [roots])
+                    bins = to_bins(features, crown.edges)
+                    yield page_rows(number, pages, np.nonzero(goes_on)[1], [ids, bins], [roots])
 
     def amounts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for forest, page_no, stored, is_packet in zip(*(column.to_pylist() for column in batch.columns)):
                 if not is_packet:
-                    page = Trees(**pickle.loads(stored))
+                    page = _read_page(stored)
                     continue
                 ids, sums = pickle.loads(stored) if page_no == _CROWN else _page_sums(page, *pickle.loads(stored))
                 own, places = np.nonzero((sums != 0) | (page_no == _CROWN))
@@ -102,13 +112,17 @@ def paged_outputs(rows: DataFrame, by_fit: Mapping[int, PagedForest]) -> DataFra
     return totals.groupBy(ROW_NO, "fit").agg(*named(output=f"sort_array(collect_list(struct(place, {tidy} as it))).it"))
 
 
+def _read_page(stored: bytes) -> Trees:
+    return Trees(**pickle.loads(zlib.decompress(stored[8:])))
+
+
 def _packets(forest: int, by_page: Mapping[int, bytes]) -> pa.RecordBatch:
     pages, arrays = pa.array(by_page, pa.int64()), pa.array(by_page.values(), pa.binary())
     return pa.record_batch({"forest": np.full(len(pages), forest), "page": pages, "arrays": arrays})
 
 
 def _page_sums(
-    page: Trees, ids: np.ndarray, features: np.ndarray, rows: np.ndarray, roots: np.ndarray
+    page: Trees, ids: np.ndarray, bins: np.ndarray, rows: np.ndarray, roots: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    values = page.value[page.leaves(features, rows, roots)]
+    values = page.value[page.leaves(bins, rows.astype(np.intp), roots)]
     return ids, np.column_stack([np.bincount(rows, output, len(ids)) for output in values.T])

@@ -5,7 +5,7 @@ import pytest
 
 from tabwright.functions.vectors import to_matrix
 from tabwright.limits import BROADCAST_BYTES, TREE_PAGE_CELLS
-from tabwright.models.blocks import Blocks
+from tabwright.models import blocks
 from tabwright.models.ensemble import Ensemble
 from tabwright.models.outputs import with_outputs
 from tabwright.models.training_set import ALL_ROWS
@@ -70,8 +70,8 @@ def test_each_boosted_tree_moves_by_the_step_from_the_mean(spark):
 
 
 def test_folds_and_classes_share_their_passes(spark, monkeypatch):
-    passes, total = [], Blocks.total
-    monkeypatch.setattr(Blocks, "total", lambda *given: passes.append(1) or total(*given))
+    passes, total = [], blocks.sum_by_key
+    monkeypatch.setattr(blocks, "sum_by_key", lambda *given: passes.append(1) or total(*given))
     training = training_of(spark, X, np.digitize(Y, [-1, 0, 1]), 4)
     TreeRecipe(n_trees=2, depth=2, step=0.1).fit(training, [0, 1, 2, ALL_ROWS])
     assert len(passes) == 1 + 2 * 2
