@@ -2,9 +2,9 @@
 
 import pytest
 
-from tabwright.evaluation import classification, regression, scores
+from tabwright.evaluation import classification, regression, scores, segments
 from tabwright.tasks import CLASSIFICATION, REGRESSION
-from tests.support import by_key, upload_of
+from tests.support import by_key, table_of, upload_of
 
 
 @pytest.fixture(scope="module")
@@ -45,3 +45,41 @@ def test_worst_rows_break_ties_by_row_number(spark, value_log):
     raw = upload_of(spark, "note string", [("a",), ("b",), ("c",), ("d",)])
     worst = regression.worst_rows(value_log, raw, ["note"], limit=2).orderBy("rank_no").collect()
     assert [(row.note, row.abs_error) for row in worst] == [("d", 5), ("a", 1)]
+
+
+def test_errors_by_band_and_residual_bins(value_log):
+    bands = by_key(regression.band_errors(value_log), "band")
+    assert {band: row.mae for band, row in bands.items()} == {"all": 1.75, "low": 1, "mid": 0.5, "high": 5}
+    assert (bands["all"].mse, bands["all"].median_error, bands["high"].is_worst) == (6.75, 1, True)
+    bins = regression.residual_bins(value_log, 3).orderBy("bin_no").collect()
+    assert [(row.low_edge, row.n_rows) for row in bins] == [(-1, 2), (1, 1), (3, 1)]
+
+
+def test_ranking_measures_what_averaging_gains(value_log):
+    mirrored = value_log.selectExpr("row_no", "'a' as model_name", "fold", "actual", "2 * actual - predicted")
+    ranked = by_key(scores.rank_regressors(value_log.union(mirrored)), "model_name")
+    assert (ranked["a"].rank_no, ranked["m"].rank_no) == (1, 2)
+    assert (ranked["m"].ensemble_score, ranked["m"].ensemble_gain) == pytest.approx((1, 0.375))
+
+
+def test_a_perfect_refit_is_suspicious(class_log):
+    found = scores.overfitting(class_log.selectExpr("*", "actual as refit_predicted"), CLASSIFICATION).first()
+    assert (found.gap, found.too_high, found.is_suspicious) == (0.5, False, True)
+
+
+def test_votes_are_soft_with_two_probabilities_and_hard_otherwise(spark):
+    rows = [(1, "a", [0.6, 0.4]), (1, "b", [0.1, 0.9]), (1, "a", None), (2, "b", [0.0, 1.0]), (2, "a", None)]
+    log = table_of(spark, "row_no bigint, predicted string, probabilities array<double>", [*rows, (3, None, None)])
+    assert [tuple(row) for row in classification.vote(log, ["a", "b"]).orderBy("row_no").collect()] == [
+        (1, "soft", "b", pytest.approx(0.65), 2),
+        (2, "hard", "a", 0.5, 2),
+        (3, "none", None, None, 0),
+    ]
+
+
+def test_a_segment_of_wrong_predictions_is_a_problem(spark):
+    rows = [("m", "a", "ab"[place >= 30]) for place in range(40)]
+    log = upload_of(spark, "model_name string, actual string, predicted string", rows)
+    raw = upload_of(spark, "x double", zip(range(40)))
+    found = segments.segment_scores(log, CLASSIFICATION, raw, {"x": [0, 4, 29, 39]}).orderBy("segment_no").collect()
+    assert [(row.n_rows, row.gap, row.is_problem) for row in found] == [(25, -0.25, False), (10, 0.75, True)]
