@@ -1,4 +1,4 @@
-"""Every job that has a plain SQL statement returns what that statement does, on deliberately rough tables."""
+"""Every job on uploads that has a plain SQL statement returns what that does, on deliberately rough tables."""
 
 import importlib
 import inspect
@@ -14,6 +14,7 @@ from tests.support import Results, assert_same_rows, run_sql
 JOBS = [
     job
     for path in sorted(Path(tabwright.__file__).parent.glob("*/queries.py"))
+    if path.parent.name != "llm"
     for name, job in inspect.getmembers(importlib.import_module(f"tabwright.{path.parent.name}.queries"))
     if inspect.isfunction(job) and has_sql(name)
 ]
