@@ -17,10 +17,12 @@ SLICE_BYTES = 1 << 17
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
-def per_text(text: Column, fields: str, compute: Callable[[list[str]], Sequence]) -> Column:
+def per_text(
+    text: Column, fields: str, compute: Callable[[list[str]], Sequence], slice_bytes: int = SLICE_BYTES
+) -> Column:
     """A struct of the given fields for each non-null text. ``compute`` maps some texts to one array per field.
 
-    It sees about ``SLICE_BYTES`` at a time, or one longer text, however large Spark's batches are.
+    It sees about ``slice_bytes`` at a time, or one longer text, however large Spark's batches are.
     """
     schema = T.StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_schema(schema))
@@ -28,15 +30,15 @@ def per_text(text: Column, fields: str, compute: Callable[[list[str]], Sequence]
     @F.arrow_udf(schema)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for texts in text_slices(batch):
+            for texts in text_slices(batch, slice_bytes):
                 arrays = [pa.array(values, field.type) for values, field in zip(compute(texts), arrow_fields)]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
 
     return computed(text)
 
 
-def text_slices(texts: pa.Array) -> Iterator[list[str]]:
-    slice_no = np.cumsum(pc.binary_length(texts).to_numpy()) // SLICE_BYTES
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[list[str]]:
+    slice_no = np.cumsum(pc.binary_length(texts).to_numpy()) // slice_bytes
     starts = np.flatnonzero(np.diff(slice_no, prepend=-1)).tolist()
     for start, end in zip(starts, [*starts[1:], len(texts)]):
         yield texts[start:end].to_pylist()

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tabwright.functions.columns import column
-from tabwright.llm.batches import list_array, per_text, shipped, text_slices
-from tabwright.llm.chunks import ChunkEncoder, chunk_borders
+from tabwright.llm.batches import per_text, shipped, text_slices
+from tabwright.llm.chunks import ChunkEncoder, chunk_borders, packed
 from tabwright.llm.columns import text_or_empty, with_fields
-from tabwright.llm.vocabulary import ID_BYTES, Vocabulary, read_definition
+from tabwright.llm.vocabulary import ENCODING_SLICE_BYTES, Vocabulary, read_definition
 
 CHUNK_CHARS = 512
 MAX_SHARED_CHARS = 16_000_000
@@ -44,17 +44,17 @@ def encode_documents(
     are encoded where they occur, with the same result.
     """
     definition = read_definition(tokenizer_file)
-    shared = shared_chunks(docs.select(text_or_empty(text_col).alias("text")), definition, chunk_chars, max_shared_chars)
+    texts = docs.select(text_or_empty(text_col).alias("text"))
+    shared = shared_chunks(texts, definition, chunk_chars, max_shared_chars)
     encoder = shipped(docs.sparkSession, ChunkEncoder, definition=definition, mean_chars=chunk_chars, shared=shared)
 
     def encode(texts: list[str]) -> list:
-        packed = [encoder().encode(text) for text in texts]
-        lengths = [len(ids) // ID_BYTES for ids in packed]
-        ids = list_array(np.frombuffer(b"".join(packed), np.int32), lengths)
+        ids = encoder().encode(texts)
+        lengths = ids.value_lengths().to_numpy()
         return [ids, lengths, encoder().vocabulary.decode(ids)] if with_decoded else [ids, lengths]
 
     fields = {"token_ids": "array<int>", "n_tokens": "long"} | ({"decoded": "string"} if with_decoded else {})
-    encoded = per_text(text_or_empty(text_col), ", ".join(map(" ".join, fields.items())), encode)
+    encoded = per_text(text_or_empty(text_col), ", ".join(map(" ".join, fields.items())), encode, ENCODING_SLICE_BYTES)
     return with_fields(docs, encoded, list(fields))
 
 
@@ -92,7 +92,7 @@ def shared_chunks(texts: DataFrame, definition: str, chunk_chars: int, max_chars
     located = texts.join(F.broadcast(chosen), F.xxhash64("text") == F.col("text_key"))
     chunks = located.selectExpr("substring(text, int(start) + 1, int(length)) as chunk").distinct()
     vocabulary = shipped(texts.sparkSession, Vocabulary, definition=definition)
-    encoded = per_text(F.col("chunk"), "ids binary", lambda some: [list(map(vocabulary().encode, some))])
+    encoded = per_text(F.col("chunk"), "ids binary", lambda it: [packed(vocabulary().encode(it))], ENCODING_SLICE_BYTES)
     return {chunk: bytes(ids) for chunk, ids in chunks.select("chunk", encoded["ids"]).collect()}
 
 

@@ -1,13 +1,22 @@
 """Content-defined chunks of a text, and the exact encoding of the text from the encodings of its chunks."""
 
+import re
+from array import array
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
-from tabwright.llm.batches import code_points
-from tabwright.llm.vocabulary import ID_BYTES, WORD_START, Vocabulary
+from tabwright.llm.batches import code_points, list_array
+from tabwright.llm.vocabulary import Vocabulary
 
 WINDOW_CHARS = 16
+ID_BYTES = 4
+
+# A word runs from one space that follows a non-space up to the next.
+WORD_START = re.compile(r" (?<=\S )")
+
 _BASE = 0x9E3779B1
 
 
@@ -27,40 +36,68 @@ def chunk_borders(text: str, mean_chars: int) -> list[int]:
     return [*borders, len(text)]
 
 
+def packed(ids: pa.ListArray) -> list[bytes]:
+    """Each list of ids as the bytes of its 32-bit integers, which are quick to compare and to splice."""
+    data, borders = ids.values.to_numpy().tobytes(), (ids.offsets.to_numpy() * ID_BYTES).tolist()
+    return [data[start:end] for start, end in pairwise(borders)]
+
+
 class ChunkEncoder:
     """``shared`` maps chunks that are already encoded to their packed ids."""
 
     def __init__(self, definition: str, mean_chars: int, shared: dict[str, bytes]):
         self.vocabulary, self.mean_chars, self.shared = Vocabulary(definition), mean_chars, shared
 
-    def encode(self, text: str) -> bytearray:
-        ids = bytearray()
-        for start, end in pairwise(chunk_borders(text, self.mean_chars)):
-            chunk = text[start:end]
-            chunk_ids = self.shared.get(chunk) or self.vocabulary.encode(chunk)
-            if start:
-                self._join(ids, chunk_ids, text, start, end)
-            else:
-                ids += chunk_ids
-        return ids
-
-    def _join(self, ids: bytearray, chunk_ids: bytes, text: str, cut: int, end: int) -> None:
-        """Extend the ids of ``text[:cut]`` by those of ``text[cut:end]``, re-encoding a window across the cut.
-
-        The window doubles until it agrees exactly with both sides: its halves reproduce the ids that they replace,
-        and it begins and ends with the same tokens as they do. A sequence is a BPE encoding if each two adjacent
-        tokens are, so the spliced ids are those of the whole text. At worst the window becomes that text.
-        """
-        encode, margin = self.vocabulary.encode, 1
+    def encode(self, texts: Sequence[str]) -> pa.ListArray:
+        """Encode the texts' distinct new chunks and the first window across each cut in one go, then join them."""
+        chunks, wanted = [], []
+        for text in texts:
+            borders = chunk_borders(text, self.mean_chars)
+            chunks.append([(cut, end, *_first_window(text, cut, end)) for cut, end in pairwise(borders)])
+            for cut, end, low, high in chunks[-1]:
+                wanted += text[cut:end], text[low:cut], text[cut:high], text[low:high]
+        new = [stretch for stretch in dict.fromkeys(wanted) if stretch not in self.shared]
+        known = dict(zip(new, packed(self.vocabulary.encode(new))))
+
+        def ids_of(stretch: str) -> bytes:
+            ids = known.get(stretch)
+            return ids if ids is not None else self.shared.get(stretch) or self._encode_one(stretch)
+
+        joined = [_joined(text, own, ids_of) for text, own in zip(texts, chunks)]
+        return list_array(np.frombuffer(b"".join(joined), np.int32), [len(ids) // ID_BYTES for ids in joined])
+
+    def _encode_one(self, stretch: str) -> bytes:
+        return array("i", self.vocabulary.encode_one(stretch)).tobytes()
+
+
+def _first_window(text: str, cut: int, end: int) -> tuple[int, int]:
+    """The word that a cut breaks, with one more on either side. The text's start needs no window."""
+    if not cut:
+        return 0, 0
+    low, high = _word_start_before(text, cut - 1), _word_start_after(text, cut, end)
+    return _word_start_before(text, low - 1), _word_start_after(text, high + 1, end)
+
+
+def _joined(text: str, chunks: list[tuple[int, ...]], ids_of: Callable[[str], bytes]) -> bytearray:
+    """Append the ids of chunk after chunk, re-encoding a window across each cut.
+
+    The window doubles until it agrees exactly with both sides: its halves reproduce the ids that they replace, and
+    it begins and ends with the same tokens as they do. A sequence is a BPE encoding if each two adjacent tokens
+    are, so the spliced ids are those of the whole text. At worst the window becomes that text.
+    """
+    ids = bytearray()
+    for cut, end, low, high in chunks:
+        chunk_ids = ids_of(text[cut:end])
         while True:
-            low, high = _word_start_before(text, cut - margin), _word_start_after(text, cut + margin, end)
-            tail, head, bridge = encode(text[low:cut]), encode(text[cut:high]), encode(text[low:high])
+            tail, head, bridge = ids_of(text[low:cut]), ids_of(text[cut:high]), ids_of(text[low:high])
             left_agrees = low == 0 or (ids.endswith(tail) and bridge[:ID_BYTES] == tail[:ID_BYTES])
             right_agrees = high == end or (chunk_ids.startswith(head) and bridge[-ID_BYTES:] == head[-ID_BYTES:])
             if left_agrees and right_agrees:
-                ids[len(ids) - len(tail) :] = bridge + chunk_ids[len(head) :]
-                return
-            margin = max(2 * margin, max(cut - low, high - cut) + 1)
+                break
+            margin = (high - low + 1) // 2
+            low, high = _word_start_before(text, low - margin), _word_start_after(text, high + margin, end)
+        ids[len(ids) - len(tail) :] = bridge + chunk_ids[len(head) :]
+    return ids
 
 
 def _word_start_before(text: str, place: int) -> int:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tabwright.functions.columns import union_all
 from tabwright.llm.batches import per_text, shipped
 from tabwright.llm.columns import text_or_empty
-from tabwright.llm.vocabulary import ID_BYTES, Vocabulary, read_definition
+from tabwright.llm.vocabulary import ENCODING_SLICE_BYTES, Vocabulary, read_definition
 from tabwright.sources.storage import hadoop_path
 
 KEYS = ("source", "lang", "tokenizer_version")
@@ -115,8 +115,8 @@ class TokenLedger:
 def _counted(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     vocabulary = shipped(docs.sparkSession, Vocabulary, definition=read_definition(tokenizer_file))
 
-    def count(texts: list[str]) -> list[list[int]]:
-        return [[len(vocabulary().encode(text)) // ID_BYTES for text in texts]]
+    def count(texts: list[str]) -> list:
+        return [vocabulary().encode(texts).value_lengths().to_numpy()]
 
     return docs.select(
         F.col("doc_id").cast("long"),
@@ -124,7 +124,7 @@ def _counted(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         F.col("lang").cast("string"),
         F.lit(tokenizer_version(tokenizer_file)).alias("tokenizer_version"),
         F.lit(1).cast("long").alias("n_docs"),
-        per_text(text_or_empty("text"), "n_tokens long", count)["n_tokens"].alias("n_tokens"),
+        per_text(text_or_empty("text"), "n_tokens long", count, ENCODING_SLICE_BYTES)["n_tokens"].alias("n_tokens"),
     )
 
 

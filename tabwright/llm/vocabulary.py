@@ -1,24 +1,41 @@
 """A published BPE tokenizer, as tasks use it."""
 
+import json
 import os
 import re
-from array import array
-from collections.abc import Callable
+import unicodedata
+from collections.abc import Callable, Sequence
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-ID_BYTES = 4
-MAX_CACHED_WORDS = 1_000_000
-MAX_CACHED_WORD_CHARS = 40
+from tabwright.llm.batches import list_array
+from tabwright.llm.merges import MAX_PIECE_BYTES, Merges, byte_alphabet
 
-# A word runs from one space that follows a non-space up to the next.
-WORD_START = re.compile(r" (?<=\S )")
-_WORD = re.compile(r"\s*+[^ ]*+(?:(?<=\s) \s*+[^ ]*+)*+")
-_PROBE = "It's a  test,\n of 2 words: \t déjà vu . "
+# The more text is encoded at once, the more of its pieces repeat.
+ENCODING_SLICE_BYTES = 1 << 21
+
+# The splitting patterns of byte-level tokenizers without and with marks for word ends.
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+# Code points that NFC leaves alone and that all Unicode versions class and lower-case alike: line ends, Latin
+# without the dotted capital I, Cyrillic, dashes and quotes, the euro sign, kana and the unified ideographs.
+PLAIN_RANGES = (
+    (0x09, 0x0D), (0x20, 0x7E), (0xA1, 0x12F), (0x131, 0x17F), (0x400, 0x45F), (0x2010, 0x2027), (0x20AC, 0x20AC),
+    (0x3041, 0x3094), (0x30A1, 0x30FA), (0x4E00, 0x9FA5),
+)
+
+_LOWERING = {"type": "Lowercase"}
+_SPACING = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_IDS = pa.list_(pa.int32())
+
+Splitter = Callable[[str], list[str] | None]
 
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
@@ -31,48 +48,102 @@ def read_definition(path: str) -> str:
 
 
 class Vocabulary:
-    """Encodes without special tokens, truncation or padding. Ids are packed as 32-bit integers in bytes.
+    """Encodes exactly as the tokenizer does without special tokens, truncation or padding.
 
-    Where the tokenizer treats words independently, as those with a splitting pattern do, a bounded memory of
-    words saves most of its work.
+    Plain texts under a usual byte-level tokenizer take a quicker way: they are split here, and each distinct piece
+    is merged once. Any other text or tokenizer is left to the tokenizer itself.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._words = _WordCache(self._encode_whole)
-        splitter = self.tokenizer.pre_tokenizer
-        splits_words = splitter is not None and len(splitter.pre_tokenize_str("two words")) > 1
-        agrees = self._encode_by_words(_PROBE) == self._encode_whole(_PROBE)
-        self.encode = self._encode_by_words if splits_words and agrees else self._encode_whole
+        settings = json.loads(definition)
+        self._split = _splitter(settings)
+        self._merges = Merges(settings["model"]) if self._split else None
+
+    def encode(self, texts: Sequence[str]) -> pa.ListArray:
+        if not self._split:
+            return pa.array(map(self.encode_one, texts), _IDS)
+        split = list(map(self._split, texts))
+        plain = [pieces for pieces in split if pieces is not None]
+        pieces = pa.array(list(chain.from_iterable(plain)), pa.string()).dictionary_encode()
+        ids = self._merged(pieces.dictionary).take(pieces.indices)
+        firsts = np.cumulative_sum(list(map(len, plain)), dtype=np.int64, include_initial=True)
+        others = pa.array((self.encode_one(text) for text, own in zip(texts, split) if own is None), _IDS)
+        is_plain = np.array([own is not None for own in split], bool)
+        return _interleaved(is_plain, pa.ListArray.from_arrays(ids.offsets.take(firsts), ids.values), others)
+
+    def encode_one(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids, special tokens included. Without a decoder, tokens are joined by spaces."""
         if self.tokenizer.decoder is not None:
             return pa.array([self.tokenizer.decode(row, skip_special_tokens=False) for row in ids.to_pylist()])
-        offsets = pc.subtract(ids.offsets, ids.offsets[0])
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, self._tokens.take(ids.flatten())), " ")
+        return pc.binary_join(list_array(self._tokens.take(ids.flatten()), ids.value_lengths().to_numpy()), " ")
 
     @cached_property
     def _tokens(self) -> pa.Array:
         return pa.array(map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size())), pa.string())
 
-    def _encode_whole(self, text: str) -> bytes:
-        return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def _encode_by_words(self, text: str) -> bytes:
-        return b"".join(map(self._words.__getitem__, _WORD.findall(text)))
-
-
-class _WordCache(dict):
-    def __init__(self, encode: Callable[[str], bytes]):
-        self._encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode(word)
-        if len(self) >= MAX_CACHED_WORDS:
-            self.clear()
-        if len(word) <= MAX_CACHED_WORD_CHARS:
-            self[word] = ids
-        return ids
+    def _merged(self, pieces: pa.StringArray) -> pa.ListArray:
+        is_short, alphabet = pc.binary_length(pieces).to_numpy() <= MAX_PIECE_BYTES, byte_alphabet()
+        spelled = ("".join(map(alphabet.__getitem__, it.encode())) for it in pieces.filter(~is_short).to_pylist())
+        long_ones = pa.array(([token.id for token in self.tokenizer.model.tokenize(it)] for it in spelled), _IDS)
+        return _interleaved(is_short, self._merges.apply(pieces.filter(is_short)), long_ones)
+
+
+def _interleaved(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    places = np.where(is_first, np.cumsum(is_first), len(first) + np.cumsum(~is_first)) - 1
+    return pa.concat_arrays([first, second]).take(places) if len(second) else first
+
+
+def _splitter(settings: dict) -> Splitter | None:
+    """A function from a text to its normalized pieces, or to None if it is not plain; None for an unusual tokenizer."""
+    normalizers, pattern = _steps(settings["normalizer"]), _splitting_pattern(_steps(settings["pre_tokenizer"]))
+    model, added = settings["model"], settings["added_tokens"]
+    # The pattern with word ends drops all white space, so it does not matter whether that was squeezed first.
+    harmless = [_LOWERING, {"type": "NFC"}, *([_SPACING] if pattern == WORD_END_PATTERN else [])]
+    ends = ("", model.get("end_of_word_suffix") or "")
+    is_usual = (
+        pattern in (BYTE_LEVEL_PATTERN, WORD_END_PATTERN)
+        and all(step in harmless for step in normalizers)
+        and not (normalizers and any(token["normalized"] for token in added))
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
+        and all(char + end in model["vocab"] for char in byte_alphabet() for end in ends)
+    )
+    if not is_usual:
+        return None
+
+    plain = [chr(point) for low, high in PLAIN_RANGES for point in range(low, high + 1)]
+    for category in "LN":
+        members = "".join(char for char in plain if unicodedata.category(char)[0] == category)
+        pattern = pattern.replace(rf"?\p{{{category}}}", f"?[{members}]").replace(rf"\p{{{category}}}", members)
+    find_pieces = re.compile(pattern).findall
+    find_foreign = re.compile("[^" + "".join(rf"\u{low:04x}-\u{high:04x}" for low, high in PLAIN_RANGES) + "]").search
+    specials, lowers = [token["content"] for token in added], _LOWERING in normalizers
+
+    def split(text: str) -> list[str] | None:
+        if find_foreign(text) or any(map(text.__contains__, specials)):
+            return None
+        return find_pieces(text.lower() if lowers else text)
+
+    return split
+
+
+def _splitting_pattern(steps: list[dict]) -> str | None:
+    match steps:
+        case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
+            return BYTE_LEVEL_PATTERN
+        case [
+            {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+        ]:
+            return pattern
+    return None
+
+
+def _steps(stage: dict | None) -> list[dict]:
+    return [] if stage is None else stage.get("normalizers") or stage.get("pretokenizers") or [stage]

@@ -1,5 +1,4 @@
 import json
-from array import array
 from functools import cache
 from hashlib import sha256
 from itertools import pairwise
@@ -12,7 +11,7 @@ from tokenizers import Tokenizer
 from tabwright.llm import queries
 from tabwright.llm.bpe import decode_documents, encode_documents, shared_chunks
 from tabwright.llm.chunks import ChunkEncoder, chunk_borders
-from tabwright.llm.vocabulary import read_definition, tokenizer_path
+from tabwright.llm.vocabulary import PLAIN_RANGES, read_definition, tokenizer_path
 from tests.llm.support import in_id_order, prose, texts_of, with_clashing_columns
 from tests.support import read_frame, table_of
 
@@ -40,7 +39,17 @@ def small_chunk_encoder(name: str) -> ChunkEncoder:
 def test_repaired_joins_give_the_ids_of_the_whole_text(name, text):
     encoder = small_chunk_encoder(name)
     expected = encoder.vocabulary.tokenizer.encode(text, add_special_tokens=False).ids
-    assert array("i", encoder.encode(text)).tolist() == expected
+    assert encoder.encode([text, "", text]).to_pylist() == [expected, [], expected]
+
+
+@pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
+def test_every_plain_character_takes_the_quick_way_to_the_tokenizers_ids(name, monkeypatch):
+    vocabulary = small_chunk_encoder(name).vocabulary
+    plain = [chr(point) for low, high in PLAIN_RANGES for point in range(low, high + 1)]
+    texts = [f"{it}A{it}1{it}!{it} {it * 3}'S '{it}  {it}" for it in plain] + ["".join(plain), "aaaaaaa", "abababab"]
+    expected = list(map(vocabulary.encode_one, texts))
+    monkeypatch.setattr(vocabulary, "encode_one", None)
+    assert vocabulary.encode(texts).to_pylist() == expected and vocabulary.encode([]).to_pylist() == []
 
 
 def test_a_passage_is_cut_alike_wherever_it_stands_and_also_inside_words():
@@ -62,8 +71,8 @@ def test_shared_chunks_are_found_and_not_encoded_again(spark):
 
     encoder, encoded = ChunkEncoder(definition, 256, shared), []
     encode = encoder.vocabulary.encode
-    encoder.vocabulary.encode = lambda text: encoded.append(text) or encode(text)
-    assert encoder.encode(PASSAGE) == encode(PASSAGE)
+    encoder.vocabulary.encode = lambda texts: encoded.extend(texts) or encode(texts)
+    assert encoder.encode([PASSAGE]) == encode([PASSAGE])
     assert not set(encoded) & set(shared)
 
 
