@@ -33,8 +33,8 @@ class KernelRecipe:
         return self.fit_each(training.blocks, training.problems(fits))
 
     def fit_each(self, blocks: Blocks, problems: list[Problem]) -> list[KernelMachine]:
-        surveys = blocks.total(dict.fromkeys(problems), self._landmarks_and_moments)
-        starts = {problem: self._untrained(problem, surveys[problem]) for problem in problems}
+        measured = blocks.total(dict.fromkeys(problems), self._landmarks_and_moments)
+        starts = {problem: self._untrained(problem, measured[problem]) for problem in problems}
         return descend(blocks, starts, self._violations, self._newton_step, self.tolerance, self.max_passes)
 
     def _landmarks_and_moments(self, _: None, part: Part) -> np.ndarray:

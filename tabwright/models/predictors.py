@@ -97,7 +97,7 @@ class Trees:
 
     @classmethod
     def sum_of(cls, parts: Sequence["Trees"]) -> "Trees":
-        starts = np.cumsum([0, *(len(part.feature) for part in parts)])
+        starts = np.cumsum([0, *(len(part.feature) for part in parts)]).tolist()
         return cls(
             np.concatenate([part.roots + start for part, start in zip(parts, starts)]),
             np.concatenate([part.feature for part in parts]),

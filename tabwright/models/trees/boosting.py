@@ -1,7 +1,7 @@
 """Gradient boosting for squared error and log loss. One pass grows one level for all folds, classes and datasets."""
 
 from collections import defaultdict
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -26,7 +26,7 @@ class _Stage:
     n_classes: int
     scale: LabelScale
     step: float
-    recent: list[Nodes] = field(default_factory=list)
+    recent: Trees | None = None
     nodes: Nodes | None = None
     chosen: np.ndarray | None = None
 
@@ -37,15 +37,13 @@ class _Stage:
     def begin(self) -> None:
         self.nodes, self.chosen = Nodes.roots(self.n_scores, self.rule, SEED), np.arange(self.n_scores)
 
-    def moves(self, nodes: Nodes) -> np.ndarray:
-        return self.step * nodes.sums[:, 1] / np.maximum(nodes.sums[:, 0], 1)
+    def end(self) -> None:
+        on_bins = self.nodes.as_trees(self.n_scores, self._moves())
+        self.recent = replace(Trees.sum_of([self.recent, on_bins]) if self.recent else on_bins, n_scores=self.n_scores)
 
     def scores(self, part: Part) -> np.ndarray:
-        rows, trees = np.arange(len(part.labels))[:, None], np.arange(self.n_scores)
-        scores = np.zeros((len(rows), len(trees))) if part.carried is None else part.carried
-        for nodes in self.recent:
-            scores = scores + self.moves(nodes).take(nodes.route(part.features, rows, trees))
-        return scores
+        scores = np.zeros((len(part.labels), self.n_scores)) if part.carried is None else part.carried
+        return scores + self.recent.predict(part.features) if self.recent else scores
 
     def histogram(self, part: Part) -> np.ndarray:
         weights, residuals = self._gradients(part)
@@ -60,11 +58,14 @@ class _Stage:
         return self.rule.splits_of_histogram(self.nodes.seed[self.chosen], histogram)
 
     def as_trees(self, edges: np.ndarray, is_first: bool) -> Trees:
-        values = (self.scale.centre * is_first + self.scale.unit * self.moves(self.nodes))[:, None]
+        values = self.scale.centre * is_first + self.scale.unit * self._moves()
         if self.n_classes == 2:
             values = np.pad(values, ((0, 0), (1, 0)))
         return self.nodes.as_trees(self.n_scores, values, edges)
 
+    def _moves(self) -> np.ndarray:
+        return self.step * self.nodes.sums[:, 1:] / np.maximum(self.nodes.sums[:, :1], 1)
+
     def _gradients(self, part: Part) -> tuple[np.ndarray, np.ndarray]:
         """The loss's curvature and its negative slope for each row and score, as whole numbers."""
         scores = self.scores(part)
@@ -94,7 +95,7 @@ def boost(settings: TreeSettings, blocks: Blocks, problems: list[Problem]) -> li
             for problem, splits in scored.total(growing, _Stage.histogram, _Stage.best_splits).items():
                 stages[problem].chosen = stages[problem].nodes.split(stages[problem].chosen, splits)
         for problem, stage in stages.items():
-            stage.recent.append(stage.nodes)
+            stage.end()
             grown[problem].append(stage.as_trees(rows.edges_of(problem), is_first=number == 0))
     return [
         replace(Trees.sum_of(grown[problem]), gives_log_odds=problem.n_classes > 0, n_scores=stages[problem].n_scores)
@@ -109,5 +110,5 @@ def _with_scores(blocks: Blocks, stages: dict[Problem, _Stage]) -> Blocks:
 
     scored = blocks.changed(carry)
     for stage in stages.values():
-        stage.recent = []
+        stage.recent = None
     return scored
