@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 SLICE_BYTES = 1 << 17
+BATCH_BYTES = 1 << 21
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # 2**64 divided by the golden ratio: an odd multiplier that spreads a number over the high bits.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -24,6 +26,7 @@ def per_text(
 
     It sees about ``slice_bytes`` at a time, or one longer text, however large Spark's batches are.
     """
+    use_small_batches(SparkSession.active())
     schema = T.StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_schema(schema))
 
@@ -37,6 +40,15 @@ def per_text(
     return computed(text)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches by size, unless its owner has chosen a bound.
+
+    Spark's default lets a batch of texts grow to 64 MB, and each task holds several copies of it off the heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[list[str]]:
     slice_no = np.cumsum(pc.binary_length(texts).to_numpy()) // slice_bytes
     starts = np.flatnonzero(np.diff(slice_no, prepend=-1)).tolist()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tabwright.functions.columns import column
-from tabwright.llm.batches import per_text, shipped, text_slices
+from tabwright.llm.batches import per_text, shipped, text_slices, use_small_batches
 from tabwright.llm.chunks import ChunkEncoder, chunk_borders, packed
 from tabwright.llm.columns import text_or_empty, with_fields
 from tabwright.llm.vocabulary import ENCODING_SLICE_BYTES, Vocabulary, read_definition
@@ -81,6 +81,7 @@ def shared_chunks(texts: DataFrame, definition: str, chunk_chars: int, max_chars
                 rows = np.array([row for text in some for row in _occurrences(text, chunk_chars)], np.uint64)
                 yield pa.record_batch(list(rows.view(np.int64).T), names=["chunk_key", "text_key", "start", "length"])
 
+    use_small_batches(texts.sparkSession)
     found = texts.mapInArrow(occurrences, "chunk_key long, text_key long, start long, length long")
     counted = found.groupBy("chunk_key", "length").agg(
         F.count("*").alias("n_uses"), F.min("text_key").alias("text_key"), F.min_by("start", "text_key").alias("start")

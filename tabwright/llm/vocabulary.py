@@ -18,7 +18,7 @@ from tabwright.llm.batches import list_array
 from tabwright.llm.merges import MAX_PIECE_BYTES, Merges, byte_alphabet
 
 # The more text is encoded at once, the more of its pieces repeat.
-ENCODING_SLICE_BYTES = 1 << 21
+ENCODING_SLICE_BYTES = 5 << 18
 
 # The splitting patterns of byte-level tokenizers without and with marks for word ends.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
