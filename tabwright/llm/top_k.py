@@ -10,13 +10,12 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import column
 from tabwright.llm.impact_index import NO_FLOOR, ImpactIndex
 from tabwright.operators.ordering import top_per_group
-from tabwright.operators.partitions import by_costly_groups
 from tabwright.sources.storage import materialize, materialize_measured
 
 MIN_SHARDS = 4
@@ -78,7 +77,7 @@ def _build_index(vectors: DataFrame, n_shards: int, impact_levels: int) -> DataF
         return pa.table({"shard": pa.array(key), "index": [index.to_bytes()]})
 
     dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(n_shards)).cast("int"))
-    return materialize(by_costly_groups(dealt, ["shard"]).applyInArrow(build, "shard int, index binary"))
+    return materialize(_dealt_in_turn(dealt, "shard", n_shards).applyInArrow(build, "shard int, index binary"))
 
 
 def _with_floors(queries: DataFrame, best: DataFrame | None, k: int) -> DataFrame:
@@ -97,14 +96,21 @@ def _search_wave(queries: DataFrame, index: DataFrame, shards: range, n_blocks:
             hits[:, 0] = block["id"].to_numpy()[hits[:, 0]]
         return pa.table({"query_id": hits[:, 0], "vec_id": hits[:, 1], "score": hits[:, 2]})
 
-    first, last, cell = shards[0], shards[-1], ["shard", "block"]
-    blocks = queries.selectExpr("*", f"explode(sequence({first}, {last})) as shard")
-    visited = index.where(f"shard between {first} and {last}")
-    visited = visited.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) as block")
-    cells = by_costly_groups(blocks, cell).cogroup(by_costly_groups(visited, cell))
+    # A cell is one block against one shard of the wave.
+    n_cells, first = len(shards) * n_blocks, f"(shard - {shards[0]}) * {n_blocks}"
+    blocks = queries.selectExpr("*", f"explode(sequence(block, {n_cells - 1}, {n_blocks})) as cell")
+    visited = index.where(F.col("shard").between(shards[0], shards[-1]))
+    visited = visited.selectExpr("index", f"explode(sequence({first}, {first} + {n_blocks - 1})) as cell")
+    cells = _dealt_in_turn(blocks, "cell", n_cells).cogroup(_dealt_in_turn(visited, "cell", n_cells))
     return cells.applyInArrow(search, "query_id long, vec_id long, score long")
 
 
+def _dealt_in_turn(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Give every task equally many of the numbered groups. Hashing so few keys would double some tasks' load."""
+    n_tasks = min(n_groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(n_tasks, number).groupBy(number)
+
+
 def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     """Vectors as zero-padded rows. Components beyond ``width`` would only meet padding, and are left out."""
     vectors = vectors.combine_chunks()
