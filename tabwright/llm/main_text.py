@@ -5,6 +5,7 @@ densities of its children, and peaks at the element that holds the article's par
 path from that peak to the body is the threshold which any further part of the article has to reach.
 
 What a page itself marks as furniture (menus, adverts, comments and so on) counts as link text, and is left out.
+So does a run of like boxes with links after the article, which is how an unmarked thread of comments looks.
 """
 
 import math
