@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.operators.lookup import Lookup
-from tabwright.operators.sampling import sample_per_group
+from tabwright.operators.sampling import lot
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -16,12 +16,14 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, max_docs: int, max_char
     """Distinct whole texts as (``label``, ``text``, ``class_size``), drawn by hashing.
 
     ``texts`` is (``doc_id``, ``text``) and ``labels`` is (``doc_id``, ``label``); a null id or label takes no part.
-    The classes share the bounds equally. Each gets at least one text, and its last text may overshoot.
+    The classes share the bounds about equally, and a small one is taken whole. A last text may overshoot its share.
     """
     labels = labels.dropna()
     classes = Lookup.of(labels.groupBy("label").agg(F.count("*").alias("class_size")), ["label"], "class_size")
     n_classes = max(classes.table.count(), 1)
-    drawn = sample_per_group(classes.attach(labels), ["label"], "doc_id", max(max_docs // n_classes, 1), "class_size")
+    # A row's lot times the size of its class estimates its place there, so no class has to be ordered as a whole.
+    place = F.expr(lot(["doc_id"])) * F.col("class_size")
+    drawn = classes.attach(labels).where(place < max_docs / n_classes).orderBy(place, "doc_id").limit(max_docs)
     sample = texts.join(F.broadcast(drawn), "doc_id").select("label", "text", "class_size").distinct()
     if max_chars is None:
         return sample
