@@ -22,7 +22,9 @@ from tabwright.functions.columns import ROW_NO
 from tabwright.functions.sql import constant
 from tabwright.functions.vectors import to_matrix
 from tabwright.models.folds import FOLD, LABEL
+from tabwright.models.predictors import Predictor, from_records, to_records
 from tabwright.operators.array_sums import sum_by_key
+from tabwright.session import concurrently
 from tabwright.sources.storage import materialize
 
 BLOCK_ROWS = 2048
@@ -123,6 +125,59 @@ class Blocks:
 
         return Blocks(materialize(self.table.mapInArrow(rewrite, self.table.schema)), self.counts, self.widths)
 
+    def carrying[State](self, states: Mapping[Problem, State], carry: Callable[[State, Part], np.ndarray]) -> "Blocks":
+        """The blocks with the result of ``carry`` stored as each part's ``carried``."""
+
+        def change(dataset: int, block: dict) -> dict:
+            own = (problem for problem in states if problem.dataset == dataset)
+            return {"carried": {problem.fit: carry(states[problem], part_of(block, problem)) for problem in own}}
+
+        return self.changed(change)
+
+    def solved[State](
+        self, states: Mapping[Problem, State], solve: Callable[["Passes", dict[Problem, State]], list[Predictor]]
+    ) -> dict[Problem, Predictor]:
+        """Each problem's model from a solver that takes many passes.
+
+        A pass is a job only where there are several blocks to add up. The task that holds a lone block has the
+        complete sums, so it goes on to the next pass by itself and reaches the very same model.
+        """
+        spanning = {problem: state for problem, state in states.items() if self.counts[problem.dataset] > 1}
+        lone = [problem for problem in states if problem not in spanning]
+        lone_states = [states[problem] for problem in lone]
+
+        def solve_lone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for number, part in parts_of(batch, lone):
+                    [model] = solve(LonePart(part), {lone[number]: lone_states[number]})
+                    yield pa.record_batch({"number": [number], "model": [pickle.dumps(to_records(model))]})
+
+        def in_tasks() -> dict[Problem, Predictor]:
+            found = self.table.mapInArrow(solve_lone, "number bigint, model binary").collect() if lone else []
+            return {lone[number]: from_records(pickle.loads(model)) for number, model in found}
+
+        def in_jobs() -> dict[Problem, Predictor]:
+            return dict(zip(spanning, solve(self, spanning))) if spanning else {}
+
+        of_lone, of_spanning = concurrently(self.table.sparkSession, [in_tasks, in_jobs])
+        return of_lone | of_spanning
+
+
+class LonePart(NamedTuple):
+    """The passes of ``Blocks`` over the one part that a problem has."""
+
+    part: Part
+
+    def total(self, states: Mapping, measure: Callable, finish: Callable) -> dict[Problem, np.ndarray]:
+        return {problem: finish(state, measure(state, self.part).ravel()).ravel() for problem, state in states.items()}
+
+    def carrying(self, states: Mapping, carry: Callable) -> "LonePart":
+        [state] = states.values()
+        return LonePart(self.part._replace(carried=carry(state, self.part)))
+
+
+Passes = Blocks | LonePart
+
 
 def parts_of(batch: pa.RecordBatch, problems: Sequence[Problem]) -> Iterator[tuple[int, Part]]:
     """Each problem's number with its part of each block of its dataset."""

@@ -6,7 +6,7 @@ Outputs have one column per class probability, or a single column for regression
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field, fields
+from dataclasses import dataclass, field, fields, replace
 
 import numpy as np
 
@@ -95,6 +95,10 @@ class Trees:
             nodes = children.take(2 * nodes + goes_right).astype(np.intp, copy=False)
         return nodes
 
+    def on_features(self, edges: np.ndarray) -> "Trees":
+        """Trees that compare bin numbers as trees that compare raw features, given the largest value of each bin."""
+        return replace(self, threshold=edges[self.feature, self.threshold])
+
     @classmethod
     def sum_of(cls, parts: Sequence["Trees"]) -> "Trees":
         starts = np.cumsum([0, *(len(part.feature) for part in parts)]).tolist()

@@ -2,10 +2,11 @@
 
 from collections import defaultdict
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 
-from tabwright.models.blocks import Blocks, Part, Problem, part_of
+from tabwright.models.blocks import Blocks, Part, Passes, Problem
 from tabwright.models.predictors import Trees, softmax
 from tabwright.models.trees.binning import LABEL_STEPS, LabelScale, binned, label_scales
 from tabwright.models.trees.nodes import Nodes, SplitRule
@@ -57,11 +58,11 @@ class _Stage:
     def best_splits(self, histogram: np.ndarray) -> np.ndarray:
         return self.rule.splits_of_histogram(self.nodes.seed[self.chosen], histogram)
 
-    def as_trees(self, edges: np.ndarray, is_first: bool) -> Trees:
+    def as_trees(self, is_first: bool) -> Trees:
         values = self.scale.centre * is_first + self.scale.unit * self._moves()
         if self.n_classes == 2:
             values = np.pad(values, ((0, 0), (1, 0)))
-        return self.nodes.as_trees(self.n_scores, values, edges)
+        return self.nodes.as_trees(self.n_scores, values)
 
     def _moves(self) -> np.ndarray:
         return self.step * self.nodes.sums[:, 1:] / np.maximum(self.nodes.sums[:, :1], 1)
@@ -79,36 +80,31 @@ class _Stage:
 
 def boost(settings: TreeSettings, blocks: Blocks, problems: list[Problem]) -> list[Trees]:
     """Start from the mean label, or from even odds, and let each tree move ``step`` of a Newton step."""
-    rows, scales, grown = binned(blocks), label_scales(blocks, problems), defaultdict(list)
-    stages = {
-        problem: _Stage(SplitRule(len(problem.view), len(problem.view)), problem.n_classes, scale, settings.step)
-        for problem, scale in scales.items()
-    }
-    scored = rows.blocks
+    rows, stages = binned(blocks), {}
+    for problem, scale in label_scales(blocks, problems).items():
+        rule = SplitRule(len(problem.view), len(problem.view))
+        stages[problem] = _Stage(rule, problem.n_classes, scale, settings.step)
+    on_bins = rows.blocks.solved(stages, partial(_grow, settings))
+    return [on_bins[problem].on_features(rows.edges_of(problem)) for problem in problems]
+
+
+def _grow(settings: TreeSettings, passes: Passes, stages: dict[Problem, _Stage]) -> list[Trees]:
+    grown = defaultdict(list)
     for number in range(settings.n_trees):
         if number and number % STAGES_PER_CHECKPOINT == 0:
-            scored = _with_scores(scored, stages)
+            passes = passes.carrying(stages, _Stage.scores)
+            for stage in stages.values():
+                stage.recent = None
         for stage in stages.values():
             stage.begin()
         for _ in range(settings.depth):
             growing = {problem: stage for problem, stage in stages.items() if len(stage.chosen)}
-            for problem, splits in scored.total(growing, _Stage.histogram, _Stage.best_splits).items():
+            for problem, splits in passes.total(growing, _Stage.histogram, _Stage.best_splits).items():
                 stages[problem].chosen = stages[problem].nodes.split(stages[problem].chosen, splits)
         for problem, stage in stages.items():
             stage.end()
-            grown[problem].append(stage.as_trees(rows.edges_of(problem), is_first=number == 0))
+            grown[problem].append(stage.as_trees(is_first=number == 0))
     return [
-        replace(Trees.sum_of(grown[problem]), gives_log_odds=problem.n_classes > 0, n_scores=stages[problem].n_scores)
-        for problem in problems
+        replace(Trees.sum_of(grown[problem]), gives_log_odds=problem.n_classes > 0, n_scores=stage.n_scores)
+        for problem, stage in stages.items()
     ]
-
-
-def _with_scores(blocks: Blocks, stages: dict[Problem, _Stage]) -> Blocks:
-    def carry(dataset: int, block: dict) -> dict:
-        own = (problem for problem in stages if problem.dataset == dataset)
-        return {"carried": {problem.fit: stages[problem].scores(part_of(block, problem)) for problem in own}}
-
-    scored = blocks.changed(carry)
-    for stage in stages.values():
-        stage.recent = None
-    return scored

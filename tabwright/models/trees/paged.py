@@ -42,8 +42,7 @@ class PagedForest:
         if n_bytes > BROADCAST_BYTES.of(self.pages.sparkSession):
             return self
         pages = map(_read_page, self.own_pages.toArrow().sort_by("page")["arrays"].to_pylist())
-        on_features = (replace(page, threshold=self.crown.edges[page.feature, page.threshold]) for page in pages)
-        whole = Trees.sum_of([self.crown, *on_features])
+        whole = Trees.sum_of([self.crown, *(page.on_features(self.crown.edges) for page in pages)])
         n_trees = len(self.crown.roots)
         exits = np.flatnonzero(self.crown.exits[:, 0] >= 0)
         for values in (whole.feature, whole.threshold, whole.children, whole.value):

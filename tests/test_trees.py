@@ -9,6 +9,7 @@ from tabwright.models import blocks
 from tabwright.models.ensemble import Ensemble
 from tabwright.models.outputs import with_outputs
 from tabwright.models.training_set import ALL_ROWS
+from tabwright.models.trees import boosting
 from tabwright.models.trees.paged import PagedForest
 from tabwright.models.trees.recipe import TreeRecipe
 from tabwright.models.trial import train
@@ -75,3 +76,20 @@ def test_folds_and_classes_share_their_passes(spark, monkeypatch):
     training = training_of(spark, X, np.digitize(Y, [-1, 0, 1]), 4)
     TreeRecipe(n_trees=2, depth=2, step=0.1).fit(training, [0, 1, 2, ALL_ROWS])
     assert len(passes) == 1 + 2 * 2
+
+
+@pytest.mark.parametrize("n_classes", [0, 3])
+def test_boosting_a_lone_block_takes_no_passes_and_gives_the_model_of_many_blocks(spark, monkeypatch, n_classes):
+    x = np.random.default_rng(3).integers(2, size=(1200, 5)).astype(float)
+    y = x @ [3, 1, 0, 2, 0] + x[:, 1] * x[:, 2] + np.rint(Y[:1200] / 4)
+    y = np.digitize(y, [2, 5]) if n_classes else y
+    recipe = TreeRecipe(n_trees=boosting.STAGES_PER_CHECKPOINT + 1, depth=2, step=0.3)
+    passes, total = [], blocks.sum_by_key
+    monkeypatch.setattr(blocks, "sum_by_key", lambda *given: passes.append(1) or total(*given))
+    in_one_block = fitted(spark, recipe, x, y, n_classes)
+    assert len(passes) <= 2
+
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 400)
+    in_three_blocks = fitted(spark, recipe, x, y, n_classes)
+    assert len(passes) > recipe.n_trees * recipe.depth
+    assert np.array_equal(in_one_block.predict(x), in_three_blocks.predict(x))
