@@ -2,13 +2,15 @@
 
 A batch tokenizes only the documents that it brings. It writes one entry of +1 document and +n tokens for each, and
 an opposite entry for whatever the ledger held on the ids that it revises or deletes. The new totals are the
-previous totals plus these entries, so old texts are never needed again.
+previous totals plus these entries, so old texts are never needed again. Every so often a batch also nets the
+entries into a snapshot, so what a batch reads follows the size of the corpus and not the length of its history.
 """
 
 import hashlib
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from pathlib import Path
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -20,7 +22,7 @@ from tabwright.functions.columns import union_all
 from tabwright.llm.batches import per_text, shipped
 from tabwright.llm.columns import text_or_empty
 from tabwright.llm.vocabulary import ENCODING_SLICE_BYTES, Vocabulary, read_definition
-from tabwright.sources.storage import hadoop_path
+from tabwright.sources.storage import hadoop_path, is_complete
 
 KEYS = ("source", "lang", "tokenizer_version")
 TOTALS_SCHEMA = "source string, lang string, tokenizer_version string, n_docs long, n_tokens long"
@@ -43,10 +45,14 @@ class TokenLedger:
 
     Each attempt at a batch writes Parquet into a new subfolder. One empty file in ``log`` then publishes it, so a
     batch counts wholly or not at all, and an attempt that was cut short can simply be repeated.
+
+    A batch reads one snapshot and the entries of fewer than ``batches_per_snapshot`` batches. That number changes
+    no result, and may differ from one use of a ledger to the next.
     """
 
     spark: SparkSession
     folder: str
+    batches_per_snapshot: int = 32
 
     def commit(
         self,
@@ -70,18 +76,21 @@ class TokenLedger:
         if any(commit.batch_id == batch_id for commit in commits):
             return False
 
+        held, n_recent = self._held(commits)
         entries = [self._read([], "entries", ENTRIES_SCHEMA)]
         changed_ids = [part.selectExpr("bigint(doc_id) as doc_id") for part in (upserts, deletes) if part is not None]
         if commits and changed_ids:
-            entries.append(self._retractions(commits, union_all(changed_ids)))
+            entries.append(_retractions(held, union_all(changed_ids)))
         if upserts is not None:
             entries += [_counted(upserts, file) for file in dict.fromkeys(tokenizer_files)]
 
         commit = Commit(uuid.uuid4().hex, batch_id)
         union_all(entries).write.parquet(self._path(commit, "entries"))
-        deltas = self._read([commit], "entries", ENTRIES_SCHEMA).drop("doc_id")
+        deltas = self._read([commit], "entries", ENTRIES_SCHEMA)
         previous = self._read(commits[-1:], "totals", TOTALS_SCHEMA)
-        _net(previous.unionByName(deltas), KEYS).write.parquet(self._path(commit, "totals"))
+        _net(previous.unionByName(deltas.drop("doc_id")), KEYS).write.parquet(self._path(commit, "totals"))
+        if n_recent + 1 >= self.batches_per_snapshot:
+            _net(held.unionByName(deltas), ("doc_id", *KEYS)).write.parquet(self._path(commit, "snapshot"))
 
         name = f"{len(commits):010d}_{commit.attempt}_{quote(batch_id, safe='')}"
         file_system, marker = hadoop_path(self.spark, f"{self.folder}/log/{name}")
@@ -101,9 +110,11 @@ class TokenLedger:
             raise RuntimeError(f"The log of {self.folder} has a gap, or two writers have committed at once.")
         return [Commit(attempt, unquote(batch_id)) for _, attempt, batch_id in fields]
 
-    def _retractions(self, commits: Sequence[Commit], ids: DataFrame) -> DataFrame:
-        held = self._read(commits, "entries", ENTRIES_SCHEMA).join(ids.distinct(), "doc_id", "left_semi")
-        return _net(held, ("doc_id", *KEYS)).withColumns({name: -F.col(name) for name in ("n_docs", "n_tokens")})
+    def _held(self, commits: Sequence[Commit]) -> tuple[DataFrame, int]:
+        """The last snapshot with the entries of the batches after it, and the number of those batches."""
+        recent = list(takewhile(lambda it: not is_complete(self.spark, self._path(it, "snapshot")), reversed(commits)))
+        snapshot = self._read(commits[: len(commits) - len(recent)][-1:], "snapshot", ENTRIES_SCHEMA)
+        return snapshot.unionByName(self._read(recent, "entries", ENTRIES_SCHEMA)), len(recent)
 
     def _path(self, commit: Commit, table: str) -> str:
         return f"{self.folder}/batches/{commit.attempt}/{table}"
@@ -128,6 +139,11 @@ def _counted(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     )
 
 
+def _retractions(held: DataFrame, ids: DataFrame) -> DataFrame:
+    standing = _net(held.join(ids.distinct(), "doc_id", "left_semi"), ("doc_id", *KEYS))
+    return standing.withColumns({name: -F.col(name) for name in ("n_docs", "n_tokens")})
+
+
 def _net(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     sums = entries.groupBy(*keys).agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
     return sums.where("n_docs != 0")

@@ -1,4 +1,5 @@
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from tokenizers import Tokenizer
@@ -35,7 +36,9 @@ def totals(ledger: TokenLedger) -> set[tuple]:
     return set(map(tuple, ledger.totals().collect()))
 
 
-def test_totals_equal_a_recount_after_every_batch(spark, ledger, tokenizers):
+@pytest.mark.parametrize("batches_per_snapshot", [2, 32])
+def test_totals_equal_a_recount_after_every_batch(spark, ledger, tokenizers, batches_per_snapshot):
+    ledger = replace(ledger, batches_per_snapshot=batches_per_snapshot)
     first = [(i, prose(i, 30), "aa", "hot") for i in range(40)]
     first += [first[0], (50, None, None, None), (51, "", "bb", "rare"), (None, "no id", "aa", "hot")]
     batches = [
@@ -71,6 +74,23 @@ def test_a_batch_counts_once_even_if_cut_short_or_delivered_again(spark, ledger,
     assert totals(ledger) == recount(rows, tokenizers[1:])
 
 
+def test_a_batch_reads_nothing_from_before_the_last_snapshot(spark, ledger, tokenizers, monkeypatch):
+    rows = [(i, prose(i, 10), "aa", "web") for i in range(4)]
+    for number, row in enumerate(rows):
+        replace(ledger, batches_per_snapshot=3).commit(str(number), tokenizers[:1], table_of(spark, DOCUMENTS, [row]))
+
+    read, plain_read = set(), TokenLedger._read
+
+    def noted_read(self, commits, table, schema):
+        read.update((commit.batch_id, table) for commit in commits)
+        return plain_read(self, commits, table, schema)
+
+    monkeypatch.setattr(TokenLedger, "_read", noted_read)
+    ledger.commit("removal", deletes=table_of(spark, "doc_id long", [(0,), (3,)]))
+    assert read == {("2", "snapshot"), ("3", "entries"), ("3", "totals"), ("removal", "entries")}
+    assert totals(ledger) == recount(rows[1:3], tokenizers[:1])
+
+
 def test_documents_need_a_tokenizer(spark, ledger):
     with pytest.raises(ValueError, match="tokenizer"):
         ledger.commit("load", upserts=table_of(spark, DOCUMENTS, []))
