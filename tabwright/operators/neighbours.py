@@ -1,9 +1,9 @@
 """A k-nearest-neighbour join that does not compare all pairs.
 
 Donors are partitioned into Voronoi cells around pivots learned from a bounded sample. A query first meets
-the donors of its own cell, which gives it a search radius. It then visits only the cells whose border is
-nearer than that radius, so the result is exact (after Lu et al., VLDB 2012). Crowded cells are cut into
-shards on both sides, so that every task holds a bounded block of queries and donors.
+the donors of its own cell, which gives it a search radius. It then visits only the cells whose border, plus
+the margin that their donors keep from it, is nearer than that radius, so the result is exact (after Lu et al.,
+VLDB 2012). Crowded cells are cut into shards on both sides, so that every task holds a bounded block.
 """
 
 from collections.abc import Iterator
@@ -30,8 +30,10 @@ MAX_CELLS = 8192
 CELLS_PER_SHARD = 4
 MAX_SHARD_VALUES = 1 << 22
 
+_BLOCK_KEYS = ("space", "cell", "donor_shard", "query_shard")
 _POINT = "space string, id bigint, vector array<double>, label double, is_donor boolean, radius double"
 _MATCHES = "array<struct<donor_id bigint, label double, distance double>>"
+_MARGIN = "space string, cell int, other_cell int, margin double"
 _RESULT = f"space string, id bigint, vector array<double>, radius double, cells array<int>, matches {_MATCHES}"
 
 
@@ -123,17 +125,42 @@ class _Search:
         def shards(is_own_side: str, count: str) -> str:
             return f"explode(if({is_own_side}, array(int(pmod(xxhash64(id), {count}))), sequence(0, {count} - 1)))"
 
+        cells = Lookup.of(loads, ["space", "cell"], weight="n_points")
+        dealt = cells.attach(points).withColumn("donor_shard", F.expr(shards("is_donor", "donor_shards")))
         sharded = (
-            Lookup.of(loads.where("query_shards > 0"), ["space", "cell"], weight="n_points")
-            .attach(points)
-            .withColumn("donor_shard", F.expr(shards("is_donor", "donor_shards")))
+            dealt.where("query_shards > 0")
             .withColumn("query_shard", F.expr(shards("not is_donor", "query_shards")))
             .drop("n_points", "donor_shards", "query_shards")
         )
-        blocks = by_costly_groups(sharded, ["space", "cell", "donor_shard", "query_shard"])
-        return blocks.applyInArrow(lambda key, block: self._match_block(key, block, look_further), _RESULT)
+        blocks = by_costly_groups(sharded, _BLOCK_KEYS)
+        if self.approximate or not look_further:
+            return blocks.applyInArrow(lambda key, block: self._match_block(key, block, look_further), _RESULT)
+        margins = by_costly_groups(self._margins(dealt.where("is_donor"), cells.table), _BLOCK_KEYS)
+        return blocks.cogroup(margins).applyInArrow(
+            lambda key, block, facing: self._match_block(key, block, look_further, facing), _RESULT
+        )
+
+    def _margins(self, donors: DataFrame, loads: DataFrame) -> DataFrame:
+        """For each block that sends queries on, the ``margin`` of every ``other_cell`` towards the block's own."""
+
+        def measure(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
+            space, cell, _ = key
+            margins = voronoi.border_margins(to_matrix(shard["vector"]), self.pivots[space.as_py()], cell.as_py())
+            n_cells = len(margins)
+            columns = [pa.repeat(space, n_cells), np.arange(n_cells, dtype=np.int32), pa.repeat(cell, n_cells), margins]
+            return pa.table(columns, ["space", "cell", "other_cell", "margin"])
+
+        divided = donors.where(F.col("space").isin(list(self.pivots))).select("space", "cell", "donor_shard", "vector")
+        by_shard = by_costly_groups(divided, ["space", "cell", "donor_shard"]).applyInArrow(measure, _MARGIN)
+        least = by_shard.groupBy("space", "cell", "other_cell").agg(*named(margin="min(margin)"))
+        senders = loads.where("query_shards > 0").selectExpr(
+            "space", "cell", "0 as donor_shard", "explode(sequence(0, query_shards - 1)) as query_shard"
+        )
+        return least.join(senders, ["space", "cell"])
 
-    def _match_block(self, key: tuple[pa.Scalar, ...], block: pa.Table, look_further: bool) -> pa.Table:
+    def _match_block(
+        self, key: tuple[pa.Scalar, ...], block: pa.Table, look_further: bool, facing: pa.Table | None = None
+    ) -> pa.Table:
         space, cell, donor_shard, _ = (part.as_py() for part in key)
         is_donor = np.asarray(block["is_donor"])
         donors, queries = block.filter(is_donor).sort_by("id"), block.filter(~is_donor)
@@ -152,7 +179,11 @@ class _Search:
         visitors = cells = np.empty(0, dtype=np.intp)
         # Any one shard's matches bound the radius, so only the first sends its queries on.
         if look_further and donor_shard == 0 and space in self.pivots:
-            visitors, cells = voronoi.cells_in_reach(vectors, radius, self.pivots[space], cell, self.approximate)
+            pivots = self.pivots[space]
+            margins = np.zeros(len(pivots))
+            if facing is not None:
+                margins[np.asarray(facing["other_cell"])] = np.asarray(facing["margin"])
+            visitors, cells = voronoi.cells_in_reach(vectors, radius, pivots, cell, margins, self.approximate)
         visited = ragged_lists(np.bincount(visitors, minlength=len(vectors)), pa.array(cells, pa.int32()))
         return (
             queries.select(["space", "id"])

@@ -1,7 +1,8 @@
 """The geometry of the neighbour search, on one bounded block of points.
 
 Points belong to the cell of their nearest pivot. Once a query has met the donors of its own cell, a nearer
-donor can only lie in a cell whose border is closer than the farthest of those matches.
+donor can only lie in a cell whose border is closer than the farthest of those matches. A cell's donors keep some
+margin from each of its borders, which adds to that distance. In many dimensions the margins rule out most cells.
 """
 
 import numpy as np
@@ -35,19 +36,30 @@ def search_radius(distances: np.ndarray) -> np.ndarray:
     return distances * (1 + 1e-9) + 2e-9
 
 
-def cells_in_reach(points: np.ndarray, radius: np.ndarray, pivots: np.ndarray, home: int, approximate: bool) -> Matches:
-    """The pairs of a point of cell ``home`` and another cell that its radius reaches into, ordered by point.
+def border_margins(donors: np.ndarray, pivots: np.ndarray, home: int) -> np.ndarray:
+    """The distance that all these donors of cell ``home`` keep from its border with each cell, rounded down."""
+    spokes, lengths = _spokes(pivots, home)
+    chunks = row_chunks(len(donors), len(pivots))
+    foremost = np.max([((donors[chunk] - pivots[home]) @ spokes.T).max(axis=0) for chunk in chunks], axis=0) / lengths
+    return np.maximum(lengths / 2 - foremost - 1e-9 * (lengths + np.abs(foremost)), 0)
 
+
+def cells_in_reach(
+    points: np.ndarray, radius: np.ndarray, pivots: np.ndarray, home: int, margins: np.ndarray, approximate: bool
+) -> Matches:
+    """The pairs of a point of cell ``home`` and another cell whose donors its radius may reach, ordered by point.
+
+    ``margins`` holds, for each cell, the distance that its donors keep from its border with ``home``.
     ``approximate`` keeps only each point's nearest cells, as many as the logarithm of their number.
     """
-    spokes, probes = pivots - pivots[home], len(pivots).bit_length()
-    lengths = np.maximum(np.linalg.norm(spokes, axis=1), 1e-100)
+    (spokes, lengths), probes = _spokes(pivots, home), len(pivots).bit_length()
     pairs = [np.empty((0, 2), dtype=np.intp)]
     for chunk in row_chunks(len(points), len(pivots)):
         offsets, reach = points[chunk] - pivots[home], radius[chunk, None]
         to_border = lengths / 2 - offsets @ spokes.T / lengths
         # Home cells are chosen at nine decimals, so a donor may lie slightly across its border.
-        visits = to_border <= reach + 4e-9 * (np.linalg.norm(offsets, axis=1)[:, None] + reach + lengths) / lengths
+        slack = 4e-9 * (np.linalg.norm(offsets, axis=1)[:, None] + reach + lengths) / lengths
+        visits = to_border + margins <= reach + slack
         if approximate and probes < len(pivots):
             remoteness = to_border * lengths
             visits &= np.isinf(reach) | (remoteness <= np.partition(remoteness, probes, axis=1)[:, probes, None])
@@ -63,6 +75,9 @@ def nearest_in_block(queries: np.ndarray, donors: np.ndarray, k: int, approximat
     sample_size = len(donors) // BLOCK_CELL_ROWS * SAMPLE_ROWS_PER_CELL
     pivots = find_pivots(np.random.default_rng(0).choice(donors, sample_size))
     donors_of = dict(rows_by_key(home_cells(donors, pivots)))
+    margins = np.zeros((len(pivots), len(pivots)))
+    for cell, members in donors_of.items():
+        margins[:, cell] = border_margins(donors[members], pivots, cell)
     places, distances = np.zeros((len(queries), k), dtype=np.intp), np.full((len(queries), k), np.inf)
 
     def meet(cell: int, asking: np.ndarray) -> None:
@@ -75,12 +90,18 @@ def nearest_in_block(queries: np.ndarray, donors: np.ndarray, k: int, approximat
     for home, residents in rows_by_key(home_cells(queries, pivots)):
         meet(home, residents)
         radius = search_radius(distances[residents, -1])
-        visitors, cells = cells_in_reach(queries[residents], radius, pivots, home, approximate)
+        visitors, cells = cells_in_reach(queries[residents], radius, pivots, home, margins[home], approximate)
         for cell, visits in rows_by_key(cells):
             meet(cell, residents[visitors[visits]])
     return places, distances
 
 
+def _spokes(pivots: np.ndarray, home: int) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors from one pivot to all, and their lengths, which are safe to divide by."""
+    spokes = pivots - pivots[home]
+    return spokes, np.maximum(np.linalg.norm(spokes, axis=1), 1e-100)
+
+
 def _compare_all(queries: np.ndarray, donors: np.ndarray, k: int) -> Matches:
     k = min(k, len(donors))
     places, distances = np.empty((len(queries), k), dtype=np.intp), np.empty((len(queries), k))

@@ -75,3 +75,27 @@ def test_exact_fills_compare_on_shared_columns_only(spark):
     assert tuple(found[3])[1:] == (10.0, 1, pytest.approx(2**0.5))
     assert tuple(found[4])[1:] == (20.0, 0, None)
     assert tuple(found[5])[1:] == (20.0, 2, pytest.approx(2**0.5))
+
+
+def visited_share(n_cells: int, with_margins: bool) -> float:
+    """The share of other cells that queries visit among 40-value vectors, having checked that none is missed."""
+    rng = np.random.default_rng(5)
+    axes = rng.normal(size=(8, 40))
+    queries, donors = (rng.normal(size=(n, 8)) @ axes + rng.normal(0, 0.3, (n, 40)) for n in (300, 100 * n_cells))
+    pivots = voronoi.find_pivots(donors[: n_cells * voronoi.SAMPLE_ROWS_PER_CELL])
+    cell_of = voronoi.home_cells(donors, pivots)
+    margins = np.array([voronoi.border_margins(donors[cell_of == cell], pivots, cell) for cell in range(len(pivots))])
+    n_visits = 0
+    for query, home in zip(queries, voronoi.home_cells(queries, pivots)):
+        distances = np.linalg.norm(donors - query, axis=1)
+        radius = np.sort(distances[cell_of == home])[:5][-1:]
+        _, cells = voronoi.cells_in_reach(query[None], radius, pivots, home, margins[:, home] * with_margins, False)
+        assert set(cell_of[distances <= radius]) <= {home, *cells}
+        n_visits += len(cells)
+    return n_visits / len(queries) / (len(pivots) - 1)
+
+
+def test_margins_spare_cells_and_spare_more_of_them_as_the_table_grows():
+    few, more, most = (visited_share(n_cells, with_margins=True) for n_cells in (16, 64, 256))
+    assert most < more < few and most < few / 2
+    assert most < 0.7 * visited_share(256, with_margins=False)
