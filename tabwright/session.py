@@ -1,6 +1,7 @@
 """Creating a Spark session, and submitting independent jobs to it side by side."""
 
 import logging
+import os
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -34,10 +35,14 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Saves each Python task about 40 ms. On a cluster, the temporary folder's path may be too long for a socket.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings. Every job also runs in a session made elsewhere."""
-    builder = SparkSession.builder.appName("tabwright").config(map=SESSION_SETTINGS | (settings or {}))
+    recommended = SESSION_SETTINGS | (LOCAL_SETTINGS if master and master.startswith("local") else {})
+    builder = SparkSession.builder.appName("tabwright").config(map=recommended | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
