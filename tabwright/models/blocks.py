@@ -10,6 +10,7 @@ import warnings
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 from threading import RLock
 from typing import NamedTuple
 
@@ -30,6 +31,8 @@ from tabwright.sources.storage import materialize
 BLOCK_ROWS = 2048
 BLOCKS_PER_TASK = 128
 
+_SOLVED = "number bigint, model binary, missed string"
+
 
 class Problem(NamedTuple):
     """One model to fit: on a dataset without the fold ``fit``, from the features at the places in ``view``."""
@@ -149,12 +152,17 @@ class Blocks:
         def solve_lone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for number, part in parts_of(batch, lone):
-                    [model] = solve(LonePart(part), {lone[number]: lone_states[number]})
-                    yield pa.record_batch({"number": [number], "model": [pickle.dumps(to_records(model))]})
+                    with warnings.catch_warnings(record=True, action="always") as raised:
+                        [model] = solve(LonePart(part), {lone[number]: lone_states[number]})
+                    missed = "".join(str(it.message) for it in raised if it.category is NotConvergedWarning)
+                    stored = pickle.dumps(to_records(model))
+                    yield pa.record_batch({"number": [number], "model": [stored], "missed": [missed]})
 
         def in_tasks() -> dict[Problem, Predictor]:
-            found = self.table.mapInArrow(solve_lone, "number bigint, model binary").collect() if lone else []
-            return {lone[number]: from_records(pickle.loads(model)) for number, model in found}
+            found = self.table.mapInArrow(solve_lone, _SOLVED).collect() if lone else []
+            for missed in filter(None, (row.missed for row in found)):
+                warnings.warn(missed, NotConvergedWarning)
+            return {lone[row.number]: from_records(pickle.loads(row.model)) for row in found}
 
         def in_jobs() -> dict[Problem, Predictor]:
             return dict(zip(spanning, solve(self, spanning))) if spanning else {}
@@ -197,7 +205,7 @@ def part_of(block: dict, problem: Problem) -> Part:
     return Part(features, block["labels"][seen], block["draws"][seen], block["is_first"], carried)
 
 
-def descend[Model](
+def descend[Model: Predictor](
     blocks: Blocks,
     starts: Mapping[Problem, Model],
     measure: Callable[[Model, Part], np.ndarray],
@@ -210,9 +218,22 @@ def descend[Model](
 
     ``propose`` turns a model's sums into its objective followed by better weights. A step that does harm is halved.
     """
+    fitted = blocks.solved(starts, partial(_descend, measure, propose, tolerance, max_passes, momentum))
+    return [fitted[problem] for problem in starts]
+
+
+def _descend(
+    measure: Callable,
+    propose: Callable,
+    tolerance: float,
+    max_passes: int,
+    momentum: float,
+    passes: Passes,
+    starts: dict[Problem, Predictor],
+) -> list[Predictor]:
     best, trying, lowest = dict(starts), dict(starts), dict.fromkeys(starts, np.inf)
     for _ in range(max_passes):
-        results, tried, trying = blocks.total(trying, measure, propose), trying, {}
+        results, tried, trying = passes.total(trying, measure, propose), trying, {}
         for problem, result in results.items():
             model, objective, gain = tried[problem], result[0], lowest[problem] - result[0]
             moved = model.weights - best[problem].weights
