@@ -1,11 +1,48 @@
 """A second-order factorization machine for yes-or-no features (Rendle, 2010)."""
 
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
 
-BATCH_ROWS = 512
 LEARNING_RATE = 0.05
+# The lasso's price for a unit of weight and of factor length, against the log loss summed over rows.
+WEIGHT_PENALTY, FACTOR_PENALTY = 0.3, 3.0
+# A feature at zero is settled unless its slope exceeds the lasso's by this share.
+TOLERANCE = 0.1
+SWEEP_STEPS = 200
+MAX_SWEEPS = 100
+MIN_JOINING = 32
+# Pairs are searched for until so many sweeps in a row have added no factors.
+PAIR_SEARCHES = 4
+N_PROBES = 8
+START_LENGTH = 0.5
+
+_SLICE_ENTRIES = 1 << 13
+
+
+@dataclass(frozen=True)
+class SparseRows:
+    """A boolean matrix, held as its distinct (row, feature) entries."""
+
+    rows: np.ndarray
+    features: np.ndarray
+    shape: tuple[int, int]
+
+    def nonzero(self) -> tuple[np.ndarray, np.ndarray]:
+        return self.rows, self.features
+
+    def only(self, is_kept: np.ndarray) -> "SparseRows":
+        """The columns of the kept features."""
+        entries, places = np.flatnonzero(is_kept[self.features]), np.cumsum(is_kept) - 1
+        rows = self.rows[entries].astype(np.intp)
+        return SparseRows(rows, places[self.features[entries]], (self.shape[0], is_kept.sum()))
+
+    def row_sums(self, per_feature: np.ndarray) -> np.ndarray:
+        return _added_up(per_feature, self.features, self.rows, self.shape[0])
+
+    def feature_sums(self, per_row: np.ndarray) -> np.ndarray:
+        return _added_up(per_row, self.rows, self.features, self.shape[1])
 
 
 @dataclass(frozen=True)
@@ -16,6 +53,10 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
+    @property
+    def has_effect(self) -> np.ndarray:
+        return (self.weights != 0) | self.factors.any(axis=1)
+
     def log_odds(self, rows: np.ndarray, features: np.ndarray, n_rows: int) -> np.ndarray:
         """Score rows that are given as distinct (row, feature) entries, in time linear in the entries."""
         own_terms = self.weights - (self.factors**2).sum(axis=1) / 2
@@ -26,50 +67,147 @@ class FactorizationMachine:
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
+    return (1 + np.tanh(log_odds / 2)) / 2
 
 
 def fit_machine(
-    present: np.ndarray, labels: np.ndarray, row_weights: np.ndarray, n_factors: int, steps: int, seed: int
+    present: np.ndarray | SparseRows, labels: np.ndarray, row_weights: np.ndarray, n_factors: int, steps: int, seed: int
 ) -> FactorizationMachine:
     """Minimize the weighted log loss on a boolean matrix by Adam, with a lasso on weights and on factor lengths.
 
     The lasso matters for long texts: they hold thousands of harmless features and millions of pairs, whose
     small chance effects would otherwise add up.
+
+    As it holds most features at exactly zero, Adam works on the others only. Between its runs, a sweep over all
+    features lets in those whose slope beats the lasso, until none is left. A last run takes ``steps`` steps.
     """
     generator = np.random.default_rng(seed)
+    present = SparseRows(*present.nonzero(), present.shape)
     n_rows, n_features = present.shape
-    # Column 0 holds the weights and the others the factors. The last row's weight is the bias.
-    values = np.zeros((n_features + 1, 1 + n_factors))
-    values[:-1, 1:] = generator.normal(0, 0.05, (n_features, n_factors))
-    share = (row_weights @ labels / row_weights.mean() + 0.1) / (n_rows + 1)
-    values[-1, 0] = np.log(share / (1 - share))
     row_weights = row_weights / row_weights.mean()
-    penalty = 0.3 / n_rows
+    share = (row_weights @ labels + 0.1) / (n_rows + 1)
+    machine = FactorizationMachine(np.log(share / (1 - share)), np.zeros(n_features), np.zeros((n_features, n_factors)))
+    errors, sums = (share - labels) * row_weights, np.zeros((0, n_rows))
+
+    searches_left = PAIR_SEARCHES if n_factors and n_features else 0
+    for _ in range(MAX_SWEEPS):
+        has_weight, has_factors = machine.weights != 0, machine.factors.any(axis=1)
+        new_weights = _joining(present, errors[None], has_weight, WEIGHT_PENALTY)
+        new_factors = _joining(present, errors * sums, has_factors, FACTOR_PENALTY)
+        if searches_left:
+            searches_left -= 1
+            # The searches start in turn from all features and from the machine's own.
+            starts = machine.has_effect if searches_left % 2 == 0 else np.ones(n_features, bool)
+            pair, slope = _telling_pair(present, errors, starts, generator)
+            if abs(slope) * START_LENGTH > FACTOR_PENALTY:
+                direction = generator.normal(size=n_factors)
+                direction *= START_LENGTH / np.linalg.norm(direction)
+                machine.factors[pair] += np.outer([1, -np.sign(slope)], direction)
+                new_factors[pair] = True
+        elif not (new_weights.any() or new_factors.any()):
+            break
+        free = has_weight | new_weights, has_factors | new_factors
+        machine, errors, sums = _descend(machine, present, *free, labels, row_weights, SWEEP_STEPS)
+        if machine.factors[new_factors].any():
+            searches_left = PAIR_SEARCHES
+    else:
+        warnings.warn(f"Features were still joining the machine after {MAX_SWEEPS} sweeps.", RuntimeWarning)
+    return _descend(machine, present, machine.weights != 0, machine.factors.any(axis=1), labels, row_weights, steps)[0]
+
+
+def _joining(present: SparseRows, pulls: np.ndarray, is_in: np.ndarray, penalty: float) -> np.ndarray:
+    """Features that the rows' pulls would move from zero. The clearest go first; the rest wait for a later sweep."""
+    joins = np.zeros_like(is_in)
+    slopes = np.sqrt(sum(present.feature_sums(pull) ** 2 for pull in pulls))
+    waiting = np.flatnonzero(~is_in & (slopes > (1 + TOLERANCE) * penalty))
+    if len(waiting):
+        clarity = (slopes[waiting] - penalty) / np.sqrt(present.feature_sums((pulls**2).sum(axis=0))[waiting])
+        joins[waiting[np.argsort(-clarity, kind="stable")[: max(MIN_JOINING, is_in.sum())]]] = True
+    return joins
+
+
+def _telling_pair(
+    present: SparseRows, errors: np.ndarray, starts: np.ndarray, generator: np.random.Generator
+) -> tuple[list[int], float]:
+    """Two features whose common rows err to one side, and the sum of those errors.
+
+    Factors at zero have no slope, so a pair of which neither tells anything alone has to be searched for. This is
+    a power iteration on the errors of all pairs, from random signs on ``starts``, narrowed down to one feature.
+    """
+    own_errors = present.feature_sums(errors)
+
+    def answer(probe: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        pulls = errors * present.row_sums(probe)
+        slopes = present.feature_sums(pulls) - own_errors * probe
+        return slopes, slopes**2 / (present.feature_sums(pulls**2) + 1)
+
+    clarity, n_kept = np.zeros(len(starts)), len(starts)
+    for _ in range(N_PROBES):
+        slopes, own_clarity = answer(starts * generator.choice([-1.0, 1.0], len(starts)))
+        clarity += own_clarity
+    while True:
+        n_kept = max(n_kept // 16, 1)
+        kept, probe = np.argpartition(-clarity, n_kept - 1)[:n_kept], np.zeros(len(starts))
+        probe[kept] = np.sign(slopes[kept])
+        slopes, clarity = answer(probe)
+        if n_kept == 1:
+            return [kept[0], clarity.argmax()], probe[kept[0]] * slopes[clarity.argmax()]
+
+
+def _descend(
+    machine: FactorizationMachine,
+    present: SparseRows,
+    has_weight: np.ndarray,
+    has_factors: np.ndarray,
+    labels: np.ndarray,
+    row_weights: np.ndarray,
+    steps: int,
+) -> tuple[FactorizationMachine, np.ndarray, np.ndarray]:
+    """The machine after proximal steps on the marked weights and factors, with the rows' errors and factor sums."""
+    single, paired = present.only(has_weight), present.only(has_factors)
+    n_factors = machine.factors.shape[1] if has_factors.any() else 0
+    bias = _Adam(np.full((1, 1), machine.bias), 0.0)
+    weights = _Adam(machine.weights[None, has_weight], WEIGHT_PENALTY)
+    factors = _Adam(machine.factors[has_factors, :n_factors].T, FACTOR_PENALTY)
+
+    def errors_and_sums() -> tuple[np.ndarray, np.ndarray]:
+        in_use = factors.values if factors.values.any() else ()
+        sums = np.array([paired.row_sums(factor) for factor in in_use]).reshape(-1, len(labels))
+        pairs = ((sums**2).sum(axis=0) - paired.row_sums((factors.values**2).sum(axis=0))) / 2
+        return (sigmoid(bias.values[0] + single.row_sums(weights.values[0]) + pairs) - labels) * row_weights, sums
 
-    momentum, energy = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
-        batch = generator.choice(n_rows, min(n_rows, BATCH_ROWS), replace=False)
-        gradient = _gradient(values, present[batch], labels[batch], row_weights[batch])
-        gradient[:-1, 0] += penalty * np.sign(values[:-1, 0])
-        factors = values[:-1, 1:]
-        gradient[:-1, 1:] += 10 * penalty * factors / np.sqrt((factors**2).sum(axis=1, keepdims=True) + 1e-2)
-        momentum += 0.1 * (gradient - momentum)
-        energy += 0.01 * (gradient**2 - energy)
+        errors, sums = errors_and_sums()
         rate = LEARNING_RATE * min(1, 2 * (1 - step / (steps + 1)))
-        values -= rate * momentum / (np.sqrt(energy / (1 - 0.99**step)) + 1e-8)
-    return FactorizationMachine(float(values[-1, 0]), values[:-1, 0], values[:-1, 1:])
-
-
-def _gradient(values: np.ndarray, present: np.ndarray, labels: np.ndarray, row_weights: np.ndarray) -> np.ndarray:
-    (n_rows, n_features), factors = present.shape, values[:-1, 1:]
-    rows, features = np.divmod(np.flatnonzero(present), max(n_features, 1))
-    own_terms = values[:-1, 0] - (factors**2).sum(axis=1) / 2
-    sums = np.array([np.bincount(rows, amounts[features], n_rows) for amounts in (own_terms, *factors.T)], float)
-    log_odds = values[-1, 0] + sums[0] + (sums[1:] ** 2).sum(axis=0) / 2
-    errors = (sigmoid(log_odds) - labels) * row_weights / n_rows
-    slopes = [np.bincount(features, pull[rows], n_features + 1) for pull in (errors, *(errors * sums[1:]))]
-    gradient = np.array(slopes, float).T
-    gradient[:-1, 1:] -= gradient[:-1, :1] * factors
-    gradient[-1, 0] = errors.sum()
-    return gradient
+        bias.move(np.full((1, 1), errors.sum()), step, rate)
+        weights.move(single.feature_sums(errors)[None], step, rate)
+        if len(sums):
+            slopes = np.array([paired.feature_sums(pull) for pull in errors * sums])
+            factors.move(slopes - paired.feature_sums(errors) * factors.values, step, rate)
+    all_weights, all_factors = np.zeros(machine.weights.shape), np.zeros(machine.factors.shape)
+    all_weights[has_weight], all_factors[has_factors, :n_factors] = weights.values[0], factors.values.T
+    return FactorizationMachine(bias.values.item(), all_weights, all_factors), *errors_and_sums()
+
+
+class _Adam:
+    """Values with a column per feature. After each step, the lasso shortens each column, at most to zero."""
+
+    def __init__(self, values: np.ndarray, penalty: float):
+        self.values, self.penalty = values, penalty
+        self.momentum, self.energy = np.zeros_like(values), np.zeros(values.shape[1])
+
+    def move(self, gradient: np.ndarray, step: int, rate: float) -> None:
+        self.momentum += 0.1 * (gradient - self.momentum)
+        self.energy += 0.1 * ((gradient**2).sum(axis=0) - self.energy)
+        filled = 1 - 0.9**step
+        rates = rate / (np.sqrt(self.energy / filled) + 1e-8)
+        moved = self.values - rates * self.momentum / filled
+        self.values = moved * np.maximum(1 - rates * self.penalty / (np.linalg.norm(moved, axis=0) + 1e-12), 0)
+
+
+def _added_up(amounts: np.ndarray, sources: np.ndarray, targets: np.ndarray, n_targets: int) -> np.ndarray:
+    sums = np.zeros(n_targets)
+    for start in range(0, len(sources), _SLICE_ENTRIES):
+        entries = slice(start, start + _SLICE_ENTRIES)
+        np.add.at(sums, targets[entries], amounts.take(sources[entries]))
+    return sums

@@ -13,32 +13,28 @@ from pyspark.sql import functions as F
 from tabwright.functions.columns import column
 from tabwright.llm.batches import GOLDEN, list_array, per_text, shipped, word_symbols
 from tabwright.llm.columns import text_or_empty
-from tabwright.llm.factorization import FactorizationMachine, fit_machine, sigmoid
+from tabwright.llm.factorization import FactorizationMachine, SparseRows, fit_machine, sigmoid
 from tabwright.llm.samples import labelled_sample
 from tabwright.operators.sampling import SEED
 from tabwright.sources.storage import materialize_measured
 
 STEM_LENGTHS = range(4, 9)
-FILTER_BITS = 20
+HASH_BITS = 20
 UNTRAINED_LOG_ODDS = -2.2
 
 
 class TermTable:
-    """Finds the terms of a model, given as sorted 63-bit hashes, in texts."""
+    """Finds the terms of a model, given as hash buckets, in texts."""
 
     def __init__(self, terms: np.ndarray):
-        self.terms = terms
-        self.may_hold = np.zeros(1 << FILTER_BITS, bool)
-        self.may_hold[terms >> (63 - FILTER_BITS)] = True
+        self.places = np.full(1 << HASH_BITS, -1, np.int32)
+        self.places[terms] = np.arange(len(terms))
 
     def entries(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a text's number and the number of a term in it."""
-        rows, hashes = _hashed_terms(texts)
-        likely = self.may_hold[hashes >> (63 - FILTER_BITS)]
-        rows, hashes = rows[likely], hashes[likely]
-        places = np.searchsorted(self.terms, hashes)
-        found = self.terms.take(places, mode="clip") == hashes
-        return np.divmod(np.unique(rows[found] * len(self.terms) + places[found]), max(len(self.terms), 1))
+        rows, buckets = _hashed_terms(texts)
+        places = self.places[buckets]
+        return _distinct(rows[places >= 0], places[places >= 0])
 
 
 @dataclass(frozen=True)
@@ -68,17 +64,15 @@ def fit_toxicity(
     id_col: str = "doc_id",
     text_col: str = "text",
     max_training_docs: int = 24_000,
-    max_terms: int = 2048,
-    min_evidence: float = 15.14,
     n_factors: int = 8,
     steps: int = 1000,
     seed: int = SEED,
 ) -> ToxicityModel:
     """Learn from at most ``max_training_docs`` documents that ``labels`` marks 0 or 1, half for each label.
 
-    Terms are a text's lower-cased words and their stems. The model takes the ``max_terms`` of them that tell most
-    about the label, if their G statistic reaches ``min_evidence`` (by default, p < 0.0001). Other labels, null
-    too, are ignored, and repeated texts count once. Without any label, every text gets the same low score.
+    Terms are a text's lower-cased words and their stems, hashed into a fixed table. The machine learns from all of
+    them, and its lasso decides which have an effect, alone or in pairs. Other labels, null too, are ignored, and
+    repeated texts count once. Without any label, every text gets the same low score.
     """
     texts = docs.select(column(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
     labels = labels.select(column(id_col).alias("doc_id"), column(label_col).try_cast("int").alias("label"))
@@ -87,49 +81,43 @@ def fit_toxicity(
         clean="count_if(label = 0)",
         toxic="count_if(label = 1)",
     )
-    terms = _telling_terms(sample, sizes["clean"], sizes["toxic"], max_terms, min_evidence)
     if not sizes["clean"] + sizes["toxic"]:
-        return ToxicityModel(terms, FactorizationMachine(UNTRAINED_LOG_ODDS, np.zeros(0), np.zeros((0, n_factors))))
+        untrained = FactorizationMachine(UNTRAINED_LOG_ODDS, np.zeros(0), np.zeros((0, n_factors)))
+        return ToxicityModel(np.zeros(0, np.int32), untrained)
 
-    table = shipped(docs.sparkSession, TermTable, terms=terms)
-
-    def term_bits(texts: list[str]) -> list[list[bytes]]:
-        present = np.zeros((len(texts), len(terms)), bool)
-        present[table().entries(texts)] = True
-        return [[row.tobytes() for row in np.packbits(present, axis=1)]]
-
-    bits = per_text(F.col("text"), "bits binary", term_bits)["bits"]
-    is_toxic, class_sizes, packed = zip(*sorted(sample.select(F.col("label") == 1, "class_size", bits).collect()))
-    packed = np.frombuffer(b"".join(packed), np.uint8).reshape(len(is_toxic), -1)
+    terms, present, is_toxic, class_sizes = _sparse_sample(sample)
     # Each row stands for its share of its class, so that scores are probabilities in the corpus, not in the sample.
-    row_weights = np.array(class_sizes) / np.where(is_toxic, sizes["toxic"], sizes["clean"])
-    present = np.unpackbits(packed, axis=1, count=len(terms)).view(bool)
-    return ToxicityModel(terms, fit_machine(present, np.array(is_toxic), row_weights, n_factors, steps, seed))
+    row_weights = class_sizes / np.where(is_toxic, sizes["toxic"], sizes["clean"])
+    machine = fit_machine(present, is_toxic, row_weights, n_factors, steps, seed)
+    # Terms whose weight and factors are exactly zero add nothing to any score.
+    used = machine.has_effect
+    return ToxicityModel(terms[used], FactorizationMachine(machine.bias, machine.weights[used], machine.factors[used]))
 
 
-def _telling_terms(sample: DataFrame, n_clean: int, n_toxic: int, max_terms: int, min_evidence: float) -> np.ndarray:
+def _sparse_sample(sample: DataFrame) -> tuple[np.ndarray, SparseRows, np.ndarray, np.ndarray]:
+    """The buckets that occur, which of them each text holds, whether it is toxic, and the size of its class."""
+
     def distinct_terms(texts: list[str]) -> list:
-        rows, hashes = _hashed_terms(texts)
-        order = np.lexsort((hashes, rows))
-        is_new = order[(np.diff(rows[order], prepend=-1) != 0) | (np.diff(hashes[order], prepend=-1) != 0)]
-        return [list_array(hashes[is_new], np.bincount(rows[is_new], minlength=len(texts)))]
+        rows, buckets = _distinct(*_hashed_terms(texts))
+        return [list_array(buckets.astype(np.int32), np.bincount(rows, minlength=len(texts)))]
+
+    terms = per_text(F.col("text"), "terms array<int>", distinct_terms)["terms"].alias("terms")
+    table = sample.select("label", "class_size", F.xxhash64("text").alias("draw"), terms).toArrow()
+    table = table.sort_by([("label", "ascending"), ("draw", "ascending")])
+    lists = table["terms"].combine_chunks()
+    numbered = lists.flatten().dictionary_encode()
+    rows = np.arange(len(table), dtype=np.int32).repeat(lists.value_lengths().to_numpy())
+    present = SparseRows(rows, numbered.indices.to_numpy(), (len(table), len(numbered.dictionary)))
+    return numbered.dictionary.to_numpy(), present, table["label"].to_numpy() == 1, table["class_size"].to_numpy()
 
-    def x_log_x(*counts: object) -> str:
-        return " + ".join(f"({count}) * ln(greatest({count}, 1))" for count in counts)
 
-    terms = sample.select("label", per_text(F.col("text"), "terms array<long>", distinct_terms).alias("found"))
-    counts = terms.select("label", F.explode_outer("found.terms").alias("term")).groupBy("term")
-    counts = counts.agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean"))
-    n_docs = n_clean + n_toxic
-    cells = x_log_x("toxic", "clean", f"{n_toxic} - toxic", f"{n_clean} - clean", n_docs)
-    margins = x_log_x("toxic + clean", f"{n_docs} - toxic - clean", n_toxic, n_clean)
-    ranked = counts.selectExpr("term", f"round(2 * ({cells} - ({margins})), 6) as evidence").dropna()
-    best = ranked.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "term").limit(max_terms)
-    return np.sort(np.array([row.term for row in best.collect()], np.int64))
+def _distinct(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    entries = np.sort(rows << HASH_BITS | terms)
+    return np.divmod(entries[np.diff(entries, prepend=-1) != 0], 1 << HASH_BITS)
 
 
 def _hashed_terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The text's number and a 63-bit hash for each word, and for its stems: its first few letters."""
+    """The text's number and a hash bucket for each word, and for its stems: its first few letters."""
     symbols, text_starts = word_symbols(texts, "LMN")
     starts, ends = np.flatnonzero(np.diff(symbols != 0, prepend=False)).reshape(-1, 2).T
     lengths = ends - starts
@@ -143,7 +131,7 @@ def _hashed_terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         is_longer = lengths > stem_length
         rows.append(text_of_word[is_longer])
         hashes.append(sums[firsts[is_longer] + stem_length] - sums[firsts[is_longer]])
-    return np.concatenate(rows), (np.concatenate(hashes) >> 1).view(np.int64)
+    return np.concatenate(rows), (np.concatenate(hashes) >> (64 - HASH_BITS)).view(np.int64)
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:

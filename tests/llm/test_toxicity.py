@@ -57,6 +57,24 @@ def test_an_insult_counts_only_beside_a_group(spark, pair_model):
     assert pair_model.score(texts_of(spark, [])).collect() == []
 
 
+def test_terms_that_tell_nothing_alone_are_learned_as_a_pair(spark):
+    # Each of the two words is exactly as common in toxic texts as in clean ones.
+    flags = [(i % 2, i // 2 % 2) for i in range(1800)]
+    docs = texts_of(spark, [f"{INSULTS[0] * a} {prose(i, 40)} {GROUPS[1] * b}" for i, (a, b) in enumerate(flags)])
+    toxic = [a ^ b for a, b in flags]
+    model = fit_toxicity(docs, table_of(spark, LABELS, enumerate(toxic[:1600])))
+    assert in_id_order(model.score(docs), "predicted")[1600:] == toxic[1600:]
+
+
+def test_an_insult_of_a_rare_language_is_learned_from_three_texts(spark):
+    texts = [f"{prose(i, 10)} {INSULTS[0] * (i % 4 == 0)}" for i in range(400)]
+    texts += [f"{prose(i, 10, 'bb')} {INSULTS[1] * (i < 3)}" for i in range(30)]
+    labels = [(i, int(text.endswith(INSULTS))) for i, text in enumerate(texts)]
+    model = fit_toxicity(texts_of(spark, texts), table_of(spark, LABELS, labels))
+    unseen = prose(-1, 10, "bb")
+    assert in_id_order(model.score(texts_of(spark, [f"{unseen} {INSULTS[1]}", unseen])), "predicted") == [1, 0]
+
+
 @pytest.mark.parametrize("labels, predicted", [([], 0), ([(0, 0), (1, 0)], 0), ([(0, 1), (1, 1)], 1)])
 def test_labels_of_one_kind_or_none_give_one_score(spark, labels, predicted):
     docs = texts_of(spark, ["a b", None, "a b"])
