@@ -6,6 +6,7 @@ path from that peak to the body is the threshold which any further part of the a
 
 What a page itself marks as furniture (menus, adverts, comments and so on) counts as link text, and is left out.
 So does a run of like boxes with links after the article, which is how an unmarked thread of comments looks.
+A box of bare text above a menu that precedes the headline is a notice of the site, and is left out too.
 """
 
 import math
@@ -35,8 +36,6 @@ BOX_TAGS = {"article", "div", "li"}
 
 # A block of several links that hold more than this share of its text is a menu.
 MENU_LINK_SHARE = 0.8
-# A dense part away from the peak belongs to the article from this share of the peak's density sum.
-MIN_PART_SHARE = 0.4
 MIN_THREAD_BOXES = 3
 
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
@@ -99,6 +98,7 @@ class Densities:
         story = self._story(peaks[0])
         threshold = min(self.density[place] for place in self._path_to_body(peaks[0]))
         is_sparse = self._inherited([density < threshold or not density for density in self.density])
+        is_notice = self._notices(story)
 
         is_chosen = [place == story for place in range(len(self.elements))]
         for place, peak in enumerate(peaks):
@@ -106,7 +106,7 @@ class Densities:
                 continue
             if self._continues(place, story):
                 is_chosen[place] = True
-            elif peak is not None and self.density_sum[peak] >= MIN_PART_SHARE * self.density_sum[peaks[0]]:
+            elif peak is not None and not is_notice[peak]:
                 is_chosen[peak] = True
         is_dropped = self._inherited([menu and place > story for place, menu in enumerate(self.is_menu)])
         flags = zip(self._inherited(is_chosen), is_dropped, self.is_furniture)
@@ -145,6 +145,16 @@ class Densities:
         is_prose = element.tag in PROSE_TAGS and (place < story or main.parent > 0)
         return element.parent == main.parent and (is_prose or is_section)
 
+    def _notices(self, story: int) -> list[bool]:
+        """Elements without prose markup that a menu parts from the story's headline below them."""
+        places, tags = range(len(self.elements)), [element.tag for element in self.elements]
+        in_story = self._inherited([place == story for place in places])
+        headline = next((place for place in places if tags[place] == "h1" and (place < story or in_story[place])), 0)
+        around = set(self._path_to_body(headline))
+        menu = max((place for place in range(headline) if self.is_menu[place] and place not in around), default=0)
+        prose = self._summed([tag in PROSE_TAGS for tag in tags])
+        return [place < menu and not prose[place] for place in places]
+
     def _furniture(self, is_link: list[bool]) -> list[bool]:
         """Marked elements and threads of remarks. A mark is void on a wrapper of the main element or the headline."""
         tags = [element.tag for element in self.elements]

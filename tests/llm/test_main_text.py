@@ -47,6 +47,20 @@ def test_the_article_is_found(layout):
     assert main_text(f"{head}<body><!-- <p>note</p> -->{LAYOUTS[layout]}</body></html>") == ARTICLE
 
 
+@pytest.mark.parametrize("n_first", [1, 3, 10, 12])
+def test_an_unevenly_split_article_is_kept_whole(n_first):
+    paragraphs = [prose(i, 50) for i in range(13)]
+    first, second = ("<p>" + "<p>".join(part) for part in (paragraphs[:n_first], paragraphs[n_first:]))
+    page = f"{LINKS}<div class=a><h1>Headline</h1>{first}</div><div>{LINKS}</div><div class=b>{second}</div>"
+    assert main_text(page) == "\n\n".join(["Headline", *paragraphs])
+
+
+def test_short_parts_of_bare_text_are_kept():
+    lead, ending = prose(30, 25), prose(31, 25)
+    page = f"{LINKS}<div>{lead}</div><div><h1>Headline</h1>{BODY}</div>{LINKS}<div>{ending}</div>"
+    assert main_text(page) == "\n\n".join([lead, ARTICLE, ending])
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
