@@ -63,6 +63,17 @@ def test_the_model_adds_random_strings_and_leaves_identifiers(spark, model):
     assert found[len(keys) :] == [[]] * len(names)
 
 
+def test_short_keys_are_found_without_a_keyword(spark, model):
+    generator = random.Random(2)
+    keys = ["".join(generator.choices(ascii_letters + digits, k=n)) for n in range(12, 20) for _ in range(25)]
+    words = ["configuration", "getUserAccount", "MAX_RETRY_COUNT", "responsibility", "src/main/java", "Verantwortung"]
+    texts = [f"é {string}." for string in ["q7Zp2Lx9Vb4N", *keys, *words]]
+    shortest, *found = in_id_order(scan_secrets(texts_of(spark, texts), model), "secrets")
+    assert shortest == [("random", 2, 14)]
+    assert sum(spans == [("random", 2, 2 + len(key))] for key, spans in zip(keys, found)) >= 0.9 * len(keys)
+    assert found[len(keys) :] == [[]] * len(words)
+
+
 def test_a_span_that_a_rule_found_is_not_added_again(spark, model):
     docs = texts_of(spark, ["token: q7Zp2Lx9Vb4Nw8Rk1Jc6Ty3H"])
     assert in_id_order(scan_secrets(docs, model), "secrets") == [[("assign", 7, 31)]]
