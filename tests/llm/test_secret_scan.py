@@ -27,7 +27,7 @@ PIECES = (
 
 def plain_spans(text: str | None) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, min_chars in PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= min_chars
@@ -76,7 +76,12 @@ def test_short_keys_are_found_without_a_keyword(spark, model):
 
 def test_a_span_that_a_rule_found_is_not_added_again(spark, model):
     docs = texts_of(spark, ["token: q7Zp2Lx9Vb4Nw8Rk1Jc6Ty3H"])
-    assert in_id_order(scan_secrets(docs, model), "secrets") == [[("assign", 7, 31)]]
+    assert in_id_order(scan_secrets(docs, model), "secrets") == [[("assign", 0, 31)]]
+
+
+def test_an_assignment_starts_at_its_keyword_but_only_its_value_counts_for_length(spark, model):
+    docs = texts_of(spark, ['😀 API_KEY": "0123456789abcdef"', "password      =      short"])
+    assert in_id_order(scan_secrets(docs, model), "secrets") == [[("assign", 2, 29), ("hex", 13, 29)], []]
 
 
 def test_the_model_follows_its_labelled_samples(spark):
