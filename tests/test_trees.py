@@ -46,6 +46,28 @@ def test_a_forest_is_the_same_wherever_its_nodes_are_split(spark, configure, n_c
     assert np.array_equal(in_pages.predict(X), by_histograms.predict(X))
 
 
+@pytest.mark.parametrize("n_classes", [0, 3])
+def test_shallow_trees_on_many_rows_shuffle_no_rows_into_pages(spark, monkeypatch, n_classes):
+    x = np.random.default_rng(4).normal(size=(9000, 5))
+    y = x[:, 0] + x[:, 1] * x[:, 2]
+    training = training_of(spark, x, np.digitize(y, [-1, 1]) if n_classes else y, n_classes)
+    recipe = TreeRecipe(n_trees=4, depth=3, bootstrap=True)
+    [unpaged] = recipe.fit(training, [ALL_ROWS])
+    assert unpaged.pages.isEmpty()
+
+    monkeypatch.setattr("tabwright.models.trees.forest.MAX_UNPAGED_NODES", 0)
+    [paged] = recipe.fit(training, [ALL_ROWS])
+    assert not paged.pages.isEmpty()
+    assert np.array_equal(unpaged.fetched().predict(x), paged.fetched().predict(x))
+    scored = with_outputs(training.part(ALL_ROWS), {"forest": unpaged}).toArrow().sort_by("row_no")
+    assert to_matrix(scored["forest"]) == pytest.approx(paged.fetched().predict(x))
+
+
+def test_rows_reach_the_same_leaves_level_by_level_as_on_their_own_paths(spark):
+    trees = fitted(spark, TreeRecipe(n_trees=7, depth=9, random_cuts=True), X[:500], Y[:500])
+    assert np.array_equal(trees.reached(X, trees.roots), trees.leaves(X, np.arange(len(X)), trees.roots[:, None]))
+
+
 def test_a_hundred_extra_trees_all_differ(spark):
     forest = fitted(spark, TreeRecipe(n_trees=100, depth=4, random_cuts=True), X[:500], Y[:500])
     outputs = forest.value[forest.leaves(X, np.arange(len(X)), forest.roots[:, None]), 0]
