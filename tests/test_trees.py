@@ -10,6 +10,7 @@ from tabwright.models.ensemble import Ensemble
 from tabwright.models.outputs import with_outputs
 from tabwright.models.training_set import ALL_ROWS
 from tabwright.models.trees import boosting
+from tabwright.models.trees.binning import binned
 from tabwright.models.trees.paged import PagedForest
 from tabwright.models.trees.recipe import TreeRecipe
 from tabwright.models.trial import train
@@ -115,3 +116,16 @@ def test_boosting_a_lone_block_takes_no_passes_and_gives_the_model_of_many_block
     in_three_blocks = fitted(spark, recipe, x, y, n_classes)
     assert len(passes) > recipe.n_trees * recipe.depth
     assert np.array_equal(in_one_block.predict(x), in_three_blocks.predict(x))
+
+
+def test_a_level_of_boosting_is_one_job_without_a_shuffle_on_a_dozen_tasks(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 125)
+    monkeypatch.setattr(blocks, "BLOCKS_PER_TASK", 2)
+    training, context = training_of(spark, X, Y > 0, 2), spark.sparkContext
+    assert binned(training.blocks).blocks.table.rdd.getNumPartitions() >= 12
+    context.setLocalProperty("spark.jobGroup.id", "boosting")
+    try:
+        TreeRecipe(n_trees=2, depth=2, step=0.1).fit(training, [ALL_ROWS])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("boosting")) == 2 * 2
