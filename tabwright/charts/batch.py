@@ -2,12 +2,15 @@
 
 Charts that differ only in their aggregation, order or cut have one source, which is measured once. A row is joined
 to the sources by the values of its filter columns, so it meets only those whose filter it passes. The schema bounds
-how many those can be, however many charts and filter values are asked for.
+how many those can be, however many charts and filter values are asked for. Plain aggregates need no row
+per source at all: they are taken from ``measures``.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import astuple
-from functools import cached_property
+from functools import cache, cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -18,13 +21,24 @@ from tabwright.functions.sql import array, constant, named, quoted
 from tabwright.functions.text import canonical, parsed_date
 from tabwright.operators.cells import number_vector
 from tabwright.operators.lookup import Lookup
+from tabwright.operators.sorted_runs import Measure
 from tabwright.sources.storage import small_table
 
 _SOURCE = [name for name in CHART_SCHEMA.names if name not in ("spec_id", "aggregation", "sort_order", "top_n")]
-_DAY = parsed_date("texts[x_text]")
-_X_VALUE = f"""case when x_text is null then '' when time_grain is null then texts[x_text]
-    when time_grain = 'month' then left(string({_DAY}), 7) when time_grain = 'year' then left(string({_DAY}), 4)
-    when time_grain = 'quarter' then concat(left(string({_DAY}), 4), '-Q', quarter({_DAY})) else string({_DAY}) end"""
+_FILTER = "coalesce(filter_text, filter_number)"
+_WANTED = f"""case when {_FILTER} is null then '' when ignores_case then {canonical("wanted_text")}
+    else coalesce(wanted_text, string(wanted_number + 0D)) end"""
+
+# Filter values are told apart by this many hashes, to skip the rows that no chart asks for before they are grouped.
+_FILTER_HASHES = 4096
+
+
+class Measures(NamedTuple):
+    """The groupings of ``table`` by filter, x and color, and each source's ``measure_no`` and ``filter_key``."""
+
+    table: DataFrame
+    listed: list[Measure]
+    sources: DataFrame
 
 
 class Charts:
@@ -67,9 +81,8 @@ class Charts:
 
         ``x_value`` and ``color_value`` are the keys as text, empty if unused; ``x`` and ``value`` are numbers.
         """
-        needs, kinds = self.needs, column_kinds(self.table)
-        keys = [f"string({quoted(name)}{' + 0D' if kinds[name] == 'double' else ''})" for name in needs.filters]
-        keys = ["''", *keys, *(canonical(quoted(name)) for name in needs.loose_filters)]
+        needs = self.needs
+        keys = ["''", *map(self._filter_key, needs.filters), *(canonical(quoted(name)) for name in needs.loose_filters)]
         offered = non_finite_as_null(self.table if needs.n_charts else self.table.limit(0)).selectExpr(
             ROW_NO,
             f"cast({array(f'string({quoted(name)})' for name in needs.texts)} as array<string>) as texts",
@@ -82,7 +95,7 @@ class Charts:
             .selectExpr(
                 "source_id",
                 ROW_NO,
-                f"{_X_VALUE} as x_value",
+                f"if(x_text is null, '', {_in_grain('texts[x_text]', 'time_grain')}) as x_value",
                 "if(color_text is null, '', texts[color_text]) as color_value",
                 "numbers[x_number] as x",
                 "numbers[y_number] as value",
@@ -90,6 +103,45 @@ class Charts:
             .where("x_value is not null and color_value is not null")
         )
 
+    @cached_property
+    def measures(self) -> Measures:
+        """Sources that differ only in their filter value share a measure, so the schema bounds their number."""
+        fields = {"filtered": _FILTER, "is_loose": "ignores_case is true", "x_text": "x_text", "grain": "time_grain"}
+        shape = F.struct(*named(**fields), "color_text", "y_number").alias("shape")
+        asked = self.listed.select("source_id", shape, *named(filter_key=_WANTED)).where("filter_key is not null")
+        asked = asked.withColumn("shape_id", F.to_json("shape"))
+        hashes = f"collect_set(pmod(hash(filter_key), {_FILTER_HASHES}))"
+        shapes = sorted(asked.groupBy("shape_id", "shape").agg(*named(hashes=hashes)).collect())
+        wanted, columns = defaultdict(set), {"''": "blank"}
+        for row in shapes:
+            wanted[row.shape.filtered, row.shape.is_loose].update(row.hashes)
+
+        def offered(expression: str) -> str:
+            return columns.setdefault(expression, f"column_{len(columns)}")
+
+        @cache
+        def filter_key(name: str, is_loose: bool) -> str:
+            key = canonical(quoted(name)) if is_loose else self._filter_key(name)
+            listed = ", ".join(map(str, sorted(wanted[name, is_loose])))
+            return f"if(pmod(hash({key}), {_FILTER_HASHES}) in ({listed}), {key}, null)"
+
+        def measure(it: Row) -> Measure:
+            x, color = ("''" if name is None else f"string({quoted(name)})" for name in (it.x_text, it.color_text))
+            x = _in_grain(x, f"'{it.grain}'") if it.grain and it.x_text is not None else x
+            key = "''" if it.filtered is None else filter_key(it.filtered, it.is_loose)
+            value = "null" if it.y_number is None else quoted(it.y_number)
+            return Measure(tuple(map(offered, (key, x, color))), offered(f"double({value})"))
+
+        listed = [measure(row.shape) for row in shapes]
+        numbered = enumerate(row.shape_id for row in shapes)
+        numbers = small_table(self.table.sparkSession, numbered, "measure_no bigint, shape_id string")
+        sources = asked.join(F.broadcast(numbers), "shape_id").select("source_id", "measure_no", "filter_key")
+        table = non_finite_as_null(self.table).selectExpr(*(f"{it} as {name}" for it, name in columns.items()))
+        return Measures(table, listed, sources.distinct())
+
+    def _filter_key(self, name: str) -> str:
+        return f"string({quoted(name)}{' + 0D' if column_kinds(self.table)[name] == 'double' else ''})"
+
     @property
     def _layouts(self) -> Lookup:
         """For each filter column and wanted value, its sources. They name columns by their places in a row's arrays."""
@@ -100,9 +152,6 @@ class Charts:
         needs, is_loose = self.needs, F.coalesce("ignores_case", F.lit(False))
         exact_no = F.coalesce(1 + place(needs.filters, F.coalesce("filter_text", "filter_number")), F.lit(0))
         loose_no = 1 + len(needs.filters) + place(needs.loose_filters, F.col("filter_text"))
-        wanted = f"""case when coalesce(filter_text, filter_number) is null then ''
-            when ignores_case then {canonical("wanted_text")}
-            else coalesce(wanted_text, string(wanted_number + 0D)) end"""
         layout = F.struct(
             "source_id",
             "time_grain",
@@ -110,7 +159,15 @@ class Charts:
             *(place(needs.numbers, F.col(role)).alias(role) for role in ("x_number", "y_number")),
         )
         filter_no = F.when(is_loose, loose_no).otherwise(exact_no).alias("filter_no")
-        filters = self.listed.groupBy(filter_no, *named(filter_key=wanted))
+        filters = self.listed.groupBy(filter_no, *named(filter_key=_WANTED))
         entries = filters.agg(F.collect_set(layout).alias("layouts")).where("filter_key is not null")
         # Every row passes the absent filter, so that entry is the hot one.
         return Lookup.of(entries, ["filter_no", "filter_key"], weight="if(filter_no = 0, 1, 0)")
+
+
+def _in_grain(text: str, grain: str) -> str:
+    """A text as it is, or the day that it names as the label of its period."""
+    day = parsed_date(text)
+    return f"""case when {grain} is null then {text}
+        when {grain} = 'month' then left(string({day}), 7) when {grain} = 'year' then left(string({day}), 4)
+        when {grain} = 'quarter' then concat(left(string({day}), 4), '-Q', quarter({day})) else string({day}) end"""

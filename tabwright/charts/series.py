@@ -11,26 +11,38 @@ from tabwright.functions.sql import is_finite, named, quoted, utc_day
 from tabwright.functions.text import parsed_date, parsed_number
 from tabwright.operators.lookup import Lookup
 from tabwright.operators.ordering import numbered, top_per_group
-from tabwright.operators.quantiles import MEDIAN, quantiles
+from tabwright.operators.quantiles import packed_medians
+from tabwright.operators.sorted_runs import run_packs, run_summaries
 from tabwright.sources.storage import materialize
 
 SIGNIFICANT_CHANGE_PCT = 20
 
 _AGGREGATES = {
-    "sum": "coalesce(sum(value), 0)",
-    "mean": "avg(value)",
-    "count": "count(value)",
-    "max": "max(value)",
-    "min": "min(value)",
+    "sum": "coalesce(sum(total), 0)",
+    "mean": "try_divide(sum(total), sum(n))",
+    "count": "sum(n)",
+    "max": "max(high)",
+    "min": "min(low)",
+    "lower_median": "min(lower_median)",
+    "upper_median": "max(upper_median)",
 }
-_POINT = ["source_id", "x_value", "color_value"]
+_KEYS = ["filter_key", "x_value", "color_value"]
+_SOURCE = ["measure_no", "filter_key"]
+_POINT = ["measure_no", *_KEYS]
 
 
 def aggregate(charts: Charts, *fields: str) -> DataFrame:
     """Each chart's ``y_value`` per ``x_value`` and ``color_value``. An empty sum or count is 0, others null."""
-    groups = charts.rows.groupBy(*_POINT).agg(*named(**_AGGREGATES))
+    table, measures, sources = charts.measures
+    groups = run_summaries(table, measures, _KEYS).groupBy(*_POINT).agg(*named(**_AGGREGATES))
     if charts.needs.has_median:
-        groups = groups.join(quantiles(charts.where("aggregation = 'median'").rows, _POINT, MEDIAN), _POINT, "left")
+        groups = materialize(groups)
+        asking = sources.join(charts.listed.where("aggregation = 'median'").select("source_id"), "source_id", "semi")
+        wanted = {row.measure_no for row in asking.select("measure_no").distinct().collect()}
+        packs = run_packs(table, [it if number in wanted else None for number, it in enumerate(measures)], _KEYS)
+        summaries = groups.join(asking, _SOURCE, "semi").withColumnRenamed("count", "n_values")
+        groups = groups.join(packed_medians(summaries, packs, _POINT), _POINT, "left")
+    groups = groups.join(sources, _SOURCE)
     chosen = " ".join(f"when '{name}' then {name}" for name in AGGREGATIONS if name in groups.columns)
     return charts.per_chart(groups, "aggregation", *fields).selectExpr(
         "spec_id", "x_value", "color_value", f"case aggregation {chosen} end as y_value", *fields
