@@ -1,15 +1,17 @@
 """Chart aggregates from sorted runs."""
 
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from tabwright.charts import series
+from tabwright.charts import drawing, series
 from tabwright.charts.batch import Charts
 from tabwright.charts.specs import Chart
 from tabwright.limits import WINDOW_ROWS
+from tabwright.sources.storage import materialize
 
 
 @pytest.mark.parametrize("is_sorted", [False, True])
@@ -34,3 +36,40 @@ def test_series_are_exact_without_a_row_per_chart_and_table_row(spark, configure
         for shop, value in (frame[frame.channel == wanted] if wanted else frame).groupby("shop").amount.agg(how).items()
     }
     assert found == pytest.approx(expected)
+
+
+def readings(spark, is_sorted):
+    """Values far from zero, in groups of very unequal size, one of them constant and one mostly tied."""
+    rng = np.random.default_rng(1)
+    frame = pd.DataFrame({"row_no": range(6000), "amount": 1e7 + rng.standard_t(3, size=6000).round(2)})
+    shops = rng.choice(["a", "b", "tied", "flat", "rare", None], 6000, p=[0.5, 0.1, 0.25, 0.1, 0.001, 0.049])
+    channels, stars = rng.choice(["web", "mail", None], 6000), rng.integers(23, size=6000) / 5
+    frame = frame.assign(shop=shops, channel=channels, stars=stars)
+    frame.loc[(frame.shop == "flat") | (frame.shop == "tied") & (frame.row_no % 3 > 0), "amount"] = 1e7
+    frame.loc[frame.row_no % 7 == 0, "amount"] = np.nan
+    table = spark.createDataFrame(frame.replace({np.nan: None}).to_dict("records"))
+    return frame, materialize(table.repartitionByRange(3, "amount") if is_sorted else table.repartition(3))
+
+
+@pytest.mark.parametrize("is_sorted", [False, True])
+def test_boxes_and_grids_are_exact_without_a_row_per_chart_and_table_row(spark, configure, monkeypatch, is_sorted):
+    frame, table = readings(spark, is_sorted)
+    configure(WINDOW_ROWS, 1000)
+    monkeypatch.setattr(Charts, "rows", property(lambda _: pytest.fail("Rows were paired with charts.")))
+    plain = Chart(0, x_text="shop", y_number="amount")
+    charts = Charts.of(table, [plain, replace(plain, spec_id=1, filter_text="channel", wanted_text="web")])
+    found = {(row.spec_id, row.x_value): row for row in drawing._box_tables(charts)["boxes"].collect()}
+    for number, rows in enumerate([frame, frame[frame.channel == "web"]]):
+        for shop, values in rows.dropna(subset="amount").groupby("shop").amount:
+            box, ends = found.pop((number, shop)), values.quantile([0, 0.25, 0.5, 0.75, 1]).tolist()
+            reach = 1.5 * (box.q75 - box.q25)
+            n_outliers = (~values.between(box.q25 - reach - 1e-9, box.q75 + reach + 1e-9)).sum()
+            assert [box.min_value, box.q25, box.median, box.q75, box.max_value] == pytest.approx(ends, abs=1e-7)
+            assert (box.n_rows, box.n_outliers) == (len(values), n_outliers)
+            assert box.std == (pytest.approx(values.std()) if len(values) > 1 else None)
+    assert not found
+
+    heatmaps = Charts.of(table, [Chart(number, x_text="shop", color_text="channel") for number in range(2)])
+    cells = drawing._grid_tables(heatmaps, empty_cells=False)["grids"].collect()
+    counts = frame.groupby(["shop", "channel"]).size()
+    assert sorted(cells) == [(number, *labels, count) for number in range(2) for labels, count in counts.items()]
