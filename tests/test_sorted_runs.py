@@ -11,6 +11,8 @@ from tabwright.charts import drawing, series
 from tabwright.charts.batch import Charts
 from tabwright.charts.specs import Chart
 from tabwright.limits import WINDOW_ROWS
+from tabwright.operators.histograms import BINS_FROM_DATA, histogram
+from tabwright.operators.quantiles import boxes
 from tabwright.sources.storage import materialize
 
 
@@ -73,3 +75,15 @@ def test_boxes_and_grids_are_exact_without_a_row_per_chart_and_table_row(spark,
     cells = drawing._grid_tables(heatmaps, empty_cells=False)["grids"].collect()
     counts = frame.groupby(["shop", "channel"]).size()
     assert sorted(cells) == [(number, *labels, count) for number in range(2) for labels, count in counts.items()]
+
+
+@pytest.mark.parametrize("column", ["amount", "stars"])
+def test_histograms_from_packs_equal_those_from_single_values(spark, monkeypatch, column):
+    _, table = readings(spark, is_sorted=False)
+    monkeypatch.setattr(Charts, "rows", property(lambda _: pytest.fail("Rows were paired with charts.")))
+    drawn = drawing._histogram_tables(Charts.of(table, [Chart(0, y_number=column, color_text="shop")]))
+    values = table.selectExpr("0L as spec_id", "shop as color_value", f"{column} as value").dropna()
+    expected = histogram(values, ["spec_id"], BINS_FROM_DATA, ["color_value"])
+    assert drawn["histograms"].columns == expected.columns
+    assert sorted(row[:-1] for row in drawn["histograms"].collect()) == sorted(row[:-1] for row in expected.collect())
+    assert drawn["distributions"].first().asDict() == pytest.approx(boxes(values, ["spec_id"]).first().asDict())
