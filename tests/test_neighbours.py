@@ -44,6 +44,14 @@ def test_a_large_block_is_searched_exactly_through_cells_of_its_own(monkeypatch)
     assert voronoi.nearest_in_block(queries, donors, 5)[0].tolist() == all_pairs(queries, donors, 5)[0].tolist()
 
 
+def test_a_search_within_a_tight_radius_is_exact_without_ranking_all_donors(monkeypatch):
+    queries, donors = 1e6 + np.random.default_rng(0).normal(size=(2, 700, 4)).round(1)
+    places, distances = all_pairs(queries, donors, 3)
+    monkeypatch.setattr(np, "partition", lambda *_, **__: pytest.fail("All donors were ranked."))
+    found = voronoi.nearest_within(queries, voronoi.search_radius(distances[:, -1]), donors, 3)
+    assert np.concatenate([donor for _, donor, _ in found]).tolist() == places.ravel().tolist()
+
+
 def test_join_is_exact_with_many_cells_ties_and_a_hot_point(spark, configure):
     configure(limits.NEIGHBOUR_CELL_ROWS, 24)
     rng = np.random.default_rng(0)
