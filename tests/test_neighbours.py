@@ -8,7 +8,7 @@ from hypothesis.extra.numpy import arrays
 
 from tabwright import limits
 from tabwright.cleaning.similar_rows import exact_fills
-from tabwright.operators import voronoi
+from tabwright.operators import visits, voronoi
 from tabwright.operators.neighbours import nearest_neighbours
 from tests.support import NAN, by_key, table_of, upload_of
 
@@ -107,3 +107,31 @@ def test_margins_spare_cells_and_spare_more_of_them_as_the_table_grows():
     few, more, most = (visited_share(n_cells, with_margins=True) for n_cells in (16, 64, 256))
     assert most < more < few and most < few / 2
     assert most < 0.7 * visited_share(256, with_margins=False)
+
+
+def test_a_query_is_shuffled_once_per_region_and_not_per_cell(spark, configure, monkeypatch):
+    configure(limits.NEIGHBOUR_CELL_ROWS, 24)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    n_arrived, match_blocks = spark.sparkContext.accumulator(0), visits._match_blocks
+
+    def counting(k, skip_self, batches):
+        batches = list(batches)
+        n_arrived.add(sum(batch["is_donor"].false_count for batch in batches))
+        return match_blocks(k, skip_self, batches)
+
+    monkeypatch.setattr(visits, "_match_blocks", counting)
+    vectors = np.random.default_rng(0).normal(size=(800, 20))
+    table = points(spark, vectors)
+    found = matches(nearest_neighbours(table, table, 5, skip_self=True), "donor_id", 5)
+    assert found.tolist() == all_pairs(vectors, vectors, 5, skip_self=True)[0].tolist()
+    assert 0 < n_arrived.value <= 2 * len(vectors)
+
+
+def test_crowded_regions_are_sharded_on_both_sides_without_losing_a_match(spark, configure, monkeypatch):
+    configure(limits.NEIGHBOUR_CELL_ROWS, 60)
+    monkeypatch.setattr(visits, "REGION_VALUES", 80)
+    monkeypatch.setattr(visits, "VISITS_PER_DONOR", 2)
+    vectors = np.random.default_rng(1).normal(size=(300, 3)).round(1)
+    table = points(spark, vectors)
+    found = matches(nearest_neighbours(table, table, 5, skip_self=True), "donor_id", 5)
+    assert found.tolist() == all_pairs(vectors, vectors, 5, skip_self=True)[0].tolist()
