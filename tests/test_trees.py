@@ -5,7 +5,7 @@ import pytest
 
 from tabwright.functions.vectors import to_matrix
 from tabwright.limits import BROADCAST_BYTES, TREE_PAGE_CELLS
-from tabwright.models import blocks
+from tabwright.models import blocks, predictors
 from tabwright.models.ensemble import Ensemble
 from tabwright.models.outputs import with_outputs
 from tabwright.models.training_set import ALL_ROWS
@@ -69,6 +69,19 @@ def test_rows_reach_the_same_leaves_level_by_level_as_on_their_own_paths(spark):
     assert np.array_equal(trees.reached(X, trees.roots), trees.leaves(X, np.arange(len(X)), trees.roots[:, None]))
 
 
+@pytest.mark.parametrize("depth", [1, 6, 8, 10])
+def test_rows_go_down_the_upper_levels_at_one_bit_each(monkeypatch, depth):
+    rng, nodes, x = np.random.default_rng(depth), np.arange((2 << depth) - 1), X[:203]
+    children = np.where(nodes[:, None] < len(nodes) // 2, 2 * nodes[:, None] + [1, 2], nodes[:, None])
+    tests = rng.integers(5, size=len(nodes)), rng.normal(size=len(nodes))
+    trees = predictors.Trees(np.arange(3), *tests, children, rng.normal(size=(len(nodes), 2)), depth, False)
+    n_bytes, below = [], predictors._places_below
+    monkeypatch.setattr(predictors, "_places_below", lambda *given: n_bytes.append(given[0][0].nbytes) or below(*given))
+    on_own_paths = trees.value[trees.leaves(x, np.arange(len(x)), trees.roots[:, None])].sum(axis=0)
+    assert np.array_equal(trees.predict(x), on_own_paths)
+    assert n_bytes == [26]
+
+
 def test_a_hundred_extra_trees_all_differ(spark):
     forest = fitted(spark, TreeRecipe(n_trees=100, depth=4, random_cuts=True), X[:500], Y[:500])
     outputs = forest.value[forest.leaves(X, np.arange(len(X)), forest.roots[:, None]), 0]
