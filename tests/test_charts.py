@@ -182,3 +182,11 @@ def test_gate_names_the_first_reason_that_applies(spark):
     ]
     specs = [ChartSpec(n, "scatter", x, y, insight_type=kind) for n, (_, kind, x, y) in enumerate(cases)]
     assert [row.reason for row in gate(table, specs).orderBy("spec_id").collect()] == [case[0] for case in cases]
+
+
+def test_equal_heatmaps_are_narrated_from_the_cells_of_the_first(shop):
+    twins = [ChartSpec(number, "heatmap", "region", "gift", title=f"Gifts {number}") for number in (1, 2)]
+    drawn = drawing.draw_charts(shop, twins, empty_cells=False)
+    assert drawn["grids"].count() == 8
+    stories = narrate(drawn | {"grids": drawn["grids"].where("spec_id = 1")}).collect()
+    assert [(it.status, it.n_points, it.max_value) for it in stories] == [("ok", 4, 1.0)] * 2
