@@ -2,7 +2,10 @@
 
 import numpy as np
 
-from tabwright.limits import TREE_PAGE_CELLS
+from tabwright.functions.vectors import to_matrix
+from tabwright.limits import BROADCAST_BYTES, TREE_PAGE_CELLS
+from tabwright.models.folds import FOLD
+from tabwright.models.outputs import with_fit_outputs
 from tabwright.models.training_set import ALL_ROWS
 from tabwright.models.trees import forest, paged
 from tabwright.models.trees.recipe import TreeRecipe
@@ -27,3 +30,15 @@ def test_the_trees_of_a_bundle_grow_from_one_copy_of_their_rows(spark, configure
     monkeypatch.setattr(forest, "by_costly_groups", weighed)
     assert np.array_equal(predictions(1), predictions(paged.pages_per_bundle(spark, 1_000_000)))
     assert n_bytes[1] < n_bytes[0] / 4
+
+
+def test_small_forests_score_their_folds_without_a_shuffle(spark, configure):
+    training, fits = training_of(spark, X[:, :5], CLASSES, 3), [0, 1, 2]
+    models = {"forest": dict(zip(fits, TreeRecipe(n_trees=6, depth=8, bootstrap=True).fit(training, fits)))}
+    asked = training.rows.withColumnRenamed(FOLD, "fit")
+    in_place = with_fit_outputs(asked, models)
+    configure(BROADCAST_BYTES, 0)
+    by_join = with_fit_outputs(asked, models)
+    assert b"Shuffled" not in in_place.rdd.toDebugString()
+    found, expected = (to_matrix(it.toArrow().sort_by("row_no")["forest"]) for it in (in_place, by_join))
+    assert np.abs(found - expected).max() < 2e-13
