@@ -1,6 +1,9 @@
 """What growing and applying forests moves between tasks, and how much work it takes."""
 
+from pathlib import Path
+
 import numpy as np
+import pytest
 
 from tabwright.functions.vectors import to_matrix
 from tabwright.limits import BROADCAST_BYTES, TREE_PAGE_CELLS
@@ -9,6 +12,7 @@ from tabwright.models.outputs import with_fit_outputs
 from tabwright.models.training_set import ALL_ROWS
 from tabwright.models.trees import forest, paged
 from tabwright.models.trees.recipe import TreeRecipe
+from tabwright.operators import array_sums
 from tests.support import training_of
 
 X = np.random.default_rng(0).normal(size=(2500, 64))
@@ -42,3 +46,27 @@ def test_small_forests_score_their_folds_without_a_shuffle(spark, configure):
     assert b"Shuffled" not in in_place.rdd.toDebugString()
     found, expected = (to_matrix(it.toArrow().sort_by("row_no")["forest"]) for it in (in_place, by_join))
     assert np.abs(found - expected).max() < 2e-13
+
+
+def test_growing_a_forest_leaves_no_shuffle_files(spark):
+    training = training_of(spark, X, CLASSES, 3)
+    assert training.blocks.counts == [2]
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in Path(folder.getPath()).rglob("shuffle_*.data")}
+
+    before = shuffle_files()
+    [grown] = TreeRecipe(n_trees=3, depth=8).fit(training, [ALL_ROWS])
+    assert shuffle_files() <= before
+    assert grown.fetched().predict(X).sum(axis=1) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("value", [0, 7, 256, 70_000, 2.0**32, -1, 0.5, np.nan, np.inf])
+def test_partial_sums_that_are_mostly_zero_are_sent_small_and_exact(value):
+    sums = np.zeros(10_001)
+    sums[::50], sums[-1] = 3, value
+    [sent] = array_sums._add_in_task(lambda _: [(4, sums)], None, [None])
+    [(key, read)] = array_sums._read_partials(sent)
+    assert key == 4 and np.array_equal(read, sums, equal_nan=True)
+    assert sent.nbytes < sums.nbytes / 20
