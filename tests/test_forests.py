@@ -1,5 +1,6 @@
 """What growing and applying forests moves between tasks, and how much work it takes."""
 
+import math
 from pathlib import Path
 
 import numpy as np
@@ -7,10 +8,14 @@ import pytest
 
 from tabwright.functions.vectors import to_matrix
 from tabwright.limits import BROADCAST_BYTES, TREE_PAGE_CELLS
+from tabwright.models.blocks import Part
 from tabwright.models.folds import FOLD
 from tabwright.models.outputs import with_fit_outputs
+from tabwright.models.predictors import Trees
 from tabwright.models.training_set import ALL_ROWS
 from tabwright.models.trees import forest, paged
+from tabwright.models.trees.binning import LabelScale
+from tabwright.models.trees.nodes import Nodes, SplitRule, uniform
 from tabwright.models.trees.recipe import TreeRecipe
 from tabwright.operators import array_sums
 from tests.support import training_of
@@ -70,3 +75,17 @@ def test_partial_sums_that_are_mostly_zero_are_sent_small_and_exact(value):
     [(key, read)] = array_sums._read_partials(sent)
     assert key == 4 and np.array_equal(read, sums, equal_nan=True)
     assert sent.nbytes < sums.nbytes / 20
+
+
+def test_a_long_run_of_rows_goes_down_many_trees_at_once(monkeypatch):
+    bins = np.random.default_rng(1).integers(32, size=(40_000, 2)).astype(np.uint8)
+    part = Part(bins, bins[:, 0] * 1.0, np.arange(len(bins), dtype=np.uint64), True, None)
+    settings, rule, roots = TreeRecipe(n_trees=20, depth=3, bootstrap=True), SplitRule(2, 2), np.arange(20)
+    growth = forest._Growth(settings, rule, LabelScale(), None, Nodes.roots(20, rule, 0), roots[:0], roots)
+    routed, reached = [], Trees.reached
+    monkeypatch.setattr(Trees, "reached", lambda *given: routed.append(len(given[2])) or reached(*given))
+    poisson = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(10)])
+    for tree, sums in enumerate(growth.histogram(part)):
+        weights = np.searchsorted(poisson, uniform(part.draws, tree))
+        assert np.array_equal(sums[1].T, [np.bincount(bins[:, 1], it) for it in (weights, weights * part.labels)])
+    assert routed == [16, 4]
