@@ -89,3 +89,16 @@ def test_a_long_run_of_rows_goes_down_many_trees_at_once(monkeypatch):
         weights = np.searchsorted(poisson, uniform(part.draws, tree))
         assert np.array_equal(sums[1].T, [np.bincount(bins[:, 1], it) for it in (weights, weights * part.labels)])
     assert routed == [16, 4]
+
+
+@pytest.mark.parametrize("n_classes, n_slots", [(0, 9), (3, 3)])
+def test_random_cuts_are_judged_from_two_sides_as_from_whole_histograms(monkeypatch, n_classes, n_slots):
+    rng, rule = np.random.default_rng(2), SplitRule(9, n_slots, n_classes, random_cuts=True)
+    bins, rows = rng.integers(32, size=(900, 9)).astype(np.uint8), np.arange(900)
+    seeds, places = Nodes.roots(60, rule, 0).seed, rows % 60
+    weights, amounts = rng.integers(1, 4, size=900) * 1.0, rng.integers(3, size=900) * 1.0
+    histogram = rule.histogram(seeds, np.ascontiguousarray(bins.T), places[None], weights[None], amounts[None])
+    expected = rule.splits_of_histogram(seeds, histogram)
+    monkeypatch.setattr(SplitRule, "cells", lambda *given: pytest.fail("A histogram was taken."))
+    found, gains = rule.splits_of_entries(seeds, bins, rows, places, weights, amounts), expected[:, 3] > 0
+    assert gains.any() and np.array_equal(found[gains], expected[gains]) and not found[~gains, 3].any()
