@@ -102,3 +102,17 @@ def test_random_cuts_are_judged_from_two_sides_as_from_whole_histograms(monkeypa
     monkeypatch.setattr(SplitRule, "cells", lambda *given: pytest.fail("A histogram was taken."))
     found, gains = rule.splits_of_entries(seeds, bins, rows, places, weights, amounts), expected[:, 3] > 0
     assert gains.any() and np.array_equal(found[gains], expected[gains]) and not found[~gains, 3].any()
+
+
+def test_a_large_forest_scores_each_row_from_one_copy_per_bundle(spark, configure, monkeypatch):
+    configure(TREE_PAGE_CELLS, 50_000)
+    training, fits = training_of(spark, X, CLASSES, 3), [0, 1, 2]
+    by_fit = dict(zip(fits, TreeRecipe(n_trees=12, depth=30, random_cuts=True).fit(training, fits)))
+    expected = np.stack([it.fetched().predict(X) for it in by_fit.values()])[np.arange(len(X)) % 3, np.arange(len(X))]
+    configure(BROADCAST_BYTES, 0)
+    n_sent, sums_of = spark.sparkContext.accumulator(0), paged._bundle_sums
+    monkeypatch.setattr(paged, "pages_per_bundle", lambda *given: 8)
+    monkeypatch.setattr(paged, "_bundle_sums", lambda *given: n_sent.add(len(given[1])) or sums_of(*given))
+    scored = with_fit_outputs(training.rows.withColumnRenamed(FOLD, "fit"), {"forest": by_fit}).toArrow()
+    assert to_matrix(scored.sort_by("row_no")["forest"]) == pytest.approx(expected)
+    assert len(X) <= n_sent.value <= 12 * len(X) / 2
