@@ -116,3 +116,11 @@ def test_a_large_forest_scores_each_row_from_one_copy_per_bundle(spark, configur
     scored = with_fit_outputs(training.rows.withColumnRenamed(FOLD, "fit"), {"forest": by_fit}).toArrow()
     assert to_matrix(scored.sort_by("row_no")["forest"]) == pytest.approx(expected)
     assert len(X) <= n_sent.value <= 12 * len(X) / 2
+
+
+def test_rows_reach_their_own_subtrees_in_a_page_of_two_hundred_roots(spark):
+    training = training_of(spark, X[:600, :5], CLASSES[:600], 3)
+    [grown] = TreeRecipe(n_trees=100, depth=3, bootstrap=True).fit(training, [ALL_ROWS])
+    assert 128 <= grown.crown.exits[:, 1].max() < 256
+    scored = paged.paged_outputs(training.rows.selectExpr("*", "0 as fit"), {0: grown}).toArrow()
+    assert to_matrix(scored.sort_by("row_no")["output"]) == pytest.approx(grown.fetched().predict(X[:600, :5]))
